@@ -1,0 +1,53 @@
+"""Small operations on any file system that Spark can read, through Hadoop's client."""
+
+from contextlib import closing
+from uuid import uuid4
+
+from pyspark.sql import SparkSession
+
+
+class Folder:
+    """A folder on a local disk, HDFS or an object store. Nothing here deletes or replaces a file."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.path = path
+        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._files = self._hadoop_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def create(self) -> None:
+        """Make the folder if it isn't there."""
+        self._files.mkdirs(self._entry("."))
+
+    def exists(self, name: str = ".") -> bool:
+        """Whether the folder, or the named entry in it, exists."""
+        return self._files.exists(self._entry(name))
+
+    def names(self, name: str = ".") -> list[str]:
+        """The entries of the folder, or of the named folder in it; none if it doesn't exist."""
+        if not self.exists(name):
+            return []
+        return sorted(status.getPath().getName() for status in self._files.listStatus(self._entry(name)))
+
+    def move(self, name: str, new_name: str) -> None:
+        """Give an entry a name that is still free."""
+        target = self._entry(new_name)
+        if self._files.exists(target):
+            raise FileExistsError(f"{self.path}/{new_name} already exists")
+        self._files.mkdirs(target.getParent())
+        if not self._files.rename(self._entry(name), target):
+            raise OSError(f"could not rename {name} to {new_name} in {self.path}")
+
+    def read_text(self, name: str) -> str:
+        """The content of a small file."""
+        with closing(self._files.open(self._entry(name))) as stream:
+            return bytes(stream.readAllBytes()).decode()
+
+    def publish_text(self, name: str, text: str) -> None:
+        """Make a small file appear, complete, under a name that is still free."""
+        draft = f"_draft-{uuid4().hex}"
+        with closing(self._files.create(self._entry(draft), False)) as stream:
+            stream.write(text.encode())
+        self.move(draft, name)
+
+    def _entry(self, name: str):
+        return self._hadoop_path(self.path, name)
