@@ -1,11 +1,10 @@
-"""Comparing a DataFrame with the rows that SQL gives on the same tables."""
+"""Comparing a query's result with the rows that SQL gives on the same tables."""
 
 import math
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
 
 TABLES = ("shop_orders", "export_lines", "feed_lines", "checkout_events", "order_revisions")
 
@@ -19,9 +18,9 @@ def run_sql(sql: str, directory: str | Path) -> pa.Table:
         return pa.table(connection.sql(sql))
 
 
-def assert_same_table(actual: DataFrame, expected: pa.Table) -> None:
+def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     """The same columns, types and rows in any order; doubles may differ in their last digits."""
-    found, wanted = _plain(actual.toArrow()), _plain(expected)
+    found, wanted = _plain(actual), _plain(expected)
     assert found.schema == wanted.schema
     assert found.num_rows == wanted.num_rows
     for found_row, wanted_row in zip(_sorted_rows(found), _sorted_rows(wanted)):

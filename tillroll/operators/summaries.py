@@ -13,6 +13,13 @@ from tillroll.sources.workspace import checkpointed
 
 VIEW_NAMES = ("product", "category", "month", "all")
 VIEW_MEASURES = ("order_count", "returned_count", "total_quantity", "revenue")
+# The sections of the trend report and the columns that each one fills.
+REPORT_SECTIONS = {
+    "transactions": ("order_count",),
+    "top_products": ("label", "total_quantity"),
+    "category_revenue": ("label", "revenue"),
+    "busiest_months": ("label", "order_count", "revenue"),
+}
 CUBE_DIMENSIONS = ("month", "category", "region", "payment_method")
 
 
@@ -45,23 +52,20 @@ def trend_report(sales: DataFrame, products: int = 10, months: int = 12) -> Data
     """Four ranked sections: transactions, top_products, category_revenue and busiest_months."""
     views = checkpointed(summary_views(sales))
 
-    def view(name: str, *measures: str) -> DataFrame:
-        return views.where(F.col("view_name") == name).select("label", *measures)
+    def view(name: str) -> DataFrame:
+        return views.where(F.col("view_name") == name)
 
-    sections = {
-        "transactions": view("all", "order_count").withColumn("position", F.lit(1)),
-        "top_products": top_n(
-            view("product", "total_quantity"), products, largest_first("total_quantity", "label")
-        ),
-        "category_revenue": with_positions(view("category", "revenue"), largest_first("revenue", "label")),
-        "busiest_months": top_n(
-            view("month", "order_count", "revenue"), months, largest_first("order_count", "label")
-        ),
+    ranked = {
+        "transactions": view("all").withColumn("position", F.lit(1)),
+        "top_products": top_n(view("product"), products, largest_first("total_quantity", "label")),
+        "category_revenue": with_positions(view("category"), largest_first("revenue", "label")),
+        "busiest_months": top_n(view("month"), months, largest_first("order_count", "label")),
     }
-    report = reduce(
-        lambda done, more: done.unionByName(more, allowMissingColumns=True),
-        (rows.withColumn("section", F.lit(name)) for name, rows in sections.items()),
-    )
+    sections = [
+        ranked[name].select(F.lit(name).alias("section"), "position", *columns)
+        for name, columns in REPORT_SECTIONS.items()
+    ]
+    report = reduce(lambda done, more: done.unionByName(more, allowMissingColumns=True), sections)
     return report.select("section", "position", "label", "order_count", "total_quantity", "revenue")
 
 

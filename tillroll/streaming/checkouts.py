@@ -85,13 +85,13 @@ def start_order_dedup(events: DataFrame, run: StreamRun) -> StreamingQuery:
     The state remembers the first delivery of every order and the batch that brought it, and an order is
     written only by that batch.
     """
-    rest = [name for name in events.columns if name not in ("order_id", "received_at", "event_id")]
+    rest = [name for name in events.columns if name not in ("received_at", "event_id")]
     delivery = F.struct("received_at", "event_id", "batch_time", *rest)
     news = (
         events.withColumn("batch_time", F.current_timestamp())
         .groupBy("order_id")
         .agg(F.min(delivery).alias("first"))
-        .where(F.col("first.batch_time") == F.current_timestamp())
-        .select("order_id", "first.*")
+        .select("first.*")
+        .where(F.col("batch_time") == F.current_timestamp())
     )
     return run.upsert(news, FIRST_DELIVERIES)
