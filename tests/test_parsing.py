@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DecimalType, IntegerType
 
 from tests.building import HEADER, line, lines, rows_of
-from tillroll.functions.fields import split_quoted, unquote
+from tillroll.functions.fields import split_quoted
 from tillroll.functions.parsing import parse, trim_padding
 from tillroll.operators.lines import category_amounts, product_quantities, reject_counts
 from tillroll.operators.records import column_types, parse_records, validate_records
@@ -87,7 +87,7 @@ def test_quoted_fields_are_read_as_a_csv_writer_wrote_them(spark, records):
     expected = {
         text: [field.strip() for field in record] for text, record in zip(written.getvalue().splitlines(), records)
     }
-    assert apply_to(spark, lambda text: F.transform(split_quoted(text), unquote), expected) == expected
+    assert apply_to(spark, split_quoted, expected) == expected
 
 
 def test_a_very_long_quoted_field_is_read_whole(spark):

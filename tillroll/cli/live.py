@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tillroll.cli.common import add_command
 from tillroll.schema import CHECKOUT_EVENTS, FEED_LINES, ORDER_REVISIONS, ORDERS
 from tillroll.sources.streams import read_sales_stream, read_table_stream, with_arrival_time
-from tillroll.sources.workspace import scratch_path
+from tillroll.sources.workspace import shared_folder
 from tillroll.streaming import alerts, checkouts, estimates, feed, leaderboard, views
 from tillroll.streaming.run import Queries, StreamRun, await_job
 
@@ -87,7 +87,7 @@ def _add_run_arguments(parser: ArgumentParser) -> None:
 
 
 def _run_for(spark: SparkSession, arguments: Namespace) -> StreamRun:
-    folder = arguments.folder or scratch_path(spark, arguments.command)
+    folder = arguments.folder or f"{shared_folder(spark)}/{arguments.command}-{spark.sparkContext.applicationId}"
     print(f"Tables and checkpoints are in {folder}")
     run = StreamRun(folder, drain=arguments.drain or arguments.end, disorder_seconds=arguments.disorder)
     if arguments.end:

@@ -21,18 +21,12 @@ def plain_field(fields: Column, index: int) -> Column:
 
 
 def split_quoted(line: Column) -> Column:
-    """Cut at commas outside quotes, as RFC 4180 does. An unclosed quote runs to the end of the line."""
-    with_quotes = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_COMMA_AND_FIELD))
-    return F.when(line.contains('"'), with_quotes).otherwise(F.split(line, ","))
+    """The unquoted and trimmed fields of an RFC 4180 line. An unclosed quote runs to the end of the line."""
+    around_quotes = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_COMMA_AND_FIELD))
+    return F.transform(F.when(line.contains('"'), around_quotes).otherwise(F.split(line, ",")), _unquote)
 
 
-def quoted_field(fields: Column, index: int) -> Column:
-    """An unquoted and trimmed field of :func:`split_quoted`; null if the line is too short."""
-    return unquote(F.get(fields, index))
-
-
-def unquote(field: Column) -> Column:
-    """The trimmed text that an RFC 4180 field stands for."""
+def _unquote(field: Column) -> Column:
     inner = F.replace(F.regexp_extract(field, rf'\A"({_QUOTED_TEXT})', 1), F.lit('""'), F.lit('"'))
     return trim_padding(F.when(field.startswith('"'), inner).otherwise(field))
 

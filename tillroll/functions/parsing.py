@@ -12,13 +12,20 @@ from pyspark.sql.types import DataType, DateType, DecimalType, DoubleType, Integ
 _PADDING = "".join(map(chr, range(ord(" ") + 1)))
 
 _INTEGER = r"\A[+-]?[0-9]++\z"
-_NUMBER = r"\A[+-]?(?:[0-9]++(?:\.[0-9]*+)?|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
 _DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+_DIGITS = r"[+-]?(?:[0-9]++(?:\.[0-9]*+)?|\.[0-9]++)"
+_NUMBER = rf"\A{_DIGITS}(?:[eE][+-]?[0-9]++)?\z"
+# A decimal cast writes out all the digits of 1e-999999999, so it is given short exponents only. With a
+# long one, a number is either too large or vanishes to zero.
+_DECIMAL = rf"\A{_DIGITS}(?:[eE][+-]?0*[0-9]{{1,4}})?\z"
+_VANISHING = rf"\A(?:{_DIGITS}[eE]-0*+[0-9]{{5,}}+|(?=[^1-9]*[eE]){_DIGITS}[eE][+-]?[0-9]++)\z"
 
 
 def trim_padding(text: Column) -> Column:
     """Remove spaces, tabs and other control characters from both ends. No-break spaces stay."""
-    return F.btrim(text, F.lit(_PADDING))
+    # Few fields are padded, and a look at the outer bytes costs a tenth of trimming.
+    is_bare = (text >= "!") & (F.substring(text.cast("binary"), -1, 1) >= F.lit(b"!"))
+    return F.when(is_bare, text).otherwise(F.btrim(text, F.lit(_PADDING)))
 
 
 def parse(text: Column, data_type: DataType) -> Column:
@@ -32,15 +39,10 @@ def parse(text: Column, data_type: DataType) -> Column:
         case IntegralType():
             return F.when(text.rlike(_INTEGER), text.try_cast(data_type))
         case DecimalType():
-            return F.when(text.rlike(_NUMBER), _without_extreme_exponent(text).try_cast(data_type))
+            value = F.when(text.rlike(_DECIMAL), text.try_cast(data_type))
+            return F.coalesce(value, F.when(text.rlike(_VANISHING), F.lit(0).cast(data_type)))
         case DoubleType():
             return F.when(text.rlike(_NUMBER), text.try_cast(data_type))
         case DateType():
             return F.when(text.rlike(_DATE), text.try_cast(data_type))
     raise TypeError(f"sales files hold no fields of type {data_type.simpleString()}")
-
-
-def _without_extreme_exponent(number: Column) -> Column:
-    """Settle numbers such as ``1e-999999999`` early: a decimal cast would write out all their digits."""
-    magnitude = F.abs(number.try_cast("double"))
-    return F.when(magnitude < 1e-38, F.lit("0")).when(magnitude < 1e38, number)

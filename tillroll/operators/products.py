@@ -7,6 +7,7 @@ from tillroll.functions.dates import month_label, month_start
 from tillroll.functions.measures import is_returned, ratio, sum_money
 from tillroll.operators.keys import complete_rows, distinct_orders
 from tillroll.operators.ordering import largest_first, top_n, top_n_per_group, with_running_totals
+from tillroll.sources.workspace import stored
 
 # The normal quantile of a 95% confidence interval.
 _Z = 1.96
@@ -24,19 +25,22 @@ def monthly_best_sellers(orders: DataFrame, n: int = 5) -> DataFrame:
         .agg(F.sum("quantity").alias("total_quantity"))
         .where(F.col("total_quantity") > 0)
     )
-    leaders = top_n_per_group(totals, ["month", "category"], n, largest_first("total_quantity", "product_id"))
+    totals = stored(totals, "monthly-totals")
+    best_first = largest_first("total_quantity", "product_id")
+    leaders = stored(top_n_per_group(totals, ["month", "category"], n, best_first), "leaders")
 
     month_before = totals.withColumn("month", F.add_months("month", 1))
     key = ["month", "category", "product_id"]
-    own = month_before.join(leaders, key, "left_semi")
+    own = stored(month_before.join(leaders, key, "left_semi"), "leaders-before")
     rivals = month_before.withColumnsRenamed({"product_id": "rival_id", "total_quantity": "rival_quantity"})
     not_behind = (F.col("rival_quantity") > F.col("total_quantity")) | (
         (F.col("rival_quantity") == F.col("total_quantity")) & (F.col("rival_id") <= F.col("product_id"))
     )
     places = (
         rivals.join(own, ["month", "category"])
-        .groupBy(*key)
+        .groupBy(F.struct(*key).alias("leader"))
         .agg(F.count_if(not_behind).cast("int").alias("previous_position"))
+        .select("leader.*", "previous_position")
     )
     return leaders.join(places, key, "left").select(
         month_label("month").alias("month"),

@@ -1,6 +1,7 @@
 """Audits that show how far the orders, the delivered files and the live feed can be trusted."""
 
 from decimal import Decimal
+from functools import reduce
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
@@ -35,31 +36,23 @@ def amount_audit(orders: DataFrame) -> DataFrame:
 def column_profile(orders: DataFrame) -> DataFrame:
     """Per order column: its nulls, its exact distinct values and the values outside its domain.
 
-    One scan counts every value of every column; the domain is then tested once per distinct value.
+    Each column is read and counted on its own, which on a columnar table reads no byte twice.
     """
-    values = orders.groupingSets([[name] for name in ORDER_COLUMNS], *ORDER_COLUMNS).agg(
-        F.coalesce(*(F.when(F.grouping(name) == 0, name) for name in ORDER_COLUMNS)).alias("column_name"),
-        F.count("*").alias("rows"),
-    )
-    # In a row of `values` all columns but one are null, and so are their verdicts.
-    judged = values.select("column_name", "rows", F.coalesce(*map(_in_domain, ORDER_COLUMNS)).alias("valid"))
-    every_column = orders.sparkSession.range(1, numPartitions=1).select(
-        F.explode(F.lit(list(ORDER_COLUMNS))).alias("column_name")
-    )
-    valid = F.col("valid")
-    return (
-        judged.unionByName(every_column, allowMissingColumns=True)
-        .groupBy("column_name")
-        .agg(
-            sum_units(F.when(valid.isNull(), F.col("rows"))).alias("null_count"),
-            F.count(valid).alias("distinct_count"),
-            sum_units(F.when(~valid, F.col("rows"))).alias("invalid_count"),
-        )
+    return reduce(DataFrame.unionByName, (_profile(orders, name) for name in ORDER_COLUMNS))
+
+
+def _profile(orders: DataFrame, name: str) -> DataFrame:
+    values, rows = orders.groupBy(name).agg(F.count("*").alias("rows")), F.col("rows")
+    return values.agg(
+        F.lit(name).alias("column_name"),
+        sum_units(F.when(F.col(name).isNull(), rows)).alias("null_count"),
+        F.count(name).alias("distinct_count"),
+        sum_units(F.when(~_in_domain(name), rows)).alias("invalid_count"),
     )
 
 
 def _in_domain(name: str) -> Column:
-    """Whether the column holds a documented value; null for null."""
+    """Whether the column holds a documented value."""
     value = F.col(name)
     if name in ID_PREFIXES:
         return value.rlike(rf"\A{ID_PREFIXES[name]}[0-9]+\z")
@@ -69,7 +62,7 @@ def _in_domain(name: str) -> Column:
         return value.between(*RANGES[name])
     if name == "total_amount":
         return value > 0
-    return F.when(value.isNotNull(), True)
+    return F.lit(True)
 
 
 def category_conflicts(orders: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType, DoubleType, IntegerType, LongType, StringType
 
-from tillroll.functions.fields import evaluated_once, is_blank, quoted_field, split_quoted, unquote
+from tillroll.functions.fields import evaluated_once, is_blank, split_quoted
 from tillroll.functions.parsing import parse
 from tillroll.schema import ORDER_COLUMNS, ORDER_TYPES
 
@@ -17,8 +17,8 @@ VALID = "valid"
 # An order can't be booked without these; faults in the other columns only leave nulls.
 REQUIRED_COLUMNS = ("order_id", "product_id", "category", "quantity", "order_date", "total_amount")
 
-# The types that inference tries before it settles for text, narrowest first.
-_CANDIDATE_TYPES = (IntegerType(), LongType(), DoubleType(), DateType())
+# The types that inference tries, in this order.
+_WIDENING = (IntegerType(), LongType(), DoubleType(), DateType(), StringType())
 
 
 def parse_records(lines: DataFrame, types: Mapping[str, DataType] = ORDER_TYPES) -> DataFrame:
@@ -27,7 +27,11 @@ def parse_records(lines: DataFrame, types: Mapping[str, DataType] = ORDER_TYPES)
     A field that is missing, empty or doesn't parse is null on its own. A record is damaged if it hasn't
     exactly 17 fields or if a field that held something became null.
     """
-    lost = [(F.col(f"{name}_text") != "") & F.col(name).isNull() for name in types]
+    lost = [
+        F.col(name).isNull() & (F.get("fields", index) != "")
+        for index, (name, data_type) in enumerate(types.items())
+        if data_type != StringType()
+    ]
     damaged = reduce(or_, lost, _has_wrong_width())
     carried = [name for name in lines.columns if name != "line"]
     return _with_values(_data_lines(lines), types).select(*carried, *types, damaged.alias("damaged"))
@@ -49,53 +53,39 @@ def validate_records(lines: DataFrame) -> DataFrame:
 
 def column_types(lines: DataFrame) -> DataFrame:
     """For each of the 17 columns, the narrowest type that fits all its non-empty fields in all lines."""
-    values = (
-        _data_lines(lines)
-        .select(F.posexplode(F.slice("fields", 1, len(ORDER_COLUMNS))).alias("index", "field"))
-        .select("index", unquote(F.col("field")).alias("text"))
-    )
+    values = _data_lines(lines).select(F.posexplode(F.slice("fields", 1, len(ORDER_COLUMNS))).alias("index", "text"))
     every_column = lines.sparkSession.range(len(ORDER_COLUMNS), numPartitions=1).select(
         F.col("id").cast("int").alias("index"), F.lit("").alias("text")
     )
-    text = F.col("text")
-    narrowest = F.when(text == "", None)
-    for data_type in _CANDIDATE_TYPES:
-        narrowest = narrowest.when(parse(text, data_type).isNotNull(), data_type.simpleString())
+    text, as_date, as_text = F.col("text"), _WIDENING.index(DateType()), _WIDENING.index(StringType())
+    # Numbers and dates begin with a digit, a sign or a point, all of which sort before the colon.
+    width = F.when(text == "", None).when(text >= ":", as_text)
+    for number, data_type in enumerate(_WIDENING):
+        width = width.when(parse(text, data_type).isNotNull(), number)
+
+    widest = F.max("width")
+    # Numbers widen into one another, but dates mix with nothing.
+    common = F.when((widest < as_date) | (F.min("width") == widest), widest).otherwise(as_text)
     return (
         values.unionByName(every_column)
+        .select("index", width.alias("width"))
         .groupBy("index")
-        .agg(F.collect_set(narrowest.otherwise("string")).alias("seen"), F.count_if(text != "").alias("values"))
+        .agg(common.alias("common"), F.count("width").alias("value_count"))
         .select(
             (F.col("index") + 1).alias("position"),
             F.get(F.lit(list(ORDER_COLUMNS)), "index").alias("column_name"),
-            _common_type(F.col("seen")).alias("inferred_type"),
-            F.col("values").alias("value_count"),
+            F.get(F.lit([data_type.simpleString() for data_type in _WIDENING]), "common").alias("inferred_type"),
+            "value_count",
         )
     )
 
 
 def infer_types(lines: DataFrame) -> dict[str, DataType]:
     """The result of :func:`column_types` in the form that :func:`parse_records` takes."""
-    by_name = {data_type.simpleString(): data_type for data_type in (*_CANDIDATE_TYPES, StringType())}
+    by_name = {data_type.simpleString(): data_type for data_type in _WIDENING}
     return {row.column_name: by_name[row.inferred_type] for row in sorted(column_types(lines).collect())}
 
 
-def _common_type(seen: Column) -> Column:
-    """Numbers widen into one another; any other mix of types is text."""
-
-    def only(*names: str) -> Column:
-        return F.size(F.array_except(seen, F.lit(list(names)))) == 0
-
-    return (
-        F.when(F.size(seen) == 0, "string")
-        .when(only("int"), "int")
-        .when(only("int", "bigint"), "bigint")
-        .when(only("int", "bigint", "double"), "double")
-        .when(only("date"), "date")
-        .otherwise("string")
-    )
-
-
 def _with_fields(lines: DataFrame) -> DataFrame:
     return lines.withColumn("fields", evaluated_once(split_quoted(F.col("line"))))
 
@@ -105,14 +95,12 @@ def _data_lines(lines: DataFrame) -> DataFrame:
 
 
 def _with_values(split: DataFrame, types: Mapping[str, DataType]) -> DataFrame:
-    """Add every column twice: as ``<name>_text`` and, under its own name, parsed."""
-    texts = {f"{name}_text": quoted_field(F.col("fields"), index) for index, name in enumerate(types)}
-    values = {name: parse(F.col(f"{name}_text"), data_type) for name, data_type in types.items()}
-    return split.withColumns(texts).withColumns(values)
+    return split.withColumns({name: parse(F.get("fields", index), types[name]) for index, name in enumerate(types)})
 
 
 def _is_skipped() -> Column:
-    return (quoted_field(F.col("fields"), 0) == ORDER_COLUMNS[0]) | is_blank(F.col("line"))
+    first_field = F.get("fields", 0)
+    return (first_field == ORDER_COLUMNS[0]) | ((first_field == "") & is_blank(F.col("line")))
 
 
 def _has_wrong_width() -> Column:

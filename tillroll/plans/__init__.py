@@ -1,7 +1,8 @@
 """Ready-made queries over the shop's tables.
 
 Each query takes a session and ``sf_dir``, the directory that holds the Parquet tables, and returns a
-DataFrame. Queries that write do so in a new folder under ``spark.checkpoint.dir``.
+DataFrame. Queries that write do so in a new folder under ``spark.checkpoint.dir``, which lasts as long as
+the application; the jobs behind them take paths for tables that are to stay.
 
 Where SQL can state a query's result, the constant ``<QUERY>_SQL`` beside it does so in DuckDB's dialect,
 in the plainest way and with no regard for speed. The tests compare each query with its SQL.

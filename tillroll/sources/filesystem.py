@@ -7,7 +7,7 @@ from pyspark.sql import SparkSession
 
 
 class Folder:
-    """A folder on a local disk, HDFS or an object store. Nothing here deletes or replaces a file."""
+    """A folder on a local disk, HDFS or an object store. Existing files are never replaced."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path
@@ -18,6 +18,13 @@ class Folder:
         """Make the folder if it isn't there."""
         self._files.mkdirs(self._entry("."))
 
+    def create_temporary(self, prefix: str) -> str:
+        """Make a folder of a new name in this one, to be removed when the application ends."""
+        name = f"{prefix}-{uuid4().hex}"
+        self._files.mkdirs(self._entry(name))
+        self._files.deleteOnExit(self._entry(name))
+        return f"{self.path}/{name}"
+
     def exists(self, name: str = ".") -> bool:
         """Whether the folder, or the named entry in it, exists."""
         return self._files.exists(self._entry(name))

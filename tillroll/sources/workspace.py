@@ -7,6 +7,8 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillroll.sources.filesystem import Folder
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -27,9 +29,8 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """A path in the shared folder that nothing uses yet, filed under the application's id."""
-    application = spark.sparkContext.applicationId
-    return f"{shared_folder(spark).rstrip('/')}/tillroll/{application}/{label}-{uuid4().hex}"
+    """A path in the shared folder that nothing uses yet. What is written there ends with the application."""
+    return f"{Folder(spark, shared_folder(spark)).create_temporary('tillroll')}/{label}"
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:
