@@ -5,19 +5,26 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+from pyspark.sql import DataFrame
 
 TABLES = ("shop_orders", "export_lines", "feed_lines", "checkout_events", "order_revisions")
 
 
 def run_sql(sql: str, directory: str | Path) -> pa.Table:
     """The result of DuckDB SQL over the shop's tables in a directory."""
-    with duckdb.connect() as connection:
+    # Left to itself, DuckDB takes most of the machine's memory and spills into the working directory.
+    with duckdb.connect(config={"memory_limit": "8GB", "temp_directory": ""}) as connection:
         for name in TABLES:
             path = Path(directory, f"{name}.parquet")
             connection.execute(f"CREATE VIEW {name} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
         return pa.table(connection.sql(sql))
 
 
+def physical_plan(result: DataFrame) -> str:
+    """The plan of a DataFrame; once it has been collected, the one that really ran."""
+    return result._jdf.queryExecution().executedPlan().toString()
+
+
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     """The same columns, types and rows in any order; doubles may differ in their last digits."""
     found, wanted = _plain(actual), _plain(expected)

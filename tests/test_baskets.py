@@ -19,7 +19,8 @@ PRODUCTS = [f"P{number}" for number in range(70)] + ["", "p\x00a", "p\x00b", "
 def contents():
     """Many small baskets of neighbouring products, bulk ones, a bundle and one that holds everything."""
     chance = random.Random(5)
-    small = [chance.sample(PRODUCTS[start : start + 5], chance.randint(1, 3)) for start in range(0, 75, 5) for _ in range(40)]
+    shelves = [PRODUCTS[start : start + 5] for start in range(0, 75, 5)]
+    small = [chance.sample(shelf, chance.randint(1, 3)) for shelf in shelves for _ in range(40)]
     bulk = [chance.sample(PRODUCTS[40:], chance.randint(8, 16)) for _ in range(9)]
     bundles = [PRODUCTS[:30:5]] * 4
     return [set(basket) for basket in (*small, *bulk, *bundles, [*PRODUCTS, "only once"])]

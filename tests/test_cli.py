@@ -71,7 +71,8 @@ def test_reports_on_sales_files(run, sales):
 def test_generated_files_load_without_loss(run, tmp_path):
     run("generate", tmp_path / "files", "--rows", 300, "--seed", 1)
     assert text_of(tmp_path / "files").startswith(f"{HEADER}\nO100000,")
-    assert "quarantinedlines:0\nsupersededlines:0\nloadedlines:300" in run("load", tmp_path / "files", tmp_path / "load")
+    report = run("load", tmp_path / "files", tmp_path / "load")
+    assert "quarantinedlines:0\nsupersededlines:0\nloadedlines:300" in report
 
 
 def test_history_commands(spark, run, tables):
@@ -103,3 +104,10 @@ def test_a_stream_that_starts_from_the_history(spark, run, tables):
     run(*command, status=1)
     run(*command, "--history", tables / "shop_orders.parquet")
     assert rows_of(REVISED_TOTALS.read(spark, f"{tables}/job")) == [("P1", 1, 6)]
+
+
+def test_a_backfill_writes_to_a_new_folder(spark, run, tables):
+    command = ["backfill", "revised-totals", tables / "order_revisions.parquet", tables / "job"]
+    run(*command, "--history", tables / "shop_orders.parquet")
+    run(*command, "--history", tables / "shop_orders.parquet", status=1)
+    assert rows_of(REVISED_TOTALS.read(spark, f"{tables}/job")) == [("P1", 1, 6)]

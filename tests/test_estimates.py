@@ -88,14 +88,15 @@ def test_active_buyers(spark, samples):
         assert_close_count(buyers, set(windows[end, region]))
 
 
-def test_heavy_products_among_more_products_than_counters(spark):
+def test_heavy_products_among_more_products_than_counters(spark, monkeypatch):
+    monkeypatch.setattr("tillroll.streaming.replay._ROWS_PER_PARTITION", 600)
     chance = random.Random(4)
     sold = [(chance.random() * 300, f"rare {number}", chance.randint(1, 9)) for number in range(20_000)]
     sold += [(0, "early", 1050), (300, "late", 1050), (150, "not quite", 820)]
     sold += [(second, "steady", 4) for second in range(263)]
     events = [{"received_at": at(second), "product_id": name, "quantity": units} for second, name, units in sold]
     events += [{"received_at": at(1), "product_id": name, "quantity": q} for name, q in ((None, 9000), ("early", -900))]
-    folder = replay(frame(spark, events, CHECKOUT_EVENTS), estimates.start_unit_counters, deliveries=3)
+    folder = replay(frame(spark, events, CHECKOUT_EVENTS), estimates.start_unit_counters)
 
     summary, all_units = estimates.UNIT_COUNTERS.read(spark, folder), sum(units for *_, units in sold)
     assert summary.count() <= estimates.COUNTERS + 1

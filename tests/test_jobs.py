@@ -7,12 +7,12 @@ from itertools import permutations
 import pytest
 
 from tests.building import HEADER, frame, line, orders, revision, rows_of
+from tillroll.filesystem import Folder
 from tillroll.jobs import publishing
 from tillroll.jobs.history import OrderHistory
 from tillroll.jobs.order_load import LoadReport, load_orders, loaded_orders, quarantine
 from tillroll.operators.summaries import summary_views
 from tillroll.schema import EXPORT_LINES, ORDER_REVISIONS
-from tillroll.sources.filesystem import Folder
 
 FEBRUARY, MARCH = date(2024, 2, 5), date(2024, 3, 5)
 

@@ -132,12 +132,15 @@ def test_equal_customers_share_a_segment(spark):
 def test_recommendations_beat_the_best_sellers(spark, directory, truth):
     bought = truth.dropna(subset=["customer_id", "product_id", "order_date"])
     is_later = bought["order_date"] >= date(2025, 7, 1)
-    before, later = (set(zip(part["customer_id"], part["product_id"])) for part in (bought[~is_later], bought[is_later]))
+    purchases = pd.MultiIndex.from_frame(bought[["customer_id", "product_id"]])
+    before, later = set(purchases[~is_later]), set(purchases[is_later])
     buyers = Counter(product for _, product in before)
     popular = sorted(buyers, key=lambda product: (-buyers[product], product))
     customers = {customer for customer, _ in before}
     rival = {
-        offer for customer in customers for offer in islice(((customer, p) for p in popular if (customer, p) not in before), 5)
+        (customer, product)
+        for customer in customers
+        for product in islice((product for product in popular if (customer, product) not in before), 5)
     }
 
     found = plans.product_recommendations(spark, directory).collect()

@@ -49,5 +49,5 @@ def test_percentiles_are_recorded_values(spread_out, values):
 
 
 def test_neighbours_are_found_across_slices_but_not_across_groups(spread_out, values):
-    found = ordering.successive_values(table(spread_out, COLUMNS, values), "name", ["number"], "value")
+    found = ordering.successive_values(table(spread_out, COLUMNS, values), ["name"], ["number"], "value")
     assert rows_of(found) == sorted(pair for group in groups_of(values).values() for pair in pairwise(group))

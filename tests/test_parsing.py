@@ -147,7 +147,7 @@ def test_one_odd_value_widens_a_column(spark):
         line(region="", quantity=2**31, customer_age="3e1", delivery_time_days="2024-01-01", price="NaN"),
         "O3,C3",
     ]
-    found = {row.column_name: (row.inferred_type, row.value_count) for row in column_types(lines(spark, texts)).collect()}
+    found = {name: (inferred, count) for _, name, inferred, count in column_types(lines(spark, texts)).collect()}
     assert found.items() >= {
         "order_id": ("string", 3),
         "price": ("string", 2),

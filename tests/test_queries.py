@@ -1,11 +1,12 @@
 """Every ready-made query runs on sample, odd and empty tables, and equals its SQL where it has any."""
 
+import re
 import sys
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from tests.comparing import assert_same_table, run_sql
+from tests.comparing import assert_same_table, physical_plan, run_sql
 from tests.odd_tables import write_odd_tables, write_tables
 from tillroll.plans.catalogue import QUERIES
 
@@ -27,7 +28,8 @@ def results(request, spark, directories):
         session = spark.newSession()
         # No result may depend on the session's time zone, so this one is far from UTC and not a whole hour.
         session.conf.set("spark.sql.session.timeZone", "Pacific/Chatham")
-        return QUERIES[name](session, str(directories[tables])).toArrow()
+        result = QUERIES[name](session, str(directories[tables]))
+        return result.toArrow(), physical_plan(result)
 
     cases = [item.callspec.params for item in request.session.items if "results" in item.fixturenames]
     pool = ThreadPoolExecutor(max_workers=6)
@@ -38,7 +40,8 @@ def results(request, spark, directories):
 @pytest.mark.parametrize("tables", ["sample", "odd", "empty"])
 @pytest.mark.parametrize("name", QUERIES)
 def test_query(results, directories, name, tables):
-    result = results[name, tables].result()
+    result, plan = results[name, tables].result()
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan)
     sql = getattr(sys.modules[QUERIES[name].__module__], f"{name.upper()}_SQL", None)
     if sql:
         assert_same_table(result, run_sql(sql, directories[tables]))

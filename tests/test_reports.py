@@ -21,7 +21,12 @@ def test_return_rates_go_to_the_even_digit_on_a_tie(spark):
 
     sales = orders(spark, category("a", 1, 16) + category("b", 3, 16) + category(None, 3, 16) + category("c", 1, 1))
     found = totals.categories_by_return_rate(sales).select("position", "category", "return_rate_pct")
-    assert rows_of(found) == [(1, "c", 100), (2, "b", Decimal("18.8")), (3, None, Decimal("18.8")), (4, "a", Decimal("6.2"))]
+    assert rows_of(found) == [
+        (1, "c", Decimal("100.0")),
+        (2, "b", Decimal("18.8")),
+        (3, None, Decimal("18.8")),
+        (4, "a", Decimal("6.2")),
+    ]
 
 
 def test_the_amount_audit_allows_half_a_cent(spark):

@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from tests.building import rows_of, table
 from tillroll.sources.stores import KeyedTable, PartitionedTable, append_batch
-from tillroll.sources.workspace import scratch_path, shared_folder
+from tillroll.workspace import scratch_path, shared_folder
 
 COLUMNS = "name string, units bigint"
 
@@ -37,6 +37,7 @@ def test_parts_are_replaced_cleared_or_left_alone(parted, rows):
     assert rows_of(parted.read()) == [("a", 10), ("d", 3)]
     assert parted.version().parts["d"] == first.parts["d"]
     assert rows_of(parted.read(["b:c"], first)) == [("b:c", 2)]
+    assert parted.unused_folders() == [f"{parted.path}/{first.parts[name]}" for name in ("a", "b:c")]
 
 
 def test_a_write_that_fails_leaves_the_table_as_it_was(parted, rows):
@@ -65,6 +66,16 @@ def test_the_newest_row_of_a_key_stands_before_and_after_folding(keyed, rows):
     assert len(keyed.version().parts) == 2
 
 
+def test_few_changes_are_folded_without_rewriting_a_large_table(keyed, rows):
+    keyed.upsert(rows(*((name, 1) for name in "abcdef")), 0)
+    large = keyed.version().parts["0"]
+    for batch_id, change in enumerate([("a", 0), ("b", 2), ("b", 3)], start=1):
+        keyed.upsert(rows(change), batch_id)
+    assert list(keyed.version().parts) == ["0", "3"] and keyed.version().parts["0"] == large
+    assert rows_of(keyed.read()) == [("b", 3), *((name, 1) for name in "cdef")]
+    assert len(keyed.unused_folders()) == 3
+
+
 def test_a_repeated_batch_is_added_once(keyed, rows):
     keyed.add(rows(("a", 1), (None, 1)), 0)
     for _ in range(2):

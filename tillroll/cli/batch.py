@@ -17,7 +17,7 @@ from tillroll.operators.summaries import REPORT_SECTIONS, trend_report
 from tillroll.plans.catalogue import QUERIES
 from tillroll.schema import ORDER_REVISIONS, ORDERS
 from tillroll.sources import files, synthetic
-from tillroll.sources.workspace import stored
+from tillroll.workspace import stored
 
 _SALES_FILES = "a sales file, a folder of them or a glob"
 _NEW_FOLDER = "a folder that doesn't exist yet"

@@ -2,65 +2,51 @@
 
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable
+from functools import partial
 from itertools import groupby
 from operator import attrgetter
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillroll.cli.common import add_command
-from tillroll.schema import CHECKOUT_EVENTS, FEED_LINES, ORDER_REVISIONS, ORDERS
-from tillroll.sources.streams import read_sales_stream, read_table_stream, with_arrival_time
-from tillroll.sources.workspace import shared_folder
+from tillroll.schema import CHECKOUT_EVENTS, EXPORT_LINES, FEED_LINES, ORDER_REVISIONS, ORDERS
+from tillroll.sources.streams import read_sales_stream, read_table_stream, watch_sales_files, with_arrival_time
 from tillroll.streaming import alerts, checkouts, estimates, feed, leaderboard, views
+from tillroll.streaming.replay import Job, replay, replay_files
 from tillroll.streaming.run import Queries, StreamRun, await_job
-
-
-def _feed(spark: SparkSession, arguments: Namespace) -> DataFrame:
-    if arguments.recorded:
-        return read_table_stream(spark, arguments.source, FEED_LINES)
-    return with_arrival_time(read_sales_stream(spark, arguments.source))
-
-
-def _sales_files(spark: SparkSession, arguments: Namespace) -> DataFrame:
-    return read_sales_stream(spark, arguments.source)
-
-
-def _checkouts(spark: SparkSession, arguments: Namespace) -> DataFrame:
-    return read_table_stream(spark, arguments.source, CHECKOUT_EVENTS)
-
-
-def _revisions(spark: SparkSession, arguments: Namespace) -> DataFrame:
-    return read_table_stream(spark, arguments.source, ORDER_REVISIONS)
+from tillroll.workspace import shared_folder
 
 
 class LiveJob(NamedTuple):
-    """A streaming job, how to read its source, and whether it starts from the order history."""
+    """A streaming job, the table that records its input, and whether it starts from the order history."""
 
     start: Callable[..., Queries]
-    read: Callable[[SparkSession, Namespace], DataFrame]
+    recorded_as: StructType
     needs_history: bool = False
 
 
 JOBS = {
-    "board-changes": LiveJob(leaderboard.start_board_changes, _feed),
-    "spike-alerts": LiveJob(alerts.start_spike_alerts, _feed),
-    "spike-episodes": LiveJob(alerts.start_spike_episodes, _feed),
-    "trending": LiveJob(alerts.start_trending, _feed),
-    "category-revenue": LiveJob(views.start_category_revenue, _feed),
-    "running-totals": LiveJob(views.start_running_totals, _feed),
-    "live-view": LiveJob(views.start_live_view, _feed, needs_history=True),
-    "archive": LiveJob(feed.start_archive, _feed),
-    "export-ingest": LiveJob(views.start_export_ingest, _sales_files),
-    "event-time-board": LiveJob(checkouts.start_event_time_board, _checkouts),
-    "sessions": LiveJob(checkouts.start_sessions, _checkouts),
-    "order-dedup": LiveJob(checkouts.start_order_dedup, _checkouts),
-    "active-buyers": LiveJob(estimates.start_active_buyers, _checkouts),
-    "heavy-products": LiveJob(estimates.start_unit_counters, _checkouts),
-    "price-alerts": LiveJob(alerts.start_price_alerts, _checkouts, needs_history=True),
-    "learned-spikes": LiveJob(alerts.start_learned_spike_alerts, _checkouts, needs_history=True),
-    "revised-totals": LiveJob(views.start_revised_totals, _revisions, needs_history=True),
+    "board": LiveJob(leaderboard.start_leaderboard, FEED_LINES),
+    "board-changes": LiveJob(leaderboard.start_board_changes, FEED_LINES),
+    "spike-alerts": LiveJob(alerts.start_spike_alerts, FEED_LINES),
+    "spike-episodes": LiveJob(alerts.start_spike_episodes, FEED_LINES),
+    "trending": LiveJob(alerts.start_trending, FEED_LINES),
+    "category-revenue": LiveJob(views.start_category_revenue, FEED_LINES),
+    "running-totals": LiveJob(views.start_running_totals, FEED_LINES),
+    "live-view": LiveJob(views.start_live_view, FEED_LINES, needs_history=True),
+    "archive": LiveJob(feed.start_archive, FEED_LINES),
+    "export-ingest": LiveJob(views.start_export_ingest, EXPORT_LINES),
+    "event-time-board": LiveJob(checkouts.start_event_time_board, CHECKOUT_EVENTS),
+    "sessions": LiveJob(checkouts.start_sessions, CHECKOUT_EVENTS),
+    "order-dedup": LiveJob(checkouts.start_order_dedup, CHECKOUT_EVENTS),
+    "active-buyers": LiveJob(estimates.start_active_buyers, CHECKOUT_EVENTS),
+    "heavy-products": LiveJob(estimates.start_unit_counters, CHECKOUT_EVENTS),
+    "price-alerts": LiveJob(alerts.start_price_alerts, CHECKOUT_EVENTS, needs_history=True),
+    "learned-spikes": LiveJob(alerts.start_learned_spike_alerts, CHECKOUT_EVENTS, needs_history=True),
+    "revised-totals": LiveJob(views.start_revised_totals, ORDER_REVISIONS, needs_history=True),
 }
 
 
@@ -68,9 +54,17 @@ def add_commands(commands) -> None:
     """Add the live commands to the program's sub-parsers."""
     _add_run_arguments(add_command(commands, "live-board", _live_board))
     stream = add_command(commands, "stream", _stream)
-    stream.add_argument("job", choices=JOBS, metavar="job", help="one of: %(choices)s")
-    stream.add_argument("--history", help="a Parquet table of orders, for the jobs that start from one")
+    _add_job_arguments(stream)
     _add_run_arguments(stream)
+    backfill = add_command(commands, "backfill", _backfill)
+    _add_job_arguments(backfill)
+    backfill.add_argument("recording", help="a Parquet table of the job's past input")
+    backfill.add_argument("folder", help="a folder for the job's tables that doesn't exist yet")
+
+
+def _add_job_arguments(parser: ArgumentParser) -> None:
+    parser.add_argument("job", choices=JOBS, metavar="job", help="one of: %(choices)s")
+    parser.add_argument("--history", help="a Parquet table of orders, for the jobs that start from one")
 
 
 def _add_run_arguments(parser: ArgumentParser) -> None:
@@ -95,19 +89,43 @@ def _run_for(spark: SparkSession, arguments: Namespace) -> StreamRun:
     return run
 
 
+def _source(spark: SparkSession, arguments: Namespace, recorded_as: StructType) -> DataFrame:
+    if recorded_as == EXPORT_LINES:
+        return watch_sales_files(spark, arguments.source)
+    if recorded_as == FEED_LINES and not arguments.recorded:
+        return with_arrival_time(read_sales_stream(spark, arguments.source))
+    return read_table_stream(spark, arguments.source, recorded_as)
+
+
+def _chosen_job(spark: SparkSession, arguments: Namespace) -> Job:
+    job = JOBS[arguments.job]
+    if not job.needs_history:
+        return job.start
+    if not arguments.history:
+        raise ValueError(f"{arguments.job} needs --history")
+    return partial(job.start, history=spark.read.schema(ORDERS).parquet(arguments.history))
+
+
 def _live_board(spark: SparkSession, arguments: Namespace) -> None:
     """Show and store the five best sellers of the last 30 seconds, every 10 seconds."""
-    await_job(leaderboard.start_leaderboard(_feed(spark, arguments), _run_for(spark, arguments), _print_boards))
+    lines = _source(spark, arguments, FEED_LINES)
+    await_job(leaderboard.start_leaderboard(lines, _run_for(spark, arguments), _print_boards))
 
 
 def _stream(spark: SparkSession, arguments: Namespace) -> None:
-    """Run one of the other live jobs."""
-    job, inputs = JOBS[arguments.job], []
-    if job.needs_history:
-        if not arguments.history:
-            raise ValueError(f"{arguments.job} needs --history")
-        inputs.append(spark.read.schema(ORDERS).parquet(arguments.history))
-    await_job(job.start(job.read(spark, arguments), _run_for(spark, arguments), *inputs))
+    """Run a live job."""
+    job = _chosen_job(spark, arguments)
+    await_job(job(_source(spark, arguments, JOBS[arguments.job].recorded_as), _run_for(spark, arguments)))
+
+
+def _backfill(spark: SparkSession, arguments: Namespace) -> None:
+    """Build the tables that a live job would have written, from its recorded input."""
+    job, recorded_as = _chosen_job(spark, arguments), JOBS[arguments.job].recorded_as
+    recording = spark.read.schema(recorded_as).parquet(arguments.recording)
+    if recorded_as == EXPORT_LINES:
+        replay_files(recording, job, arguments.folder)
+    else:
+        replay(recording, job, arguments.folder, "revised_at" if recorded_as == ORDER_REVISIONS else "received_at")
 
 
 def _print_boards(boards: DataFrame) -> None:

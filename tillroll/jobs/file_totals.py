@@ -5,10 +5,10 @@ import logging
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.filesystem import Folder
 from tillroll.operators.lines import KEPT, MALFORMED, REASONS, LineRule, classify_lines
 from tillroll.sources.files import read_sales_lines, write_totals
-from tillroll.sources.filesystem import Folder
-from tillroll.sources.workspace import checkpointed
+from tillroll.workspace import checkpointed
 
 log = logging.getLogger(__name__)
 

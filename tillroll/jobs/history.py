@@ -11,7 +11,7 @@ from tillroll.operators.keys import narrowed_to
 from tillroll.operators.revisions import as_unrevised, effective_revisions
 from tillroll.schema import ORDER_COLUMNS, ORDER_REVISIONS
 from tillroll.sources.stores import PartitionedTable, Version
-from tillroll.sources.workspace import stored
+from tillroll.workspace import stored
 
 _UNDATED = "undated"
 _CANCELLED = "cancelled"

@@ -12,7 +12,7 @@ from tillroll.operators.ordering import first_per_group
 from tillroll.operators.records import SKIPPED, VALID, validate_records
 from tillroll.schema import EXPORT_LINES, ORDER_TYPES, schema_of
 from tillroll.sources.stores import PartitionedTable
-from tillroll.sources.workspace import stored
+from tillroll.workspace import stored
 
 log = logging.getLogger(__name__)
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tillroll.operators.keys import complete_rows, distinct_orders
 from tillroll.operators.ordering import largest_first, with_positions
-from tillroll.sources.workspace import stored
+from tillroll.workspace import stored
 
 _INPUTS = ("product_id", "customer_id", "price", "quantity", "total_amount")
 _BIN_WIDTHS = {"price": 0.2, "quantity": 0.25, "discount": 0.05, "amount": 1.0, "buyer": 1.0}

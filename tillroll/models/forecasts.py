@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.measures import sum_units
 from tillroll.operators.keys import complete_rows, distinct_orders
 from tillroll.operators.trends import daily_demand
-from tillroll.sources.workspace import checkpointed, stored
+from tillroll.workspace import checkpointed, stored
 
 _LEVEL_DAYS = 182
 _MAX_YEARS_BACK = 3

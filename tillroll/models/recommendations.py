@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillroll.operators.baskets import companions
 from tillroll.operators.ordering import largest_first, top_n_per_group, with_running_totals
 from tillroll.operators.pairs import Baskets, find_baskets
-from tillroll.sources.workspace import stored
+from tillroll.workspace import stored
 
 # The neighbourhood size of the item-to-item model (Deshpande and Karypis, 2004).
 NEIGHBOURS = 20

@@ -13,7 +13,7 @@ from tillroll.functions.measures import is_returned
 from tillroll.operators.keys import complete_rows, distinct_orders
 from tillroll.operators.ordering import largest_first, top_n_per_group
 from tillroll.schema import CHOICES, RANGES
-from tillroll.sources.workspace import checkpointed, stored
+from tillroll.workspace import checkpointed, stored
 
 _TEXTS = ("category", "payment_method", "region")
 _NUMBERS = ("discount", "delivery_time_days")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.measures import ratio
 from tillroll.operators.keys import complete_rows, distinct_orders
-from tillroll.sources.workspace import checkpointed
+from tillroll.workspace import checkpointed
 
 
 def customer_habits(orders: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """What is bought together, and what is bought next."""
 
+from dataclasses import replace
 from functools import partial, reduce
 
 import numpy as np
@@ -11,7 +12,7 @@ from tillroll.operators.graph import connected_components, page_rank, spanning_f
 from tillroll.operators.keys import complete_rows, distinct_orders
 from tillroll.operators.ordering import largest_first, successive_values, top_n_per_group
 from tillroll.operators.pairs import BASKET, Baskets, shared_baskets
-from tillroll.sources.workspace import stored
+from tillroll.workspace import stored
 
 
 def companions(baskets: Baskets, n: int = 5, min_shared: int = 2) -> DataFrame:
@@ -51,6 +52,8 @@ def frequent_sets(baskets: Baskets, min_baskets: int = 5, one_in: int = 10_000)
     asked for the frequent partners of a set's last member, so the size of the basket plays no role.
     """
     needed = max(min_baskets, -(-baskets.count // one_in))
+    common = stored(baskets.products.where(F.col("baskets") >= needed), "frequent-products")
+    baskets = replace(baskets, products=common, items=baskets.items.join(common, "product_id", "left_semi"))
     a_first = F.col("a_baskets") <= F.col("b_baskets")
     partners = shared_baskets(baskets, needed).select(
         F.when(a_first, F.col("a")).otherwise(F.col("b")).alias("product_id"),
@@ -114,7 +117,7 @@ def purchase_steps(orders: DataFrame) -> DataFrame:
     """How often (``weight``) a customer's order of ``source`` was followed by one of another ``target``."""
     purchases = distinct_orders(complete_rows(orders, *BASKET, "product_id"), *BASKET, "product_id")
     return (
-        successive_values(purchases, "customer_id", ["order_date", "order_id"], "product_id")
+        successive_values(purchases, ["customer_id"], ["order_date", "order_id"], "product_id")
         .where(F.col("earlier") != F.col("later"))
         .groupBy(F.col("earlier").alias("source"), F.col("later").alias("target"))
         .agg(F.count("*").alias("weight"))

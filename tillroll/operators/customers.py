@@ -8,7 +8,7 @@ from tillroll.functions.measures import sum_money
 from tillroll.operators.keys import complete_rows, distinct_orders, join_null_safe
 from tillroll.operators.ordering import exact_percentiles
 from tillroll.schema import MONEY, RANGES
-from tillroll.sources.workspace import checkpointed
+from tillroll.workspace import checkpointed
 
 _QUINTILES = {f"p{percent}": percent for percent in (20, 40, 60, 80)}
 

@@ -9,7 +9,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from tillroll.sources.workspace import cached, checkpointed, stored
+from tillroll.workspace import cached, checkpointed, stored
 
 # A node with more outgoing edges than this has them spread over several tasks.
 EDGES_PER_BUNDLE = 100_000

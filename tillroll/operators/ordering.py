@@ -10,7 +10,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.sources.workspace import checkpointed
+from tillroll.workspace import checkpointed
 
 Order = Sequence[Column | str]
 
@@ -90,18 +90,18 @@ def exact_percentiles(
     )
 
 
-def successive_values(rows: DataFrame, by: str, order: Sequence[str], value: str) -> DataFrame:
+def successive_values(rows: DataFrame, by: Sequence[str], order: Sequence[str], value: str) -> DataFrame:
     """``earlier`` and ``later`` for every two neighbouring rows of a group. No column may be null."""
-    sliced = _sliced(rows, [by, *order])
-    in_slice = Window.partitionBy(by, "_slice").orderBy(*order)
+    sliced = _sliced(rows, [*by, *order])
+    in_slice = Window.partitionBy(*by, "_slice").orderBy(*order)
     inner = sliced.select(F.lag(value).over(in_slice).alias("earlier"), F.col(value).alias("later"))
 
-    row = F.struct(by, *order, value)
+    row = F.struct(F.struct(*by).alias("_group"), *order, value)
     seams = (
         sliced.groupBy("_slice")
         .agg(F.min(row).alias("first"), F.max(row).alias("last"))
         .withColumn("before", F.lag("last").over(Window.orderBy("_slice")))
-        .where(F.col("before")[by] == F.col("first")[by])
+        .where(F.col("before._group") == F.col("first._group"))
         .select(F.col("before")[value].alias("earlier"), F.col("first")[value].alias("later"))
     )
     return inner.where(F.col("earlier").isNotNull()).unionByName(seams)

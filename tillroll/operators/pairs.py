@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.measures import sum_units
 from tillroll.operators.keys import complete_rows
-from tillroll.sources.workspace import stored
+from tillroll.workspace import stored
 
 BASKET = ["customer_id", "order_date"]
 

@@ -7,7 +7,7 @@ from tillroll.functions.dates import month_label, month_start
 from tillroll.functions.measures import is_returned, ratio, sum_money
 from tillroll.operators.keys import complete_rows, distinct_orders
 from tillroll.operators.ordering import largest_first, top_n, top_n_per_group, with_running_totals
-from tillroll.sources.workspace import stored
+from tillroll.workspace import stored
 
 # The normal quantile of a 95% confidence interval.
 _Z = 1.96

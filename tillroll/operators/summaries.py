@@ -9,7 +9,7 @@ from tillroll.functions.dates import month_label, month_start
 from tillroll.functions.measures import is_returned, sum_money, sum_units
 from tillroll.operators.ordering import largest_first, top_n, with_positions
 from tillroll.schema import MONEY
-from tillroll.sources.workspace import checkpointed
+from tillroll.workspace import checkpointed
 
 VIEW_NAMES = ("product", "category", "month", "all")
 VIEW_MEASURES = ("order_count", "returned_count", "total_quantity", "revenue")

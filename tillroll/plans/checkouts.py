@@ -5,8 +5,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.operators import windows
-from tillroll.plans.line_sql import trimmed, utc, window_ends
+from tillroll.operators import timeliness, windows
+from tillroll.plans.line_sql import top_five, trimmed, utc, window_ends
 from tillroll.sources.tables import checkout_events, shop_orders
 from tillroll.streaming import alerts, checkouts, leaderboard
 from tillroll.streaming.replay import replay
@@ -14,12 +14,13 @@ from tillroll.streaming.replay import replay
 _ON_TIME = "epoch_us(received_at) - epoch_us(event_time) BETWEEN 0 AND 120000000"
 
 
-def _top_five(totals: str) -> str:
-    return f"""
-    SELECT window_end,
-        row_number() OVER (PARTITION BY window_end ORDER BY total_quantity DESC, product_id)::INT AS position,
-        product_id, total_quantity
-    FROM ({totals}) WHERE total_quantity > 0 QUALIFY position <= 5"""
+def _board_of(condition: str) -> str:
+    return top_five(f"""
+    SELECT window_end, product_id, sum(quantity)::BIGINT AS total_quantity
+    FROM (
+        SELECT *, {window_ends("event_time")} AS window_end
+        FROM (SELECT DISTINCT order_id, event_time, product_id, quantity FROM checkout_events WHERE {condition}))
+    WHERE product_id <> '' GROUP BY ALL""")
 
 
 def sliding_product_totals(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -44,7 +45,7 @@ def sliding_top_products(spark: SparkSession, sf_dir: str) -> DataFrame:
     return windows.windowed_top_products(sliding_product_totals(spark, sf_dir))
 
 
-SLIDING_TOP_PRODUCTS_SQL = _top_five(SLIDING_PRODUCT_TOTALS_SQL)
+SLIDING_TOP_PRODUCTS_SQL = top_five(SLIDING_PRODUCT_TOTALS_SQL)
 
 
 def stream_event_time_top_products(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -53,12 +54,36 @@ def stream_event_time_top_products(spark: SparkSession, sf_dir: str) -> DataFram
     return leaderboard.BOARDS.read(spark, folder)
 
 
-STREAM_EVENT_TIME_TOP_PRODUCTS_SQL = _top_five(f"""
-    SELECT window_end, product_id, sum(quantity)::BIGINT AS total_quantity
-    FROM (
-        SELECT *, {window_ends("event_time")} AS window_end
-        FROM (SELECT DISTINCT order_id, event_time, product_id, quantity FROM checkout_events WHERE {_ON_TIME}))
-    WHERE product_id <> '' GROUP BY ALL""")
+STREAM_EVENT_TIME_TOP_PRODUCTS_SQL = _board_of(_ON_TIME)
+
+
+def checkout_delay_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Checkouts by how long after the sale they arrive, which tells how long live jobs should wait."""
+    return timeliness.delay_profile(checkout_events(spark, sf_dir))
+
+
+CHECKOUT_DELAY_PROFILE_SQL = """
+SELECT CASE WHEN late IS NULL THEN 'no time of sale' WHEN late < 0 THEN 'clock ahead'
+        WHEN late <= 5 THEN 'within 5 s' WHEN late <= 30 THEN 'within 30 s' WHEN late <= 120 THEN 'within 2 min'
+        WHEN late <= 600 THEN 'within 10 min' WHEN late <= 3600 THEN 'within 1 h' ELSE 'later' END AS delay,
+    count(*) AS event_count, coalesce(sum(total_amount), 0)::DECIMAL(28,2) AS revenue,
+    count(*) / sum(count(*)) OVER () AS event_share
+FROM (SELECT *, (epoch_us(received_at) - epoch_us(event_time)) / 1e6 AS late FROM checkout_events)
+GROUP BY delay
+"""
+
+
+def late_event_board_corrections(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Where the top five by time of sale would differ if it had waited for all late events."""
+    return timeliness.board_corrections(checkout_events(spark, sf_dir))
+
+
+LATE_EVENT_BOARD_CORRECTIONS_SQL = f"""
+WITH live AS ({STREAM_EVENT_TIME_TOP_PRODUCTS_SQL}), final AS ({_board_of("event_time <= received_at")})
+SELECT window_end, product_id, 'entered' AS movement, position FROM final ANTI JOIN live USING (window_end, product_id)
+UNION ALL
+SELECT window_end, product_id, 'left', position FROM live ANTI JOIN final USING (window_end, product_id)
+"""
 
 
 def stream_customer_sessions(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -5,9 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tillroll.jobs.publishing import add_buyer_sketches, buyer_sketches
 from tillroll.operators import sketches
 from tillroll.sources.tables import checkout_events, shop_orders
-from tillroll.sources.workspace import scratch_path
 from tillroll.streaming import estimates
 from tillroll.streaming.replay import replay
+from tillroll.workspace import scratch_path
 
 
 def approx_distinct_summary(spark: SparkSession, sf_dir: str) -> DataFrame:

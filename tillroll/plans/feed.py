@@ -1,30 +1,26 @@
-"""Queries that replay the recorded feed of sales lines through a live job and return its final table.
+"""Queries on the recorded feed of sales lines.
 
-Every replay stops the job partway and resumes it from its checkpoint.
+Most replay it through a live job and return the job's final table. Every replay stops the job partway
+and resumes it from its checkpoint.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.plans.line_sql import amount_lines, line_reason, quantity_lines, utc, window_ends
+from tillroll.operators.timeliness import outages
+from tillroll.plans.line_sql import amount_lines, line_reason, quantity_lines, top_five, utc, window_ends
 from tillroll.sources.files import write_sales_lines
 from tillroll.sources.streams import read_sales_stream
 from tillroll.sources.tables import feed_lines
-from tillroll.sources.workspace import scratch_path
 from tillroll.streaming import alerts, feed, leaderboard, views
 from tillroll.streaming.replay import replay
 from tillroll.streaming.run import StreamRun
+from tillroll.workspace import scratch_path
 
 _WINDOW_TOTALS = f"""
     SELECT window_end, product_id, sum(quantity)::BIGINT AS total_quantity
     FROM (SELECT *, {window_ends("received_at")} AS window_end FROM ({quantity_lines("feed_lines")}))
     GROUP BY ALL"""
 
-_BOARDS = f"""
-    SELECT window_end,
-        row_number() OVER (PARTITION BY window_end ORDER BY total_quantity DESC, product_id)::INT AS position,
-        product_id, total_quantity
-    FROM ({_WINDOW_TOTALS}) WHERE total_quantity > 0 QUALIFY position <= 5"""
-
 
 def live_top_products(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The five best sellers of the last 30 seconds, every 10 seconds; position 0 marks an empty board."""
@@ -36,7 +32,7 @@ WITH reported AS (
     SELECT unnest(generate_series(min(held_until), max(held_until), INTERVAL 10 SECOND)) AS window_end
     FROM (SELECT {window_ends("received_at")} AS held_until FROM feed_lines))
 SELECT window_end, coalesce(position, 0) AS position, product_id, total_quantity
-FROM reported LEFT JOIN ({_BOARDS}) USING (window_end)
+FROM reported LEFT JOIN ({top_five(_WINDOW_TOTALS)}) USING (window_end)
 """
 
 
@@ -58,7 +54,7 @@ def stream_leaderboard_changes(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 STREAM_LEADERBOARD_CHANGES_SQL = f"""
-WITH boards AS ({_BOARDS}),
+WITH boards AS ({top_five(_WINDOW_TOTALS)}),
 earlier AS (SELECT * REPLACE (window_end + INTERVAL 10 SECOND AS window_end) FROM boards)
 SELECT window_end, product_id, 'entered' AS movement, position
 FROM boards ANTI JOIN earlier USING (window_end, product_id)
@@ -126,3 +122,15 @@ SELECT date_trunc('minute', {utc("received_at")}) AS minute_start, {line_reason(
     count(*) AS row_count
 FROM feed_lines GROUP BY ALL
 """
+
+
+def feed_outages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The times when the feed fell silent for a whole board window or longer."""
+    return outages(feed_lines(spark, sf_dir))
+
+
+FEED_OUTAGES_SQL = f"""
+SELECT lag(arrival) OVER (ORDER BY arrival) AS silent_from, arrival AS silent_until,
+    (epoch_us(arrival) - epoch_us(silent_from)) / 1e6 AS seconds
+FROM (SELECT {utc("received_at")} AS arrival FROM feed_lines) QUALIFY seconds >= 30
+"""

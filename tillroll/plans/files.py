@@ -12,7 +12,7 @@ from tillroll.schema import ORDER_COLUMNS
 from tillroll.sources import files
 from tillroll.sources.synthetic import generate_sales
 from tillroll.sources.tables import export_lines, shop_orders
-from tillroll.sources.workspace import scratch_path
+from tillroll.workspace import scratch_path
 
 
 def _sales_files(spark: SparkSession, sf_dir: str) -> str:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillroll.jobs import publishing
 from tillroll.jobs.history import OrderHistory
 from tillroll.sources.tables import order_revisions, shop_orders
-from tillroll.sources.workspace import scratch_path
+from tillroll.workspace import scratch_path
 
 
 def batch_views_publish(spark: SparkSession, sf_dir: str) -> DataFrame:

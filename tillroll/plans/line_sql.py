@@ -58,6 +58,15 @@ def window_ends(instant: str, length: int = 30, slide: int = 10) -> str:
     return f"make_timestamp(({last_start} + unnest(generate_series({slide}, {length}, {slide}))) * 1000000)"
 
 
+def top_five(totals: str) -> str:
+    """The five largest positive totals per window."""
+    return f"""
+    SELECT window_end,
+        row_number() OVER (PARTITION BY window_end ORDER BY total_quantity DESC, product_id)::INT AS position,
+        product_id, total_quantity
+    FROM ({totals}) WHERE total_quantity > 0 QUALIFY position <= 5"""
+
+
 def utc(instant: str) -> str:
     """The instant as a timestamp in UTC."""
     return f"make_timestamp(epoch_us({instant}))"

@@ -6,6 +6,8 @@ from threading import RLock
 
 from pyspark.sql import SparkSession
 
+Settings = Mapping[str, str | int | bool]
+
 # Applied only where the cluster or the submit command has not chosen otherwise.
 DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -28,6 +30,7 @@ def build_session(app_name: str = "tillroll") -> SparkSession:
     spark = (
         SparkSession.builder.appName(app_name)
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .getOrCreate()
     )
     for name, value in DEFAULT_SETTINGS.items():
@@ -37,7 +40,7 @@ def build_session(app_name: str = "tillroll") -> SparkSession:
 
 
 @contextmanager
-def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+def changed_settings(spark: SparkSession, values: Settings) -> Iterator[None]:
     """Change SQL settings inside a block. A stream started there keeps them for as long as it runs."""
     with _changing_settings:
         before = {name: spark.conf.get(name, None) for name in values}

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillroll.operators.records import infer_types, parse_records
 from tillroll.schema import ORDER_COLUMNS, ORDER_TYPES, ORDERS
-from tillroll.sources.workspace import stored
+from tillroll.workspace import stored
 
 SALES_VIEW = "sales"
 

@@ -15,9 +15,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from tillroll.filesystem import Folder
 from tillroll.operators.keys import join_null_safe, narrowed_to
 from tillroll.operators.ordering import first_per_group
-from tillroll.sources.filesystem import Folder
 
 # The batch id of what a table holds before its stream starts.
 BEFORE_STREAM = -1
@@ -65,6 +65,15 @@ class VersionedTable:
                 step //= 2
         return Version(**json.loads(self._folder.read_text(_version_file(number)))) if number else Version()
 
+    def unused_folders(self) -> list[str]:
+        """The data that only older versions or failed runs have use for, for a retention job to act on."""
+        used = self.version().parts.values()
+        unused = []
+        for written in (f"data/{name}" for name in self._folder.names("data")):
+            parts = [f"{written}/{name}" for name in self._folder.names(written) if name.startswith("part=")]
+            unused += [f"{self.path}/{folder}" for folder in parts or [written] if folder not in used]
+        return unused
+
     def _read(self, folders: Iterable[str], schema: StructType | None = None) -> DataFrame:
         return read_folders(self.spark, schema or self.schema, (f"{self.path}/{name}" for name in folders))
 
@@ -118,9 +127,9 @@ class PartitionedTable(VersionedTable):
 class KeyedTable(VersionedTable):
     """A table with one row per key, which a stream changes batch by batch.
 
-    A batch writes only the rows that it changes, and reading lays them over the older ones. After
-    ``fold_after`` batches all are folded into one copy again. Rows that fail the SQL condition
-    ``alive`` count as deleted.
+    A batch writes only the rows that it changes, and reading lays them over the older ones. Every
+    ``fold_after`` batches these layers are folded together. Rows that fail the SQL condition ``alive``
+    count as deleted.
     """
 
     def __init__(
@@ -139,7 +148,7 @@ class KeyedTable(VersionedTable):
 
     def read(self) -> DataFrame:
         """The current row of every key."""
-        return self._overlay(list(self.version().parts.values()))
+        return self._overlay(list(self.version().parts.values())).where(self._alive)
 
     def lookup(self, keys: DataFrame) -> DataFrame:
         """The current rows for the given keys. With few keys, the table is scanned but not shuffled."""
@@ -158,9 +167,7 @@ class KeyedTable(VersionedTable):
             return
         base = self.version()
         parts = {**base.parts, str(batch_id): self._write(rows, batch_id)}
-        if len(parts) > self._fold_after:
-            parts = {str(batch_id): self._write(self._overlay(list(parts.values())), batch_id)}
-        self._commit(base, parts)
+        self._commit(base, self._folded(parts, batch_id) if len(parts) > self._fold_after else parts)
 
     def replace(self, rows: DataFrame, batch_id: int) -> None:
         """Make the rows the whole table. A repeated batch changes nothing."""
@@ -173,6 +180,15 @@ class KeyedTable(VersionedTable):
         touched = self.lookup(differences).unionByName(differences)
         self.upsert(touched.groupBy(*self.key).agg(*measures), batch_id)
 
+    def _folded(self, parts: Mapping[str, str], batch_id: int) -> dict[str, str]:
+        """Fold the layers into one. The oldest is left alone for as long as it outweighs all the others."""
+        oldest, *newer = parts
+        if self._read([parts[oldest]]).count() > self._read(parts[name] for name in newer).count():
+            kept, folded = {oldest: parts[oldest]}, newer
+        else:
+            kept, folded = {}, list(parts)
+        return kept | {str(batch_id): self._write(self._overlay([parts[name] for name in folded]), batch_id)}
+
     def _write(self, rows: DataFrame, batch_id: int) -> str:
         folder = _new_data_folder()
         rows.to(self.schema).withColumn("_batch", F.lit(batch_id).cast("bigint")).write.parquet(
@@ -186,7 +202,7 @@ class KeyedTable(VersionedTable):
             changes = self._read(folders[1:], StructType([*self.schema, StructField("_batch", LongType())]))
             newest = first_per_group(changes, self.key, [F.desc("_batch")]).drop("_batch")
             rows = join_null_safe(rows, changes, self.key, "left_anti").unionByName(newest)
-        return rows.where(self._alive)
+        return rows
 
 
 def _version_file(number: int) -> str:

@@ -23,6 +23,14 @@ def read_sales_stream(spark: SparkSession, source: str, **options: str) -> DataF
     return lines.withColumnRenamed("value", "line")
 
 
+def watch_sales_files(spark: SparkSession, folder: str, **options: str) -> DataFrame:
+    """The lines of every sales file that lands in a folder, however long ago it was written.
+
+    By default Spark passes over a file that is a week older than the newest one it has seen.
+    """
+    return read_sales_stream(spark, folder, maxFileAge="36500d", **options)
+
+
 def read_table_stream(spark: SparkSession, folder: str, schema: StructType, **options: str) -> DataFrame:
     """The rows of the Parquet files that land in a folder, under their declared schema."""
     return spark.readStream.schema(schema).options(**options).parquet(folder, recursiveFileLookup=True)

@@ -1,19 +1,17 @@
 """Jobs on typed checkout events, which can arrive late, out of order and more than once."""
 
 from collections.abc import Sequence
-from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.functions.measures import sum_money
+from tillroll.operators.timeliness import ON_TIME_SECONDS, arrived_within
 from tillroll.operators.windows import by_window_end, windowed_top_products, windowed_totals
-from tillroll.session import settings
 from tillroll.streaming.leaderboard import BOARDS
 from tillroll.streaming.run import Output, StreamRun
 
-ON_TIME_SECONDS = 120
 SESSION_GAP_SECONDS = 300
 
 _EVENT_COLUMNS = (
@@ -29,13 +27,6 @@ SESSIONS = Output(
 )
 
 
-def is_on_time() -> Column:
-    """Whether the event has a time of sale that is neither after its arrival nor too long before it."""
-    arrival = F.col("received_at")
-    earliest = arrival - timedelta(seconds=ON_TIME_SECONDS)
-    return F.coalesce(F.col("event_time").between(earliest, arrival), F.lit(False))
-
-
 def distinct_on_time(events: DataFrame, run: StreamRun, columns: Sequence[str]) -> DataFrame:
     """order_id, event_time and ``columns`` of the on-time events, redeliveries counted once.
 
@@ -44,8 +35,9 @@ def distinct_on_time(events: DataFrame, run: StreamRun, columns: Sequence[str])
     event before they shuffle.
     """
     identity = ["order_id", "event_time", *columns]
+    timely = events.where(arrived_within(ON_TIME_SECONDS)).select(*identity)
     # Spark drops a row that lies exactly on the watermark, hence the extra second.
-    timely = run.with_event_time(events.where(is_on_time()).select(*identity), "event_time", ON_TIME_SECONDS + 1)
+    timely = run.with_event_time(timely, "event_time", ON_TIME_SECONDS + 1)
     return timely.groupBy(*identity).agg(F.count("*").alias("copies")).select(*identity)
 
 
@@ -55,7 +47,7 @@ def start_event_time_board(events: DataFrame, run: StreamRun) -> list[StreamingQ
     totals = windowed_totals(sales, "event_time")
     return [
         run.append_batches(by_window_end(totals), BOARDS, windowed_top_products),
-        run.append(events.where(~is_on_time()), UNTIMELY_EVENTS),
+        run.append(events.where(~arrived_within(ON_TIME_SECONDS)), UNTIMELY_EVENTS),
     ]
 
 
@@ -74,9 +66,8 @@ def start_sessions(events: DataFrame, run: StreamRun, gap_seconds: int = SESSION
         .drop("session_window")
     )
     # A reseller's events are merged into sessions by every task, not only by the one that owns the key.
-    merge_early = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
-    with settings(events.sparkSession, merge_early):
-        return run.append(sessions, SESSIONS)
+    merge_early = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": True}
+    return run.with_settings(merge_early).append(sessions, SESSIONS)
 
 
 def start_order_dedup(events: DataFrame, run: StreamRun) -> StreamingQuery:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillroll.functions.measures import distinct_sketch, sum_units
+from tillroll.functions.measures import distinct_sketch
 from tillroll.operators.keys import complete_rows
 from tillroll.operators.ordering import largest_first, top_n
 from tillroll.operators.windows import BOARD_WINDOWS, Windows, by_window_end
@@ -50,13 +50,17 @@ def reduce_counters(units: DataFrame, counters: int) -> DataFrame:
     most the total divided by ``counters + 1``.
     """
     sums = complete_rows(units, "product_id").groupBy("product_id").agg(F.sum("units").alias("units"))
-    first_out = sum_units(F.when(F.col("position") > counters, F.col("units")))
-    leaders = top_n(sums, counters + 1, largest_first("units", "product_id"))
-    kept = leaders.select("product_id", (F.col("units") - leaders.agg(first_out).scalar()).alias("units")).where(
-        F.col("units") > 0
+    first_out = F.max(F.when(F.col("position") > counters, F.col("units")).otherwise(0)).over(Window.partitionBy())
+    kept = (
+        top_n(sums, counters + 1, largest_first("units", "product_id"))
+        .select("product_id", (F.col("units") - first_out).alias("units"))
+        .where(F.col("units") > 0)
     )
-    uncounted = units.select("units").union(kept.select(-F.col("units"))).agg(sum_units("units").alias("units"))
-    return kept.unionByName(uncounted, allowMissingColumns=True)
+    # All units are booked to no product, and each counter then draws its own from there.
+    no_product = F.lit(None).cast("string").alias("product_id")
+    drawn = F.array(F.struct("product_id", "units"), F.struct(no_product, (-F.col("units")).alias("units")))
+    bookings = units.select(no_product, "units").union(kept.select(F.inline(drawn)))
+    return bookings.groupBy("product_id").agg(F.sum("units").alias("units"))
 
 
 def heavy_products(summary: DataFrame, min_share: float = 0.01, counters: int = COUNTERS) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillroll.filesystem import Folder
 from tillroll.operators.windows import (
     BOARD_SIZE,
     BOARD_WINDOWS,
@@ -18,7 +19,6 @@ from tillroll.operators.windows import (
     windowed_top_products,
     windowed_totals,
 )
-from tillroll.sources.filesystem import Folder
 from tillroll.sources.stores import append_batch
 from tillroll.sources.streams import with_arrival_time
 from tillroll.streaming.feed import feed_sales

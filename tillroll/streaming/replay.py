@@ -7,63 +7,72 @@ caught up, so it resumes from its checkpoint every time and its state never has
 import math
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.session import settings
-from tillroll.sources.filesystem import Folder
-from tillroll.sources.streams import read_sales_stream, read_table_stream
-from tillroll.sources.workspace import scratch_path
+from tillroll.filesystem import Folder
+from tillroll.sources.streams import read_table_stream, watch_sales_files
 from tillroll.streaming.run import Queries, StreamRun, await_job
+from tillroll.workspace import scratch_path
 
 Job = Callable[[DataFrame, StreamRun], Queries]
 
-_DELIVERY_ROWS_PER_CORE = 250_000
-
-
-def replay(recording: DataFrame, job: Job, clock: str = "received_at", deliveries: int | None = None) -> str:
-    """Stream a table through the job in the order of ``clock``, to its end. Returns the job's folder."""
-    spark, micros = recording.sparkSession, F.unix_micros(clock)
-    staging = _staging_folder(spark)
-    rows, first, last = recording.agg(F.count("*"), F.min(micros), F.max(micros)).first()
-    if rows:
-        span = (last - first) // (deliveries or _deliveries_for(spark, rows)) + 1
-        numbered = recording.withColumn("delivery", F.call_function("div", micros - first, F.lit(span)))
-        numbered.write.parquet(f"{staging.path}/pending", partitionBy="delivery")
-    return _deliver(staging, read_table_stream(spark, f"{staging.path}/inbox", recording.schema), job)
-
-
-def replay_files(numbered_lines: DataFrame, job: Job, deliveries: int | None = None) -> str:
-    """Let recorded sales files land as text, each within one delivery. Returns the job's folder."""
-    spark = numbered_lines.sparkSession
-    staging = _staging_folder(spark)
-    deliveries = deliveries or _deliveries_for(spark, numbered_lines.count())
-    numbered = numbered_lines.select("line", F.pmod(F.xxhash64("file_name"), F.lit(deliveries)).alias("delivery"))
-    numbered.write.partitionBy("delivery").text(f"{staging.path}/pending")
-    return _deliver(staging, read_sales_stream(spark, f"{staging.path}/inbox"), job)
-
-
-def _staging_folder(spark: SparkSession) -> Folder:
-    path = scratch_path(spark, "replay")
-    Folder(spark, f"{path}/inbox").create()
-    return Folder(spark, path)
-
-
-def _deliveries_for(spark: SparkSession, rows: int) -> int:
-    return max(2, math.ceil(rows / (_DELIVERY_ROWS_PER_CORE * spark.sparkContext.defaultParallelism)))
-
-
-def _deliver(staging: Folder, stream: DataFrame, job: Job) -> str:
-    spark, run = stream.sparkSession, StreamRun(f"{staging.path}/job", drain=True)
-    pending = [name for name in staging.names("pending") if name.startswith("delivery=")]
-    numbers = sorted(int(name.removeprefix("delivery=")) for name in pending)
-    for number in numbers:
-        staging.move(f"pending/delivery={number}", f"inbox/{number}")
-        is_last = number == numbers[-1]
-        if is_last:
-            run.end_feed(spark)
-        # Windows that one delivery closes are written with the next, which saves a batch per delivery.
-        with settings(spark, {"spark.sql.streaming.noDataMicroBatches.enabled": str(is_last)}):
-            started = job(stream, run)
-        await_job(started)
-    return run.folder
+# What one partition of a job's state is given to digest per delivery.
+_ROWS_PER_PARTITION = 250_000
+
+
+def replay(recording: DataFrame, job: Job, folder: str | None = None, clock: str = "received_at") -> str:
+    """Stream a table through the job in the order of ``clock``, to its end.
+
+    Returns the job's folder: the given one, which must be new, or else a scratch folder.
+    """
+    micros = F.unix_micros(clock)
+    rows, first, last = recording.agg(F.count("*"), F.min(micros), F.max(micros)).fillna(0).first()
+    backfill = _Backfill(recording, rows, folder)
+    span = (last - first) // backfill.deliveries + 1
+    backfill.prepare(F.call_function("div", micros - first, F.lit(span)), recording.columns, "parquet")
+    return backfill.run(job, read_table_stream(recording.sparkSession, backfill.inbox, recording.schema))
+
+
+def replay_files(numbered_lines: DataFrame, job: Job, folder: str | None = None) -> str:
+    """Like :func:`replay`, for recorded sales files. They land as text, each within one delivery."""
+    backfill = _Backfill(numbered_lines, numbered_lines.count(), folder)
+    backfill.prepare(F.pmod(F.xxhash64("file_name"), F.lit(backfill.deliveries)), ["line"], "text")
+    return backfill.run(job, watch_sales_files(numbered_lines.sparkSession, backfill.inbox))
+
+
+class _Backfill:
+    def __init__(self, recording: DataFrame, rows: int, folder: str | None):
+        self._recording, self._spark = recording, recording.sparkSession
+        if folder and Folder(self._spark, folder).exists():
+            raise FileExistsError(f"{folder} already exists")
+        self._staging = Folder(self._spark, scratch_path(self._spark, "replay"))
+        self.inbox = f"{self._staging.path}/inbox"
+        Folder(self._spark, self.inbox).create()
+
+        # Spark never merges the partitions of a stream's state, so a small recording is given few.
+        wanted = max(self._spark.sparkContext.defaultParallelism, math.ceil(rows / _ROWS_PER_PARTITION))
+        partitions = min(wanted, int(self._spark.conf.get("spark.sql.shuffle.partitions")))
+        self.deliveries = max(2, math.ceil(rows / (partitions * _ROWS_PER_PARTITION)))
+        self._run = StreamRun(
+            folder or f"{self._staging.path}/job", drain=True, settings={"spark.sql.shuffle.partitions": partitions}
+        )
+
+    def prepare(self, delivery: Column, columns: list[str], file_format: str) -> None:
+        """Write all deliveries in one pass, outside the inbox."""
+        numbered = self._recording.select(*columns, delivery.alias("delivery"))
+        numbered.write.save(f"{self._staging.path}/pending", file_format, partitionBy="delivery")
+
+    def run(self, job: Job, stream: DataFrame) -> str:
+        """Move the deliveries into the inbox one by one, letting the job catch up after each."""
+        pending = [name for name in self._staging.names("pending") if name.startswith("delivery=")]
+        numbers = sorted(int(name.removeprefix("delivery=")) for name in pending)
+        for number in numbers:
+            self._staging.move(f"pending/delivery={number}", f"inbox/{number}")
+            is_last = number == numbers[-1]
+            if is_last:
+                self._run.end_feed(self._spark)
+            # Windows that one delivery closes are written with the next, which saves a batch each time.
+            run = self._run.with_settings({"spark.sql.streaming.noDataMicroBatches.enabled": is_last})
+            await_job(job(stream, run))
+        return self._run.folder

@@ -1,16 +1,17 @@
 """What all streaming jobs share: triggers, watermarks, checkpoints and exactly-once output."""
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from tillroll.sources.filesystem import Folder
+from tillroll.filesystem import Folder
+from tillroll.session import Settings, changed_settings
 from tillroll.sources.stores import KeyedTable, append_batch, read_folders
-from tillroll.sources.workspace import cached
+from tillroll.workspace import cached
 
 LIVE_TRIGGER_SECONDS = 5
 
@@ -52,13 +53,18 @@ class StreamRun:
 
     ``folder`` holds its tables and, beside them, their checkpoints. With ``drain`` it takes in what has
     arrived and stops; otherwise it looks for input every ``trigger_seconds``. Messages may be read out
-    of their order of arrival by up to ``disorder_seconds``.
+    of their order of arrival by up to ``disorder_seconds``. ``settings`` hold for this job alone.
     """
 
     folder: str
     drain: bool = False
     trigger_seconds: float = LIVE_TRIGGER_SECONDS
     disorder_seconds: int = 0
+    settings: Settings = field(default_factory=dict)
+
+    def with_settings(self, more: Settings) -> "StreamRun":
+        """The same run with further SQL settings."""
+        return replace(self, settings={**self.settings, **more})
 
     def with_event_time(self, stream: DataFrame, column: str = "received_at", late_seconds: int = 0) -> DataFrame:
         """Let ``column`` be the clock that closes windows, waiting ``late_seconds`` for stragglers.
@@ -82,8 +88,8 @@ class StreamRun:
 
     def append(self, stream: DataFrame, output: Output, partition_by: Sequence[str] = ()) -> StreamingQuery:
         """Append each row to the output exactly once, through Spark's file sink."""
-        writer = self._writer(stream, output)
-        return writer.start(output.path(self.folder), format="parquet", partitionBy=list(partition_by) or None)
+        writer = stream.writeStream.format("parquet").option("path", output.path(self.folder))
+        return self._start(stream.sparkSession, writer.partitionBy(*partition_by), output)
 
     def append_batches(
         self, stream: DataFrame, output: Output, finish: Callable[[DataFrame], DataFrame]
@@ -114,13 +120,13 @@ class StreamRun:
                 if batch.count():
                     handle(batch, batch_id)
 
-        return self._writer(stream, output).outputMode(mode).foreachBatch(handle_computed).start()
+        writer = stream.writeStream.outputMode(mode).foreachBatch(handle_computed)
+        return self._start(stream.sparkSession, writer, output)
 
-    def _writer(self, stream: DataFrame, output: Output) -> DataStreamWriter:
-        writer = stream.writeStream.option("checkpointLocation", f"{self.folder}/checkpoints/{output.name}")
-        if self.drain:
-            return writer.trigger(availableNow=True)
-        return writer.trigger(processingTime=f"{self.trigger_seconds} seconds")
+    def _start(self, spark: SparkSession, writer: DataStreamWriter, output: Output) -> StreamingQuery:
+        trigger = {"availableNow": True} if self.drain else {"processingTime": f"{self.trigger_seconds} seconds"}
+        with changed_settings(spark, self.settings):
+            return writer.trigger(**trigger).start(checkpointLocation=f"{self.folder}/checkpoints/{output.name}")
 
     @property
     def _end_marker(self) -> str:

@@ -13,9 +13,9 @@ from tillroll.operators.revisions import as_unrevised, effective_revisions
 from tillroll.operators.totals import product_totals
 from tillroll.operators.windows import Windows, by_window_end
 from tillroll.sources.stores import BEFORE_STREAM
-from tillroll.sources.workspace import cached
 from tillroll.streaming.feed import feed_sales
 from tillroll.streaming.run import Output, StreamRun
+from tillroll.workspace import cached
 
 CATEGORY_WINDOWS = Output(
     "category_windows", "window_end timestamp, category string, order_count bigint, revenue decimal(28,2)"
