@@ -104,6 +104,12 @@ def test_a_young_steady_shop_is_forecast_to_stay_steady(spark):
     assert rows_of(forecasts.product_forecast(sales, OCTOBER)) == [("P1", 60, pytest.approx(28 * 6))]
 
 
+def test_a_freak_day_does_not_bend_the_forecast(spark):
+    steady = [{"order_date": date(2025, 9, day)} for day in range(1, 31) for _ in range(3)]
+    sales = orders(spark, steady + [{"order_date": date(2025, 9, 10)}] * 500)
+    assert rows_of(forecasts.category_forecast(sales, OCTOBER, OCTOBER)) == [("Home", OCTOBER, pytest.approx(3))]
+
+
 def test_segments_are_tighter_than_bands_of_spending(spark, directory, truth):
     found = to_pandas(plans.customer_segments(spark, directory)).sort_values("customer_id")
     paid = truth.astype({"total_amount": float, "discount": float}).query("total_amount > 0 and discount.notna()")

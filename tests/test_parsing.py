@@ -90,6 +90,10 @@ def test_quoted_fields_are_read_as_a_csv_writer_wrote_them(spark, records):
     assert apply_to(spark, split_quoted, expected) == expected
 
 
+def test_text_after_a_closing_quote_is_not_lost(spark):
+    assert apply_to(spark, split_quoted, ['"a,b"c,d"e']) == {'"a,b"c,d"e': ["a,bc", 'd"e']}
+
+
 def test_a_very_long_quoted_field_is_read_whole(spark):
     record = parse_records(lines(spark, [line(category='"' + 'a,""' * 100_000 + '"')])).first()
     assert (record.category, record.damaged) == ('a,"' * 100_000, False)

@@ -4,11 +4,15 @@ import argparse
 import logging
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
+
 from tillroll.cli import batch, live
 from tillroll.session import build_session
 
 log = logging.getLogger("tillroll")
 
+_INTERRUPTED = 130
+
 
 def build_parser() -> argparse.ArgumentParser:
     """The parser of all commands."""
@@ -25,6 +29,11 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     try:
         arguments.run(build_session(f"tillroll {arguments.command}"), arguments)
+    except KeyboardInterrupt:
+        return _INTERRUPTED
+    except (OSError, AnalysisException) as error:
+        log.error("%s failed: %s", arguments.command, error)
+        return 1
     except Exception:
         log.exception("%s failed", arguments.command)
         return 1

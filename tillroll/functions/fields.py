@@ -27,7 +27,7 @@ def split_quoted(line: Column) -> Column:
 
 
 def _unquote(field: Column) -> Column:
-    inner = F.replace(F.regexp_extract(field, rf'\A"({_QUOTED_TEXT})', 1), F.lit('""'), F.lit('"'))
+    inner = F.replace(F.regexp_replace(field, rf'\A"({_QUOTED_TEXT})"?', "$1"), F.lit('""'), F.lit('"'))
     return trim_padding(F.when(field.startswith('"'), inner).otherwise(field))
 
 

@@ -21,6 +21,8 @@ from tillroll.workspace import checkpointed, stored
 _LEVEL_DAYS = 182
 _MAX_YEARS_BACK = 3
 _HALF_LIFE_DAYS = 180
+# No promotion multiplies sales this much; such a day is a bulk load or a default date.
+_FREAK_FACTOR = 8
 # Priors, in sales: how much evidence it takes to move halfway from "no pattern" to the shop's pattern,
 # from the shop's season to a category's own, and from the shop's order size to a product's own.
 _SHOP_PRIOR = 10
@@ -30,8 +32,13 @@ _ORDER_SIZE_PRIOR = 50
 
 @dataclass(frozen=True)
 class Outlook:
-    """The whole shop's pattern. ``weekdays`` starts on Monday; ``season`` and ``days`` at the first day."""
+    """The whole shop's pattern.
 
+    ``weekdays`` starts on Monday, and ``season`` and the forecast ``days`` start at the first day.
+    ``freak_days`` has the factor that brings each freak day of the past down to a typical one.
+    """
+
+    freak_days: dict[date, float]
     level_days: int
     years_back: list[int]
     weekdays: list[float]
@@ -48,6 +55,11 @@ def shop_outlook(daily: DataFrame, measure: str, first_day: date, horizon: int)
     past = pd.date_range(min(totals, default=eve), eve)
     sales = pd.Series([totals.get(day.date(), 0) for day in past], past, dtype=float)
 
+    typical = sales.rolling(29, center=True, min_periods=1).median()
+    is_freak = sales > _FREAK_FACTOR * (typical + _SHOP_PRIOR)
+    freak_days = {day.date(): factor for day, factor in (typical / sales)[is_freak].items()}
+    sales = sales.mask(is_freak, typical)
+
     by_weekday = sales.groupby(past.dayofweek)
     weekdays = (by_weekday.sum() + _SHOP_PRIOR) / (by_weekday.size() * sales.mean() + _SHOP_PRIOR)
     weekdays = weekdays.reindex(range(7), fill_value=1.0).to_numpy()
@@ -64,7 +76,7 @@ def shop_outlook(daily: DataFrame, measure: str, first_day: date, horizon: int)
             old_levels += before.mean()
     season = (same_dates + _SHOP_PRIOR) / (old_levels + _SHOP_PRIOR)
     days = sales.tail(level_days).mean() * season * weekdays[future.dayofweek]
-    return Outlook(level_days, years_back, weekdays.tolist(), season.tolist(), days.tolist())
+    return Outlook(freak_days, level_days, years_back, weekdays.tolist(), season.tolist(), days.tolist())
 
 
 def category_forecast(orders: DataFrame, first_day: date, last_day: date) -> DataFrame:
@@ -78,6 +90,9 @@ def category_forecast(orders: DataFrame, first_day: date, last_day: date) -> Dat
     daily = checkpointed(daily.agg(F.count("*").alias("orders")))
     shop = shop_outlook(daily, "orders", first_day, horizon)
     weekdays = F.lit(shop.weekdays)
+    if shop.freak_days:
+        damping = F.map_from_arrays(F.lit(list(shop.freak_days)), F.lit(list(shop.freak_days.values())))
+        daily = daily.withColumn("orders", F.col("orders") * F.coalesce(damping[F.col("order_date")], F.lit(1.0)))
 
     # `ahead` places a past date, moved forward by whole years, relative to the first day.
     ahead, years = F.col("ahead"), F.col("years")

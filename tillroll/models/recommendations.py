@@ -43,7 +43,8 @@ def recommend(orders: DataFrame, n: int = 5) -> DataFrame:
         .agg(F.sum("pull").alias("pull"), F.count("bought").alias("bought"))
         .where(F.col("bought") == 0)
         .join(catalogue, "rank")
-        .withColumn("score", F.col("share") + F.coalesce("pull", F.lit(0.0)))
+        # Single precision hides the order of summation, which would otherwise decide between equal scores.
+        .withColumn("score", (F.col("share") + F.coalesce("pull", F.lit(0.0))).cast("float"))
     )
     best = top_n_per_group(scored, ["customer_id"], n, largest_first("score", "rank"))
     return best.select("customer_id", "position", "product_id")

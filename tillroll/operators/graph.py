@@ -125,7 +125,7 @@ def _walk(scores: DataFrame, routes: DataFrame, jump: float) -> tuple[DataFrame,
     """One step: the new scores, their extreme changes and the score that sits in dead ends."""
     inflow = (
         scores.selectExpr("node", "score", "explode(sequence(0, bundles - 1)) AS bundle")
-        .join(routes, ["node", "bundle"])
+        .join(routes.hint("merge"), ["node", "bundle"])
         .selectExpr("target AS node", "score * share AS inflow")
     )
     moved = (

@@ -85,7 +85,7 @@ def _with_fields(lines: DataFrame, names: Sequence[str]) -> DataFrame:
     """Add the array ``fields``, order_id and the named order columns. Trailing commas make no fields."""
     positions = {name: ORDER_COLUMNS.index(name) for name in ("order_id", *names)}
     line = F.col("line")
-    content = F.when(line.endswith(","), F.rtrim(line, F.lit(","))).otherwise(line)
+    content = F.when(line.endswith(","), F.expr("trim(TRAILING ',' FROM line)")).otherwise(line)
     return lines.withColumn("fields", split_plain(content, max(positions.values()) + 1)).withColumns(
         {
             name: parse(plain_field(F.col("fields"), position), ORDER_TYPES[name])

@@ -43,7 +43,8 @@ def live_board_wall_clock(spark: SparkSession, sf_dir: str) -> DataFrame:
     """
     folder = scratch_path(spark, "wall-clock-board")
     write_sales_lines(feed_lines(spark, sf_dir), f"{folder}/inbox")
-    run = StreamRun(f"{folder}/job", trigger_seconds=1)
+    one_per_core = {"spark.sql.shuffle.partitions": spark.sparkContext.defaultParallelism}
+    run = StreamRun(f"{folder}/job", trigger_seconds=1, settings=one_per_core)
     return leaderboard.next_wall_clock_board(read_sales_stream(spark, f"{folder}/inbox"), run)
 
 

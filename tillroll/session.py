@@ -33,12 +33,19 @@ def build_session(app_name: str = "tillroll") -> SparkSession:
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .getOrCreate()
     )
-    for name, value in DEFAULT_SETTINGS.items():
+    # A stream commits every partition of its state in every batch; one machine can't keep up with 200.
+    local = {"spark.sql.shuffle.partitions": spark.sparkContext.defaultParallelism} if is_local(spark) else {}
+    for name, value in (DEFAULT_SETTINGS | local).items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
     return spark
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole application runs in one process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 @contextmanager
 def changed_settings(spark: SparkSession, values: Settings) -> Iterator[None]:
     """Change SQL settings inside a block. A stream started there keeps them for as long as it runs."""

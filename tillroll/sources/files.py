@@ -9,6 +9,8 @@ from tillroll.workspace import stored
 
 SALES_VIEW = "sales"
 
+# A file whose values may hold line breaks is read by one task, so exported files are kept to about 50 MB.
+_RECORDS_PER_FILE = 500_000
 _RFC_4180 = {
     "header": True,
     "encoding": "UTF-8",
@@ -72,7 +74,8 @@ def register_sales(sales: DataFrame, name: str = SALES_VIEW) -> DataFrame:
 
 def write_sales_csv(orders: DataFrame, path: str) -> None:
     """Export orders as RFC 4180 files, each with a header. Nulls and empty text become empty fields."""
-    orders.select(*ORDER_COLUMNS).write.options(**_RFC_4180, emptyValue="").csv(path)
+    writer = orders.select(*ORDER_COLUMNS).write.options(**_RFC_4180, emptyValue="")
+    writer.option("maxRecordsPerFile", _RECORDS_PER_FILE).csv(path)
 
 
 def read_sales_export(spark: SparkSession, path: str) -> DataFrame:

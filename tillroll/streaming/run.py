@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field, replace
+from threading import Event
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from tillroll.workspace import cached
 
 LIVE_TRIGGER_SECONDS = 5
 
+_POLL_SECONDS = 0.02
 # Later than any four-digit year.
 _END_OF_TIME_SECONDS = 300_000_000_000
 
@@ -133,13 +135,18 @@ class StreamRun:
         return f"{self.folder}/checkpoints/end-of-feed"
 
 
-def await_job(started: Queries) -> None:
-    """Wait until all of a job's queries have ended. If one fails, stop the others and raise its error."""
+def await_job(started: Queries, until: Event | None = None) -> None:
+    """Let a job run to its end, or stop it once ``until`` is set. A failure stops all its queries and is raised."""
     queries = [started] if isinstance(started, StreamingQuery) else list(started)
+    until = until or Event()
     try:
-        running = queries
-        while running:
-            running = [query for query in running if not query.awaitTermination(timeout=1)]
+        # The waiting is done in Python, where an interrupt from the keyboard can land cleanly.
+        while any(query.isActive for query in queries) and not any(query.exception() for query in queries):
+            if until.wait(_POLL_SECONDS):
+                break
+        for query in queries:
+            if error := query.exception():
+                raise error
     finally:
         for query in queries:
             query.stop()
