@@ -21,10 +21,14 @@ SCHEMAS = {
     "order_revisions": schema.ORDER_REVISIONS,
 }
 
-# The last two sort one way by code point and the other way in UTF-16.
-_ODD_TEXTS = ["", " ", "\t", "a,b", 'say "hi"', "back\\", "in\tner", "#", "null", "é", "é", "Ａ", "\U0001f600"]
+_ODD_TEXTS = [
+    *("", " ", "\t", "a,b", 'say "hi"', "back\\", "in\tner", "#", "null", "é", "e\u0301"),
+    # These two sort one way by code point and the other way in UTF-16.
+    *("\uff21", "\U0001f600"),
+]
+# Made-up corruptions of a field.
 _ODD_FIELDS = [
-    *("", " ", "two", "2.0", "+3", "-0", "007", " 4\t", "4 ", "4\x7f", "٤", "1_000", "0x1F", "3d"),
+    *("", " ", "two", "2.0", "+3", "-0", "007", " 4\t", "4\u00a0", "4\x7f", "\u0664", "1_000", "0x1F", "3d"),
     *("2147483647", "2147483648", "-2147483648", "99999999999999999999", "9999999999999999.995"),
     *(".5", "5.", ".", "-.005", "1.005", "1.25e2", "1E-3", "1e", "1e400", "NaN", "Infinity", "$5"),
     *("2024-02-29", "2023-02-29", "2024-1-5", "2024-01-05T00", "2024", "order_id", '""', '"1"', '"open'),
@@ -46,7 +50,7 @@ class _OddShop:
         return usual[min(self.random.randrange(len(usual)), self.random.randrange(len(usual)))]
 
     def text(self, *usual: str):
-        return self.pick(list(usual), [*_ODD_TEXTS, usual[0].lower(), f" {usual[0]}", f"{usual[0]} "])
+        return self.pick(list(usual), [*_ODD_TEXTS, usual[0].lower(), f" {usual[0]}", f"{usual[0]}\u00a0"])
 
     def order(self, order_id: str) -> dict:
         days = [date(2024, 12, 27) + timedelta(day) for day in (0, 1, 2, 3, 5, 6, 7, 28, 29, 36, 200, 290, 365)]

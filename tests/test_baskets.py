@@ -12,7 +12,7 @@ from tillroll.operators import baskets, graph
 from tillroll.operators.pairs import BasketLimits, find_baskets
 from tillroll.sources.tables import shop_orders
 
-PRODUCTS = [f"P{number}" for number in range(70)] + ["", "p\x00a", "p\x00b", "Ａ", "\U0001f600"]
+PRODUCTS = [f"P{number}" for number in range(70)] + ["", "p\x00a", "p\x00b", "\uff21", "\U0001f600"]
 
 
 @pytest.fixture(scope="module")

@@ -1,4 +1,4 @@
-"""Reading, writing and generating sales files. The awkward texts are made up for the tests."""
+"""Reading, writing and generating sales files."""
 
 import math
 from datetime import date
@@ -13,8 +13,9 @@ from tillroll.schema import CHOICES, PRICE_RANGE_BY_CATEGORY
 from tillroll.sources import files
 from tillroll.sources.synthetic import generate_sales
 
+# Made up for the tests: what CSV writers and readers tend to mangle.
 AWKWARD_TEXTS = [
-    *("a,b", '"', '""', 'say "hi"', '",', "\\", 'x\\"y', "\\N", "null", "#first", "\x00", "a\x00b", "﻿mark"),
+    *("a,b", '"', '""', 'say "hi"', '",', "\\", 'x\\"y', "\\N", "null", "#first", "\x00", "a\x00b", "\ufeffmark"),
     *(" ", " padded ", "\ttab\t", "\n", "one\ntwo", "\r", "one\rtwo", "one\r\ntwo", "end\r", "é", "家" * 50_000),
 ]
 

@@ -130,9 +130,11 @@ def test_segments_are_tighter_than_bands_of_spending(spark, directory, truth):
     assert labels.choose(distances(labels)).sum() <= 0.8 * bands.choose(distances(bands)).sum()
 
 
-def test_equal_customers_share_a_segment(spark):
-    alike = orders(spark, [{"customer_id": f"C{number}"} for number in range(3)])
-    assert {row.segment for row in segments.customer_segments(alike).collect()} == {0}
+@pytest.mark.parametrize("amounts", [[5], [5, 5, 5], [5, 70, 5, 900]])
+def test_a_few_customers_share_a_segment_only_if_they_are_equal(spark, amounts):
+    few = orders(spark, [{"customer_id": f"C{n}", "total_amount": Decimal(paid)} for n, paid in enumerate(amounts)])
+    found = segments.customer_segments(few).select("segment", "mean_amount").distinct()
+    assert rows_of(found) == list(enumerate(sorted(set(amounts))))
 
 
 def test_recommendations_beat_the_best_sellers(spark, directory, truth):

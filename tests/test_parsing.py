@@ -20,6 +20,7 @@ from tillroll.operators.totals import category_revenue, product_totals
 
 PADDING = "".join(map(chr, range(33)))
 
+# Made up for the tests: one line for each way of being dropped.
 DIRTY_LINES = [
     HEADER,
     "O1,C1,P1,Home,10.0,0.0,2,UPI,2024-01-05,3,North,No,20.00",
@@ -45,7 +46,7 @@ def apply_to(spark, function, texts):
         (
             IntegerType(),
             {"7": 7, "+7": 7, "-007": -7, "2147483647": 2**31 - 1, "-2147483648": -(2**31)},
-            ["", "-", "two", "2.0", "1e2", "1_000", "2147483648", "٤", "4\x7f", "4 "],
+            ["", "-", "two", "2.0", "1e2", "1_000", "2147483648", "\u0664", "4\x7f", "4 ", "4\u2028"],
         ),
         (
             DecimalType(18, 2),
@@ -74,7 +75,7 @@ def test_only_well_formed_values_parse(spark, data_type, good, bad):
 
 
 @settings(max_examples=10, deadline=None, database=None)
-@given(st.lists(st.text("\x00\t a\x7f é家\U0001f600", max_size=6), min_size=30))
+@given(st.lists(st.text("\x00\t a\x7f\u00a0é家\U0001f600", max_size=6), min_size=30))
 def test_trimming_removes_spaces_and_control_characters_only(spark, texts):
     assert apply_to(spark, trim_padding, texts) == {text: text.strip(PADDING) for text in texts}
 

@@ -40,7 +40,8 @@ def customer_segments(orders: DataFrame, segments: int = 5, seed: int = 42) -> D
         for trait, stats in zip(traits, moments)
     ]
     points = habits.withColumn("features", array_to_vector(F.array(*standardised)))
-    model = KMeans(k=segments, seed=seed, maxIter=100, tol=0.01).fit(points)
+    # Spark's block solver fails when there are fewer distinct points than segments.
+    model = KMeans(k=segments, seed=seed, maxIter=100, tol=0.01, solver="row").fit(points)
     centres = [tuple(centre) for centre in model.clusterCenters()]
     numbers = F.lit([sorted(centres).index(centre) for centre in centres])
     return model.transform(points).select(*habits.columns, numbers[F.col("prediction")].alias("segment"))

@@ -72,8 +72,8 @@ def utc(instant: str) -> str:
     return f"make_timestamp(epoch_us({instant}))"
 
 
-_UNQUOTED = """CASE WHEN starts_with(token, '"')
-    THEN replace(regexp_extract(token, '^"((?:[^"]|"")*)', 1), '""', '"') ELSE token END"""
+_UNQUOTED = r"""CASE WHEN starts_with(token, '"')
+    THEN replace(regexp_replace(token, '^"((?:[^"]|"")*)"?', '\1'), '""', '"') ELSE token END"""
 
 # The lines of export_lines that are records, with their RFC 4180 fields.
 CSV_FIELDS = f"""

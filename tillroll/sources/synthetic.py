@@ -14,7 +14,7 @@ DEFAULT_SEED = 42
 
 # The documented distributions, beyond the ranges and choices of the schema.
 FIRST_ORDER, FIRST_CUSTOMER, FIRST_PRODUCT = 100_000, 10_000, 200_000
-DISCOUNT_STEP = Decimal("0.05")
+DISCOUNTS = ("0.00", "0.05", "0.10", "0.15", "0.20", "0.25", "0.30")
 QUANTITY_WEIGHTS = {1: 55, 2: 25, 3: 10, 4: 6, 5: 4}
 RETURNED_WEIGHTS = {"Yes": 5, "No": 95}
 PROFIT_PERCENT_RANGE = (-10, 40)
@@ -38,7 +38,6 @@ def generate_sales(
         raise ValueError(f"the number of rows can't be negative: {rows}")
     draw = Draws(F.col("id"), seed)
     first_day, last_day = RANGES["order_date"]
-    discount_steps = int(RANGES["discount"][1] / DISCOUNT_STEP)
     numbers = {
         "order_id": F.col("id") + FIRST_ORDER,
         "customer_id": draw.integer("customer_id", FIRST_CUSTOMER, FIRST_CUSTOMER + customers),
@@ -46,7 +45,7 @@ def generate_sales(
     }
     days_in = draw.integer("order_date", 0, (last_day - first_day).days).cast("int")
     independent = {
-        "discount": draw.choice("discount", [step * DISCOUNT_STEP for step in range(discount_steps + 1)]),
+        "discount": draw.choice("discount", [Decimal(discount) for discount in DISCOUNTS]),
         "quantity": draw.weighted("quantity", QUANTITY_WEIGHTS),
         "order_date": F.date_add(F.lit(first_day), days_in),
         "returned": draw.weighted("returned", RETURNED_WEIGHTS),
