@@ -47,6 +47,10 @@ def test_distinct_summary(history):
             assert_close_count(estimate, set(values) - {None})
 
 
+def test_no_orders_give_one_row_of_zeros(spark):
+    assert rows_of(sketches.distinct_summary(orders(spark, []))) == [("all", None, None, 0, 0, 0, 0)]
+
+
 def test_rolling_buyers_from_overlapping_loads(spark, history, tmp_path):
     add_buyer_sketches(history.where("order_id < 'O25'"), str(tmp_path))
     add_buyer_sketches(history.where("order_id > 'O15'"), str(tmp_path))

@@ -4,11 +4,17 @@ import re
 import sys
 from concurrent.futures import ThreadPoolExecutor
 
+import pyarrow as pa
 import pytest
 
 from tests.comparing import assert_same_table, physical_plan, run_sql
 from tests.odd_tables import write_odd_tables, write_tables
 from tillroll.plans.catalogue import QUERIES
+from tillroll.session import DEFAULT_SETTINGS, changed_settings
+
+
+def sql_of(name: str) -> str | None:
+    return getattr(sys.modules[QUERIES[name].__module__], f"{name.upper()}_SQL", None)
 
 
 @pytest.fixture(scope="module")
@@ -42,7 +48,23 @@ def results(request, spark, directories):
 def test_query(results, directories, name, tables):
     result, plan = results[name, tables].result()
     assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan)
-    sql = getattr(sys.modules[QUERIES[name].__module__], f"{name.upper()}_SQL", None)
-    if sql:
+    if sql := sql_of(name):
         assert_same_table(result, run_sql(sql, directories[tables]))
     assert result.num_rows or tables == "empty"
+
+
+@pytest.mark.parametrize("name", ["live_top_products", "stream_spike_episodes", "stream_customer_sessions"])
+def test_many_restarts_on_the_default_state_store_change_nothing(spark, directories, monkeypatch, name):
+    monkeypatch.setattr("tillroll.streaming.replay._ROWS_PER_PARTITION", 700)
+    session = spark.newSession()
+    with changed_settings(session, DEFAULT_SETTINGS | {"spark.sql.shuffle.partitions": 2}):
+        result = QUERIES[name](session, str(directories["sample"])).toArrow()
+    assert_same_table(result, run_sql(sql_of(name), directories["sample"]))
+
+
+def test_the_comparison_notices_differences():
+    table = pa.table({"key": ["a", "b"], "value": [1.0, None]})
+    assert_same_table(table, table.take([1, 0]))
+    for other in (table.take([0, 0]), table.take([0]), table.set_column(1, "value", [[1.00001, None]])):
+        with pytest.raises(AssertionError):
+            assert_same_table(table, other)

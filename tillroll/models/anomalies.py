@@ -36,11 +36,14 @@ class AnomalyModel:
 
     def score(self, orders: DataFrame) -> DataFrame:
         """Add ``anomaly_score`` and ``oddest_trait`` to orders or checkouts, in batch or on a stream."""
-        bins = _bins(leave_own_out=False)
-        parts = {name: F.lit(self.surprises[name])[bins[name] + _LAST_BIN] for name in bins}
-        oddest = F.greatest(*(F.struct(part.alias("part"), F.lit(name).alias("name")) for name, part in parts.items()))
-        return _with_norms(orders, self.product_norms, self.buyer_norms).select(
-            *orders.columns, sum(parts.values()).alias("anomaly_score"), oddest["name"].alias("oddest_trait")
+        bins, parts = _bins(leave_own_out=False), F.col("parts")
+        looked_up = F.array(*(F.lit(self.surprises[name])[bins[name] + _LAST_BIN] for name in bins))
+        total = sum(parts[index] for index in range(len(bins)))
+        oddest = F.element_at(F.lit(list(bins)), F.array_position(parts, F.array_max(parts)).cast("int"))
+        return (
+            _with_norms(orders, self.product_norms, self.buyer_norms)
+            .withColumn("parts", looked_up)
+            .select(*orders.columns, total.alias("anomaly_score"), F.when(total > 0, oddest).alias("oddest_trait"))
         )
 
 

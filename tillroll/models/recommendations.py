@@ -1,17 +1,22 @@
-"""Products to offer each customer: what sells, lifted by what goes with their own purchases."""
+"""Products to offer each customer: what sells, lifted by what goes with their own purchases.
 
-from pyspark.sql import DataFrame
+This is an item-to-item model (Deshpande and Karypis, 2004). Two products go together if customers first
+buy one right after the other. Every purchase thus adds one pair, and every customer has one vote on a
+pair, so a reseller neither slows the job down nor shapes the model.
+"""
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.operators.baskets import companions
-from tillroll.operators.ordering import largest_first, top_n_per_group, with_running_totals
-from tillroll.operators.pairs import Baskets, find_baskets
+from tillroll.operators.keys import complete_rows
+from tillroll.operators.ordering import largest_first, successive_values, top_n_per_group, with_running_totals
 from tillroll.workspace import stored
 
-# The neighbourhood size of the item-to-item model (Deshpande and Karypis, 2004).
-NEIGHBOURS = 20
-# Baskets added to a product's own before its neighbours are weighed, to damp those of rare products.
-_PRIOR_BASKETS = 5
+_NEIGHBOURS = 5
+# Pairs added to a product's own before its neighbours are weighed, to damp those of rare products.
+_PRIOR_PAIRS = 10
+# The weight of a customer's own taste against what everybody buys.
+_TASTE = 1.5
 
 
 def recommend(orders: DataFrame, n: int = 5) -> DataFrame:
@@ -21,54 +26,78 @@ def recommend(orders: DataFrame, n: int = 5) -> DataFrame:
     neighbours of those products and the ``n`` most popular unbought ones can win, so nothing else is
     scored.
     """
-    baskets = find_baskets(orders)
-    catalogue = stored(_by_popularity(baskets), "catalogue")
-    ranks = catalogue.select("product_id", "rank")
-    owned = baskets.items.join(ranks, "product_id").select("customer_id", "rank").distinct()
-    owned = stored(owned, "owned")
-    customers = stored(owned.groupBy("customer_id").agg(F.count("*").alias("owns")), "customers")
-    owned = owned.join(customers, "customer_id")
-
-    pulled = owned.join(stored(_pulls(baskets, ranks), "pulls"), "rank").select(
-        "customer_id", F.col("neighbour").alias("rank"), (F.col("pull") / (F.col("owns") + 1)).alias("pull")
-    )
-    # Each of the n best unbought ranks lies at most n places after a bought one, or after the top.
-    gaps = owned.where(F.col("rank") < F.col("owns") + n).unionByName(customers.withColumn("rank", F.lit(0)))
-    popular = gaps.select("customer_id", F.explode(F.sequence(F.col("rank") + 1, F.col("rank") + n)).alias("rank"))
-    bought = owned.select("customer_id", "rank", F.lit(True).alias("bought"))
+    purchases = complete_rows(orders, "customer_id", "product_id", "order_date").groupBy("customer_id", "product_id")
+    purchases = stored(purchases.agg(F.min("order_date").alias("first_bought")), "purchases")
+    catalogue = stored(_by_popularity(purchases), "catalogue")
     scored = (
-        pulled.unionByName(popular, allowMissingColumns=True)
-        .unionByName(bought, allowMissingColumns=True)
+        _candidates(purchases, catalogue, n)
         .groupBy("customer_id", "rank")
-        .agg(F.sum("pull").alias("pull"), F.count("bought").alias("bought"))
-        .where(F.col("bought") == 0)
+        .agg(F.sum("pull").alias("pull"), F.bool_or("bought").alias("bought"))
+        .where(~F.col("bought"))
         .join(catalogue, "rank")
         # Single precision hides the order of summation, which would otherwise decide between equal scores.
-        .withColumn("score", (F.col("share") + F.coalesce("pull", F.lit(0.0))).cast("float"))
+        .withColumn("score", (F.col("share") + F.col("pull") * _TASTE).cast("float"))
     )
     best = top_n_per_group(scored, ["customer_id"], n, largest_first("score", "rank"))
     return best.select("customer_id", "position", "product_id")
 
 
-def _by_popularity(baskets: Baskets) -> DataFrame:
-    """Each product's ``rank`` by baskets, from 1, and its ``share`` of all basket items."""
+def _by_popularity(purchases: DataFrame) -> DataFrame:
+    """Each product's ``buyers``, its ``rank`` by them from 1, and its ``share`` of all purchases."""
     ranked = with_running_totals(
-        baskets.products, largest_first("baskets", "product_id"), {"rows": F.lit(1), "items": F.col("baskets")}
+        purchases.groupBy("product_id").agg(F.count("*").alias("buyers")),
+        largest_first("buyers", "product_id"),
+        {"rows": F.lit(1), "buyers": F.col("buyers")},
+    )
+    share = F.col("buyers") / F.col("all_buyers")
+    return ranked.select("product_id", "buyers", F.col("running_rows").alias("rank"), share.alias("share"))
+
+
+def _neighbours(purchases: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """Each product's strongest ``neighbours``. A pull is the share of its pairs that luck doesn't explain."""
+    shuffled = purchases.withColumn("within_day", F.xxhash64("customer_id", "product_id"))
+    pairs = (
+        successive_values(shuffled, ["customer_id"], ["first_bought", "within_day"], "product_id")
+        .groupBy(F.least("earlier", "later").alias("a"), F.greatest("earlier", "later").alias("b"))
+        .agg(F.count("*").alias("votes"))
+        .where(F.col("votes") > 1)
+        .select("votes", F.stack(F.lit(2), "a", "b", "b", "a").alias("product_id", "other_id"))
     )
-    return ranked.select(
-        "product_id", F.col("running_rows").alias("rank"), (F.col("baskets") / F.col("all_items")).alias("share")
+    # A purchase is in two pairs: with the one before it and with the one after it.
+    own_pairs = F.col("buyers") * 2
+    by_chance = own_pairs * F.col("share")
+    pulls = (
+        pairs.join(catalogue.select("product_id", "buyers"), "product_id")
+        .join(catalogue.select(F.col("product_id").alias("other_id"), "rank", "share"), "other_id")
+        .withColumn("pull", (F.col("votes") - by_chance - F.sqrt(by_chance) - 1) / (own_pairs + _PRIOR_PAIRS))
+        .where(F.col("pull") > 0)
     )
+    strongest = top_n_per_group(pulls, ["product_id"], _NEIGHBOURS, largest_first("pull", "rank"))
+    return strongest.groupBy("product_id").agg(F.collect_list(F.struct("rank", "pull")).alias("neighbours"))
 
 
-def _pulls(baskets: Baskets, ranks: DataFrame) -> DataFrame:
-    """The share of a product's baskets that hold a neighbour beyond what luck explains."""
-    by_chance = F.col("shared_baskets") / F.col("lift")
-    own_baskets = F.col("shared_baskets") / F.col("confidence")
-    pull = (F.col("shared_baskets") - by_chance - F.sqrt(by_chance) - 1) / (own_baskets + _PRIOR_BASKETS)
-    return (
-        companions(baskets, NEIGHBOURS)
-        .where(pull > 0)
-        .join(ranks, "product_id")
-        .join(ranks.toDF("companion_id", "neighbour"), "companion_id")
-        .select("rank", "neighbour", pull.alias("pull"))
+def _candidates(purchases: DataFrame, catalogue: DataFrame, n: int) -> DataFrame:
+    """Rows of customer_id, a product's ``rank``, a ``pull`` towards it and whether it was ``bought``."""
+
+    def candidate(rank: Column, pull: Column | float = 0.0, bought: bool = False) -> Column:
+        return F.struct(rank.alias("rank"), F.lit(pull).alias("pull"), F.lit(bought).alias("bought"))
+
+    def next_most_popular(rank: Column) -> Column:
+        return F.transform(F.sequence(rank + 1, rank + n), lambda following: candidate(following))
+
+    products = stored(catalogue.join(_neighbours(purchases, catalogue), "product_id", "left"), "neighbours")
+    customers = stored(purchases.groupBy("customer_id").agg(F.count("*").alias("owns")), "customers")
+    rank, owns = F.col("rank"), F.col("owns")
+    kinds = F.array(
+        F.array(candidate(rank, bought=True)),
+        F.transform("neighbours", lambda neighbour: candidate(neighbour["rank"], neighbour["pull"] / (owns + 1))),
+        # Each of the n most popular unbought products is at most n places below a bought one, or the top.
+        F.when(rank < owns + n, next_most_popular(rank)),
+    )
+    from_purchases = (
+        purchases.join(customers, "customer_id")
+        .join(products, "product_id")
+        .select("customer_id", F.explode(kinds).alias("candidates"))
     )
+    from_the_top = customers.select("customer_id", next_most_popular(F.lit(0).cast("bigint")))
+    return from_purchases.union(from_the_top).select("customer_id", F.inline("candidates"))

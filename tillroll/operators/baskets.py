@@ -1,11 +1,12 @@
 """What is bought together, and what is bought next."""
 
+import math
 from dataclasses import replace
 from functools import partial, reduce
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.operators.graph import connected_components, page_rank, spanning_forest
@@ -51,27 +52,19 @@ def frequent_sets(baskets: Baskets, min_baskets: int = 5, one_in: int = 10_000)
     Sets grow by one product at a time, from the rarest member to the most popular. A basket is only
     asked for the frequent partners of a set's last member, so the size of the basket plays no role.
     """
-    needed = max(min_baskets, -(-baskets.count // one_in))
+    needed = max(min_baskets, math.ceil(baskets.count / one_in))
     common = stored(baskets.products.where(F.col("baskets") >= needed), "frequent-products")
-    baskets = replace(baskets, products=common, items=baskets.items.join(common, "product_id", "left_semi"))
-    a_first = F.col("a_baskets") <= F.col("b_baskets")
-    partners = shared_baskets(baskets, needed).select(
-        F.when(a_first, F.col("a")).otherwise(F.col("b")).alias("product_id"),
-        F.when(a_first, F.col("b")).otherwise(F.col("a")).alias("partner"),
-        F.col("shared").alias("basket_count"),
-    )
-    partners = stored(partners, "frequent-pairs")
-    candidates = baskets.items.join(partners.select(F.col("partner").alias("product_id")), "product_id", "left_semi")
+    items = baskets.items.join(common, "product_id", "left_semi")
+    partners = stored(_rarer_first(shared_baskets(replace(baskets, items=items, products=common), needed)), "partners")
 
     def grown(holdings: DataFrame) -> DataFrame:
         """The sets that each basket holds with one more member; product_id is a set's last member."""
-        tried = holdings.join(partners, "product_id").select(
-            *BASKET, F.array_append("members", F.col("partner")).alias("members"), F.col("partner").alias("product_id")
-        )
-        return tried.join(candidates, [*BASKET, "product_id"], "left_semi")
+        members = F.array_append("members", F.col("partner")).alias("members")
+        tried = holdings.join(partners, "product_id").select(*BASKET, members, F.col("partner").alias("product_id"))
+        return tried.join(items, [*BASKET, "product_id"], "left_semi")
 
     found = [partners.select(F.array("product_id", "partner").alias("members"), "basket_count")]
-    holdings = grown(baskets.items.withColumn("members", F.array("product_id")))
+    holdings = grown(items.withColumn("members", F.array("product_id")))
     # A set of k + 1 products has k + 1 subsets of k products, all of them frequent.
     while found[-1].count() > len(found) + 1:
         holdings = stored(grown(holdings), "set-holdings")
@@ -86,6 +79,16 @@ def frequent_sets(baskets: Baskets, min_baskets: int = 5, one_in: int = 10_000)
     )
 
 
+def _rarer_first(pairs: DataFrame) -> DataFrame:
+    """Each pair as product_id and its more popular ``partner``."""
+    a_first = F.col("a_baskets") <= F.col("b_baskets")
+    return pairs.select(
+        F.when(a_first, F.col("a")).otherwise(F.col("b")).alias("product_id"),
+        F.when(a_first, F.col("b")).otherwise(F.col("a")).alias("partner"),
+        F.col("shared").alias("basket_count"),
+    )
+
+
 def product_families(baskets: Baskets, min_shared: int = 2, min_percent: int = 5) -> DataFrame:
     """Every product's family: all products tied to it, directly or through others.
 
@@ -93,7 +96,7 @@ def product_families(baskets: Baskets, min_shared: int = 2, min_percent: int = 5
     hold either. A family is named after its first product.
     """
 
-    def is_tied(pairs):
+    def is_tied(pairs: DataFrame | pd.DataFrame) -> Column | pd.Series:
         either = pairs["a_baskets"] + pairs["b_baskets"] - pairs["shared"]
         return pairs["shared"] * 100 >= either * min_percent
 

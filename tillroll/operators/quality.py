@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from tillroll.functions.fields import is_blank
 from tillroll.functions.measures import net_amount, sum_money, sum_units
 from tillroll.functions.parsing import trim_padding
-from tillroll.operators.keys import distinct_orders
 from tillroll.operators.lines import product_quantities
 from tillroll.schema import CHOICES, ID_PREFIXES, MONEY, ORDER_COLUMNS, RANGES
 
@@ -149,7 +148,8 @@ def reconcile_feed(feed: DataFrame, orders: DataFrame) -> DataFrame:
             latest["quantity"].alias("feed_quantity"),
         )
     )
-    history = distinct_orders(orders, "product_id", "quantity").withColumn("known", F.lit(True))
+    # Dropping copies by order_id alone lets the join reuse that shuffle.
+    history = orders.dropDuplicates(["order_id"]).withColumn("known", F.lit(True))
     agrees = (F.col("feed_product_id") == F.col("product_id")) & (F.col("feed_quantity") == F.col("quantity"))
     return fed.join(history, "order_id", "left").select(
         *fed.columns,

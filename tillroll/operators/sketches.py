@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import month_label, month_start
@@ -61,18 +61,15 @@ def rolling_buyers(sketches: DataFrame, spans: Sequence[int] = (1, 7, 30)) -> Da
 
     A day may have any number of sketches, and they may overlap, so new loads can simply be appended.
     """
-    age = F.col("age")
-    offered = sketches.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(max(spans) - 1))))
-    estimates = [
-        F.hll_sketch_estimate(F.hll_union_agg(F.when(age < span, F.col("buyers")), True)).alias(f"buyers_{span}d")
-        for span in spans
-    ]
-    return (
-        offered.groupBy("region", F.date_add("order_date", age).alias("order_date"))
-        .agg(F.min(age).alias("freshest"), *estimates)
-        .where(F.col("freshest") == 0)
-        .drop("freshest")
-    )
+    days = sketches.groupBy("region", "order_date").agg(F.hll_union_agg("buyers").alias("buyers"))
+    timeline = Window.partitionBy("region").orderBy("day_number")
+
+    def buyers_within(span: int) -> Column:
+        merged = F.hll_union_agg("buyers").over(timeline.rangeBetween(1 - span, 0))
+        return F.hll_sketch_estimate(merged).alias(f"buyers_{span}d")
+
+    numbered = days.withColumn("day_number", F.unix_date("order_date"))
+    return numbered.select("region", "order_date", *map(buyers_within, spans))
 
 
 def order_value_quantiles(orders: DataFrame, percents: Sequence[int] = (25, 50, 90, 99)) -> DataFrame:

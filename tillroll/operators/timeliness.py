@@ -39,7 +39,7 @@ def outages(messages: DataFrame, min_seconds: int = BOARD_WINDOWS.length) -> Dat
 
 
 def delay_profile(events: DataFrame) -> DataFrame:
-    """Events and revenue by how long after the sale they arrived, to weigh waiting against losing them."""
+    """Events and revenue in eight bands of delay, to weigh waiting for late events against losing them."""
     sold = F.col("event_time")
     band = F.when(sold.isNull(), "no time of sale").when(sold > F.col("received_at"), "clock ahead")
     for name, seconds in _DELAY_BANDS.items():

@@ -54,7 +54,10 @@ def product_trend(orders: DataFrame) -> DataFrame:
 
 
 def peak_periods(orders: DataFrame, factor: float = 1.5) -> DataFrame:
-    """Runs of consecutive days that each have more than ``factor`` times the median day's orders."""
+    """Runs of consecutive days that each have more than ``factor`` times the median day's orders.
+
+    After the daily totals there is one row per calendar day, so one task finds the median and the runs.
+    """
     days = (
         complete_rows(orders, "order_date")
         .groupBy("order_date")

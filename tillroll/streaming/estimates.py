@@ -64,7 +64,7 @@ def reduce_counters(units: DataFrame, counters: int) -> DataFrame:
 
 
 def heavy_products(summary: DataFrame, min_share: float = 0.01, counters: int = COUNTERS) -> DataFrame:
-    """The products of a summary that may have ``min_share`` of all units; none that has is missed."""
+    """The products of a summary, which is small, that may have ``min_share`` of all units. None is missed."""
     totalled = summary.withColumn("all_units", F.sum("units").over(Window.partitionBy()))
     may_be_heavy = F.col("units") >= F.col("all_units") * (min_share - 1 / counters)
     return totalled.where(F.col("product_id").isNotNull() & may_be_heavy).withColumnRenamed(
