@@ -6,6 +6,8 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from tillroll.session import STARTUP_SETTINGS
+
 pytest.register_assert_rewrite("tests.comparing")
 
 
@@ -19,7 +21,7 @@ def spark():
         .config("spark.driver.memory", "6g")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config(map=STARTUP_SETTINGS)
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")

@@ -90,7 +90,7 @@ QUALIFY section = 'category_revenue' OR position <= if(section = 'top_products',
 
 def typed_csv_read(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every record of the sales files in the 17 typed columns, with damaged ones marked and kept."""
-    return records.parse_records(export_lines(spark, sf_dir).select("line_id", "line"))
+    return records.parse_records(files.spread_over_cores(export_lines(spark, sf_dir).select("line_id", "line")))
 
 
 _LOST_FIELDS = " OR ".join(
@@ -104,7 +104,7 @@ FROM ({CSV_RECORDS})
 
 def csv_schema_inference(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The type that each column would get from its values, showing where bad ones force it to text."""
-    return records.column_types(export_lines(spark, sf_dir))
+    return records.column_types(files.spread_over_cores(export_lines(spark, sf_dir)))
 
 
 _FIRST_FIT = " ".join(
@@ -138,7 +138,7 @@ SELECT job, reason, count(line) AS row_count FROM judged GROUP BY job, reason
 def validated_orders_load(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The order table that loading the sales files gives: one row per order, bad lines quarantined."""
     folder = scratch_path(spark, "order-load")
-    load_orders(export_lines(spark, sf_dir), folder)
+    load_orders(files.spread_over_cores(export_lines(spark, sf_dir)), folder)
     return (
         loaded_orders(spark, folder)
         .read()
@@ -159,7 +159,7 @@ QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY file_name DESC, line_n
 def sales_csv_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The order history after exporting it as CSV and reading it back. Only empty text changes, to null."""
     export = scratch_path(spark, "sales-export")
-    files.write_sales_csv(shop_orders(spark, sf_dir), export)
+    files.write_sales_csv(files.spread_over_cores(shop_orders(spark, sf_dir)), export)
     return files.read_sales_export(spark, export)
 
 

@@ -8,6 +8,15 @@ from pyspark.sql import SparkSession
 
 Settings = Mapping[str, str | int | bool]
 
+# Fixed when the session starts.
+STARTUP_SETTINGS = {
+    # Iterative jobs write a checkpoint per step; each can go once the next one stands.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Micro-batches and iterations repeat their plans, and shouldn't have to compile them again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python call site of every column expression doubles the time to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
 # Applied only where the cluster or the submit command has not chosen otherwise.
 DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -27,12 +36,7 @@ def build_session(app_name: str = "tillroll") -> SparkSession:
     running = SparkSession.getActiveSession()
     if running is not None:
         return running
-    spark = (
-        SparkSession.builder.appName(app_name)
-        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .getOrCreate()
-    )
+    spark = SparkSession.builder.appName(app_name).config(map=STARTUP_SETTINGS).getOrCreate()
     # A stream commits every partition of its state in every batch; one machine can't keep up with 200.
     local = {"spark.sql.shuffle.partitions": spark.sparkContext.defaultParallelism} if is_local(spark) else {}
     for name, value in (DEFAULT_SETTINGS | local).items():

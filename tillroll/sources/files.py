@@ -22,6 +22,12 @@ _RFC_4180 = {
 }
 
 
+def spread_over_cores(scan: DataFrame) -> DataFrame:
+    """Deal out a scan that would leave most cores idle, as a few compressed files do, before costly parsing."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() * 2 < cores else scan
+
+
 def read_sales_lines(spark: SparkSession, path: str) -> DataFrame:
     """Every line of a file, a folder or a glob, in the column ``line``."""
     return spark.read.text(path).withColumnRenamed("value", "line")
@@ -62,7 +68,7 @@ def read_sales_csv(spark: SparkSession, path: str, infer: bool = False) -> DataF
     One line is one record, so a stray quote can't swallow its neighbours and large files are read in
     parallel. With ``infer``, a first pass over all values picks the types in place of the schema.
     """
-    lines = read_sales_lines(spark, path)
+    lines = spread_over_cores(read_sales_lines(spark, path))
     return parse_records(lines, infer_types(lines) if infer else ORDER_TYPES)
 
 
