@@ -106,8 +106,9 @@ def test_a_stream_that_starts_from_the_history(spark, run, tables):
     assert rows_of(REVISED_TOTALS.read(spark, f"{tables}/job")) == [("P1", 1, 6)]
 
 
-def test_a_backfill_writes_to_a_new_folder(spark, run, tables):
+def test_a_backfill_writes_to_a_new_folder_whose_result_can_be_shown(run, tables):
     command = ["backfill", "revised-totals", tables / "order_revisions.parquet", tables / "job"]
     run(*command, "--history", tables / "shop_orders.parquet")
     run(*command, "--history", tables / "shop_orders.parquet", status=1)
-    assert rows_of(REVISED_TOTALS.read(spark, f"{tables}/job")) == [("P1", 1, 6)]
+    assert "|P1|1|6|" in run("result", "revised-totals", tables / "job")
+    run("result", "revised-totals", tables / "mistyped", status=1)

@@ -105,7 +105,7 @@ def test_heavy_products_among_more_products_than_counters(spark, monkeypatch):
     summary, all_units = estimates.UNIT_COUNTERS.read(spark, folder), sum(units for *_, units in sold)
     assert summary.count() <= estimates.COUNTERS + 1
     assert 820 < 0.008 * all_units and 0.01 * all_units <= 1050
-    assert rows_of(estimates.heavy_products(summary)) == [
+    assert rows_of(estimates.heavy_products(spark, folder)) == [
         (name, pytest.approx(units, abs=0.001 * all_units), all_units)
         for name, units in (("early", 1050), ("late", 1050), ("steady", 1052))
     ]

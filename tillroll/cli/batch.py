@@ -6,7 +6,7 @@ from dataclasses import asdict
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.cli.common import add_command, show
+from tillroll.cli.common import add_command, add_output_argument, show, show_or_write
 from tillroll.jobs import publishing
 from tillroll.jobs.file_totals import total_files
 from tillroll.jobs.history import OrderHistory
@@ -47,7 +47,7 @@ def add_commands(commands) -> None:
     query = add_command(commands, "query", _query)
     query.add_argument("name", choices=QUERIES, metavar="name", help="one of: %(choices)s")
     query.add_argument("tables", help="the directory that holds the shop's Parquet tables")
-    query.add_argument("--output", help="write the whole result to this new folder as Parquet")
+    add_output_argument(query)
 
 
 def _product_quantity(spark: SparkSession, arguments: Namespace) -> None:
@@ -125,11 +125,7 @@ def _merge(spark: SparkSession, arguments: Namespace) -> None:
 
 def _query(spark: SparkSession, arguments: Namespace) -> None:
     """Run one of the ready-made queries."""
-    result = QUERIES[arguments.name](spark, arguments.tables)
-    if arguments.output:
-        result.write.parquet(arguments.output)
-    else:
-        show(arguments.name, result)
+    show_or_write(arguments.name, QUERIES[arguments.name](spark, arguments.tables), arguments.output)
 
 
 def _print_counts(counts: dict[str, int]) -> None:

@@ -21,3 +21,16 @@ def show(title: str, rows: DataFrame) -> None:
     """Print a table for a person to read. Spark says so if there are more rows than it shows."""
     print(title)
     rows.show(SHOWN_ROWS, truncate=60)
+
+
+def add_output_argument(parser: ArgumentParser) -> None:
+    """Let a command write its result instead of showing it."""
+    parser.add_argument("--output", help="write the whole result to this new folder as Parquet")
+
+
+def show_or_write(title: str, rows: DataFrame, output: str | None) -> None:
+    """Write the rows to ``output`` if one is given, and show them otherwise."""
+    if output:
+        rows.write.parquet(output)
+    else:
+        show(title, rows)

@@ -1,70 +1,40 @@
 """Commands of the live layer."""
 
 from argparse import ArgumentParser, Namespace
-from collections.abc import Callable
 from functools import partial
 from itertools import groupby
 from operator import attrgetter
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillroll.cli.common import add_command
-from tillroll.schema import CHECKOUT_EVENTS, EXPORT_LINES, FEED_LINES, ORDER_REVISIONS, ORDERS
+from tillroll.cli.common import add_command, add_output_argument, show_or_write
+from tillroll.filesystem import Folder
+from tillroll.schema import EXPORT_LINES, FEED_LINES, ORDER_REVISIONS, ORDERS
 from tillroll.sources.streams import read_sales_stream, read_table_stream, watch_sales_files, with_arrival_time
-from tillroll.streaming import alerts, checkouts, estimates, feed, leaderboard, views
+from tillroll.streaming.catalogue import JOBS
+from tillroll.streaming.leaderboard import start_leaderboard
 from tillroll.streaming.replay import Job, replay, replay_files
-from tillroll.streaming.run import Queries, StreamRun, await_job
+from tillroll.streaming.run import LIVE_TRIGGER_SECONDS, StreamRun, await_job
 from tillroll.workspace import shared_folder
 
 
-class LiveJob(NamedTuple):
-    """A streaming job, the table that records its input, and whether it starts from the order history."""
-
-    start: Callable[..., Queries]
-    recorded_as: StructType
-    needs_history: bool = False
-
-
-JOBS = {
-    "board": LiveJob(leaderboard.start_leaderboard, FEED_LINES),
-    "board-changes": LiveJob(leaderboard.start_board_changes, FEED_LINES),
-    "spike-alerts": LiveJob(alerts.start_spike_alerts, FEED_LINES),
-    "spike-episodes": LiveJob(alerts.start_spike_episodes, FEED_LINES),
-    "trending": LiveJob(alerts.start_trending, FEED_LINES),
-    "category-revenue": LiveJob(views.start_category_revenue, FEED_LINES),
-    "running-totals": LiveJob(views.start_running_totals, FEED_LINES),
-    "live-view": LiveJob(views.start_live_view, FEED_LINES, needs_history=True),
-    "archive": LiveJob(feed.start_archive, FEED_LINES),
-    "export-ingest": LiveJob(views.start_export_ingest, EXPORT_LINES),
-    "event-time-board": LiveJob(checkouts.start_event_time_board, CHECKOUT_EVENTS),
-    "sessions": LiveJob(checkouts.start_sessions, CHECKOUT_EVENTS),
-    "order-dedup": LiveJob(checkouts.start_order_dedup, CHECKOUT_EVENTS),
-    "active-buyers": LiveJob(estimates.start_active_buyers, CHECKOUT_EVENTS),
-    "heavy-products": LiveJob(estimates.start_unit_counters, CHECKOUT_EVENTS),
-    "price-alerts": LiveJob(alerts.start_price_alerts, CHECKOUT_EVENTS, needs_history=True),
-    "learned-spikes": LiveJob(alerts.start_learned_spike_alerts, CHECKOUT_EVENTS, needs_history=True),
-    "revised-totals": LiveJob(views.start_revised_totals, ORDER_REVISIONS, needs_history=True),
-}
-
-
 def add_commands(commands) -> None:
     """Add the live commands to the program's sub-parsers."""
     _add_run_arguments(add_command(commands, "live-board", _live_board))
     stream = add_command(commands, "stream", _stream)
-    _add_job_arguments(stream)
-    _add_run_arguments(stream)
     backfill = add_command(commands, "backfill", _backfill)
-    _add_job_arguments(backfill)
+    result = add_command(commands, "result", _result)
+    for parser in (stream, backfill, result):
+        parser.add_argument("job", choices=JOBS, metavar="job", help="one of: %(choices)s")
+    for parser in (stream, backfill):
+        parser.add_argument("--history", help="a Parquet table of orders, for the jobs that start from one")
+    _add_run_arguments(stream)
     backfill.add_argument("recording", help="a Parquet table of the job's past input")
     backfill.add_argument("folder", help="a folder for the job's tables that doesn't exist yet")
-
-
-def _add_job_arguments(parser: ArgumentParser) -> None:
-    parser.add_argument("job", choices=JOBS, metavar="job", help="one of: %(choices)s")
-    parser.add_argument("--history", help="a Parquet table of orders, for the jobs that start from one")
+    result.add_argument("folder", help="the job's folder")
+    add_output_argument(result)
 
 
 def _add_run_arguments(parser: ArgumentParser) -> None:
@@ -73,6 +43,9 @@ def _add_run_arguments(parser: ArgumentParser) -> None:
     parser.add_argument(
         "--recorded", action="store_true", help="the feed is Parquet with times of arrival, not bare lines"
     )
+    parser.add_argument(
+        "--every", type=float, default=LIVE_TRIGGER_SECONDS, metavar="SECONDS", help="how often to look for input"
+    )
     parser.add_argument("--drain", action="store_true", help="take in what has arrived, then stop")
     parser.add_argument("--end", action="store_true", help="nothing more will come: drain and close all windows")
     parser.add_argument(
@@ -83,7 +56,7 @@ def _add_run_arguments(parser: ArgumentParser) -> None:
 def _run_for(spark: SparkSession, arguments: Namespace) -> StreamRun:
     folder = arguments.folder or f"{shared_folder(spark)}/{arguments.command}-{spark.sparkContext.applicationId}"
     print(f"Tables and checkpoints are in {folder}")
-    run = StreamRun(folder, drain=arguments.drain or arguments.end, disorder_seconds=arguments.disorder)
+    run = StreamRun(folder, arguments.drain or arguments.end, arguments.every, arguments.disorder)
     if arguments.end:
         run.end_feed(spark)
     return run
@@ -109,7 +82,7 @@ def _chosen_job(spark: SparkSession, arguments: Namespace) -> Job:
 def _live_board(spark: SparkSession, arguments: Namespace) -> None:
     """Show and store the five best sellers of the last 30 seconds, every 10 seconds."""
     lines = _source(spark, arguments, FEED_LINES)
-    await_job(leaderboard.start_leaderboard(lines, _run_for(spark, arguments), _print_boards))
+    await_job(start_leaderboard(lines, _run_for(spark, arguments), _print_boards))
 
 
 def _stream(spark: SparkSession, arguments: Namespace) -> None:
@@ -128,6 +101,13 @@ def _backfill(spark: SparkSession, arguments: Namespace) -> None:
         replay(recording, job, arguments.folder, "revised_at" if recorded_as == ORDER_REVISIONS else "received_at")
 
 
+def _result(spark: SparkSession, arguments: Namespace) -> None:
+    """Show what a live job has found so far."""
+    if not Folder(spark, arguments.folder).exists():
+        raise FileNotFoundError(f"{arguments.folder} does not exist")
+    show_or_write(arguments.job, JOBS[arguments.job].result(spark, arguments.folder), arguments.output)
+
+
 def _print_boards(boards: DataFrame) -> None:
     rows = boards.orderBy("window_end", "position").withColumn("window_end", F.col("window_end").cast("string"))
     for window_end, places in groupby(rows.toLocalIterator(), attrgetter("window_end")):

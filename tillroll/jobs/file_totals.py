@@ -27,5 +27,6 @@ def total_files(spark: SparkSession, rule: LineRule, input_path: str, output_pat
     )
     write_totals(groups.where(F.col("reason") == KEPT).select(rule.key, "total"), output_path)
     counts = dict.fromkeys(REASONS, 0) | dict(groups.groupBy("reason").sum("lines").collect())
-    log.info("%s: %d lines had a %s that doesn't parse", rule.job, counts[MALFORMED], rule.measure)
+    level = logging.WARNING if counts[MALFORMED] else logging.INFO
+    log.log(level, "%s: %d lines had a %s that doesn't parse", rule.job, counts[MALFORMED], rule.measure)
     return counts

@@ -29,8 +29,7 @@ def approx_order_value_quantiles(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def stream_approx_heavy_products(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The products with at least 1% of all live units, tracked with a fixed number of counters."""
-    folder = replay(checkout_events(spark, sf_dir), estimates.start_unit_counters)
-    return estimates.heavy_products(estimates.UNIT_COUNTERS.read(spark, folder))
+    return estimates.heavy_products(spark, replay(checkout_events(spark, sf_dir), estimates.start_unit_counters))
 
 
 def stream_approx_active_buyers(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -115,7 +115,7 @@ GROUP BY ALL
 
 def stream_feed_archive(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The feed's health per minute, counted from its archive and its quarantine."""
-    return feed.feed_health(feed.MESSAGES.read(spark, replay(feed_lines(spark, sf_dir), feed.start_archive)))
+    return feed.feed_health(spark, replay(feed_lines(spark, sf_dir), feed.start_archive))
 
 
 STREAM_FEED_ARCHIVE_SQL = f"""

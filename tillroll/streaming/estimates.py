@@ -1,6 +1,6 @@
 """Live estimates whose state doesn't grow with the number of products or customers."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -63,10 +63,11 @@ def reduce_counters(units: DataFrame, counters: int) -> DataFrame:
     return bookings.groupBy("product_id").agg(F.sum("units").alias("units"))
 
 
-def heavy_products(summary: DataFrame, min_share: float = 0.01, counters: int = COUNTERS) -> DataFrame:
-    """The products of a summary, which is small, that may have ``min_share`` of all units. None is missed."""
-    totalled = summary.withColumn("all_units", F.sum("units").over(Window.partitionBy()))
-    may_be_heavy = F.col("units") >= F.col("all_units") * (min_share - 1 / counters)
-    return totalled.where(F.col("product_id").isNotNull() & may_be_heavy).withColumnRenamed(
-        "units", "estimated_units"
+def heavy_products(spark: SparkSession, folder: str, min_share: float = 0.01, counters: int = COUNTERS) -> DataFrame:
+    """The products that may have ``min_share`` of all units, by the counters in ``folder``. None is missed."""
+    summary = UNIT_COUNTERS.read(spark, folder)
+    estimated = summary.select(
+        "product_id", F.col("units").alias("estimated_units"), summary.agg(F.sum("units")).scalar().alias("all_units")
     )
+    may_be_heavy = F.col("estimated_units") >= F.col("all_units") * (min_share - 1 / counters)
+    return complete_rows(estimated, "product_id").where(may_be_heavy)

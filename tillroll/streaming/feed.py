@@ -1,6 +1,6 @@
 """The feed of raw sales lines: its cleaning for windowed jobs, and its archive."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -38,7 +38,7 @@ def start_archive(feed: DataFrame, run: StreamRun) -> StreamingQuery:
     return run.append(shelved, MESSAGES, partition_by=["shelf", "date", "hour"])
 
 
-def feed_health(messages: DataFrame) -> DataFrame:
-    """The number of stored messages per minute and reason."""
+def feed_health(spark: SparkSession, folder: str) -> DataFrame:
+    """The number of messages per minute and reason that :func:`start_archive` has stored in ``folder``."""
     minute = floor_time("received_at", 60).alias("minute_start")
-    return messages.groupBy(minute, "reason").agg(F.count("*").alias("row_count"))
+    return MESSAGES.read(spark, folder).groupBy(minute, "reason").agg(F.count("*").alias("row_count"))
