@@ -62,6 +62,15 @@ def test_many_restarts_on_the_default_state_store_change_nothing(spark, director
     assert_same_table(result, run_sql(sql_of(name), directories["sample"]))
 
 
+@pytest.mark.parametrize(
+    "name", ["frequent_product_sets", "monthly_revenue_restatement", "stream_learned_spike_alerts"]
+)
+def test_inputs_too_large_to_broadcast_give_the_same_result(spread_out, directories, monkeypatch, name):
+    monkeypatch.setattr("tillroll.operators.keys.MAX_BROADCAST_ROWS", 0)
+    result = QUERIES[name](spread_out, str(directories["odd"])).toArrow()
+    assert_same_table(result, run_sql(sql_of(name), directories["odd"]))
+
+
 def test_the_comparison_notices_differences():
     table = pa.table({"key": ["a", "b"], "value": [1.0, None]})
     assert_same_table(table, table.take([1, 0]))

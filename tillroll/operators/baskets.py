@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.operators.graph import connected_components, page_rank, spanning_forest
-from tillroll.operators.keys import complete_rows, distinct_orders
+from tillroll.operators.keys import complete_rows, distinct_orders, narrowed_to
 from tillroll.operators.ordering import largest_first, successive_values, top_n_per_group
 from tillroll.operators.pairs import BASKET, Baskets, shared_baskets
 from tillroll.workspace import stored
@@ -54,7 +54,7 @@ def frequent_sets(baskets: Baskets, min_baskets: int = 5, one_in: int = 10_000)
     """
     needed = max(min_baskets, math.ceil(baskets.count / one_in))
     common = stored(baskets.products.where(F.col("baskets") >= needed), "frequent-products")
-    items = baskets.items.join(common, "product_id", "left_semi")
+    items = narrowed_to(baskets.items, common, ["product_id"])
     partners = stored(_rarer_first(shared_baskets(replace(baskets, items=items, products=common), needed)), "partners")
 
     def grown(holdings: DataFrame) -> DataFrame:

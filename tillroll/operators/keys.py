@@ -36,13 +36,13 @@ def broadcast_if_small(narrow: DataFrame) -> DataFrame:
     return F.broadcast(narrow) if narrow.count() <= MAX_BROADCAST_ROWS else narrow
 
 
-def narrowed_to(table: DataFrame, changes: DataFrame, on: Sequence[str]) -> DataFrame:
-    """Thin out a large table ahead of a join with few changes, so that the table doesn't shuffle.
+def narrowed_to(table: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Thin out a large table ahead of a join with few rows, so that most of it never shuffles.
 
-    All rows whose key occurs in ``changes`` stay, and others may. Only 8-byte hashes of the keys are
-    broadcast, so their count bounds the size; with too many changes the table is returned whole.
+    All rows whose key occurs in ``wanted`` stay, and others may. Only 8-byte hashes of the keys are
+    broadcast, so their count bounds the size; with too many the table is returned whole.
     """
-    if changes.count() > MAX_BROADCAST_ROWS:
+    if wanted.count() > MAX_BROADCAST_ROWS:
         return table
-    hashes = F.broadcast(changes.select(F.xxhash64(*on).alias("_key_hash")))
+    hashes = F.broadcast(wanted.select(F.xxhash64(*on).alias("_key_hash")))
     return table.join(hashes, F.xxhash64(*on) == F.col("_key_hash"), "left_semi")

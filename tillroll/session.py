@@ -20,6 +20,8 @@ STARTUP_SETTINGS = {
 # Applied only where the cluster or the submit command has not chosen otherwise.
 DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
+    # Splitting a join's hot key is worth it even where that costs another shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Per-order and per-product stream state outgrows the heap; RocksDB keeps it on disk.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
