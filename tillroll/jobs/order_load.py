@@ -57,12 +57,8 @@ def load_orders(numbered_lines: DataFrame, folder: str) -> LoadReport:
     latest = first_per_group(records.where(is_valid), ["order_id"], last_first)
     loaded_orders(spark, folder).replace(latest.withColumn("month", month_label()), part=F.col("month"))
 
-    lines, skipped, valid, loaded = records.agg(
-        F.count("*"),
-        F.count_if(outcome == SKIPPED),
-        F.count_if(is_valid),
-        F.count_distinct(F.when(is_valid, F.col("order_id"))),
-    ).first()
+    lines, skipped, valid = records.agg(F.count("*"), F.count_if(outcome == SKIPPED), F.count_if(is_valid)).first()
+    loaded = loaded_orders(spark, folder).read().count()
     report = LoadReport(skipped, quarantined=lines - skipped - valid, superseded=valid - loaded, loaded=loaded)
     log.info("%s: %s", folder, report)
     return report

@@ -45,7 +45,8 @@ class Baskets:
     """The baskets of a table of orders.
 
     ``items`` has a row per basket and product, and ``products`` has each product's number of ``baskets``
-    and whether it is ``in_largest`` bulk basket. ``bulk`` lists the bulk baskets.
+    and whether it is ``in_largest`` bulk basket. ``bulk`` lists the bulk baskets, and ``blocks`` is the
+    number of product blocks for tiling them, or 0 if no tiles are needed.
     """
 
     items: DataFrame
@@ -155,33 +156,42 @@ def _add_tiled_baskets(pairs: DataFrame, baskets: Baskets, min_shared: int, keep
 
 
 def _count_tile(items: pa.Table, known: pa.Table, min_shared: int, keep: PairFilter | None) -> pa.Table:
-    """Add a tile's bulk baskets to its ``known`` counts from ordinary baskets."""
+    """Add a tile's bulk baskets to its ``known`` counts from ordinary baskets, and thin out the result.
+
+    Products are numbered in the order of their ids, and the pair (a, b) is the cell ``a * width + b``.
+    """
     ids = pc.unique(items["product_id"]).sort()
-    in_bulk = pc.and_(pc.is_in(known["a"], ids), pc.is_in(known["b"], ids))
-    untouched, known = known.filter(pc.invert(in_bulk)), known.filter(in_bulk)
+    width = max(len(ids), 1)
 
     def numbers(column: pa.ChunkedArray) -> np.ndarray:
         return pc.index_in(column, ids).to_numpy().astype(np.int64)
 
     members = items.drop_columns("product_id").to_pandas().assign(number=numbers(items["product_id"]))
-    sides = [members.loc[members["block"] == members[end], ["basket_no", "number"]] for end in ("low", "high")]
-    met = sides[0].merge(sides[1], on="basket_no")
-    if (members["low"] == members["high"]).all():
-        met = met[met["number_x"] < met["number_y"]]
-    x, y = met["number_x"].to_numpy(), met["number_y"].to_numpy()
-
-    cells, times = np.unique(np.minimum(x, y) * len(ids) + np.maximum(x, y), return_counts=True)
-    earlier = pd.Series(known["shared"].to_numpy(), numbers(known["a"]) * len(ids) + numbers(known["b"]))
-    counts = pd.Series(times, cells).add(earlier.sort_index(), fill_value=0)
-    a, b = np.divmod(counts.index.to_numpy(np.int64), max(len(ids), 1))
+    in_bulk = pc.and_(pc.is_in(known["a"], ids), pc.is_in(known["b"], ids))
+    untouched, known = known.filter(pc.invert(in_bulk)), known.filter(in_bulk)
+    ordinary = pd.Series(known["shared"].to_numpy(), numbers(known["a"]) * width + numbers(known["b"]))
+    counts = _bulk_counts(members, width).add(ordinary.sort_index(), fill_value=0)
+    a, b = np.divmod(counts.index.to_numpy(np.int64), width)
     shared = counts.to_numpy(np.int64)
 
-    facts = members.drop_duplicates("number").sort_values("number")
-    baskets, in_largest = facts["baskets"].to_numpy(), facts["in_largest"].to_numpy()
+    # The filter must see the largest basket, although it is added to the counts only after the tiles.
+    products = members.drop_duplicates("number").sort_values("number")
+    baskets, in_largest = products["baskets"].to_numpy(), products["in_largest"].to_numpy()
     total = shared + (in_largest[a] & in_largest[b])
     at = np.flatnonzero(total >= min_shared)
     if keep and len(at):
-        view = {"a": a[at], "b": b[at], "shared": total[at]}
-        at = at[keep(pd.DataFrame(view).assign(a_baskets=baskets[a[at]], b_baskets=baskets[b[at]]))]
+        pairs = {"a": a[at], "b": b[at], "shared": total[at], "a_baskets": baskets[a[at]], "b_baskets": baskets[b[at]]}
+        at = at[keep(pd.DataFrame(pairs))]
     counted = pa.table([ids.take(a[at]), ids.take(b[at]), shared[at]], schema=untouched.schema)
     return pa.concat_tables([untouched, counted])
+
+
+def _bulk_counts(members: pd.DataFrame, width: int) -> pd.Series:
+    """Per cell, the baskets in which a product of the tile's one block meets a product of its other."""
+    one, other = (members.loc[members["block"] == members[end], ["basket_no", "number"]] for end in ("low", "high"))
+    met = one.merge(other, on="basket_no")
+    if (members["low"] == members["high"]).all():
+        met = met[met["number_x"] < met["number_y"]]
+    x, y = met["number_x"].to_numpy(), met["number_y"].to_numpy()
+    cells, times = np.unique(np.minimum(x, y) * width + np.maximum(x, y), return_counts=True)
+    return pd.Series(times, cells)

@@ -25,26 +25,23 @@ CUBE_DIMENSIONS = ("month", "category", "region", "payment_method")
 
 def summary_views(orders: DataFrame) -> DataFrame:
     """Orders, returns, units and revenue per view_name and label; the view ``all`` always has its row."""
-    labels = {
-        "product": F.col("product_id"),
-        "category": F.col("category"),
-        "month": month_label(),
-        "all": F.lit(None).cast("string"),
-    }
-    places = [F.struct(F.lit(name).alias("view_name"), labels[name].alias("label")) for name in VIEW_NAMES]
-    entries = orders.select(
-        F.inline(F.array(*places)), F.lit(1).alias("rows"), "returned", "quantity", "total_amount"
-    )
-    no_orders = orders.sparkSession.range(1, numPartitions=1).select(F.lit("all").alias("view_name"))
+    keys = {"product": "product_id", "category": "category", "month": "month"}
+    view_name = F.coalesce(*(F.when(F.grouping(key) == 0, name) for name, key in keys.items()), F.lit("all"))
+    # A row of nulls, which counts for nothing, gives `all` its row even if there are no orders.
+    nothing = orders.sparkSession.range(1, numPartitions=1).select()
     return (
-        entries.unionByName(no_orders, allowMissingColumns=True)
-        .groupBy("view_name", "label")
+        orders.withColumns({"month": month_start(), "is_order": F.lit(True)})
+        .unionByName(nothing, allowMissingColumns=True)
+        .groupingSets([*([key] for key in keys.values()), []], *keys.values())
         .agg(
-            F.count("rows").alias("order_count"),
+            view_name.alias("view_name"),
+            F.count("is_order").alias("order_count"),
             F.count_if(is_returned()).alias("returned_count"),
             F.sum("quantity").alias("total_quantity"),
             F.sum("total_amount").cast(MONEY).alias("revenue"),
         )
+        .where((F.col("order_count") > 0) | (F.col("view_name") == "all"))
+        .select("view_name", F.coalesce("product_id", "category", month_label("month")).alias("label"), *VIEW_MEASURES)
     )
 
 

@@ -39,9 +39,9 @@ def read_table_stream(spark: SparkSession, folder: str, schema: StructType, **op
 def with_arrival_time(lines: DataFrame) -> DataFrame:
     """Stamp lines that carry no time with the wall clock, as ``received_at``.
 
-    Windows close only when the stream's time moves, so a heartbeat without a line is added every
-    second. That keeps reports coming while nothing is sold.
+    Windows close only when the stream's time moves, so a heartbeat without a line is added to
+    every batch. That keeps reports coming while nothing is sold.
     """
-    heartbeats = lines.sparkSession.readStream.load(format="rate", rowsPerSecond=1, numPartitions=1)
+    heartbeats = lines.sparkSession.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1)
     silence = heartbeats.select(F.lit(None).cast("string").alias("line"))
     return lines.unionByName(silence, allowMissingColumns=True).withColumn("received_at", F.current_timestamp())
