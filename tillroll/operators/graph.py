@@ -13,6 +13,7 @@ from tillroll.workspace import cached, checkpointed, stored
 
 # A node with more outgoing edges than this has them spread over several tasks.
 EDGES_PER_BUNDLE = 100_000
+_EDGES_PER_TASK = 4_000_000
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -109,7 +110,8 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleran
     stuck = dead_ends / size
     # The summed error shrinks by `damping` per step; after this many even the least score is close enough.
     enough_steps = math.ceil(math.log(tolerance * (1 - damping) / (2 * size), damping))
-    with cached(routes.repartition("node", "bundle").sortWithinPartitions("node", "bundle")) as routes:
+    tasks = max(edges.sparkSession.sparkContext.defaultParallelism, edges.count() // _EDGES_PER_TASK)
+    with cached(routes.repartition(tasks, "node", "bundle").sortWithinPartitions("node", "bundle")) as routes:
         for _ in range(enough_steps):
             jump = (1 - damping + damping * stuck) / size
             scores, step = _walk(scores, routes, jump)

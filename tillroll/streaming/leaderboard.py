@@ -22,7 +22,7 @@ from tillroll.operators.windows import (
 from tillroll.sources.stores import append_batch
 from tillroll.sources.streams import with_arrival_time
 from tillroll.streaming.feed import feed_sales
-from tillroll.streaming.run import Output, StreamRun, await_job
+from tillroll.streaming.run import Output, StreamRun, run_until
 
 BOARDS = Output("boards", "window_end timestamp, position int, product_id string, total_quantity bigint")
 BOARD_CHANGES = Output("board_changes", "window_end timestamp, product_id string, movement string, position int")
@@ -76,7 +76,7 @@ class _BoardWriter:
 def next_wall_clock_board(lines: DataFrame, run: StreamRun) -> DataFrame:
     """Watch lines that carry no time until the board refreshes by the wall clock, and return the boards."""
     refreshed = Event()
-    await_job(start_leaderboard(with_arrival_time(lines), run, lambda _: refreshed.set()), until=refreshed)
+    run_until(start_leaderboard(with_arrival_time(lines), run, lambda _: refreshed.set()), refreshed.is_set)
     return BOARDS.read(lines.sparkSession, run.folder)
 
 

@@ -1,8 +1,8 @@
 """What all streaming jobs share: triggers, watermarks, checkpoints and exactly-once output."""
 
+import time
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field, replace
-from threading import Event
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -135,18 +135,34 @@ class StreamRun:
         return f"{self.folder}/checkpoints/end-of-feed"
 
 
-def await_job(started: Queries, until: Event | None = None) -> None:
-    """Let a job run to its end, or stop it once ``until`` is set. A failure stops all its queries and is raised."""
+def await_job(started: Queries) -> None:
+    """Wait until all of a job's queries have ended. If one fails, stop the others and raise its error."""
     queries = [started] if isinstance(started, StreamingQuery) else list(started)
-    until = until or Event()
     try:
         # The waiting is done in Python, where an interrupt from the keyboard can land cleanly.
         while any(query.isActive for query in queries) and not any(query.exception() for query in queries):
-            if until.wait(_POLL_SECONDS):
-                break
+            time.sleep(_POLL_SECONDS)
         for query in queries:
             if error := query.exception():
                 raise error
     finally:
         for query in queries:
             query.stop()
+
+
+def run_until(query: StreamingQuery, is_done: Callable[[], bool]) -> None:
+    """Let a query run until ``is_done()``, and stop it once its current batch is committed."""
+
+    def last_batch() -> int | None:
+        progress = query.lastProgress
+        return progress.batchId if progress else None
+
+    try:
+        while query.isActive and not is_done():
+            time.sleep(_POLL_SECONDS)
+        committed = last_batch()
+        while query.isActive and query.status["isTriggerActive"] and last_batch() == committed:
+            time.sleep(_POLL_SECONDS)
+    finally:
+        query.stop()
+    await_job(query)
