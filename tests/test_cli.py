@@ -1,5 +1,6 @@
 """The command line, from arguments to files, output and exit status."""
 
+import os
 import subprocess
 import sys
 from pathlib import Path
@@ -40,13 +41,24 @@ def text_of(folder: Path) -> str:
     return "".join(part.read_text() for part in sorted(folder.glob("part-*")))
 
 
+def run_as_program(*arguments) -> subprocess.CompletedProcess:
+    command = [sys.executable, "-m", "tillroll", *arguments]
+    two_cores = os.environ | {"PYSPARK_SUBMIT_ARGS": "--master local[2] --conf spark.ui.enabled=false pyspark-shell"}
+    home = Path(__file__).parents[1]
+    return subprocess.run(command, capture_output=True, text=True, cwd=home, env=two_cores, timeout=300)
+
+
 @pytest.mark.parametrize("paths", [[], ["in"], ["in", "out", "more"]])
 def test_wrong_arguments_print_the_usage_and_exit_with_2(paths):
-    command = [sys.executable, "-m", "tillroll", "product-quantity", *paths]
-    finished = subprocess.run(command, capture_output=True, text=True, cwd=Path(__file__).parents[1], timeout=60)
+    finished = run_as_program("product-quantity", *paths)
     assert finished.returncode == 2 and finished.stderr.startswith("usage:")
 
 
+def test_the_program_fits_its_partitions_to_one_machine(sales):
+    finished = run_as_program("sql", sales, "SET spark.sql.shuffle.partitions")
+    assert finished.returncode == 0 and "|spark.sql.shuffle.partitions|2|" in finished.stdout.replace(" ", "")
+
+
 def test_totals_jobs_write_their_view_and_report_malformed_lines(run, sales, tmp_path):
     assert "malformedlines:1" in run("product-quantity", sales, tmp_path / "units")
     assert "malformedlines:0" in run("category-revenue", sales, tmp_path / "revenue")

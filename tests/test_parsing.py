@@ -74,13 +74,13 @@ def test_only_well_formed_values_parse(spark, data_type, good, bad):
     assert apply_to(spark, lambda text: parse(text, data_type), [*good, *bad]) == good | dict.fromkeys(bad)
 
 
-@settings(max_examples=10, deadline=None, database=None)
+@settings(max_examples=10, deadline=None, derandomize=True)
 @given(st.lists(st.text("\x00\t a\x7f\u00a0é家\U0001f600", max_size=6), min_size=30))
 def test_trimming_removes_spaces_and_control_characters_only(spark, texts):
     assert apply_to(spark, trim_padding, texts) == {text: text.strip(PADDING) for text in texts}
 
 
-@settings(max_examples=10, deadline=None, database=None)
+@settings(max_examples=10, deadline=None, derandomize=True)
 @given(st.lists(st.lists(st.text('a,"\\ é', max_size=5), min_size=2, max_size=5), min_size=20))
 def test_quoted_fields_are_read_as_a_csv_writer_wrote_them(spark, records):
     written = io.StringIO()

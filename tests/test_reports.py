@@ -8,7 +8,7 @@ from decimal import Decimal
 import pytest
 
 from tests.building import at, orders, rows_of, table
-from tillroll.operators import customers, delivery, products, quality, totals, trends, windows
+from tillroll.operators import customers, delivery, products, quality, timeliness, totals, trends, windows
 
 
 def day(number: int) -> date:
@@ -118,3 +118,18 @@ def test_sliding_windows_exclude_their_end_and_drop_undone_sales(spark):
     } | dict.fromkeys((100, 110, 120), [("P4", 1)])
     assert rows_of(windows.spike_alerts(sums)) == [(end, "P3", 60) for end in (30, 40, 50)]
     assert windows.spike_alerts(sums, threshold=60).isEmpty()
+
+
+def test_an_outage_is_a_silence_of_a_whole_window(spread_out):
+    arrivals = table(spread_out, "received_at timestamp", [(at(second),) for second in (1, 29, 58.5, 88.5, 89, 500)])
+    assert rows_of(timeliness.outages(arrivals)) == [(58.5, 88.5, 30), (89, 500, 411)]
+
+
+def test_a_late_sale_corrects_the_board_but_a_late_copy_does_not(spark):
+    deliveries = [("O1", "P1", 1), ("O1", "P1", 500), ("O2", "P2", 121), ("O3", "P3", -1)]
+    events = table(
+        spark,
+        "order_id string, product_id string, received_at timestamp, event_time timestamp, quantity int",
+        [(order_id, product, at(delay), at(0), 2) for order_id, product, delay in deliveries],
+    )
+    assert rows_of(timeliness.board_corrections(events)) == [(end, "P2", "entered", 2) for end in (10, 20, 30)]

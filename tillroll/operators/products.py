@@ -36,6 +36,7 @@ def monthly_best_sellers(orders: DataFrame, n: int = 5) -> DataFrame:
     not_behind = (F.col("rival_quantity") > F.col("total_quantity")) | (
         (F.col("rival_quantity") == F.col("total_quantity")) & (F.col("rival_id") <= F.col("product_id"))
     )
+    # Grouping by a struct shuffles again, which leaves Spark free to split a hot month in the join.
     places = (
         rivals.join(own, ["month", "category"])
         .groupBy(F.struct(*key).alias("leader"))

@@ -14,7 +14,7 @@ STARTUP_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Micro-batches and iterations repeat their plans, and shouldn't have to compile them again.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    # Recording the Python call site of every column expression doubles the time to build a plan.
+    # Recording the Python call site of every column expression slows down the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 # Applied only where the cluster or the submit command has not chosen otherwise.

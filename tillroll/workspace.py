@@ -43,7 +43,8 @@ def stored(rows: DataFrame, label: str) -> DataFrame:
     """Compute the rows once, into a Parquet table.
 
     Unlike a checkpoint, the table is compressed, can be read column by column and tells the planner
-    its true size, which suits large results and those that are joined again.
+    its true size. It suits the sides of joins: Spark broadcasts a table that is really small, and it can
+    split a hot key in a join with a table, but not in a join with an aggregation.
     """
     path = scratch_path(rows.sparkSession, label)
     rows.write.parquet(path)
