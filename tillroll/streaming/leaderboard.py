@@ -4,7 +4,7 @@ from collections.abc import Callable
 from functools import partial
 from threading import Event
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -27,6 +27,8 @@ from tillroll.streaming.run import Output, StreamRun, run_until
 BOARDS = Output("boards", "window_end timestamp, position int, product_id string, total_quantity bigint")
 BOARD_CHANGES = Output("board_changes", "window_end timestamp, product_id string, movement string, position int")
 
+_WINDOWS_PER_TASK = 1_000_000
+
 BoardListener = Callable[[DataFrame], None]
 
 
@@ -57,20 +59,26 @@ class _BoardWriter:
 
     def __call__(self, totals: DataFrame, batch_id: int) -> None:
         spark, end = totals.sparkSession, F.unix_seconds("window_end")
-        reader = spark.read.schema(BOARDS.columns)
-        if self._last_end is None and Folder(spark, self._path).exists():
-            earlier = spark.read.schema(f"{BOARDS.columns}, batch_id bigint").parquet(self._path)
-            self._last_end = earlier.where(F.col("batch_id") < batch_id).agg(F.max(end)).first()[0]
-
         first_end, last_end = totals.agg(F.min(end), F.max(end)).first()
-        if self._last_end is not None:
-            first_end = self._last_end + self._slide
-        ends = spark.range(first_end, last_end + 1, self._slide).select(F.timestamp_seconds("id").alias("window_end"))
-        boards = ends.join(windowed_top_products(totals, self._size), "window_end", "left").fillna({"position": 0})
+        reported = self._reported_until(spark, batch_id)
+        due = range(first_end if reported is None else reported + self._slide, last_end + 1, self._slide)
+        ends = spark.range(due.start, due.stop, due.step, numPartitions=1 + len(due) // _WINDOWS_PER_TASK)
+        boards = (
+            ends.select(F.timestamp_seconds("id").alias("window_end"))
+            .join(windowed_top_products(totals, self._size), "window_end", "left")
+            .fillna({"position": 0})
+        )
         written = append_batch(boards, self._path, batch_id)
         self._last_end = last_end
         if self._on_boards:
-            self._on_boards(reader.parquet(written))
+            self._on_boards(spark.read.schema(BOARDS.columns).parquet(written))
+
+    def _reported_until(self, spark: SparkSession, batch_id: int) -> int | None:
+        """The end of the last board of the earlier batches. After a restart it is read from the table."""
+        if self._last_end is None and Folder(spark, self._path).exists():
+            boards = spark.read.schema(f"{BOARDS.columns}, batch_id bigint").parquet(self._path)
+            return boards.where(F.col("batch_id") < batch_id).agg(F.unix_seconds(F.max("window_end"))).first()[0]
+        return self._last_end
 
 
 def next_wall_clock_board(lines: DataFrame, run: StreamRun) -> DataFrame:

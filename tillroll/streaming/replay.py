@@ -19,6 +19,8 @@ Job = Callable[[DataFrame, StreamRun], Queries]
 
 # What one partition of a job's state is given to digest per delivery.
 _ROWS_PER_PARTITION = 250_000
+# Without a shuffle every task writes a file for every delivery, which is fine only for a few.
+_FEW_DELIVERIES = 4
 
 
 def replay(recording: DataFrame, job: Job, folder: str | None = None, clock: str = "received_at") -> str:
@@ -61,6 +63,8 @@ class _Backfill:
     def prepare(self, delivery: Column, columns: list[str], file_format: str) -> None:
         """Write all deliveries in one pass, outside the inbox."""
         numbered = self._recording.select(*columns, delivery.alias("delivery"))
+        if self.deliveries > _FEW_DELIVERIES:
+            numbered = numbered.hint("rebalance", "delivery")
         numbered.write.save(f"{self._staging.path}/pending", file_format, partitionBy="delivery")
 
     def run(self, job: Job, stream: DataFrame) -> str:
