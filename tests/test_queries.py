@@ -7,6 +7,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pyarrow as pa
 import pytest
 
+from tests.building import line, rows_of
 from tests.comparing import assert_same_table, physical_plan, run_sql
 from tests.odd_tables import write_odd_tables, write_tables
 from tillroll.plans.catalogue import QUERIES
@@ -71,6 +72,15 @@ def test_inputs_too_large_to_broadcast_give_the_same_result(spread_out, director
     assert_same_table(result, run_sql(sql_of(name), directories["odd"]))
 
 
+def test_equally_busy_months_are_placed_by_label_not_by_revenue(spark, tmp_path):
+    texts = [line(order_date="2024-02-01", total_amount=99), line(order_date="2024-01-01", total_amount=1)]
+    tables = write_tables(tmp_path, {"export_lines": [{"line": text} for text in texts]})
+    report = QUERIES["sales_trend_report"](spark, str(tables))
+    months = report.where("section = 'busiest_months'").select("position", "label")
+    assert rows_of(months) == [(1, "2024-01"), (2, "2024-02")]
+    assert_same_table(report.toArrow(), run_sql(sql_of("sales_trend_report"), tables))
+
+
 def test_the_comparison_notices_differences():
     table = pa.table({"key": ["a", "b"], "value": [1.0, None]})
     assert_same_table(table, table.take([1, 0]))

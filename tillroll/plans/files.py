@@ -81,7 +81,7 @@ sections AS (
     FROM sales GROUP BY label)
 SELECT section,
     row_number() OVER (PARTITION BY section
-        ORDER BY order_count DESC, total_quantity DESC, revenue DESC, label)::INT AS position,
+        ORDER BY coalesce(order_count, total_quantity, revenue) DESC, label)::INT AS position,
     label, order_count, total_quantity, revenue::DECIMAL(28,2) AS revenue
 FROM sections
 QUALIFY section = 'category_revenue' OR position <= if(section = 'top_products', 10, 12)
