@@ -18,12 +18,9 @@ class Folder:
         """Make the folder if it isn't there."""
         self._files.mkdirs(self._entry("."))
 
-    def create_temporary(self, prefix: str) -> str:
-        """Make a folder of a new name in this one, to be removed when the application ends."""
-        name = f"{prefix}-{uuid4().hex}"
-        self._files.mkdirs(self._entry(name))
-        self._files.deleteOnExit(self._entry(name))
-        return f"{self.path}/{name}"
+    def address(self) -> str:
+        """The folder's full URI, which means the same on every machine."""
+        return self._files.makeQualified(self._hadoop_path(self.path)).toUri().toASCIIString()
 
     def exists(self, name: str = ".") -> bool:
         """Whether the folder, or the named entry in it, exists."""
@@ -58,3 +55,18 @@ class Folder:
 
     def _entry(self, name: str):
         return self._hadoop_path(self.path, name)
+
+
+class TemporaryFolder(Folder):
+    """A folder of a new name inside ``parent``. It is removed when the application ends, if not before."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        super().__init__(spark, f"{parent}/tillroll-{uuid4().hex}")
+        self._made = self._hadoop_path(self.path)
+        self._files.mkdirs(self._made)
+        self._files.deleteOnExit(self._made)
+
+    def remove(self) -> None:
+        """Remove the folder with all that was put into it."""
+        self._files.delete(self._made, True)
+        self._files.cancelDeleteOnExit(self._made)

@@ -9,7 +9,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from tillroll.workspace import cached, checkpointed, stored
+from tillroll.workspace import Scratch, cached, checkpointed, stored
 
 # A node with more outgoing edges than this has them spread over several tasks.
 EDGES_PER_BUNDLE = 100_000
@@ -19,32 +19,34 @@ _EDGES_PER_TASK = 4_000_000
 def connected_components(links: DataFrame) -> DataFrame:
     """``node`` and ``root``, the smallest node of its component, for every linked node but the roots.
 
-    ``links`` has two text columns. The method is the alternation of large-star and small-star (Kiveris
-    et al., 2014), which needs few passes even for long chains. Between passes each task also merges the
-    edges that it happens to hold, as a combiner would.
+    ``links`` has two columns, both of text or of integers. The method is the alternation of large-star and
+    small-star (Kiveris et al., 2014), which needs few passes even for long chains. Between passes each task
+    also merges the edges that it happens to hold, as a combiner would.
     """
-    edges = stored(_merge_within_tasks(links.toDF("node", "root")), "components")
-    while not _is_star_forest(edges):
-        raised = stored(_large_star(edges), "components")
-        edges = stored(_merge_within_tasks(_small_star(raised)), "components")
-    return edges
+    with Scratch() as scratch:
+        edges = scratch.store(_merge_within_tasks(links.toDF("node", "root")), "components")
+        while not _is_star_forest(edges):
+            with Scratch() as step:
+                raised = step.store(_large_star(edges, step), "raised")
+                edges = scratch.replace(edges, _merge_within_tasks(_small_star(raised, step)), "components")
+        return scratch.keep(edges)
 
 
-def _lowest_roots(edges: DataFrame) -> DataFrame:
+def _lowest_roots(edges: DataFrame, scratch: Scratch) -> DataFrame:
     """Each node's smallest root. Spark splits a join's hot keys only if neither side is an aggregate."""
-    return stored(edges.groupBy("node").agg(F.min("root").alias("lowest")), "components")
+    return scratch.store(edges.groupBy("node").agg(F.min("root").alias("lowest")), "lowest")
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, scratch: Scratch) -> DataFrame:
     """Point every edge at its root's own lowest root."""
-    above = _lowest_roots(edges).withColumnRenamed("node", "root")
+    above = _lowest_roots(edges, scratch).withColumnRenamed("node", "root")
     return edges.join(above, "root", "left").select("node", F.coalesce("lowest", "root").alias("root"))
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, scratch: Scratch) -> DataFrame:
     """Point every node, and all its other roots, at its lowest root."""
     node = F.when(F.col("root") == F.col("lowest"), F.col("node")).otherwise(F.col("root"))
-    joined = edges.join(_lowest_roots(edges), "node")
+    joined = edges.join(_lowest_roots(edges, scratch), "node")
     return joined.select(node.alias("node"), F.col("lowest").alias("root")).distinct()
 
 
@@ -64,8 +66,9 @@ def _merge_within_tasks(edges: DataFrame) -> DataFrame:
             nodes = np.flatnonzero(roots != np.arange(len(names)))
             yield pa.record_batch({"node": names.take(nodes), "root": names.take(roots[nodes])})
 
+    kind = edges.schema["node"].dataType.simpleString()
     # Rebalancing holds each task's share to Spark's advisory partition size.
-    return edges.hint("rebalance").mapInArrow(merge, "node string, root string")
+    return edges.hint("rebalance").mapInArrow(merge, f"node {kind}, root {kind}")
 
 
 def spanning_forest(a: np.ndarray, b: np.ndarray, nodes: int) -> tuple[np.ndarray, np.ndarray]:

@@ -2,11 +2,11 @@
 
 import tempfile
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.filesystem import Folder
+from tillroll.filesystem import TemporaryFolder
 from tillroll.session import is_local
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -30,7 +30,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A path in the shared folder that nothing uses yet. What is written there ends with the application."""
-    return f"{Folder(spark, shared_folder(spark)).create_temporary('tillroll')}/{label}"
+    return f"{TemporaryFolder(spark, shared_folder(spark)).path}/{label}"
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:
@@ -46,11 +46,43 @@ def stored(rows: DataFrame, label: str) -> DataFrame:
     its true size. It suits the sides of joins: Spark broadcasts a table that is really small, and it can
     split a hot key in a join with a table, but not in a join with an aggregation.
     """
-    path = scratch_path(rows.sparkSession, label)
+    return _written(rows, scratch_path(rows.sparkSession, label))
+
+
+def _written(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+class Scratch(AbstractContextManager):
+    """Stored tables that are needed only inside a block, such as the steps of a loop."""
+
+    def __init__(self) -> None:
+        self._folders: dict[DataFrame, TemporaryFolder] = {}
+
+    def store(self, rows: DataFrame, label: str) -> DataFrame:
+        """Like ``stored``, but the table is removed at the end of the block."""
+        folder = TemporaryFolder(rows.sparkSession, shared_folder(rows.sparkSession))
+        table = _written(rows, f"{folder.path}/{label}")
+        self._folders[table] = folder
+        return table
+
+    def replace(self, table: DataFrame, rows: DataFrame, label: str) -> DataFrame:
+        """Store a table's successor, which may be computed from it, and remove the table."""
+        successor = self.store(rows, label)
+        self._folders.pop(table).remove()
+        return successor
+
+    def keep(self, table: DataFrame) -> DataFrame:
+        """Let a table outlast the block."""
+        del self._folders[table]
+        return table
+
+    def __exit__(self, *error: object) -> None:
+        while self._folders:
+            self._folders.popitem()[1].remove()
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep the rows on the executors inside a block. Lost partitions are computed again."""
