@@ -52,7 +52,8 @@ def test_odd_rows_come_back_from_their_ids(spark, ranks, whole):
     result = bpe.with_decoded(bpe.with_token_ids(docs, ranks), ranks).collect()
     assert len(result) == len(rows) and all(map(has_clashing_columns, result))
     assert all(row.token_ids == whole(row.text or "") and row.decoded.decode() == (row.text or "") for row in result)
-    assert bpe.with_decoded(bpe.with_token_ids(docs.limit(0), ranks), ranks).collect() == []
+    assert bpe.with_round_trip(docs, ranks).collect() == result
+    assert bpe.with_round_trip(docs.limit(0), ranks).collect() == []
 
     lists = frame(spark, [(None,), ([None, ranks[b"a"], ranks[b"\xff"]],)], "token_ids array<int>")
     assert sorted(row.decoded for row in bpe.with_decoded(lists, ranks).collect()) == [b"", b"a\xff"]

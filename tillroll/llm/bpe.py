@@ -18,6 +18,7 @@ from collections.abc import Iterable, Iterator, Mapping, Sequence
 from pathlib import Path
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 import regex
 import tiktoken
@@ -60,7 +61,7 @@ def with_token_ids(docs: DataFrame, ranks: Ranks, leaf_size: int = LEAF_SIZE) ->
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         codec = TreeCodec(vocabulary.value, leaf_size)
         for texts in batches:
-            yield pa.array([codec.encode(text).ids for text in texts.to_pylist()], pa.list_(pa.int32()))
+            yield _encode_batch(texts, codec)
 
     return docs.withColumn("token_ids", encode(or_empty("text")))
 
@@ -75,12 +76,28 @@ def with_decoded(encoded: DataFrame, ranks: Ranks, leaf_size: int = LEAF_SIZE) -
 
     @F.arrow_udf("binary")
     def decode(lists: pa.Array) -> pa.Array:
-        rows = (ids.values.drop_null().to_numpy().tolist() if ids.is_valid else [] for ids in lists)
-        return pa.array([decode_ids(ids, tokens.value, leaf_size) for ids in rows], pa.binary())
+        return _decode_batch(lists, tokens.value, leaf_size)
 
     return encoded.withColumn("decoded", decode("token_ids"))
 
 
+def with_round_trip(docs: DataFrame, ranks: Ranks, leaf_size: int = LEAF_SIZE) -> DataFrame:
+    """``with_token_ids`` and then ``with_decoded``, in one Python process per task instead of two."""
+    limit_batch_bytes(docs.sparkSession)
+    vocabulary = docs.sparkSession.sparkContext.broadcast(ranks)
+
+    @F.arrow_udf("token_ids array<int>, decoded binary")
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        codec = TreeCodec(vocabulary.value, leaf_size)
+        tokens = {rank: token for token, rank in vocabulary.value.items()}
+        for texts in batches:
+            ids = _encode_batch(texts, codec)
+            yield pa.StructArray.from_arrays([ids, _decode_batch(ids, tokens, leaf_size)], ["token_ids", "decoded"])
+
+    both = docs.withColumn("token_ids", encode(or_empty("text")))
+    return both.withColumns({name: F.col("token_ids")[name] for name in ("token_ids", "decoded")})
+
+
 def decode_ids(ids: Sequence[int], tokens: Mapping[int, bytes], leaf_size: int = LEAF_SIZE) -> bytes:
     """The bytes of the ids, concatenated up a tree. A character may well be split between two leaves."""
     if len(ids) <= leaf_size:
@@ -155,6 +172,16 @@ class TreeCodec:
         return [self._ranks[piece[start:end]] for start, end in enumerate(ends) if end is not None]
 
 
+def _encode_batch(texts: pa.Array, codec: TreeCodec) -> pa.Array:
+    """Only one text at a time is held as Python objects, which take ten times the room."""
+    return pa.array([np.array(codec.encode(text.as_py()).ids, np.int32) for text in texts], pa.list_(pa.int32()))
+
+
+def _decode_batch(lists: pa.Array, tokens: Mapping[int, bytes], leaf_size: int) -> pa.Array:
+    rows = (ids.values.drop_null().to_numpy().tolist() if ids.is_valid else [] for ids in lists)
+    return pa.array([decode_ids(ids, tokens, leaf_size) for ids in rows], pa.binary())
+
+
 def _is_firm_cut(text: str, at: int) -> bool:
     """Characters that this Python doesn't know yet may be letters to the tokenizer, so they prove nothing."""
     before, after = text[at - 1], text[at]

@@ -74,8 +74,7 @@ def near_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's number of tokens, with the digests of its ids and of the bytes that they decode to."""
-    ranks = bpe.load_ranks()
-    decoded = bpe.with_decoded(bpe.with_token_ids(read_table(spark, sf_dir, "documents"), ranks), ranks)
+    decoded = bpe.with_round_trip(read_table(spark, sf_dir, "documents"), bpe.load_ranks())
     return decoded.select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
