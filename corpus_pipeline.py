@@ -50,7 +50,6 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     A null text has no tokens.
     """
-    ranks = bpe.load_ranks()
     rows = docs.select("text", F.struct("*").dropFields("text").alias("document"))
     tokenized = (
         F.col("document")
@@ -58,8 +57,7 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
         .withField("n_tokens", F.size("token_ids").cast("long"))
         .withField("round_trip", F.col("decoded") == or_empty("text").cast("binary"))
     )
-    decoded = bpe.with_decoded(bpe.with_token_ids(rows, ranks), ranks)
-    return decoded.select(tokenized.alias("document")).select("document.*")
+    return bpe.with_round_trip(rows, bpe.load_ranks()).select(tokenized.alias("document")).select("document.*")
 
 
 STAGES = [
