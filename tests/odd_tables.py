@@ -40,8 +40,9 @@ def _money(text: str) -> list[Decimal]:
 
 
 class _OddShop:
-    def __init__(self, seed: int):
+    def __init__(self, seed: int, midnight: datetime):
         self.random = random.Random(seed)
+        self.midnight = midnight
 
     def pick(self, usual: list, odd: list):
         """Mostly one of the usual values, the first ones more often; sometimes an odd one or null."""
@@ -93,7 +94,7 @@ class _OddShop:
     def arrival(self) -> datetime:
         """Bursts on and beside the edges of windows, across midnight, with silences between them."""
         burst = self.random.choice([-40, -30, -20, 0, 10, 20, 60, 300, 310, 600, 900, 4000])
-        return at(burst + self.random.choice([0, 0, 0.000001, -0.000001, 5, 9.5]))
+        return self.midnight + timedelta(seconds=burst + self.random.choice([0, 0, 0.000001, -0.000001, 5, 9.5]))
 
     def event(self, event_id: int) -> dict:
         arrival = self.arrival()
@@ -109,7 +110,7 @@ class _OddShop:
             event | {"event_id": -number, "received_at": event["received_at"] + timedelta(seconds=number % 3 * 50)}
             for number, event in enumerate(events[:90], start=1)
         ]
-        rush = [self.event(number) | {"product_id": "P99", "received_at": at(5)} for number in range(600, 610)]
+        rush = [self.event(number) | {"product_id": "P99", "received_at": self.midnight} for number in range(600, 610)]
         revisions = [
             self.order(f"O{self.random.randrange(1160, 1230)}")
             | {"revision_id": number, "revised_at": at(self.random.randrange(4)), "cancelled": number % 4 == 0}
@@ -144,5 +145,5 @@ def write_tables(directory: Path, tables: dict[str, list[dict]]) -> Path:
 
 
 def write_odd_tables(directory: Path, seed: int = 7) -> Path:
-    """Write the made-up shop's tables."""
-    return write_tables(directory, _OddShop(seed).tables())
+    """Write the made-up shop's tables. Its messages and events arrive on both sides of the start of 1970."""
+    return write_tables(directory, _OddShop(seed, datetime.fromtimestamp(0, UTC)).tables())

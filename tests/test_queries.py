@@ -6,12 +6,15 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests.building import line, rows_of
 from tests.comparing import assert_same_table, physical_plan, run_sql
 from tests.odd_tables import write_odd_tables, write_tables
 from tillroll.plans.catalogue import QUERIES
-from tillroll.session import DEFAULT_SETTINGS, changed_settings
+from tillroll.session import changed_settings
+
+UNSCALABLE = re.compile("CartesianProduct|NestedLoopJoin|BatchEvalPython")
 
 
 def sql_of(name: str) -> str | None:
@@ -28,18 +31,39 @@ def directories(samples, tmp_path_factory):
 
 
 @pytest.fixture(scope="module")
-def results(request, spark, directories):
+def checked_steps(spark):
+    """Fail any query that stores a step or a batch through a plan that wouldn't scale."""
+
+    def checked(save, rows_of_owner):
+        def check_and_save(owner, *arguments, **options):
+            assert not UNSCALABLE.search(physical_plan(rows_of_owner(owner)))
+            return save(owner, *arguments, **options)
+
+        return check_and_save
+
+    frame = type(spark.range(0))
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", checked(DataFrameWriter.parquet, lambda writer: writer._df))
+        patch.setattr(frame, "checkpoint", checked(frame.checkpoint, lambda rows: rows))
+        yield
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, directories, checked_steps):
     """The selected cases, started ahead and side by side: on small tables a query mostly waits."""
 
     def run(name: str, tables: str):
         session = spark.newSession()
         # No result may depend on the session's time zone, so this one is far from UTC and not a whole hour.
         session.conf.set("spark.sql.session.timeZone", "Pacific/Chatham")
+        session.conf.set("spark.sql.shuffle.partitions", "3")
         result = QUERIES[name](session, str(directories[tables]))
         return result.toArrow(), physical_plan(result)
 
     cases = [item.callspec.params for item in request.session.items if "results" in item.fixturenames]
-    pool = ThreadPoolExecutor(max_workers=6)
+    # The wall-clock board waits for 40 real seconds, so it goes first and gets threads of its own.
+    cases.sort(key=lambda case: case["name"] != "live_board_wall_clock")
+    pool = ThreadPoolExecutor(max_workers=9)
     yield {(case["name"], case["tables"]): pool.submit(run, **case) for case in cases}
     pool.shutdown(cancel_futures=True)
 
@@ -48,17 +72,30 @@ def results(request, spark, directories):
 @pytest.mark.parametrize("name", QUERIES)
 def test_query(results, directories, name, tables):
     result, plan = results[name, tables].result()
-    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan)
+    assert not UNSCALABLE.search(plan)
     if sql := sql_of(name):
         assert_same_table(result, run_sql(sql, directories[tables]))
     assert result.num_rows or tables == "empty"
+    if name == "live_board_wall_clock" and tables != "empty":
+        assert_three_full_boards_then_silence(result, directories[tables])
+
+
+def assert_three_full_boards_then_silence(result: pa.Table, directory) -> None:
+    best = f"""SELECT product_id, total_quantity FROM ({sql_of("stream_running_product_totals")})
+        WHERE total_quantity > 0 ORDER BY total_quantity DESC, product_id LIMIT 5"""
+    board = [{"position": place, **row} for place, row in enumerate(run_sql(best, directory).to_pylist(), start=1)]
+    rows = result.sort_by([("window_end", "ascending"), ("position", "ascending")]).to_pylist()
+    ends = sorted({row.pop("window_end").timestamp() for row in rows})
+    silence = {"position": 0, "product_id": None, "total_quantity": None}
+    assert len(ends) >= 4 and ends == [ends[0] + 10 * step for step in range(len(ends))]
+    assert rows == board * 3 + [silence] * (len(ends) - 3)
 
 
 @pytest.mark.parametrize("name", ["live_top_products", "stream_spike_episodes", "stream_customer_sessions"])
 def test_many_restarts_on_the_default_state_store_change_nothing(spark, directories, monkeypatch, name):
     monkeypatch.setattr("tillroll.streaming.replay._ROWS_PER_PARTITION", 700)
     session = spark.newSession()
-    with changed_settings(session, DEFAULT_SETTINGS | {"spark.sql.shuffle.partitions": 2}):
+    with changed_settings(session, {"spark.sql.shuffle.partitions": 2}):
         result = QUERIES[name](session, str(directories["sample"])).toArrow()
     assert_same_table(result, run_sql(sql_of(name), directories["sample"]))
 

@@ -1,5 +1,6 @@
 """Stored tables and the shared folder."""
 
+import re
 from types import SimpleNamespace
 
 import pytest
@@ -7,8 +8,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tests.building import rows_of, table
+from tests.comparing import physical_plan
+from tillroll.filesystem import Folder
 from tillroll.sources.stores import KeyedTable, PartitionedTable, append_batch
-from tillroll.workspace import scratch_path, shared_folder
+from tillroll.workspace import Scratch, scratch_path, shared_folder
 
 COLUMNS = "name string, units bigint"
 
@@ -105,3 +108,22 @@ def test_a_cluster_must_name_its_shared_folder(master):
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(cluster)
+
+
+def test_a_lookup_thins_out_every_layer_before_it_shuffles(spread_out, tmp_path):
+    keyed = KeyedTable(spread_out, str(tmp_path), StructType.fromDDL(COLUMNS), ["name"])
+    for batch_id in range(2):
+        keyed.upsert(table(spread_out, COLUMNS, [(name, batch_id) for name in "abc"[batch_id:]]), batch_id)
+    found = keyed.lookup(table(spread_out, COLUMNS, [("a", 0), ("b", 0)]))
+    *above_scans, _ = physical_plan(found).split("FileScan")
+    assert {re.findall("Exchange hash|BroadcastHashJoin", steps)[-1] for steps in above_scans} == {"BroadcastHashJoin"}
+    assert rows_of(found) == [("a", 0), ("b", 1)]
+
+
+def test_scratch_tables_go_when_replaced_or_at_the_end_unless_kept(spark):
+    with Scratch() as scratch:
+        first, other = (scratch.store(spark.range(3), "numbers") for _ in range(2))
+        first_file, other_file = (Folder(spark, rows.inputFiles()[0]) for rows in (first, other))
+        kept = scratch.keep(scratch.replace(first, first.where("id > 0"), "numbers"))
+        assert other_file.exists() and not first_file.exists()
+    assert kept.count() == 2 and not other_file.exists()

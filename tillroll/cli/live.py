@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 from tillroll.cli.common import add_command, add_output_argument, show_or_write
 from tillroll.filesystem import Folder
 from tillroll.schema import EXPORT_LINES, FEED_LINES, ORDER_REVISIONS, ORDERS
-from tillroll.sources.streams import read_sales_stream, read_table_stream, watch_sales_files, with_arrival_time
+from tillroll.sources.streams import read_sales_stream, read_table_stream, with_arrival_time
 from tillroll.streaming.catalogue import JOBS
 from tillroll.streaming.leaderboard import start_leaderboard
 from tillroll.streaming.replay import Job, replay, replay_files
@@ -33,6 +33,9 @@ def add_commands(commands) -> None:
     _add_run_arguments(stream)
     backfill.add_argument("recording", help="a Parquet table of the job's past input")
     backfill.add_argument("folder", help="a folder for the job's tables that doesn't exist yet")
+    backfill.add_argument(
+        "--stay-open", action="store_true", help="leave the last windows open, so that `stream --recorded` can go on"
+    )
     result.add_argument("folder", help="the job's folder")
     add_output_argument(result)
 
@@ -64,7 +67,7 @@ def _run_for(spark: SparkSession, arguments: Namespace) -> StreamRun:
 
 def _source(spark: SparkSession, arguments: Namespace, recorded_as: StructType) -> DataFrame:
     if recorded_as == EXPORT_LINES:
-        return watch_sales_files(spark, arguments.source)
+        return read_sales_stream(spark, arguments.source)
     if recorded_as == FEED_LINES and not arguments.recorded:
         return with_arrival_time(read_sales_stream(spark, arguments.source))
     return read_table_stream(spark, arguments.source, recorded_as)
@@ -98,7 +101,8 @@ def _backfill(spark: SparkSession, arguments: Namespace) -> None:
     if recorded_as == EXPORT_LINES:
         replay_files(recording, job, arguments.folder)
     else:
-        replay(recording, job, arguments.folder, "revised_at" if recorded_as == ORDER_REVISIONS else "received_at")
+        clock = "revised_at" if recorded_as == ORDER_REVISIONS else "received_at"
+        replay(recording, job, arguments.folder, clock, arguments.stay_open)
 
 
 def _result(spark: SparkSession, arguments: Namespace) -> None:

@@ -1,6 +1,6 @@
 """Selecting and matching rows by their keys."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 from operator import and_
 
@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 # Rows of a few fixed-width columns: some tens of megabytes as a hash table.
 MAX_BROADCAST_ROWS = 1_000_000
 
+Narrowing = Callable[[DataFrame], DataFrame]
+
 
 def complete_rows(rows: DataFrame, *columns: str) -> DataFrame:
     """The rows that have all the given columns. Unlike ``dropna``, this reaches the Parquet scan."""
@@ -42,7 +44,12 @@ def narrowed_to(table: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataF
     All rows whose key occurs in ``wanted`` stay, and others may. Only 8-byte hashes of the keys are
     broadcast, so their count bounds the size; with too many the table is returned whole.
     """
+    return narrowing(wanted, on)(table)
+
+
+def narrowing(wanted: DataFrame, on: Sequence[str]) -> Narrowing:
+    """:func:`narrowed_to` as a function, for use on several tables."""
     if wanted.count() > MAX_BROADCAST_ROWS:
-        return table
+        return lambda table: table
     hashes = F.broadcast(wanted.select(F.xxhash64(*on).alias("_key_hash")))
-    return table.join(hashes, F.xxhash64(*on) == F.col("_key_hash"), "left_semi")
+    return lambda table: table.join(hashes, F.xxhash64(*on) == F.col("_key_hash"), "left_semi")

@@ -1,6 +1,7 @@
 """Sales in sliding windows of time. The totals are the same code in batch and on a stream."""
 
 from dataclasses import dataclass
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +18,10 @@ class Windows:
     length: int
     slide: int
 
+    def __post_init__(self) -> None:
+        if timedelta(weeks=1) % timedelta(seconds=self.slide):
+            raise ValueError("the slide must divide a week, because the clock of live jobs is offset by whole weeks")
+
     def of(self, time_column: str) -> Column:
         """The column ``window``: a row is repeated for every window that holds its time."""
         return F.window(time_column, f"{self.length} seconds", f"{self.slide} seconds")

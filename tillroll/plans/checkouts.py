@@ -118,6 +118,26 @@ FROM checkout_events QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY r
 """
 
 
+def stream_sale_reversals(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every live reversal beside the sale that it undoes, which exposes those that undo no known sale."""
+    return checkouts.REVERSALS.read(spark, replay(checkout_events(spark, sf_dir), checkouts.start_reversals))
+
+
+STREAM_SALE_REVERSALS_SQL = f"""
+WITH events AS (
+    SELECT DISTINCT order_id, {utc("event_time")} AS event_time, customer_id, product_id, quantity
+    FROM checkout_events WHERE {_ON_TIME} AND customer_id IS NOT NULL AND product_id IS NOT NULL)
+SELECT undo.*, sale.order_id AS sale_order_id, sale.event_time AS sold_at
+FROM (FROM events WHERE quantity < 0) undo LEFT JOIN events sale
+    ON sale.customer_id = undo.customer_id AND sale.product_id = undo.product_id
+    AND sale.quantity = -undo.quantity::BIGINT
+    AND sale.event_time BETWEEN undo.event_time - INTERVAL 30 SECOND AND undo.event_time
+QUALIFY row_number() OVER (
+    PARTITION BY undo.order_id, undo.event_time, undo.customer_id, undo.product_id, undo.quantity
+    ORDER BY sale.event_time DESC, sale.order_id) = 1
+"""
+
+
 def stream_price_alerts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The live orders priced far from the product's usual price in the history."""
     job = partial(alerts.start_price_alerts, history=shop_orders(spark, sf_dir))

@@ -37,7 +37,7 @@ FROM reported LEFT JOIN ({top_five(_WINDOW_TOTALS)}) USING (window_end)
 
 
 def live_board_wall_clock(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The board at its next refresh by the wall clock, after all the feed's lines arrive without a time.
+    """Every refresh by the wall clock from when the feed's lines arrive, without a time, until the board is empty.
 
     The lines come from a folder here; the command ``live-board`` reads them from a socket just the same.
     """
@@ -45,7 +45,7 @@ def live_board_wall_clock(spark: SparkSession, sf_dir: str) -> DataFrame:
     write_sales_lines(feed_lines(spark, sf_dir), f"{folder}/inbox")
     one_per_core = {"spark.sql.shuffle.partitions": spark.sparkContext.defaultParallelism}
     run = StreamRun(f"{folder}/job", trigger_seconds=1, settings=one_per_core)
-    return leaderboard.next_wall_clock_board(read_sales_stream(spark, f"{folder}/inbox"), run)
+    return leaderboard.boards_until_quiet(read_sales_stream(spark, f"{folder}/inbox"), run)
 
 
 def stream_leaderboard_changes(spark: SparkSession, sf_dir: str) -> DataFrame:

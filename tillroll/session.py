@@ -17,16 +17,21 @@ STARTUP_SETTINGS = {
     # Recording the Python call site of every column expression slows down the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+# Per-order and per-product stream state outgrows the heap; RocksDB keeps it on disk. Every live job uses
+# these settings unless the session has its own.
+STREAM_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the rows of the state costs a lookup for every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 # Applied only where the cluster or the submit command has not chosen otherwise.
 DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Splitting a join's hot key is worth it even where that costs another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Per-order and per-product stream state outgrows the heap; RocksDB keeps it on disk.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 # Threads share a session's settings, so only one at a time may change them.
@@ -41,12 +46,17 @@ def build_session(app_name: str = "tillroll") -> SparkSession:
     spark = SparkSession.builder.appName(app_name).config(map=STARTUP_SETTINGS).getOrCreate()
     # A stream commits every partition of its state in every batch; one machine can't keep up with 200.
     local = {"spark.sql.shuffle.partitions": spark.sparkContext.defaultParallelism} if is_local(spark) else {}
-    for name, value in (DEFAULT_SETTINGS | local).items():
-        if spark.conf.get(name, None) is None:
-            spark.conf.set(name, value)
+    for name, value in left_open(spark, DEFAULT_SETTINGS | local).items():
+        spark.conf.set(name, value)
     return spark
 
 
+def left_open(spark: SparkSession, defaults: Settings) -> Settings:
+    """Those of the defaults for which the session has no value of its own."""
+    with _changing_settings:
+        return {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether the whole application runs in one process."""
     return spark.sparkContext.master.partition("[")[0] == "local"

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from tillroll.filesystem import Folder
-from tillroll.operators.keys import join_null_safe, narrowed_to
+from tillroll.operators.keys import Narrowing, join_null_safe, narrowing
 from tillroll.operators.ordering import first_per_group
 
 # The batch id of what a table holds before its stream starts.
@@ -28,9 +28,14 @@ def read_folders(spark: SparkSession, schema: StructType, folders: Iterable[str]
     return spark.read.schema(schema).parquet(*folders)
 
 
+def batch_folder(batch_id: int) -> str:
+    """The name of a batch's folder in an append-only table."""
+    return f"batch_id={batch_id}"
+
+
 def append_batch(rows: DataFrame, path: str, batch_id: int) -> str:
     """Add a stream's batch to an append-only table, unless it is there already. Returns its folder."""
-    table, name = Folder(rows.sparkSession, path), f"batch_id={batch_id}"
+    table, name = Folder(rows.sparkSession, path), batch_folder(batch_id)
     if not table.exists(name):
         draft = f"_draft-{uuid4().hex}"
         rows.write.parquet(f"{path}/{draft}")
@@ -151,8 +156,9 @@ class KeyedTable(VersionedTable):
         return self._overlay(list(self.version().parts.values())).where(self._alive)
 
     def lookup(self, keys: DataFrame) -> DataFrame:
-        """The current rows for the given keys. With few keys, the table is scanned but not shuffled."""
-        return join_null_safe(narrowed_to(self.read(), keys, self.key), keys, self.key, "left_semi")
+        """The current rows for the given keys. Few keys thin out every layer before anything shuffles."""
+        near = self._overlay(list(self.version().parts.values()), narrowing(keys, self.key))
+        return join_null_safe(near.where(self._alive), keys, self.key, "left_semi")
 
     def has_batch(self, batch_id: int) -> bool:
         """Whether the batch is in the table already, as when a stream repeats it after a failure."""
@@ -196,10 +202,10 @@ class KeyedTable(VersionedTable):
         )
         return folder
 
-    def _overlay(self, folders: Sequence[str]) -> DataFrame:
-        rows = self._read(folders[:1])
+    def _overlay(self, folders: Sequence[str], narrow: Narrowing = lambda layer: layer) -> DataFrame:
+        rows = narrow(self._read(folders[:1]))
         if len(folders) > 1:
-            changes = self._read(folders[1:], StructType([*self.schema, StructField("_batch", LongType())]))
+            changes = narrow(self._read(folders[1:], StructType([*self.schema, StructField("_batch", LongType())])))
             newest = first_per_group(changes, self.key, [F.desc("_batch")]).drop("_batch")
             rows = join_null_safe(rows, changes, self.key, "left_anti").unionByName(newest)
         return rows

@@ -6,9 +6,12 @@ from pyspark.sql.types import StructType
 
 SOCKET_SCHEME = "socket://"
 
+# By default Spark passes over a file that is a week older than the newest one it has seen.
+_ALL_FILES = {"maxFileAge": "36500d", "recursiveFileLookup": True}
+
 
 def read_sales_stream(spark: SparkSession, source: str, **options: str) -> DataFrame:
-    """Sales lines, in the column ``line``, from ``socket://host:port`` or from a folder of text files.
+    """Sales lines, in the column ``line``, from ``socket://host:port`` or from text files of any age in a folder.
 
     A socket can't send anything twice, so only a folder lets a stopped job resume without loss.
     """
@@ -19,21 +22,13 @@ def read_sales_stream(spark: SparkSession, source: str, **options: str) -> DataF
             raise ValueError(f"expected {SOCKET_SCHEME}host:port, not {source}")
         lines = reader.load(format="socket", host=host, port=port)
     else:
-        lines = reader.text(source, recursiveFileLookup=True)
+        lines = reader.options(**_ALL_FILES).text(source)
     return lines.withColumnRenamed("value", "line")
 
 
-def watch_sales_files(spark: SparkSession, folder: str, **options: str) -> DataFrame:
-    """The lines of every sales file that lands in a folder, however long ago it was written.
-
-    By default Spark passes over a file that is a week older than the newest one it has seen.
-    """
-    return read_sales_stream(spark, folder, maxFileAge="36500d", **options)
-
-
 def read_table_stream(spark: SparkSession, folder: str, schema: StructType, **options: str) -> DataFrame:
-    """The rows of the Parquet files that land in a folder, under their declared schema."""
-    return spark.readStream.schema(schema).options(**options).parquet(folder, recursiveFileLookup=True)
+    """The rows of the Parquet files that land in a folder, however old, under their declared schema."""
+    return spark.readStream.schema(schema).options(**_ALL_FILES | options).parquet(folder)
 
 
 def with_arrival_time(lines: DataFrame) -> DataFrame:

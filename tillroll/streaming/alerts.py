@@ -15,9 +15,10 @@ from tillroll.operators.windows import (
     trending_products,
     windowed_totals,
 )
-from tillroll.sources.stores import BEFORE_STREAM
+from tillroll.sources.stores import BEFORE_STREAM, append_batch
 from tillroll.streaming.feed import feed_sales
-from tillroll.streaming.run import Output, StreamRun
+from tillroll.streaming.lookup import Lookup
+from tillroll.streaming.run import Output, StreamRun, in_true_time
 
 SPIKES = Output("spikes", "window_end timestamp, product_id string, total_quantity bigint")
 EPISODES = Output(
@@ -26,7 +27,7 @@ EPISODES = Output(
 TRENDING = Output(
     "trending", "window_end timestamp, product_id string, total_quantity bigint, previous_quantity bigint"
 )
-USUAL_PRICES = Output("usual_prices", "product_id string, usual_price decimal(12,2)", key=("product_id",))
+USUAL_PRICES = Lookup("usual_prices", "product_id string, usual_price decimal(12,2)", key="product_id")
 PRICE_ALERTS = Output(
     "price_alerts",
     "event_id bigint, order_id string, product_id string, price decimal(12,2), usual_price decimal(12,2), "
@@ -44,7 +45,7 @@ def start_spike_alerts(
 ) -> StreamingQuery:
     """Alert on every window in which a product sells more than ``threshold`` units."""
     totals = windowed_totals(feed_sales(feed, run), "received_at", windows)
-    return run.append(by_window_end(spike_alerts(totals, threshold)), SPIKES)
+    return run.append(in_true_time(by_window_end(spike_alerts(totals, threshold))), SPIKES)
 
 
 def start_spike_episodes(
@@ -61,13 +62,13 @@ def start_spike_episodes(
         F.count("*").cast("int").alias("window_count"),
         F.max("total_quantity").alias("peak_quantity"),
     )
-    return run.append(episodes.drop("session_window"), EPISODES)
+    return run.append(in_true_time(episodes.drop("session_window")), EPISODES)
 
 
 def start_trending(feed: DataFrame, run: StreamRun, windows: Windows = BOARD_WINDOWS) -> StreamingQuery:
     """Report products that sell at least three times as much as in the window just before."""
     compared = totals_with_earlier(feed_sales(feed, run), "received_at", windows.length, windows)
-    return run.append(trending_products(compared), TRENDING)
+    return run.append(in_true_time(trending_products(compared)), TRENDING)
 
 
 def start_price_alerts(events: DataFrame, run: StreamRun, history: DataFrame) -> StreamingQuery:
@@ -75,10 +76,13 @@ def start_price_alerts(events: DataFrame, run: StreamRun, history: DataFrame) ->
 
     The usual prices are learned from ``history`` at the first start and kept, so a restart judges alike.
     """
-    prices = USUAL_PRICES.keyed_table(events.sparkSession, run.folder)
-    if not prices.has_batch(BEFORE_STREAM):
-        prices.upsert(usual_prices(history), BEFORE_STREAM)
-    return run.append(price_outliers(events, prices.read()), PRICE_ALERTS)
+    USUAL_PRICES.fix(events.sparkSession, run, lambda: usual_prices(history))
+
+    def append_alerts(batch: DataFrame, prices: DataFrame, batch_id: int) -> None:
+        append_batch(price_outliers(batch, prices), PRICE_ALERTS.path(run.folder), batch_id)
+
+    priced = events.select("event_id", "order_id", "product_id", "price")
+    return USUAL_PRICES.for_each_batch(priced, run, PRICE_ALERTS, append_alerts)
 
 
 def start_learned_spike_alerts(
@@ -98,6 +102,5 @@ def start_learned_spike_alerts(
         .groupBy(windows.of("received_at"), "product_id")
         .agg(F.count("product_id").alias("order_count"))
     )
-    return run.append_batches(
-        by_window_end(counts), LEARNED_SPIKES, lambda closed: improbable_counts(closed, shares, unseen_share)
-    )
+    counts = in_true_time(by_window_end(counts))
+    return run.append_batches(counts, LEARNED_SPIKES, lambda closed: improbable_counts(closed, shares, unseen_share))

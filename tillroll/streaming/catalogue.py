@@ -38,6 +38,7 @@ JOBS = {
     "event-time-board": LiveJob(CHECKOUT_EVENTS, checkouts.start_event_time_board, leaderboard.BOARDS.read),
     "sessions": LiveJob(CHECKOUT_EVENTS, checkouts.start_sessions, checkouts.SESSIONS.read),
     "order-dedup": LiveJob(CHECKOUT_EVENTS, checkouts.start_order_dedup, checkouts.FIRST_DELIVERIES.read),
+    "reversals": LiveJob(CHECKOUT_EVENTS, checkouts.start_reversals, checkouts.REVERSALS.read),
     "active-buyers": LiveJob(CHECKOUT_EVENTS, estimates.start_active_buyers, estimates.ACTIVE_BUYERS.read),
     "heavy-products": LiveJob(CHECKOUT_EVENTS, estimates.start_unit_counters, estimates.heavy_products),
     "price-alerts": LiveJob(CHECKOUT_EVENTS, alerts.start_price_alerts, alerts.PRICE_ALERTS.read, needs_history=True),

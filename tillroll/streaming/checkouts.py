@@ -1,30 +1,39 @@
 """Jobs on typed checkout events, which can arrive late, out of order and more than once."""
 
 from collections.abc import Sequence
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.functions.measures import sum_money
+from tillroll.operators.keys import complete_rows
+from tillroll.operators.ordering import first_per_group
 from tillroll.operators.timeliness import ON_TIME_SECONDS, arrived_within
-from tillroll.operators.windows import by_window_end, windowed_top_products, windowed_totals
+from tillroll.operators.windows import Windows, by_window_end, windowed_top_products, windowed_totals
 from tillroll.streaming.leaderboard import BOARDS
-from tillroll.streaming.run import Output, StreamRun
+from tillroll.streaming.run import Output, StreamRun, in_true_time
 
 SESSION_GAP_SECONDS = 300
+REVERSAL_SECONDS = 30
 
 _EVENT_COLUMNS = (
     "order_id string, event_id bigint, received_at timestamp, event_time timestamp, customer_id string, "
     "product_id string, category string, price decimal(12,2), quantity int, region string, "
     "total_amount decimal(18,2)"
 )
-FIRST_DELIVERIES = Output("orders", _EVENT_COLUMNS, key=("order_id",))
+FIRST_DELIVERIES = Output("orders", _EVENT_COLUMNS)
 UNTIMELY_EVENTS = Output("untimely_events", _EVENT_COLUMNS)
 SESSIONS = Output(
     "sessions",
     "customer_id string, started_at timestamp, ended_at timestamp, order_count bigint, revenue decimal(28,2)",
 )
+REVERSALS = Output(
+    "reversals",
+    "order_id string, event_time timestamp, customer_id string, product_id string, quantity int, "
+    "sale_order_id string, sold_at timestamp",
+)
 
 
 def distinct_on_time(events: DataFrame, run: StreamRun, columns: Sequence[str]) -> DataFrame:
@@ -46,14 +55,14 @@ def start_event_time_board(events: DataFrame, run: StreamRun) -> list[StreamingQ
     sales = distinct_on_time(events.where(F.col("product_id") != ""), run, ["product_id", "quantity"])
     totals = windowed_totals(sales, "event_time")
     return [
-        run.append_batches(by_window_end(totals), BOARDS, windowed_top_products),
+        run.append_batches(in_true_time(by_window_end(totals)), BOARDS, windowed_top_products),
         run.append(events.where(~arrived_within(ON_TIME_SECONDS)), UNTIMELY_EVENTS),
     ]
 
 
 def start_sessions(events: DataFrame, run: StreamRun, gap_seconds: int = SESSION_GAP_SECONDS) -> StreamingQuery:
     """Append each customer's shopping sessions once they are over; a longer pause than the gap ends one."""
-    orders = distinct_on_time(events, run, ["customer_id", "total_amount"])
+    orders = distinct_on_time(complete_rows(events, "customer_id"), run, ["customer_id", "total_amount"])
     sessions = (
         orders.groupBy("customer_id", F.session_window("event_time", f"{gap_seconds} seconds"))
         .agg(
@@ -67,22 +76,52 @@ def start_sessions(events: DataFrame, run: StreamRun, gap_seconds: int = SESSION
     )
     # A reseller's events are merged into sessions by every task, not only by the one that owns the key.
     merge_early = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": True}
-    return run.with_settings(merge_early).append(sessions, SESSIONS)
+    return run.with_settings(merge_early).append(in_true_time(sessions), SESSIONS)
 
 
 def start_order_dedup(events: DataFrame, run: StreamRun) -> StreamingQuery:
-    """Keep each order's first delivery in ``orders``, however long after it a repeat comes.
+    """Append each order's first delivery to ``orders``, however long after it a repeat comes.
+
+    The state holds nothing but the order ids. It tells which orders are new in a batch, and the batch
+    itself tells which of their events came first.
+    """
+    new_ids = events.select("order_id").dropDuplicates().withColumn("is_new_id", F.lit(True))
+
+    def first_deliveries(batch: DataFrame) -> DataFrame:
+        firsts = first_per_group(batch.where(F.col("is_new_id").isNull()), ["order_id"], ["received_at", "event_id"])
+        return firsts.join(batch.where("is_new_id").select("order_id"), "order_id", "left_semi").drop("is_new_id")
+
+    return run.append_batches(events.unionByName(new_ids, allowMissingColumns=True), FIRST_DELIVERIES, first_deliveries)
 
-    The state remembers the first delivery of every order and the batch that brought it, and an order is
-    written only by that batch.
+
+def start_reversals(events: DataFrame, run: StreamRun, seconds: int = REVERSAL_SECONDS) -> StreamingQuery:
+    """Append every on-time event with a negative quantity to ``reversals``, with the sale that it undoes, if any.
+
+    That is the customer's latest sale of as many units of the product in the ``seconds`` before. Events wait
+    in overlapping windows of twice that length, so a window holds all sales for the reversals of its second half.
     """
-    rest = [name for name in events.columns if name not in ("received_at", "event_id")]
-    delivery = F.struct("received_at", "event_id", "batch_time", *rest)
-    news = (
-        events.withColumn("batch_time", F.current_timestamp())
-        .groupBy("order_id")
-        .agg(F.min(delivery).alias("first"))
-        .select("first.*")
-        .where(F.col("batch_time") == F.current_timestamp())
+    identity = ["order_id", "customer_id", "product_id", "quantity"]
+    timely = complete_rows(events, *identity).where(arrived_within(ON_TIME_SECONDS)).select("event_time", *identity)
+    waiting = (
+        run.with_event_time(timely, "event_time", ON_TIME_SECONDS + 1)
+        .select(Windows(2 * seconds, seconds).of("event_time"), F.unix_micros("event_time").alias("micros"), *identity)
+        .groupBy("window", "micros", *identity)
+        .count()
+        .withColumn("event_time", F.timestamp_micros("micros"))
+    )
+    return run.append_batches(in_true_time(by_window_end(waiting)), REVERSALS, partial(_matched, seconds=seconds))
+
+
+def _matched(closed: DataFrame, seconds: int) -> DataFrame:
+    """Carry the latest sale forward to each reversal, which needs no pairing of the two."""
+    is_reversal, reach = F.col("quantity") < 0, F.expr(f"INTERVAL {seconds} SECONDS")
+    alike = Window.partitionBy("window_end", "customer_id", "product_id", F.abs(F.col("quantity").cast("long")))
+    so_far = alike.orderBy("event_time", is_reversal, F.desc("order_id")).rowsBetween(Window.unboundedPreceding, 0)
+    latest = F.last(F.when(~is_reversal, F.struct("order_id", "event_time")), ignorenulls=True).over(so_far)
+    sale = F.when(F.col("latest.event_time") >= F.col("event_time") - reach, F.col("latest"))
+    return (
+        closed.withColumn("latest", latest)
+        .where(is_reversal & (F.col("event_time") >= F.col("window_end") - reach))
+        .withColumns({"sale_order_id": sale.order_id, "sold_at": sale.event_time})
+        .drop("window_end", "micros", "count", "latest")
     )
-    return run.upsert(news, FIRST_DELIVERIES)

@@ -8,7 +8,7 @@ from tillroll.functions.measures import distinct_sketch
 from tillroll.operators.keys import complete_rows
 from tillroll.operators.ordering import largest_first, top_n
 from tillroll.operators.windows import BOARD_WINDOWS, Windows, by_window_end
-from tillroll.streaming.run import Output, StreamRun
+from tillroll.streaming.run import Output, StreamRun, in_true_time
 
 ACTIVE_BUYERS = Output("active_buyers", "window_end timestamp, region string, event_count bigint, buyers bigint")
 # The row without a product holds the units that no counter does, so the table adds up to all units.
@@ -29,7 +29,7 @@ def start_active_buyers(events: DataFrame, run: StreamRun, windows: Windows = BO
         )
         .where(F.col("event_count") > 0)
     )
-    return run.append(by_window_end(active), ACTIVE_BUYERS)
+    return run.append(in_true_time(by_window_end(active)), ACTIVE_BUYERS)
 
 
 def start_unit_counters(events: DataFrame, run: StreamRun, counters: int = COUNTERS) -> StreamingQuery:

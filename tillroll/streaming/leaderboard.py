@@ -22,7 +22,7 @@ from tillroll.operators.windows import (
 from tillroll.sources.stores import append_batch
 from tillroll.sources.streams import with_arrival_time
 from tillroll.streaming.feed import feed_sales
-from tillroll.streaming.run import Output, StreamRun, run_until
+from tillroll.streaming.run import Output, StreamRun, in_true_time, run_until
 
 BOARDS = Output("boards", "window_end timestamp, position int, product_id string, total_quantity bigint")
 BOARD_CHANGES = Output("board_changes", "window_end timestamp, product_id string, movement string, position int")
@@ -43,7 +43,7 @@ def start_leaderboard(
 
     No window is left out after the first: one in which nothing sold has a single row at position 0.
     """
-    totals = by_window_end(windowed_totals(feed_sales(feed, run), "received_at", windows))
+    totals = in_true_time(by_window_end(windowed_totals(feed_sales(feed, run), "received_at", windows)))
     return run.for_each_batch(totals, BOARDS, _BoardWriter(BOARDS.path(run.folder), windows.slide, size, on_boards))
 
 
@@ -81,10 +81,15 @@ class _BoardWriter:
         return self._last_end
 
 
-def next_wall_clock_board(lines: DataFrame, run: StreamRun) -> DataFrame:
-    """Watch lines that carry no time until the board refreshes by the wall clock, and return the boards."""
-    refreshed = Event()
-    run_until(start_leaderboard(with_arrival_time(lines), run, lambda _: refreshed.set()), refreshed.is_set)
+def boards_until_quiet(lines: DataFrame, run: StreamRun) -> DataFrame:
+    """Watch lines that carry no time by the wall clock until a board is empty, and return all boards so far."""
+    quiet = Event()
+
+    def watch(boards: DataFrame) -> None:
+        if not boards.where(F.col("position") == 0).isEmpty():
+            quiet.set()
+
+    run_until(start_leaderboard(with_arrival_time(lines), run, watch), quiet.is_set)
     return BOARDS.read(lines.sparkSession, run.folder)
 
 
@@ -96,4 +101,4 @@ def start_board_changes(
     Each window's state carries the totals of the window before, so the checkpoint holds the last board.
     """
     compared = totals_with_earlier(feed_sales(feed, run), "received_at", windows.slide, windows)
-    return run.append_batches(compared, BOARD_CHANGES, partial(board_changes, n=size))
+    return run.append_batches(in_true_time(compared), BOARD_CHANGES, partial(board_changes, n=size))

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.filesystem import Folder
-from tillroll.sources.streams import read_table_stream, watch_sales_files
+from tillroll.sources.streams import read_sales_stream, read_table_stream
 from tillroll.streaming.run import Queries, StreamRun, await_job
 from tillroll.workspace import scratch_path
 
@@ -23,24 +23,27 @@ _ROWS_PER_PARTITION = 250_000
 _FEW_DELIVERIES = 4
 
 
-def replay(recording: DataFrame, job: Job, folder: str | None = None, clock: str = "received_at") -> str:
+def replay(
+    recording: DataFrame, job: Job, folder: str | None = None, clock: str = "received_at", stay_open: bool = False
+) -> str:
     """Stream a table through the job in the order of ``clock``, to its end.
 
-    Returns the job's folder: the given one, which must be new, or else a scratch folder.
+    Returns the job's folder: the given one, which must be new, or else a scratch folder. The last windows
+    are closed and the job takes no more input, unless it is to ``stay_open`` and go on live.
     """
-    micros = F.unix_micros(clock)
-    rows, first, last = recording.agg(F.count("*"), F.min(micros), F.max(micros)).fillna(0).first()
-    backfill = _Backfill(recording, rows, folder)
-    span = (last - first) // backfill.deliveries + 1
-    backfill.prepare(F.call_function("div", micros - first, F.lit(span)), recording.columns, "parquet")
-    return backfill.run(job, read_table_stream(recording.sparkSession, backfill.inbox, recording.schema))
+    backfill = _Backfill(recording, recording.count(), folder)
+    # Cutting at quantiles keeps the deliveries even, wherever stray timestamps lie.
+    micros, shares = F.unix_micros(clock), [number / backfill.deliveries for number in range(1, backfill.deliveries)]
+    (cuts,) = recording.agg(F.percentile_approx(micros, shares, 100 * backfill.deliveries)).first()
+    backfill.prepare(F.size(F.filter(F.lit(cuts or [0]), lambda cut: cut < micros)), recording.columns, "parquet")
+    return backfill.run(job, read_table_stream(recording.sparkSession, backfill.inbox, recording.schema), stay_open)
 
 
 def replay_files(numbered_lines: DataFrame, job: Job, folder: str | None = None) -> str:
     """Like :func:`replay`, for recorded sales files. They land as text, each within one delivery."""
     backfill = _Backfill(numbered_lines, numbered_lines.count(), folder)
     backfill.prepare(F.pmod(F.xxhash64("file_name"), F.lit(backfill.deliveries)), ["line"], "text")
-    return backfill.run(job, watch_sales_files(numbered_lines.sparkSession, backfill.inbox))
+    return backfill.run(job, read_sales_stream(numbered_lines.sparkSession, backfill.inbox))
 
 
 class _Backfill:
@@ -67,14 +70,14 @@ class _Backfill:
             numbered = numbered.hint("rebalance", "delivery")
         numbered.write.save(f"{self._staging.path}/pending", file_format, partitionBy="delivery")
 
-    def run(self, job: Job, stream: DataFrame) -> str:
+    def run(self, job: Job, stream: DataFrame, stay_open: bool = False) -> str:
         """Move the deliveries into the inbox one by one, letting the job catch up after each."""
         pending = [name for name in self._staging.names("pending") if name.startswith("delivery=")]
         numbers = sorted(int(name.removeprefix("delivery=")) for name in pending)
         for number in numbers:
             self._staging.move(f"pending/delivery={number}", f"inbox/{number}")
             is_last = number == numbers[-1]
-            if is_last:
+            if is_last and not stay_open:
                 self._run.end_feed(self._spark)
             # Windows that one delivery closes are written with the next, which saves a batch each time.
             run = self._run.with_settings({"spark.sql.streaming.noDataMicroBatches.enabled": is_last})

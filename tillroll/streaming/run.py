@@ -1,24 +1,28 @@
 """What all streaming jobs share: triggers, watermarks, checkpoints and exactly-once output."""
 
+import json
 import time
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from tillroll.filesystem import Folder
-from tillroll.session import Settings, changed_settings
+from tillroll.session import STREAM_SETTINGS, Settings, changed_settings, left_open
 from tillroll.sources.stores import KeyedTable, append_batch, read_folders
 from tillroll.workspace import cached
 
 LIVE_TRIGGER_SECONDS = 5
 
 _POLL_SECONDS = 0.02
+# Spark's watermark starts at 1970 and drops all before it, so the clock of a job runs ahead: by whole weeks,
+# which keeps windows aligned, and by enough of them to lift the year 1 over that line.
+_CLOCK_LEAD_SECONDS = 105_000 * 7 * 86_400
 # Later than any four-digit year.
-_END_OF_TIME_SECONDS = 300_000_000_000
+_END_OF_TIME_SECONDS = 1_000_000_000_000
 
 Queries = StreamingQuery | Sequence[StreamingQuery]
 
@@ -71,15 +75,22 @@ class StreamRun:
     def with_event_time(self, stream: DataFrame, column: str = "received_at", late_seconds: int = 0) -> DataFrame:
         """Let ``column`` be the clock that closes windows, waiting ``late_seconds`` for stragglers.
 
+        The column comes back set ahead; :func:`in_true_time` sets the job's results back.
+
         After :meth:`end_feed` the clock gets one last tick, a row that has nothing but a time. Such rows
         must reach the aggregation: Spark would move a filter on their other columns below the watermark.
+        Once a job has taken in that tick, any further input is an error, as it could only be dropped.
         """
         spark = stream.sparkSession
+        clock = _moved(column, _CLOCK_LEAD_SECONDS)
+        if self._has_ended(spark):
+            refusal = F.raise_error(f"the feed of {self.folder} was ended; new input needs a new folder")
+            clock = F.when(clock.isNull(), clock).otherwise(refusal)
         Folder(spark, self._end_marker).create()
         last_tick = spark.readStream.text(self._end_marker).select(
             F.timestamp_seconds(F.lit(_END_OF_TIME_SECONDS)).alias(column)
         )
-        ticking = stream.unionByName(last_tick, allowMissingColumns=True)
+        ticking = stream.withColumn(column, clock).unionByName(last_tick, allowMissingColumns=True)
         return ticking.withWatermark(column, f"{late_seconds + self.disorder_seconds} seconds")
 
     def end_feed(self, spark: SparkSession) -> None:
@@ -127,14 +138,34 @@ class StreamRun:
 
     def _start(self, spark: SparkSession, writer: DataStreamWriter, output: Output) -> StreamingQuery:
         trigger = {"availableNow": True} if self.drain else {"processingTime": f"{self.trigger_seconds} seconds"}
-        with changed_settings(spark, self.settings):
+        with changed_settings(spark, {**left_open(spark, STREAM_SETTINGS), **self.settings}):
             return writer.trigger(**trigger).start(checkpointLocation=f"{self.folder}/checkpoints/{output.name}")
 
+    def _has_ended(self, spark: SparkSession) -> bool:
+        """Whether the last batch that Spark committed has left the watermark at the end of time."""
+        checkpoints = Folder(spark, f"{self.folder}/checkpoints")
+        for query in checkpoints.names() if Folder(spark, self._end_marker).exists("ended") else []:
+            if batches := [int(name) for name in checkpoints.names(f"{query}/commits") if name.isdigit()]:
+                commit = json.loads(checkpoints.read_text(f"{query}/commits/{max(batches)}").splitlines()[-1])
+                if commit["nextBatchWatermarkMs"] / 1000 > _END_OF_TIME_SECONDS / 2:
+                    return True
+        return False
+
     @property
     def _end_marker(self) -> str:
         return f"{self.folder}/checkpoints/end-of-feed"
 
 
+def in_true_time(results: DataFrame) -> DataFrame:
+    """Set all timestamps back that were derived from the clock of :meth:`StreamRun.with_event_time`."""
+    times = [name for name, kind in results.dtypes if kind == "timestamp"]
+    return results.withColumns({name: _moved(name, -_CLOCK_LEAD_SECONDS) for name in times})
+
+
+def _moved(instant: str, seconds: int) -> Column:
+    return F.timestamp_micros(F.unix_micros(instant) + seconds * 1_000_000)
+
+
 def await_job(started: Queries) -> None:
     """Wait until all of a job's queries have ended. If one fails, stop the others and raise its error."""
     queries = [started] if isinstance(started, StreamingQuery) else list(started)

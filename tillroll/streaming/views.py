@@ -7,14 +7,15 @@ from pyspark.sql.streaming import StreamingQuery
 from tillroll.functions.dates import month_label, month_start
 from tillroll.functions.measures import sum_money, sum_units
 from tillroll.functions.parsing import trim_padding
-from tillroll.operators.keys import complete_rows, distinct_orders, narrowed_to
+from tillroll.operators.keys import complete_rows, distinct_orders
 from tillroll.operators.lines import CATEGORY_REVENUE, category_amounts, product_quantities
-from tillroll.operators.revisions import as_unrevised, effective_revisions
+from tillroll.operators.revisions import as_unrevised, effective_revisions, winning_revisions
 from tillroll.operators.totals import product_totals
 from tillroll.operators.windows import Windows, by_window_end
 from tillroll.sources.stores import BEFORE_STREAM
 from tillroll.streaming.feed import feed_sales
-from tillroll.streaming.run import Output, StreamRun
+from tillroll.streaming.lookup import Lookup
+from tillroll.streaming.run import Output, StreamRun, in_true_time
 from tillroll.workspace import cached
 
 CATEGORY_WINDOWS = Output(
@@ -31,8 +32,9 @@ MONTHLY_REVENUE = Output(
     key=("month", "category"),
 )
 BATCH_VIEW = Output("batch_view", "product_id string, total_quantity bigint", key=("product_id",))
-BATCH_ORDERS = Output("batch_orders", "order_id string", key=("order_id",))
+BATCH_ORDERS = Lookup("batch_orders", "order_id string", key="order_id")
 LIVE_VIEW = Output("live_view", "product_id string, total_quantity bigint", key=("product_id",))
+ORIGINAL_ORDERS = Lookup("original_orders", "order_id string, product_id string, quantity int", key="order_id")
 ORDER_LEDGER = Output(
     "order_ledger",
     "order_id string, product_id string, quantity int, cancelled boolean, revised_at timestamp, revision_id bigint",
@@ -54,7 +56,7 @@ def start_category_revenue(feed: DataFrame, run: StreamRun, seconds: int = 30) -
         .agg(F.count("category").alias("order_count"), sum_money().alias("revenue"))
         .where(F.col("order_count") > 0)
     )
-    return run.append(by_window_end(figures), CATEGORY_WINDOWS)
+    return run.append(in_true_time(by_window_end(figures)), CATEGORY_WINDOWS)
 
 
 def start_running_totals(feed: DataFrame, run: StreamRun) -> StreamingQuery:
@@ -88,22 +90,19 @@ def start_live_view(feed: DataFrame, run: StreamRun, history: DataFrame) -> Stre
     The first start stores the batch view of ``history`` and the ids of its orders, so the two views
     stay disjoint even if the history grows afterwards.
     """
-    batch_view, batch_orders, live_view = (
-        output.keyed_table(feed.sparkSession, run.folder) for output in (BATCH_VIEW, BATCH_ORDERS, LIVE_VIEW)
-    )
+    batch_view, live_view = (output.keyed_table(feed.sparkSession, run.folder) for output in (BATCH_VIEW, LIVE_VIEW))
     trimmed = history.withColumns({name: trim_padding(F.col(name)) for name in ("order_id", "product_id")})
     sold = complete_rows(trimmed, "quantity").where(F.col("product_id") != "")
     batch_view.upsert(product_totals(sold), BEFORE_STREAM)
-    batch_orders.upsert(trimmed.select("order_id").distinct(), BEFORE_STREAM)
+    BATCH_ORDERS.fix(feed.sparkSession, run, trimmed.select("order_id").distinct)
 
-    def add_new_orders(lines: DataFrame, batch_id: int) -> None:
+    def add_new_orders(lines: DataFrame, known: DataFrame, batch_id: int) -> None:
         orders = lines.groupBy("order_id", "product_id").agg(F.sum("quantity").alias("quantity"))
-        known = narrowed_to(batch_orders.read(), lines, ["order_id"])
         with cached(product_totals(orders.join(known, "order_id", "left_anti"))) as differences:
             live_view.add(differences, batch_id)
 
     lines = product_quantities(feed, also=["order_id"]).select("order_id", "product_id", "quantity")
-    return run.for_each_batch(lines.fillna({"order_id": ""}), LIVE_VIEW, add_new_orders)
+    return BATCH_ORDERS.for_each_batch(lines.fillna({"order_id": ""}), run, LIVE_VIEW, add_new_orders)
 
 
 def current_totals(spark: SparkSession, folder: str) -> DataFrame:
@@ -117,20 +116,20 @@ def current_totals(spark: SparkSession, folder: str) -> DataFrame:
 def start_revised_totals(revisions: DataFrame, run: StreamRun, history: DataFrame) -> StreamingQuery:
     """Keep orders and units per product right as corrections and cancellations arrive, in any order.
 
-    A ledger holds what each order currently adds to the view. A newer revision takes that back and
-    adds its own values, and a product that loses its last order is deleted.
+    What an order adds to the view is in a ledger if it has been revised, and else as in ``history``. A newer
+    revision takes that back and adds its own values, and a product that loses its last order is deleted.
     """
     ledger, view = (
         output.keyed_table(revisions.sparkSession, run.folder) for output in (ORDER_LEDGER, REVISED_TOTALS)
     )
-    ledger.upsert(as_unrevised(distinct_orders(history, "product_id", "quantity")), BEFORE_STREAM)
-    view.upsert(_signed_totals(ledger.read().withColumn("sign", F.lit(1))), BEFORE_STREAM)
+    orders = ORIGINAL_ORDERS.fix(history.sparkSession, run, lambda: distinct_orders(history, "product_id", "quantity"))
+    view.upsert(_signed_totals(as_unrevised(orders).withColumn("sign", F.lit(1))), BEFORE_STREAM)
     booking = F.struct("product_id", "quantity", "cancelled")
 
-    def apply_revisions(batch: DataFrame, batch_id: int) -> None:
+    def apply_revisions(batch: DataFrame, originals: DataFrame, batch_id: int) -> None:
         if ledger.has_batch(batch_id):
             return
-        current = narrowed_to(ledger.read(), batch, ledger.key)
+        current = winning_revisions(ledger.lookup(batch).unionByName(as_unrevised(originals)))
         with cached(effective_revisions(batch, current, replaced=booking)) as changes:
             entries = F.array(booking.withField("sign", F.lit(1)), F.col("replaced").withField("sign", F.lit(-1)))
             # The view goes first: after a failure in between, the unchanged ledger gives these changes again.
@@ -138,7 +137,7 @@ def start_revised_totals(revisions: DataFrame, run: StreamRun, history: DataFram
                 view.add(differences, batch_id)
             ledger.upsert(changes, batch_id)
 
-    return run.for_each_batch(revisions.select(*ledger.schema.names), REVISED_TOTALS, apply_revisions)
+    return ORIGINAL_ORDERS.for_each_batch(revisions.select(*ledger.schema.names), run, REVISED_TOTALS, apply_revisions)
 
 
 def _signed_totals(bookings: DataFrame) -> DataFrame:
