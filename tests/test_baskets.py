@@ -8,8 +8,7 @@ import numpy as np
 import pytest
 
 from tests.building import orders, rows_of, table
-from tillroll.operators import baskets, graph
-from tillroll.operators.pairs import BasketLimits, find_baskets
+from tillroll.operators import baskets, graph, pairs
 from tillroll.sources.tables import shop_orders
 
 PRODUCTS = [f"P{number}" for number in range(70)] + ["", "p\x00a", "p\x00b", "\uff21", "\U0001f600"]
@@ -26,14 +25,12 @@ def contents():
     return [set(basket) for basket in (*small, *bulk, *bundles, [*PRODUCTS, "only once"])]
 
 
-@pytest.fixture(
-    scope="module",
-    params=[BasketLimits(ordinary_size=100), BasketLimits(ordinary_size=30), BasketLimits(2, tile_rows=250)],
-    ids=["no bulk basket", "one bulk basket", "tiles"],
-)
+@pytest.fixture(scope="module", params=[100, 3], ids=["whole baskets", "many tiles"])
 def found(request, spark, contents):
     sales = [{"customer_id": f"C{n}", "product_id": product} for n, basket in enumerate(contents) for product in basket]
-    return find_baskets(orders(spark, sales + sales[:50] + [{"customer_id": None}]), request.param)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(pairs, "CHUNK_SIZE", request.param)
+        yield pairs.find_baskets(orders(spark, sales + sales[:50] + [{"customer_id": None}]))
 
 
 def holding(contents, size):

@@ -2,23 +2,21 @@
 
 import math
 from dataclasses import replace
-from functools import partial, reduce
+from functools import reduce
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.operators.graph import connected_components, page_rank, spanning_forest
+from tillroll.operators.graph import connected_components, page_rank
 from tillroll.operators.keys import complete_rows, distinct_orders, narrowed_to
 from tillroll.operators.ordering import largest_first, successive_values, top_n_per_group
 from tillroll.operators.pairs import BASKET, Baskets, shared_baskets
-from tillroll.workspace import stored
+from tillroll.workspace import Scratch, stored
 
 
 def companions(baskets: Baskets, n: int = 5, min_shared: int = 2) -> DataFrame:
     """For every product, the ``n`` products that share the most baskets with it, with confidence and lift."""
-    pairs = shared_baskets(baskets, min_shared, keep=partial(_best_for_either_product, n=n))
+    pairs = shared_baskets(baskets, min_shared)
     directions = [
         F.struct(
             F.col(one).alias("product_id"),
@@ -38,14 +36,6 @@ def companions(baskets: Baskets, n: int = 5, min_shared: int = 2) -> DataFrame:
     )
 
 
-def _best_for_either_product(pairs: pd.DataFrame, n: int) -> np.ndarray:
-    """Mark the pairs that are among the ``n`` best of one of their products."""
-    # Sorted by (a, b), each product's pairs are in the order of its companions, which settles ties.
-    best_first = pairs.sort_values(["shared", "a", "b"], ascending=[False, True, True])
-    places = np.minimum(best_first.groupby("a").cumcount(), best_first.groupby("b").cumcount())
-    return pairs.index.isin(places.index[places < n])
-
-
 def frequent_sets(baskets: Baskets, min_baskets: int = 5, one_in: int = 10_000) -> DataFrame:
     """All sets of two or more products that at least ``min_baskets`` and one in ``one_in`` baskets hold.
 
@@ -56,21 +46,18 @@ def frequent_sets(baskets: Baskets, min_baskets: int = 5, one_in: int = 10_000)
     common = stored(baskets.products.where(F.col("baskets") >= needed), "frequent-products")
     items = narrowed_to(baskets.items, common, ["product_id"])
     partners = stored(_rarer_first(shared_baskets(replace(baskets, items=items, products=common), needed)), "partners")
-
-    def grown(holdings: DataFrame) -> DataFrame:
-        """The sets that each basket holds with one more member; product_id is a set's last member."""
-        members = F.array_append("members", F.col("partner")).alias("members")
-        tried = holdings.join(partners, "product_id").select(*BASKET, members, F.col("partner").alias("product_id"))
-        return tried.join(items, [*BASKET, "product_id"], "left_semi")
-
     found = [partners.select(F.array("product_id", "partner").alias("members"), "basket_count")]
-    holdings = grown(items.withColumn("members", F.array("product_id")))
-    # A set of k + 1 products has k + 1 subsets of k products, all of them frequent.
-    while found[-1].count() > len(found) + 1:
-        holdings = stored(grown(holdings), "set-holdings")
-        counts = holdings.groupBy("members").agg(F.count("*").alias("basket_count"))
-        found.append(stored(counts.where(F.col("basket_count") >= needed), "frequent-sets"))
-        holdings = holdings.join(found[-1], "members", "left_semi")
+    with Scratch() as scratch:
+        # Only a basket with three frequent products can hold a set of more than two.
+        roomy = scratch.store(items.groupBy(*BASKET).count().where(F.col("count") >= 3), "roomy-baskets")
+        items = scratch.store(items.join(roomy, BASKET, "left_semi"), "roomy-items")
+        holdings = frequent = _grown(items.withColumn("members", F.array("product_id")), partners, items)
+        # A set of k + 1 products has k + 1 subsets of k products, all of them frequent.
+        while found[-1].count() > len(found) + 1:
+            holdings = scratch.replace(holdings, _grown(frequent, partners, items), "set-holdings")
+            counts = holdings.groupBy("members").agg(F.count("*").alias("basket_count"))
+            found.append(stored(counts.where(F.col("basket_count") >= needed), "frequent-sets"))
+            frequent = holdings.join(found[-1], "members", "left_semi")
     return reduce(DataFrame.unionByName, found).select(
         F.sort_array("members").alias("products"),
         F.size("members").alias("set_size"),
@@ -79,6 +66,13 @@ def frequent_sets(baskets: Baskets, min_baskets: int = 5, one_in: int = 10_000)
     )
 
 
+def _grown(holdings: DataFrame, partners: DataFrame, items: DataFrame) -> DataFrame:
+    """The sets that each basket holds with one more member; product_id is a set's last member."""
+    members = F.array_append("members", F.col("partner")).alias("members")
+    tried = holdings.join(partners, "product_id").select(*BASKET, members, F.col("partner").alias("product_id"))
+    return tried.join(items, [*BASKET, "product_id"], "left_semi")
+
+
 def _rarer_first(pairs: DataFrame) -> DataFrame:
     """Each pair as product_id and its more popular ``partner``."""
     a_first = F.col("a_baskets") <= F.col("b_baskets")
@@ -95,18 +89,9 @@ def product_families(baskets: Baskets, min_shared: int = 2, min_percent: int = 5
     Two products are tied if they share ``min_shared`` baskets and ``min_percent`` of the baskets that
     hold either. A family is named after its first product.
     """
-
-    def is_tied(pairs: DataFrame | pd.DataFrame) -> Column | pd.Series:
-        either = pairs["a_baskets"] + pairs["b_baskets"] - pairs["shared"]
-        return pairs["shared"] * 100 >= either * min_percent
-
-    def ties_that_connect(pairs: pd.DataFrame) -> np.ndarray:
-        ties = pairs[is_tied(pairs)]
-        _, needed = spanning_forest(ties["a"].to_numpy(), ties["b"].to_numpy(), pairs["b"].max() + 1)
-        return pairs.index.isin(ties.index[needed])
-
-    pairs = shared_baskets(baskets, min_shared, keep=ties_that_connect)
-    members = connected_components(pairs.where(is_tied(pairs)).select("a", "b")).toDF("product_id", "family_id")
+    either = F.col("a_baskets") + F.col("b_baskets") - F.col("shared")
+    ties = shared_baskets(baskets, min_shared).where(F.col("shared") * 100 >= either * min_percent)
+    members = connected_components(ties.select("a", "b")).toDF("product_id", "family_id")
     sizes = stored(members.groupBy("family_id").agg((F.count("*") + 1).alias("family_size")), "families")
     return (
         baskets.products.join(members, "product_id", "left")

@@ -62,7 +62,7 @@ def _merge_within_tasks(edges: DataFrame) -> DataFrame:
         if held := list(batches):
             ends = [column.combine_chunks() for column in pa.Table.from_batches(held).columns]
             names = pc.unique(pa.concat_arrays(ends)).sort()
-            roots, _ = spanning_forest(*(pc.index_in(end, names).to_numpy() for end in ends), len(names))
+            roots = _smallest_connected(*(pc.index_in(end, names).to_numpy() for end in ends), len(names))
             nodes = np.flatnonzero(roots != np.arange(len(names)))
             yield pa.record_batch({"node": names.take(nodes), "root": names.take(roots[nodes])})
 
@@ -71,20 +71,15 @@ def _merge_within_tasks(edges: DataFrame) -> DataFrame:
     return edges.hint("rebalance").mapInArrow(merge, f"node {kind}, root {kind}")
 
 
-def spanning_forest(a: np.ndarray, b: np.ndarray, nodes: int) -> tuple[np.ndarray, np.ndarray]:
-    """For one task's edges: the smallest node connected to each node, and a mask of edges that suffice."""
-    roots, needed = np.arange(nodes), np.zeros(len(a), bool)
-    open_edges = np.flatnonzero(a != b)
-    while len(open_edges):
-        low, high = np.sort([roots[a[open_edges]], roots[b[open_edges]]], axis=0)
-        by_high = np.lexsort((low, high))
-        hooks = by_high[np.unique(high[by_high], return_index=True)[1]]
-        roots[high[hooks]] = low[hooks]
-        needed[open_edges[hooks]] = True
+def _smallest_connected(a: np.ndarray, b: np.ndarray, nodes: int) -> np.ndarray:
+    """For one task's edges: the smallest node connected to each node."""
+    roots = np.arange(nodes)
+    while (is_open := roots[a] != roots[b]).any():
+        a, b = np.sort([roots[a[is_open]], roots[b[is_open]]], axis=0)
+        np.minimum.at(roots, b, a)
         while (roots != roots[roots]).any():
             roots = roots[roots]
-        open_edges = open_edges[roots[a[open_edges]] != roots[b[open_edges]]]
-    return roots, needed
+    return roots
 
 
 def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 0.001) -> DataFrame:

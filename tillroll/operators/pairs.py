@@ -1,197 +1,82 @@
-"""Exact counts of the baskets that two products share, for baskets of any size.
+"""Exact counts of the baskets that two products share, by one plan for baskets of any size.
 
-A basket is what one customer bought on one day. Listing a basket's pairs is harmless for a household
-and ruinous for a reseller, so baskets are treated by size:
+A basket is what one customer bought on one day. Three things keep a reseller's pairs in check:
 
-* An ordinary basket lists its pairs, a bounded number per item, and Spark sums them map-side.
-* The largest bulk basket lists none. A pair matters only if another basket holds it too, so this
-  basket merely adds one to pairs that were found elsewhere.
-* For the other bulk baskets, products are hashed into blocks and each two blocks form a tile. A task
-  counts one tile in memory and passes on only the pairs that the report can still need.
+* A product that is in too few baskets to have a pair that counts is dropped first.
+* The largest basket lists no pairs. A pair matters only if another basket holds it too, so this one merely
+  adds one to pairs that were found elsewhere.
+* Every other basket is cut into chunks, and each two chunks form a tile with a bounded number of pairs. Tiles
+  spread over all tasks, which sum their pairs before they shuffle. A small basket is a single tile.
 """
 
-import math
-from collections.abc import Callable
 from dataclasses import dataclass
 
-import numpy as np
-import pandas as pd
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.measures import sum_units
 from tillroll.operators.keys import complete_rows
 from tillroll.workspace import stored
 
 BASKET = ["customer_id", "order_date"]
-
-# Takes a tile's pairs, with the columns of `shared_baskets` and ids replaced by numbers in the same
-# order, and marks those to pass on.
-PairFilter = Callable[[pd.DataFrame], np.ndarray]
-
-
-@dataclass(frozen=True)
-class BasketLimits:
-    """How the work is divided. The results are the same for any limits."""
-
-    ordinary_size: int = 64
-    tile_rows: int = 2_000_000
+CHUNK_SIZE = 64
 
 
 @dataclass(frozen=True)
 class Baskets:
-    """The baskets of a table of orders.
+    """The ``count`` baskets of a table of orders.
 
-    ``items`` has a row per basket and product, and ``products`` has each product's number of ``baskets``
-    and whether it is ``in_largest`` bulk basket. ``bulk`` lists the bulk baskets, and ``blocks`` is the
-    number of product blocks for tiling them, or 0 if no tiles are needed.
+    ``items`` has a row per basket and product. ``products`` has each product's number of ``baskets`` and whether
+    it is ``in_largest`` one. ``paired`` has the ``size`` of every other basket with two or more products.
     """
 
     items: DataFrame
     products: DataFrame
-    bulk: DataFrame
+    paired: DataFrame
     count: int
-    bulk_count: int
-    blocks: int
 
 
-def find_baskets(orders: DataFrame, limits: BasketLimits = BasketLimits()) -> Baskets:
-    """Gather the baskets and measure how much work their pairs are."""
+def find_baskets(orders: DataFrame) -> Baskets:
+    """Gather the baskets."""
     items = complete_rows(orders, *BASKET, "product_id").select(*BASKET, "product_id").distinct()
     items = stored(items, "basket-items")
-    sizes = items.groupBy(*BASKET).agg(F.count("*").alias("size"))
-    size, is_bulk = F.col("size"), F.col("size") > limits.ordinary_size
-    squared = size.cast("decimal(19,0)") * size
-    shape = sizes.agg(
-        F.count("*").alias("baskets"),
-        F.count_if(is_bulk).alias("bulk_baskets"),
-        (sum_units(F.when(is_bulk, size)) - F.max(size)).alias("tiled_items"),
-        (F.sum(squared) - F.max(squared)).alias("ordered_pairs"),
-    ).first()
-
-    bulk, blocks = sizes.where(is_bulk), 0
-    marked = items.withColumn("is_largest", F.lit(False))
-    if shape.bulk_baskets:
-        bulk = stored(bulk.withColumn("basket_no", F.monotonically_increasing_id()), "bulk-baskets")
-        largest = bulk.orderBy(size.desc(), "basket_no").first().basket_no
-        bulk = bulk.withColumn("is_largest", F.col("basket_no") == largest)
-        marked = items.join(bulk.where("is_largest"), BASKET, "left")
-    if shape.bulk_baskets > 1:
-        for_pairs = math.sqrt(shape.ordered_pairs / limits.tile_rows)
-        blocks = math.ceil(max(for_pairs, 2 * shape.tiled_items / limits.tile_rows))
-    products = marked.groupBy("product_id").agg(
-        F.count("*").alias("baskets"), (F.count_if("is_largest") > 0).alias("in_largest")
-    )
-    return Baskets(items, stored(products, "basket-products"), bulk, shape.baskets, shape.bulk_baskets, blocks)
+    sizes = stored(items.groupBy(*BASKET).agg(F.count("*").alias("size")), "basket-sizes")
+    day = F.unix_date("order_date")
+    count, largest = sizes.agg(F.count("*"), F.max(F.struct("size", "customer_id", day))).first()
+    _, customer_id, day_number = largest or (0, "", 0)
+    is_largest = (F.col("customer_id") == customer_id) & (day == day_number)
+    products = items.groupBy("product_id").agg(F.count("*").alias("baskets"), F.bool_or(is_largest).alias("in_largest"))
+    return Baskets(items, stored(products, "basket-products"), sizes.where((F.col("size") > 1) & ~is_largest), count)
 
 
-def shared_baskets(baskets: Baskets, min_shared: int, keep: PairFilter | None = None) -> DataFrame:
-    """Products ``a`` < ``b`` that are in ``shared`` >= ``min_shared`` baskets, with a_baskets and b_baskets.
-
-    ``keep`` lets tiles drop pairs early. It sees only some of the pairs, so it must be a filter that the
-    caller applies to the whole result again.
-    """
+def shared_baskets(baskets: Baskets, min_shared: int) -> DataFrame:
+    """Products ``a`` < ``b`` that are in ``shared`` >= ``min_shared`` baskets, with a_baskets and b_baskets."""
     if min_shared < 2:
         raise ValueError("a pair must share at least two baskets")
-    if not baskets.bulk_count:
-        pairs = _ordinary_pairs(baskets.items).where(F.col("shared") >= min_shared)
-    else:
-        pairs = _ordinary_pairs(baskets.items.join(baskets.bulk, BASKET, "left_anti"))
-        if baskets.blocks:
-            pairs = _add_tiled_baskets(pairs, baskets, min_shared, keep)
-        pairs = pairs.where(F.col("shared") >= min_shared - 1)
+    common = baskets.products.where(F.col("baskets") >= min_shared)
+    items = baskets.items.join(common, "product_id", "left_semi").join(baskets.paired, BASKET)
+    pairs = _counted_pairs(items).where(F.col("shared") >= min_shared - 1)
     for side in ("a", "b"):
-        pairs = pairs.join(baskets.products.toDF(side, f"{side}_baskets", f"{side}_in_largest"), side)
+        pairs = pairs.join(common.toDF(side, f"{side}_baskets", f"{side}_in_largest"), side)
     shared = F.col("shared") + (F.col("a_in_largest") & F.col("b_in_largest")).cast("int")
     return pairs.where(shared >= min_shared).select("a", "b", shared.alias("shared"), "a_baskets", "b_baskets")
 
 
-def _ordinary_pairs(items: DataFrame) -> DataFrame:
-    # Grouping by a struct keeps this step from leaning on the partitioning of a join before it, which
-    # would stop Spark from splitting that join's hot keys.
-    contents = items.groupBy(F.struct(*BASKET)).agg(F.sort_array(F.collect_list("product_id")).alias("all"))
+def _counted_pairs(items: DataFrame) -> DataFrame:
+    chunks, tile = F.ceil(F.col("size") / CHUNK_SIZE), F.col("tile")
+    own = F.pmod(F.xxhash64("product_id"), chunks)
+    # Grouping by a struct keeps this step from leaning on the partitioning of the join before it, which
+    # would stop Spark from splitting that join's hot keys and would leave all of a basket's tiles in one task.
+    ends = [F.least(own, "met").alias("low"), F.greatest(own, "met").alias("high")]
+    tiles = (
+        items.withColumn("met", F.explode(F.sequence(F.lit(0), chunks - 1)))
+        .withColumn("tile", F.struct(*BASKET, *ends))
+        .groupBy("tile")
+        .agg(*(F.collect_list(F.when(own == tile[end], F.col("product_id"))).alias(end) for end in ("low", "high")))
+    )
     return (
-        contents.select("all", F.posexplode("all").alias("index", "a"))
-        .select("a", F.explode(F.slice("all", F.col("index") + 2, F.size("all"))).alias("b"))
-        .groupBy("a", "b")
+        tiles.select((tile.low < tile.high).alias("two_chunks"), "high", F.explode("low").alias("one"))
+        .select("two_chunks", "one", F.explode("high").alias("other"))
+        .where(F.col("two_chunks") | (F.col("one") < F.col("other")))
+        .groupBy(F.least("one", "other").alias("a"), F.greatest("one", "other").alias("b"))
         .agg(F.count("*").alias("shared"))
     )
-
-
-def _add_tiled_baskets(pairs: DataFrame, baskets: Baskets, min_shared: int, keep: PairFilter | None) -> DataFrame:
-    """Send each pair to its tile, and each bulk item to the tiles in which its basket can form pairs."""
-
-    def block_of(product: str) -> Column:
-        return F.pmod(F.xxhash64(product), F.lit(baskets.blocks))
-
-    def tile_of(one: Column | str, other: Column | str) -> dict[str, Column]:
-        return {"low": F.least(one, other), "high": F.greatest(one, other)}
-
-    items = (
-        baskets.items.join(baskets.bulk.where(~F.col("is_largest")), BASKET)
-        .join(baskets.products.where(F.col("baskets") >= min_shared), "product_id")
-        .select("basket_no", "product_id", "baskets", "in_largest", block_of("product_id").alias("block"))
-    )
-    items = stored(items, "bulk-items")
-    occupied = stored(items.groupBy("basket_no", F.col("block").alias("other_block")).count(), "bulk-blocks")
-    tiled_items = (
-        items.join(occupied, "basket_no")
-        .where((F.col("block") != F.col("other_block")) | (F.col("count") > 1))
-        .withColumns(tile_of("block", "other_block"))
-        .drop("other_block", "count")
-    )
-    tiled_pairs = pairs.withColumns(tile_of(block_of("a"), block_of("b")))
-
-    # Tiles are heavy in work, not in bytes, so Spark must not merge their partitions by size.
-    tasks = baskets.blocks * (baskets.blocks + 1) // 2
-    tasks = min(tasks, 8 * pairs.sparkSession.sparkContext.defaultParallelism)
-    by_tile = [side.repartition(tasks, "low", "high").groupBy("low", "high") for side in (tiled_items, tiled_pairs)]
-
-    def count(tile_items: pa.Table, tile_pairs: pa.Table) -> pa.Table:
-        return _count_tile(tile_items, tile_pairs.select(["a", "b", "shared"]), min_shared, keep)
-
-    return by_tile[0].cogroup(by_tile[1]).applyInArrow(count, "a string, b string, shared bigint")
-
-
-def _count_tile(items: pa.Table, known: pa.Table, min_shared: int, keep: PairFilter | None) -> pa.Table:
-    """Add a tile's bulk baskets to its ``known`` counts from ordinary baskets, and thin out the result.
-
-    Products are numbered in the order of their ids, and the pair (a, b) is the cell ``a * width + b``.
-    """
-    ids = pc.unique(items["product_id"]).sort()
-    width = max(len(ids), 1)
-
-    def numbers(column: pa.ChunkedArray) -> np.ndarray:
-        return pc.index_in(column, ids).to_numpy().astype(np.int64)
-
-    members = items.drop_columns("product_id").to_pandas().assign(number=numbers(items["product_id"]))
-    in_bulk = pc.and_(pc.is_in(known["a"], ids), pc.is_in(known["b"], ids))
-    untouched, known = known.filter(pc.invert(in_bulk)), known.filter(in_bulk)
-    ordinary = pd.Series(known["shared"].to_numpy(), numbers(known["a"]) * width + numbers(known["b"]))
-    counts = _bulk_counts(members, width).add(ordinary.sort_index(), fill_value=0)
-    a, b = np.divmod(counts.index.to_numpy(np.int64), width)
-    shared = counts.to_numpy(np.int64)
-
-    # The filter must see the largest basket, although it is added to the counts only after the tiles.
-    products = members.drop_duplicates("number").sort_values("number")
-    baskets, in_largest = products["baskets"].to_numpy(), products["in_largest"].to_numpy()
-    total = shared + (in_largest[a] & in_largest[b])
-    at = np.flatnonzero(total >= min_shared)
-    if keep and len(at):
-        pairs = {"a": a[at], "b": b[at], "shared": total[at], "a_baskets": baskets[a[at]], "b_baskets": baskets[b[at]]}
-        at = at[keep(pd.DataFrame(pairs))]
-    counted = pa.table([ids.take(a[at]), ids.take(b[at]), shared[at]], schema=untouched.schema)
-    return pa.concat_tables([untouched, counted])
-
-
-def _bulk_counts(members: pd.DataFrame, width: int) -> pd.Series:
-    """Per cell, the baskets in which a product of the tile's one block meets a product of its other."""
-    one, other = (members.loc[members["block"] == members[end], ["basket_no", "number"]] for end in ("low", "high"))
-    met = one.merge(other, on="basket_no")
-    if (members["low"] == members["high"]).all():
-        met = met[met["number_x"] < met["number_y"]]
-    x, y = met["number_x"].to_numpy(), met["number_y"].to_numpy()
-    cells, times = np.unique(np.minimum(x, y) * width + np.maximum(x, y), return_counts=True)
-    return pd.Series(times, cells)

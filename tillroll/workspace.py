@@ -68,9 +68,10 @@ class Scratch(AbstractContextManager):
         return table
 
     def replace(self, table: DataFrame, rows: DataFrame, label: str) -> DataFrame:
-        """Store a table's successor, which may be computed from it, and remove the table."""
+        """Store a table's successor, which may be computed from it, and remove the table if it was stored here."""
         successor = self.store(rows, label)
-        self._folders.pop(table).remove()
+        if folder := self._folders.pop(table, None):
+            folder.remove()
         return successor
 
     def keep(self, table: DataFrame) -> DataFrame:
