@@ -1,7 +1,7 @@
 """Models against simple rivals on orders that they haven't seen, and on histories too poor to learn from."""
 
 from collections import Counter, defaultdict
-from datetime import date
+from datetime import date, timedelta
 from decimal import Decimal
 from itertools import islice
 
@@ -194,3 +194,42 @@ def test_a_constant_quantity_has_no_explained_variance(spark):
         ("flat", 30, 2, 0, None),
         pytest.approx(("rising", 30, 1, 20, 1)),
     ]
+
+
+def test_each_of_150_categories_has_its_own_return_risk(spark):
+    history = [
+        {"category": f"K{n}", "product_id": None, "returned": "Yes" if turn < (8 if n % 2 else 1) else "No"}
+        for n in range(150)
+        for turn in range(10)
+    ]
+    model = returns.fit_return_model(orders(spark, history))
+    chances = [chance for _, chance in rows_of(model.score(orders(spark, history[::10])))]
+    assert chances == pytest.approx([0.1, 0.8] * 75, abs=0.05)
+
+
+def test_a_promotion_five_years_ago_counts_and_a_stray_date_adds_no_years(spark):
+    days = [OCTOBER - timedelta(back) for back in range(1, 2100)] + [date(2020, 10, 2)] * 40 + [date(1970, 1, 1)]
+    daily = orders(spark, [{"order_date": day} for day in days]).withColumn("orders", F.lit(1))
+    outlook = forecasts.shop_outlook(daily, "orders", OCTOBER, 2)
+    assert outlook.years_back == [1, 2, 3, 4, 5] and outlook.season[1] > 3 * outlook.season[0]
+
+
+def test_all_products_of_a_bundle_pull_each_other(spark):
+    bundle = [f"B{number}" for number in range(9)]
+    baskets = [bundle] * 10 + [[f"popular{number % 12}"] for number in range(240)] + [bundle[:1]]
+    sales = [{"customer_id": f"C{n}", "product_id": product} for n, basket in enumerate(baskets) for product in basket]
+    offers = recommendations.recommend(orders(spark, sales), n=8).where("customer_id = 'C250'")
+    assert sorted(row.product_id for row in offers.collect()) == bundle[1:]
+
+
+def test_repeat_chances_beat_the_date_of_the_last_order(spark, directory, truth):
+    dated = truth.dropna(subset=["customer_id", "order_date"])
+    past = dated[dated["order_date"] < OCTOBER].groupby("customer_id")["order_date"].agg(["size", "max"])
+    found = to_pandas(plans.repeat_purchase_model(spark, directory)).set_index("customer_id").sort_index()
+    assert list(found[["order_count", "last_order_date"]].itertuples()) == list(past.itertuples())
+
+    returning = dated.loc[dated["order_date"].between(OCTOBER, date(2025, 12, 31)), "customer_id"]
+    came_back = found.index.to_series().isin(returning)
+    by_recency = area_under_roc(found["last_order_date"].map(date.toordinal), came_back)
+    assert area_under_roc(found["repeat_chance"], came_back) >= by_recency + 0.02
+    assert found["repeat_chance"].mean() == pytest.approx(came_back.mean(), rel=0.25)

@@ -1,12 +1,13 @@
 """Forecasts of orders per category and of units per product.
 
 Both multiply a recent level by the weekday's factor and by how the same date stood against the same
-level in earlier years, which carries over growth, seasons and recurring promotions. Only orders dated
+level in every earlier year, which carries over growth, seasons and recurring promotions. Only orders dated
 before the forecast's first day are read.
 """
 
 from dataclasses import dataclass
 from datetime import date, timedelta
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -19,7 +20,6 @@ from tillroll.operators.trends import daily_demand
 from tillroll.workspace import checkpointed, stored
 
 _LEVEL_DAYS = 182
-_MAX_YEARS_BACK = 3
 _HALF_LIFE_DAYS = 180
 # No promotion multiplies sales this much; such a day is a bulk load or a default date.
 _FREAK_FACTOR = 8
@@ -35,10 +35,10 @@ class Outlook:
     """The whole shop's pattern.
 
     ``weekdays`` starts on Monday, and ``season`` and the forecast ``days`` start at the first day.
-    ``freak_days`` has the factor that brings each freak day of the past down to a typical one.
+    ``freak_days`` has, by its days before the first, the factor that brings a freak day down to a typical one.
     """
 
-    freak_days: dict[date, float]
+    freak_days: dict[int, float]
     level_days: int
     years_back: list[int]
     weekdays: list[float]
@@ -47,38 +47,48 @@ class Outlook:
 
 
 def shop_outlook(daily: DataFrame, measure: str, first_day: date, horizon: int) -> Outlook:
-    """Learn the pattern from the shop's total per day, which is a few years of numbers at any scale."""
-    start = pd.Timestamp(first_day)
-    earliest = (start - pd.DateOffset(years=_MAX_YEARS_BACK, days=_LEVEL_DAYS)).date()
-    totals = dict(daily.where(F.col("order_date") >= earliest).groupBy("order_date").sum(measure).collect())
-    eve = first_day - timedelta(days=1)
-    past = pd.date_range(min(totals, default=eve), eve)
-    sales = pd.Series([totals.get(day.date(), 0) for day in past], past, dtype=float)
+    """Learn the pattern from the shop's total per day; the calendar bounds those numbers at any scale.
+
+    Days are numbered from ``first_day``. A silence of over half a year is not trading, so it doesn't count as
+    days without sales, and neither does a stray date before it count as a day with them.
+    """
+    totals = dict(daily.groupBy(F.datediff("order_date", F.lit(first_day))).sum(measure).collect())
+    spells = [range(sold, following) for sold, following in pairwise([*sorted(totals), 0])]
+    past = pd.Index([day for spell in spells if len(spell) <= _LEVEL_DAYS for day in spell] or [-1])
+    sales = pd.Series([totals.get(day, 0) for day in past], past, dtype=float)
 
     typical = sales.rolling(29, center=True, min_periods=1).median()
     is_freak = sales > _FREAK_FACTOR * (typical + _SHOP_PRIOR)
-    freak_days = {day.date(): factor for day, factor in (typical / sales)[is_freak].items()}
+    freak_days = {-day: factor for day, factor in (typical / sales)[is_freak].items()}
     sales = sales.mask(is_freak, typical)
 
-    by_weekday = sales.groupby(past.dayofweek)
+    by_weekday = sales.groupby((past + first_day.weekday()) % 7)
     weekdays = (by_weekday.sum() + _SHOP_PRIOR) / (by_weekday.size() * sales.mean() + _SHOP_PRIOR)
     weekdays = weekdays.reindex(range(7), fill_value=1.0).to_numpy()
+    from_first_day = np.roll(weekdays, -first_day.weekday())
 
-    level_days = min(_LEVEL_DAYS, len(sales))
-    future = pd.date_range(start, periods=horizon)
+    recent = sales[past >= -_LEVEL_DAYS]
+    level_days = max(1, len(recent))
     years_back, same_dates, old_levels = [], np.zeros(horizon), 0.0
-    for years in range(1, _MAX_YEARS_BACK + 1):
-        before = sales[past < start - pd.DateOffset(years=years)].tail(level_days)
-        then = future - pd.DateOffset(years=years)
-        if len(before) == level_days and then[-1] < start:
+    for years in range(1, min(first_day.year, 1 - past[0] // 365)):
+        then = _same_dates(first_day, horizon, years)
+        before, during = sales.reindex(range(then[0] - level_days, then[0])), sales.reindex(then)
+        if not (before.hasnans or during.hasnans):
             years_back.append(years)
-            same_dates += sales[then].to_numpy() / weekdays[then.dayofweek]
+            same_dates += during.to_numpy() / from_first_day[then % 7]
             old_levels += before.mean()
     season = (same_dates + _SHOP_PRIOR) / (old_levels + _SHOP_PRIOR)
-    days = sales.tail(level_days).mean() * season * weekdays[future.dayofweek]
+    days = recent.sum() / level_days * season * from_first_day[np.arange(horizon) % 7]
     return Outlook(freak_days, level_days, years_back, weekdays.tolist(), season.tolist(), days.tolist())
 
 
+def _same_dates(first_day: date, horizon: int, years: int) -> np.ndarray:
+    """The numbers of the forecast's dates so many years earlier. The 29th of February becomes the 28th."""
+    future = (first_day + timedelta(ahead) for ahead in range(horizon))
+    then = (date(day.year - years, day.month, min(day.day, 28 if day.month == 2 else 31)) for day in future)
+    return np.array([(day - first_day).days for day in then])
+
+
 def category_forecast(orders: DataFrame, first_day: date, last_day: date) -> DataFrame:
     """The expected orders of every category on every day from ``first_day`` through ``last_day``.
 
@@ -92,7 +102,8 @@ def category_forecast(orders: DataFrame, first_day: date, last_day: date) -> Dat
     weekdays = F.lit(shop.weekdays)
     if shop.freak_days:
         damping = F.map_from_arrays(F.lit(list(shop.freak_days)), F.lit(list(shop.freak_days.values())))
-        daily = daily.withColumn("orders", F.col("orders") * F.coalesce(damping[F.col("order_date")], F.lit(1.0)))
+        factor = F.coalesce(damping[F.datediff(F.lit(first_day), "order_date")], F.lit(1.0))
+        daily = daily.withColumn("orders", F.col("orders") * factor)
 
     # `ahead` places a past date, moved forward by whole years, relative to the first day.
     ahead, years = F.col("ahead"), F.col("years")

@@ -1,22 +1,21 @@
 """Products to offer each customer: what sells, lifted by what goes with their own purchases.
 
 This is an item-to-item model (Deshpande and Karypis, 2004). Two products go together if customers first
-buy one right after the other. Every purchase thus adds one pair, and every customer has one vote on a
-pair, so a reseller neither slows the job down nor shapes the model.
+buy them on the same day. Every customer thus has one vote on a pair, so a reseller doesn't shape the model.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.operators.keys import complete_rows
-from tillroll.operators.ordering import largest_first, successive_values, top_n_per_group, with_running_totals
+from tillroll.operators.ordering import largest_first, top_n_per_group, with_running_totals
+from tillroll.operators.pairs import find_baskets, shared_baskets
 from tillroll.workspace import stored
 
-_NEIGHBOURS = 5
-# Pairs added to a product's own before its neighbours are weighed, to damp those of rare products.
-_PRIOR_PAIRS = 10
+# Buyers added to a product's own before its neighbours are weighed, to damp those of rare products.
+_PRIOR_BUYERS = 5
 # The weight of a customer's own taste against what everybody buys.
-_TASTE = 1.5
+_TASTE = 0.75
 
 
 def recommend(orders: DataFrame, n: int = 5) -> DataFrame:
@@ -27,7 +26,7 @@ def recommend(orders: DataFrame, n: int = 5) -> DataFrame:
     scored.
     """
     purchases = complete_rows(orders, "customer_id", "product_id", "order_date").groupBy("customer_id", "product_id")
-    purchases = stored(purchases.agg(F.min("order_date").alias("first_bought")), "purchases")
+    purchases = stored(purchases.agg(F.min("order_date").alias("order_date")), "purchases")
     catalogue = stored(_by_popularity(purchases), "catalogue")
     scored = (
         _candidates(purchases, catalogue, n)
@@ -53,27 +52,22 @@ def _by_popularity(purchases: DataFrame) -> DataFrame:
     return ranked.select("product_id", "buyers", F.col("running_rows").alias("rank"), share.alias("share"))
 
 
-def _neighbours(purchases: DataFrame, catalogue: DataFrame) -> DataFrame:
-    """Each product's strongest ``neighbours``. A pull is the share of its pairs that luck doesn't explain."""
-    shuffled = purchases.withColumn("within_day", F.xxhash64("customer_id", "product_id"))
-    pairs = (
-        successive_values(shuffled, ["customer_id"], ["first_bought", "within_day"], "product_id")
-        .groupBy(F.least("earlier", "later").alias("a"), F.greatest("earlier", "later").alias("b"))
-        .agg(F.count("*").alias("votes"))
-        .where(F.col("votes") > 1)
-        .select("votes", F.stack(F.lit(2), "a", "b", "b", "a").alias("product_id", "other_id"))
+def _pulls(purchases: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """Each product's ``pull`` towards every ``neighbour``: the share of its buyers who took both, beyond luck."""
+    baskets = find_baskets(purchases)
+    by_chance = F.col("a_baskets").cast("double") * F.col("b_baskets") / baskets.count
+    return (
+        shared_baskets(baskets, min_shared=2)
+        .withColumn("excess", F.col("shared") - by_chance - F.sqrt(by_chance) - 1)
+        .where(F.col("excess") > 0)
+        .select("excess", F.stack(F.lit(2), "a", "a_baskets", "b", "b", "b_baskets", "a").alias("own", "votes", "other"))
+        .join(catalogue, F.col("other") == F.col("product_id"))
+        .select(
+            F.col("own").alias("product_id"),
+            F.col("rank").alias("neighbour"),
+            (F.col("excess") / (F.col("votes") + _PRIOR_BUYERS)).alias("pull"),
+        )
     )
-    # A purchase is in two pairs: with the one before it and with the one after it.
-    own_pairs = F.col("buyers") * 2
-    by_chance = own_pairs * F.col("share")
-    pulls = (
-        pairs.join(catalogue.select("product_id", "buyers"), "product_id")
-        .join(catalogue.select(F.col("product_id").alias("other_id"), "rank", "share"), "other_id")
-        .withColumn("pull", (F.col("votes") - by_chance - F.sqrt(by_chance) - 1) / (own_pairs + _PRIOR_PAIRS))
-        .where(F.col("pull") > 0)
-    )
-    strongest = top_n_per_group(pulls, ["product_id"], _NEIGHBOURS, largest_first("pull", "rank"))
-    return strongest.groupBy("product_id").agg(F.collect_list(F.struct("rank", "pull")).alias("neighbours"))
 
 
 def _candidates(purchases: DataFrame, catalogue: DataFrame, n: int) -> DataFrame:
@@ -85,19 +79,17 @@ def _candidates(purchases: DataFrame, catalogue: DataFrame, n: int) -> DataFrame
     def next_most_popular(rank: Column) -> Column:
         return F.transform(F.sequence(rank + 1, rank + n), lambda following: candidate(following))
 
-    products = stored(catalogue.join(_neighbours(purchases, catalogue), "product_id", "left"), "neighbours")
+    pulls = stored(_pulls(purchases, catalogue), "pulls")
     customers = stored(purchases.groupBy("customer_id").agg(F.count("*").alias("owns")), "customers")
     rank, owns = F.col("rank"), F.col("owns")
     kinds = F.array(
         F.array(candidate(rank, bought=True)),
-        F.transform("neighbours", lambda neighbour: candidate(neighbour["rank"], neighbour["pull"] / (owns + 1))),
         # Each of the n most popular unbought products is at most n places below a bought one, or the top.
         F.when(rank < owns + n, next_most_popular(rank)),
     )
-    from_purchases = (
-        purchases.join(customers, "customer_id")
-        .join(products, "product_id")
-        .select("customer_id", F.explode(kinds).alias("candidates"))
-    )
+    owned = purchases.join(customers, "customer_id")
+    from_purchases = owned.join(catalogue, "product_id").select("customer_id", F.explode(kinds).alias("candidates"))
+    pulled = F.array(candidate(F.col("neighbour"), F.col("pull") / (owns + 1)))
+    from_neighbours = owned.join(pulls, "product_id").select("customer_id", pulled)
     from_the_top = customers.select("customer_id", next_most_popular(F.lit(0).cast("bigint")))
-    return from_purchases.union(from_the_top).select("customer_id", F.inline("candidates"))
+    return from_purchases.union(from_neighbours).union(from_the_top).select("customer_id", F.inline("candidates"))

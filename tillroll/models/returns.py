@@ -1,60 +1,36 @@
 """The chance that an order is returned."""
 
-import math
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.measures import is_returned
+from tillroll.models.logistic import Scorer, fit_chances
 from tillroll.operators.keys import complete_rows, distinct_orders
-from tillroll.operators.ordering import largest_first, top_n_per_group
 from tillroll.schema import CHOICES, RANGES
 from tillroll.workspace import checkpointed, stored
 
 _TEXTS = ("category", "payment_method", "region")
 _NUMBERS = ("discount", "delivery_time_days")
-# The most common values of each text get a coefficient; all others share the intercept.
-_VALUES_PER_TEXT = 100
 # A product's own record counts as much as the regression once this many returns were expected of it.
 _PRIOR_RETURNS = 3.0
 
 
-@dataclass(frozen=True)
-class Coefficients:
-    """A logistic regression on the terms of a sale: a weight per number and per value of each text."""
-
-    intercept: float
-    numbers: dict[str, float]
-    texts: dict[str, dict[str, float]]
-
-    def odds(self) -> Column:
-        """The odds of a return, as a plain expression on an order's columns."""
-        log_odds = F.lit(self.intercept)
-        for name, weight in self.numbers.items():
-            log_odds += _in_range(name) * weight
-        for name, weights in self.texts.items():
-            by_value = F.map_from_arrays(F.lit(list(weights)), F.lit(list(weights.values())))
-            log_odds += F.coalesce(by_value[F.col(name)], F.lit(0.0))
-        return F.exp(log_odds)
-
-
 @dataclass(frozen=True)
 class ReturnModel:
-    """The regression, and for each known product a ``factor`` on the odds that it gives."""
+    """A regression on the terms of a sale, and for each known product a ``factor`` on the odds that it gives."""
 
-    coefficients: Coefficients
+    regression: Scorer
     product_factors: DataFrame
 
     def score(self, orders: DataFrame) -> DataFrame:
         """order_id and return_chance, once per order. The orders' ``returned`` is not read."""
-        unique = distinct_orders(orders.withColumn("odds", self.coefficients.odds()), "product_id", "odds")
-        odds = F.col("odds") * F.coalesce("factor", F.lit(1.0))
+        unique = distinct_orders(self.regression(_in_range(orders)), "product_id", "chance")
+        raised = F.col("chance") * F.coalesce("factor", F.lit(1.0))
         return unique.join(self.product_factors, "product_id", "left").select(
-            "order_id", (odds / (1 + odds)).alias("return_chance")
+            "order_id", (raised / (raised + 1 - F.col("chance"))).alias("return_chance")
         )
 
 
@@ -62,17 +38,14 @@ def fit_return_model(orders: DataFrame) -> ReturnModel:
     """Learn from the orders marked Yes or No."""
     labelled = orders.where(F.col("returned").isin(*CHOICES["returned"]))
     examples = distinct_orders(labelled, "product_id", "returned", *_TEXTS, *_NUMBERS)
-    examples = stored(examples.drop("order_id"), "return-examples")
-    coefficients = _regress(examples)
+    examples = stored(_in_range(examples.drop("order_id")), "return-examples")
+    # Orders with equal terms are fitted as one weighted row, so iterations don't grow with the history.
+    cells = examples.groupBy(is_returned().alias("label"), *_TEXTS, *_NUMBERS).agg(F.count("*").alias("weight"))
+    regression = fit_chances(checkpointed(cells), _NUMBERS, _TEXTS)
 
-    expected = F.sum(F.col("odds") / (1 + F.col("odds")))
-    factors = (
-        complete_rows(examples, "product_id")
-        .withColumn("odds", coefficients.odds())
-        .groupBy("product_id")
-        .agg(((F.count_if(is_returned()) + _PRIOR_RETURNS) / (expected + _PRIOR_RETURNS)).alias("factor"))
-    )
-    return ReturnModel(coefficients, stored(factors, "return-factors"))
+    factor = (F.count_if(is_returned()) + _PRIOR_RETURNS) / (F.sum("chance") + _PRIOR_RETURNS)
+    factors = regression(complete_rows(examples, "product_id")).groupBy("product_id").agg(factor.alias("factor"))
+    return ReturnModel(regression, stored(factors, "return-factors"))
 
 
 def return_risks(orders: DataFrame, cutoff: date) -> DataFrame:
@@ -81,32 +54,12 @@ def return_risks(orders: DataFrame, cutoff: date) -> DataFrame:
     return model.score(orders.where(F.col("order_date") >= cutoff))
 
 
-def _regress(examples: DataFrame) -> Coefficients:
-    """Orders with equal terms are fitted as one weighted row, so iterations don't grow with the history."""
-    terms = ["returned", *_TEXTS, *(_in_range(name).alias(name) for name in _NUMBERS)]
-    cells = checkpointed(examples.groupBy(*terms).agg(F.count("*").alias("orders")))
-    values = cells.unpivot("orders", ["returned", *_TEXTS], "name", "value").where(F.col("value").isNotNull())
-    values = values.groupBy("name", "value").agg(F.sum("orders").alias("orders"))
-    common = top_n_per_group(values, ["name"], _VALUES_PER_TEXT, largest_first("orders", "value")).collect()
-
-    outcomes = {row.value: row.orders for row in common if row.name == "returned"}
-    if len(outcomes) < 2:
-        return Coefficients(math.log((outcomes.get("Yes", 0) + 0.5) / (outcomes.get("No", 0) + 0.5)), {}, {})
-
-    indicators = sorted((row.name, row.value) for row in common if row.name in _TEXTS)
-    features = F.array(*_NUMBERS, *(F.col(name).eqNullSafe(value).cast("double") for name, value in indicators))
-    rows = cells.select(array_to_vector(features).alias("features"), is_returned().cast("int").alias("label"), "orders")
-    fitted = LogisticRegression(weightCol="orders", regParam=1e-3, tol=1e-4).fit(rows)
-
-    weights = fitted.coefficients.toArray().tolist()
-    texts: dict[str, dict[str, float]] = {}
-    for (name, value), weight in zip(indicators, weights[len(_NUMBERS) :]):
-        texts.setdefault(name, {})[value] = weight
-    return Coefficients(fitted.intercept, dict(zip(_NUMBERS, weights)), texts)
+def _in_range(orders: DataFrame) -> DataFrame:
+    """Hold the numbers to their documented ranges; a missing one is taken from the middle of its range."""
 
+    def held(name: str) -> Column:
+        low, high = map(float, RANGES[name])
+        value = F.coalesce(F.col(name).cast("double"), F.lit((low + high) / 2))
+        return F.least(F.greatest(value, F.lit(low)), F.lit(high))
 
-def _in_range(name: str) -> Column:
-    """The number, held to its documented range; a missing one is taken from the middle of the range."""
-    low, high = map(float, RANGES[name])
-    value = F.coalesce(F.col(name).cast("double"), F.lit((low + high) / 2))
-    return F.least(F.greatest(value, F.lit(low)), F.lit(high))
+    return orders.withColumns({name: held(name) for name in _NUMBERS})

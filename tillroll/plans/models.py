@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.models import anomalies, discounts, forecasts, recommendations, returns, segments
+from tillroll.models import anomalies, discounts, forecasts, loyalty, recommendations, returns, segments
 from tillroll.sources.tables import checkout_events, shop_orders
 
 RETURNS_SCORED_FROM = date(2025, 1, 1)
@@ -28,6 +28,11 @@ def product_demand_forecast(spark: SparkSession, sf_dir: str) -> DataFrame:
     return forecasts.product_forecast(shop_orders(spark, sf_dir), FORECAST_FROM)
 
 
+def repeat_purchase_model(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every customer's chance of ordering again in the last quarter of 2025."""
+    return loyalty.repeat_chances(shop_orders(spark, sf_dir), FORECAST_FROM, FORECAST_UNTIL)
+
+
 def customer_segments(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The customers in five segments by how often they buy, for how much and with what discount."""
     return segments.customer_segments(shop_orders(spark, sf_dir))
