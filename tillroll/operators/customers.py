@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.dates import month_label, month_number, month_start
 from tillroll.functions.measures import sum_money
-from tillroll.operators.keys import complete_rows, distinct_orders, join_null_safe
+from tillroll.operators.keys import complete_rows, distinct_orders
 from tillroll.operators.ordering import exact_percentiles
 from tillroll.schema import MONEY, RANGES
 from tillroll.workspace import checkpointed
@@ -74,10 +74,8 @@ def demographics(orders: DataFrame) -> DataFrame:
         F.count_distinct("customer_id").alias("buyers"),
         sum_money().alias("revenue"),
     )
-    groups = banded.groupBy(*group).agg(F.count("*").alias("group_orders"))
-    return join_null_safe(cells, groups, group).select(
-        *cells.columns, (F.col("order_count") / F.col("group_orders")).alias("order_share")
-    )
+    group_orders = F.sum("order_count").over(Window.partitionBy(*group))
+    return cells.withColumn("order_share", F.col("order_count") / group_orders)
 
 
 def _customer_orders(orders: DataFrame) -> DataFrame:

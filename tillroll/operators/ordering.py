@@ -20,6 +20,11 @@ def largest_first(measure: str, tie_break: str) -> list[Column]:
     return [F.desc_nulls_last(measure), F.asc_nulls_last(tie_break)]
 
 
+def ranked(totals: DataFrame, order: Order) -> DataFrame:
+    """Add ``position`` from 1 to a short list, such as one row per category or month. One task does it."""
+    return totals.withColumn("position", F.row_number().over(Window.orderBy(*order)))
+
+
 def top_n(rows: DataFrame, n: int, order: Order) -> DataFrame:
     """The first ``n`` rows, led by their ``position`` from 1. Each task sends on only its own best."""
     position = F.row_number().over(Window.orderBy(*order))

@@ -1,6 +1,6 @@
-"""Reports on the catalogue: monthly best sellers, revenue classes, returns and discounts."""
+"""Reports on the catalogue: monthly best sellers, revenue classes, returns, discounts and prices."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import month_label, month_start
@@ -118,3 +118,29 @@ def discount_profitability(orders: DataFrame) -> DataFrame:
         )
         .withColumn("margin_pct", F.when(revenue > 0, ratio(F.col("profit") * 100, revenue)))
     )
+
+
+def price_history(orders: DataFrame) -> DataFrame:
+    """Each product's periods of one price, from ``valid_from`` until before ``valid_to``, which the last lacks.
+
+    A day's price is the commonest of its orders, the lowest on ties. Windows run over a product's days, not
+    its orders, so a best seller is no heavier than the calendar.
+    """
+    priced = complete_rows(orders, "product_id", "order_date").where(F.col("price") > 0)
+    days = (
+        priced.groupBy("product_id", "order_date", "price")
+        .agg(F.count_distinct("order_id").alias("orders"))
+        .groupBy("product_id", F.col("order_date").alias("valid_from"))
+        .agg(F.min(F.struct(-F.col("orders"), "price")).price.alias("price"), F.sum("orders").alias("orders"))
+    )
+    by_date = Window.partitionBy("product_id").orderBy(F.desc("valid_from"))
+    changes = days.withColumns(
+        {"is_change": ~F.lead("price").over(by_date).eqNullSafe(F.col("price")), "since": F.sum("orders").over(by_date)}
+    ).where("is_change")
+    return changes.select(
+        "product_id",
+        "valid_from",
+        F.lag("valid_from").over(by_date).alias("valid_to"),
+        "price",
+        (F.col("since") - F.lag("since", default=0).over(by_date)).alias("order_count"),
+    )

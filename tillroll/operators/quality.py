@@ -1,7 +1,6 @@
 """Audits that show how far the orders, the delivered files and the live feed can be trusted."""
 
 from decimal import Decimal
-from functools import reduce
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
@@ -12,6 +11,7 @@ from tillroll.functions.measures import net_amount, sum_money, sum_units
 from tillroll.functions.parsing import trim_padding
 from tillroll.operators.lines import product_quantities
 from tillroll.schema import CHOICES, ID_PREFIXES, MONEY, ORDER_COLUMNS, RANGES
+from tillroll.workspace import stored
 
 # Either way of rounding half a cent passes the audit.
 _HALF_CENT = Decimal("0.005")
@@ -33,20 +33,20 @@ def amount_audit(orders: DataFrame) -> DataFrame:
 
 
 def column_profile(orders: DataFrame) -> DataFrame:
-    """Per order column: its nulls, its exact distinct values and the values outside its domain.
-
-    Each column is read and counted on its own, which on a columnar table reads no byte twice.
-    """
-    return reduce(DataFrame.unionByName, (_profile(orders, name) for name in ORDER_COLUMNS))
-
-
-def _profile(orders: DataFrame, name: str) -> DataFrame:
-    values, rows = orders.groupBy(name).agg(F.count("*").alias("rows")), F.col("rows")
-    return values.agg(
-        F.lit(name).alias("column_name"),
-        sum_units(F.when(F.col(name).isNull(), rows)).alias("null_count"),
-        F.count(name).alias("distinct_count"),
-        sum_units(F.when(~_in_domain(name), rows)).alias("invalid_count"),
+    """Per order column: its nulls, its exact distinct values and the values outside its domain, from one scan."""
+    cells = [F.struct(F.col(name).cast("string").alias("value"), _in_domain(name).alias("ok")) for name in ORDER_COLUMNS]
+    values = orders.select(F.posexplode(F.array(*cells)).alias("index", "cell")).select("index", "cell.*")
+    every_column = orders.sparkSession.range(len(ORDER_COLUMNS), numPartitions=1).toDF("index")
+    return (
+        values.groupBy("index", "value", "ok")
+        .count()
+        .unionByName(every_column, allowMissingColumns=True)
+        .groupBy(F.lit(list(ORDER_COLUMNS))[F.col("index")].alias("column_name"))
+        .agg(
+            sum_units(F.when(F.col("value").isNull(), F.col("count"))).alias("null_count"),
+            F.count("value").alias("distinct_count"),
+            sum_units(F.when(~F.col("ok"), F.col("count"))).alias("invalid_count"),
+        )
     )
 
 
@@ -106,17 +106,19 @@ def file_audit(numbered_lines: DataFrame) -> DataFrame:
     order lines less the orders that begin there, which needs no ranking of an order's copies.
     """
     line, first_field = F.col("line"), F.col("first_field")
-    lines = numbered_lines.withColumn("first_field", trim_padding(F.substring_index(line, ",", 1)))
+    commas = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(",")))
+    traits = {"first_field": trim_padding(F.substring_index(line, ",", 1)), "blank": is_blank(line), "commas": commas}
+    # Both counts below need only these traits, so the raw text is read once.
+    lines = stored(numbered_lines.withColumns(traits).select("file_name", "line_no", *traits), "line-traits")
     is_header = first_field == ORDER_COLUMNS[0]
-    is_data = ~is_header & ~is_blank(line)
+    is_data = ~is_header & ~F.col("blank")
     names_order = ~is_header & (first_field != "")
-    commas = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(",")))
 
     files = lines.groupBy("file_name").agg(
         F.count("*").alias("line_count"),
         F.min_by(is_header, "line_no").alias("has_header"),
         F.count_if(is_data).alias("data_lines"),
-        F.count_if(is_data & (commas != len(ORDER_COLUMNS) - 1)).alias("wrong_width"),
+        F.count_if(is_data & (F.col("commas") != len(ORDER_COLUMNS) - 1)).alias("wrong_width"),
         F.count_if(names_order).alias("order_lines"),
     )
     first_seen = (

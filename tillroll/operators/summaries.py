@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.dates import month_label, month_start
 from tillroll.functions.measures import is_returned, sum_money, sum_units
-from tillroll.operators.ordering import largest_first, top_n, with_positions
+from tillroll.operators.ordering import largest_first, ranked, top_n
 from tillroll.schema import MONEY
 from tillroll.workspace import checkpointed
 
@@ -52,14 +52,14 @@ def trend_report(sales: DataFrame, products: int = 10, months: int = 12) -> Data
     def view(name: str) -> DataFrame:
         return views.where(F.col("view_name") == name)
 
-    ranked = {
+    placed = {
         "transactions": view("all").withColumn("position", F.lit(1)),
         "top_products": top_n(view("product"), products, largest_first("total_quantity", "label")),
-        "category_revenue": with_positions(view("category"), largest_first("revenue", "label")),
+        "category_revenue": ranked(view("category"), largest_first("revenue", "label")),
         "busiest_months": top_n(view("month"), months, largest_first("order_count", "label")),
     }
     sections = [
-        ranked[name].select(F.lit(name).alias("section"), "position", *columns)
+        placed[name].select(F.lit(name).alias("section"), "position", *columns)
         for name, columns in REPORT_SECTIONS.items()
     ]
     report = reduce(lambda done, more: done.unionByName(more, allowMissingColumns=True), sections)

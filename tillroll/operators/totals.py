@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.dates import month_label, month_start
 from tillroll.functions.measures import is_returned, percent_half_even, ratio, sum_units
-from tillroll.operators.ordering import largest_first, top_n, with_positions, with_running_totals
+from tillroll.operators.ordering import largest_first, ranked, top_n
 
 
 def product_totals(sales: DataFrame) -> DataFrame:
@@ -42,17 +42,8 @@ def categories_by_revenue(sales: DataFrame) -> DataFrame:
 
 def category_share(sales: DataFrame) -> DataFrame:
     """Each category's revenue, its percentage of all revenue and its position."""
-    ranked = with_running_totals(
-        category_revenue(sales),
-        largest_first("revenue", "category"),
-        {"rows": F.lit(1), "revenue": F.col("revenue")},
-    )
-    return ranked.select(
-        "category",
-        "revenue",
-        ratio(F.col("revenue") * 100, F.col("all_revenue")).alias("share_pct"),
-        F.col("running_rows").cast("int").alias("position"),
-    )
+    share = ratio(F.col("revenue") * 100, F.sum("revenue").over(Window.partitionBy()))
+    return ranked(category_revenue(sales).withColumn("share_pct", share), largest_first("revenue", "category"))
 
 
 def monthly_activity(sales: DataFrame) -> DataFrame:
@@ -84,7 +75,7 @@ def return_rate(sales: DataFrame) -> DataFrame:
 
 def categories_by_return_rate(sales: DataFrame) -> DataFrame:
     """:func:`return_rate`, with each category's position from the highest rate."""
-    return with_positions(return_rate(sales), largest_first("return_rate_pct", "category"))
+    return ranked(return_rate(sales), largest_first("return_rate_pct", "category"))
 
 
 def dataset_summary(sales: DataFrame) -> DataFrame:

@@ -82,3 +82,26 @@ SELECT category, discount, count(*) AS order_count, count(*) FILTER (profit_marg
     CASE WHEN revenue > 0 THEN 100 * profit::DOUBLE / revenue END AS margin_pct
 FROM shop_orders GROUP BY category, discount
 """
+
+
+def product_price_history(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every product's prices as periods of validity, which give the price in force on any date."""
+    return products.price_history(shop_orders(spark, sf_dir))
+
+
+PRODUCT_PRICE_HISTORY_SQL = """
+WITH prices AS (
+    SELECT product_id, order_date, price, count(DISTINCT order_id) AS orders FROM shop_orders
+    WHERE product_id IS NOT NULL AND order_date IS NOT NULL AND price > 0 GROUP BY ALL),
+days AS (
+    SELECT product_id, order_date, first(price ORDER BY orders DESC, price) AS price, sum(orders) AS orders
+    FROM prices GROUP BY product_id, order_date),
+runs AS (
+    SELECT *, row_number() OVER (PARTITION BY product_id ORDER BY order_date)
+        - row_number() OVER (PARTITION BY product_id, price ORDER BY order_date) AS run
+    FROM days)
+SELECT product_id, min(order_date) AS valid_from,
+    lead(min(order_date)) OVER (PARTITION BY product_id ORDER BY min(order_date)) AS valid_to,
+    price, sum(orders)::BIGINT AS order_count
+FROM runs GROUP BY product_id, price, run
+"""
