@@ -11,6 +11,8 @@ import pytest
 from tests.building import HEADER, arrow_table, at, line, order, revision, rows_of
 from tests.odd_tables import write_tables
 from tillroll.cli import main
+from tillroll.jobs.handover import Layers
+from tillroll.jobs.order_load import loaded_orders
 from tillroll.jobs.publishing import batch_views, cube_table
 from tillroll.schema import FEED_LINES
 from tillroll.streaming.views import REVISED_TOTALS
@@ -80,6 +82,39 @@ def test_reports_on_sales_files(run, sales):
     assert "|two|" in run("sql", sales, "SELECT max(quantity) FROM sales", "--infer")
 
 
+def test_reports_can_be_written_whole(spark, run, tmp_path):
+    (tmp_path / "sales.csv").write_text("\n".join([HEADER, *(line(category=f"{n:080}") for n in range(150))]))
+    for command, part in (("overview", "category_revenue"), ("trend-report", "category_revenue"), ("sql-report", "")):
+        run(command, tmp_path / "sales.csv", "--output", tmp_path / command)
+        assert spark.read.parquet(str(tmp_path / command / part)).where("revenue = 10").count() == 150
+    run("sql", tmp_path / "sales.csv", "SELECT category FROM sales", "--by-name", "--output", tmp_path / "sql")
+    assert rows_of(spark.read.parquet(f"{tmp_path}/sql")) == [(f"{n:080}",) for n in range(150)]
+
+
+def test_the_last_file_by_name_wins_a_load_whatever_its_folder(spark, run, tmp_path):
+    for units, name in enumerate(["west/2024-01.csv", "east/2024-02.csv", "central/2024-02.csv"]):
+        (tmp_path / "in" / name).parent.mkdir(parents=True)
+        (tmp_path / "in" / name).write_text(line(quantity=units))
+    run("load", tmp_path / "in" / "*", tmp_path / "load")
+    assert rows_of(loaded_orders(spark, f"{tmp_path}/load").read().select("quantity")) == [(1,)]
+
+
+def test_a_close_that_stopped_halfway_loses_and_doubles_nothing(spark, run, tmp_path, monkeypatch):
+    sent = [(-2, line(order_id="O1", quantity=9)), (-1, line(order_id="O2")), (0, line(order_id="O3")), (1, "cut,")]
+    feed = [{"message_id": second, "received_at": at(second), "line": text} for second, text in sent]
+    write_tables(tmp_path, {"shop_orders": [order()], "feed_lines": feed})
+    command = ["close-day", tmp_path / "feed_lines.parquet", tmp_path / "layers", "2026-01-01T00:00"]
+    run(*command[:3], "2025-01-01", "--orders", tmp_path / "shop_orders.parquet")
+    layers = Layers(spark, f"{tmp_path}/layers")
+    monkeypatch.setattr(layers.live, "replace", lambda *_: None)
+    layers.close(at(0))
+    expected = [("O1", "history", 1), ("O2", "absorbed", 1), ("O3", "live", 1)]
+    assert rows_of(layers.read().select("order_id", "status", "quantity")) == expected
+    run(*command)
+    assert rows_of(layers.read().select("order_id", "status", "quantity")) == expected
+    assert [rows_of(part.read().select("message_id")) for part in (layers.live, layers.quarantine)] == [[(0,)], [(1,)]]
+
+
 def test_generated_files_load_without_loss(run, tmp_path):
     run("generate", tmp_path / "files", "--rows", 300, "--seed", 1)
     assert text_of(tmp_path / "files").startswith(f"{HEADER}\nO100000,")

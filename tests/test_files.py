@@ -51,11 +51,11 @@ def test_totals_are_written_in_key_order_and_never_overwritten(spread_out, tmp_p
 def test_lines_are_numbered_across_the_blocks_of_a_file(spread_out, tmp_path):
     spread_out.conf.set("spark.sql.files.maxPartitionBytes", "300")
     spread_out.conf.set("spark.sql.files.openCostInBytes", "1")
-    for name in ("a.csv", "b.csv"):
+    for name in ("a.csv", "b +100%.csv"):
         (tmp_path / name).write_text("".join(f"{name}:{number}\r\n" for number in range(1, 201)))
     numbered = files.read_numbered_lines(spread_out, str(tmp_path)).collect()
     assert len({row.line_id for row in numbered}) == 400
-    assert all(f"{row.file_name}:{row.line_no}".endswith(f"/{row.line}") for row in numbered)
+    assert all(f"{row.file_name}:{row.line_no}" == row.line for row in numbered)
 
 
 def test_sales_files_can_be_queried_with_declared_or_inferred_types(spark, tmp_path):
@@ -109,3 +109,17 @@ def test_generated_sales_follow_the_documented_distributions(spark):
         assert 0 <= draws.min() < 0.001 and 0.999 < draws.max() <= 1
         assert abs(draws.mean() - 0.5) < 5 * draws.std() / math.sqrt(size)
         assert abs(draws.corr(others)) < 5 / math.sqrt(size)
+
+
+def test_columns_are_found_by_header_name_in_any_order(spark, tmp_path):
+    texts = [HEADER, line(product_id="007", quantity=2), line(product_id="7", quantity=3)]
+    (tmp_path / "plain.csv").write_text("\n".join(texts))
+    (tmp_path / "reversed.csv").write_text("\n".join(",".join(text.split(",")[::-1]) for text in texts))
+    by_position = files.read_sales_csv(spark, f"{tmp_path}/plain.csv").drop("damaged")
+    assert rows_of(files.read_sales_by_header(spark, str(tmp_path))) == rows_of(by_position.union(by_position))
+    inferred = files.read_sales_by_header(spark, str(tmp_path), infer=True).select("product_id", "price", "quantity")
+    assert inferred.dtypes == [("product_id", "string"), ("price", "double"), ("quantity", "int")]
+
+    (tmp_path / "headless.csv").write_text(line())
+    with pytest.raises(ValueError, match="headless.csv lacks order_id"):
+        files.read_sales_by_header(spark, str(tmp_path))

@@ -2,20 +2,23 @@
 
 from argparse import Namespace
 from dataclasses import asdict
+from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.cli.common import add_command, add_output_argument, show, show_or_write
+from tillroll.cli.common import add_command, add_output_argument, show_or_write, show_or_write_all
 from tillroll.jobs import publishing
 from tillroll.jobs.file_totals import total_files
+from tillroll.jobs.handover import Layers
 from tillroll.jobs.history import OrderHistory
 from tillroll.jobs.order_load import load_orders
+from tillroll.jobs.sql_report import sql_report
 from tillroll.operators import totals
 from tillroll.operators.lines import CATEGORY_REVENUE, PRODUCT_QUANTITY, product_quantities
 from tillroll.operators.summaries import REPORT_SECTIONS, trend_report
 from tillroll.plans.catalogue import QUERIES
-from tillroll.schema import ORDER_REVISIONS, ORDERS
+from tillroll.schema import FEED_LINES, ORDER_REVISIONS, ORDERS
 from tillroll.sources import files, synthetic
 from tillroll.workspace import stored
 
@@ -28,11 +31,13 @@ def add_commands(commands) -> None:
     """Add the batch commands to the program's sub-parsers."""
     add_command(commands, "product-quantity", _product_quantity, input=_SALES_FILES, output=_NEW_FOLDER)
     add_command(commands, "category-revenue", _category_revenue, input=_SALES_FILES, output=_NEW_FOLDER)
-    add_command(commands, "best-sellers", _best_sellers, input=_SALES_FILES)
-    add_command(commands, "trend-report", _trend_report, input=_SALES_FILES)
-    add_command(commands, "overview", _overview, input=_SALES_FILES)
+    reports = {"best-sellers": _best_sellers, "trend-report": _trend_report, "overview": _overview}
+    for name, report in (reports | {"sql-report": _sql_report}).items():
+        add_output_argument(add_command(commands, name, report, input=_SALES_FILES))
     sql = add_command(commands, "sql", _sql, input=_SALES_FILES, statement="a Spark SQL query")
     sql.add_argument("--infer", action="store_true", help="infer the column types from the values")
+    sql.add_argument("--by-name", action="store_true", help="take each file's columns by its header, not by position")
+    add_output_argument(sql)
 
     generate = add_command(commands, "generate", _generate, output=_NEW_FOLDER)
     generate.add_argument("--rows", type=int, default=synthetic.DEFAULT_ROWS, help="default: %(default)s")
@@ -42,7 +47,11 @@ def add_commands(commands) -> None:
     add_command(commands, "publish-views", _publish_views, orders=_ORDERS, views="where the views are kept")
     add_command(commands, "publish-cube", _publish_cube, orders=_ORDERS, cube="where the cube is kept")
     add_command(commands, "create-history", _create_history, orders=_ORDERS, history=_NEW_FOLDER)
-    add_command(commands, "merge", _merge, revisions="a Parquet table of revisions", history="a stored history")
+    merge = add_command(commands, "merge", _merge, revisions="a Parquet table of revisions", history="a stored history")
+    add_output_argument(merge)
+    close = add_command(commands, "close-day", _close_day, feed="a Parquet table of messages", folder="the two layers")
+    close.add_argument("time", type=datetime.fromisoformat, help="the closing time; in UTC unless it names a zone")
+    close.add_argument("--orders", help="a Parquet table of orders to begin the history with, at the first close")
 
     query = add_command(commands, "query", _query)
     query.add_argument("name", choices=QUERIES, metavar="name", help="one of: %(choices)s")
@@ -63,7 +72,7 @@ def _category_revenue(spark: SparkSession, arguments: Namespace) -> None:
 def _best_sellers(spark: SparkSession, arguments: Namespace) -> None:
     """Show the ten best-selling products and the number of distinct products."""
     sales = product_quantities(files.read_sales_lines(spark, arguments.input))
-    show("Best sellers", totals.best_sellers(sales))
+    show_or_write("Best sellers", totals.best_sellers(sales), arguments.output)
 
 
 def _trend_report(spark: SparkSession, arguments: Namespace) -> None:
@@ -71,25 +80,41 @@ def _trend_report(spark: SparkSession, arguments: Namespace) -> None:
     sales = files.register_sales(files.read_sales_csv(spark, arguments.input))
     sales.printSchema()
     report = trend_report(sales)
-    for section, columns in REPORT_SECTIONS.items():
-        show(section, report.where(F.col("section") == section).orderBy("position").select(*columns))
+    sections = {
+        section: report.where(F.col("section") == section).orderBy("position").select(*columns)
+        for section, columns in REPORT_SECTIONS.items()
+    }
+    show_or_write_all(sections, arguments.output)
+
+
+def _sql_report(spark: SparkSession, arguments: Namespace) -> None:
+    """Show the inferred schema, top products and revenue per category of files with their columns in any order."""
+    report = sql_report(spark, arguments.input)
+    sales = spark.table(files.SALES_VIEW)
+    sales.printSchema()
+    print(f"transactions: {sales.count()}")
+    show_or_write("Report", report.orderBy(F.desc("section"), "position"), arguments.output)
 
 
 def _overview(spark: SparkSession, arguments: Namespace) -> None:
     """Show a data set's size, top products, category shares, busiest months and return rates."""
     used = ("product_id", "category", "quantity", "order_date", "returned", "total_amount")
     sales = stored(files.read_sales_csv(spark, arguments.input).select(*used), "overview")
-    show("Data set", totals.dataset_summary(sales))
-    show("Top products", totals.top_products(sales, n=15))
-    show("Revenue per category", totals.category_share(sales).orderBy("position"))
-    show("Busiest months", totals.busiest_months(sales).orderBy("position"))
-    show("Return rates", totals.categories_by_return_rate(sales).orderBy("position"))
+    reports = {
+        "data_set": totals.dataset_summary(sales),
+        "top_products": totals.top_products(sales, n=15),
+        "category_revenue": totals.category_share(sales).orderBy("position"),
+        "busiest_months": totals.busiest_months(sales).orderBy("position"),
+        "return_rates": totals.categories_by_return_rate(sales).orderBy("position"),
+    }
+    show_or_write_all(reports, arguments.output)
 
 
 def _sql(spark: SparkSession, arguments: Namespace) -> None:
     """Run a query on sales files, which it sees as the table `sales`."""
-    files.register_sales(files.read_sales_csv(spark, arguments.input, arguments.infer))
-    show(arguments.statement, spark.sql(arguments.statement))
+    read = files.read_sales_by_header if arguments.by_name else files.read_sales_csv
+    files.register_sales(read(spark, arguments.input, arguments.infer))
+    show_or_write(arguments.statement, spark.sql(arguments.statement), arguments.output)
 
 
 def _generate(spark: SparkSession, arguments: Namespace) -> None:
@@ -120,7 +145,17 @@ def _create_history(spark: SparkSession, arguments: Namespace) -> None:
 def _merge(spark: SparkSession, arguments: Namespace) -> None:
     """Merge a delivery of revisions into a stored history and show the restated months."""
     revisions = spark.read.schema(ORDER_REVISIONS).parquet(arguments.revisions)
-    show("Restated months", OrderHistory(spark, arguments.history).merge(revisions).orderBy("month"))
+    restated = OrderHistory(spark, arguments.history).merge(revisions)
+    show_or_write("Restated months", restated.orderBy("month"), arguments.output)
+
+
+def _close_day(spark: SparkSession, arguments: Namespace) -> None:
+    """Take in recorded messages and move the live orders from before the closing time into the history."""
+    layers = Layers(spark, arguments.folder)
+    if arguments.orders and not layers.history.version().number:
+        layers.create(spark.read.schema(ORDERS).parquet(arguments.orders))
+    layers.receive(spark.read.schema(FEED_LINES).parquet(arguments.feed))
+    layers.close(arguments.time.replace(tzinfo=arguments.time.tzinfo or UTC))
 
 
 def _query(spark: SparkSession, arguments: Namespace) -> None:

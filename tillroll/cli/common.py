@@ -1,7 +1,7 @@
 """Declaring a command, and showing its result."""
 
 from argparse import ArgumentParser, Namespace
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -34,3 +34,9 @@ def show_or_write(title: str, rows: DataFrame, output: str | None) -> None:
         rows.write.parquet(output)
     else:
         show(title, rows)
+
+
+def show_or_write_all(reports: Mapping[str, DataFrame], output: str | None) -> None:
+    """Like :func:`show_or_write` for several tables, each written to a folder of its name."""
+    for name, rows in reports.items():
+        show_or_write(name, rows, output and f"{output}/{name}")

@@ -12,7 +12,7 @@ from tillroll.operators.ordering import first_per_group
 from tillroll.operators.records import SKIPPED, VALID, validate_records
 from tillroll.schema import EXPORT_LINES, ORDER_TYPES, schema_of
 from tillroll.sources.stores import PartitionedTable
-from tillroll.workspace import stored
+from tillroll.workspace import scratch_path, stored
 
 log = logging.getLogger(__name__)
 
@@ -44,6 +44,7 @@ def load_orders(numbered_lines: DataFrame, folder: str) -> LoadReport:
     """Replace the order table and the quarantine in ``folder`` by what the lines hold.
 
     Of an order's valid lines, the last one in the last file stands, so corrected files can be resent.
+    Files are ordered by name, and equal names by ``file_path`` if the lines have one.
     """
     spark, outcome = numbered_lines.sparkSession, F.col("outcome")
     is_valid = outcome == VALID
@@ -53,7 +54,7 @@ def load_orders(numbered_lines: DataFrame, folder: str) -> LoadReport:
 
     invalid = records.where(~outcome.isin(VALID, SKIPPED)).withColumnRenamed("outcome", "reason")
     quarantine(spark, folder).replace(invalid, part=F.col("reason"))
-    last_first = [F.desc("file_name"), F.desc("line_no"), F.desc("line_id")]
+    last_first = [F.desc(name) for name in ("file_name", "file_path", "line_no", "line_id") if name in records.columns]
     latest = first_per_group(records.where(is_valid), ["order_id"], last_first)
     loaded_orders(spark, folder).replace(latest.withColumn("month", month_label()), part=F.col("month"))
 
@@ -62,3 +63,12 @@ def load_orders(numbered_lines: DataFrame, folder: str) -> LoadReport:
     report = LoadReport(skipped, quarantined=lines - skipped - valid, superseded=valid - loaded, loaded=loaded)
     log.info("%s: %s", folder, report)
     return report
+
+
+def trial_load(numbered_lines: DataFrame) -> DataFrame:
+    """Load the lines into a scratch folder and return the main columns of the order table that results."""
+    spark = numbered_lines.sparkSession
+    folder = scratch_path(spark, "order-load")
+    load_orders(numbered_lines, folder)
+    booked = ("order_id", "line_id", "month", "order_date", "product_id", "category", "quantity", "total_amount")
+    return loaded_orders(spark, folder).read().select(*booked)

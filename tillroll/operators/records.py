@@ -1,6 +1,6 @@
 """Raw sales lines read as whole CSV records: quotes are honoured and all 17 columns are typed."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import reduce
 from operator import or_
 
@@ -37,14 +37,16 @@ def parse_records(lines: DataFrame, types: Mapping[str, DataType] = ORDER_TYPES)
     return _with_values(_data_lines(lines), types).select(*carried, *types, damaged.alias("damaged"))
 
 
-def validate_records(lines: DataFrame) -> DataFrame:
+def validate_records(
+    lines: DataFrame, required: Sequence[str] = REQUIRED_COLUMNS, from_files: bool = True
+) -> DataFrame:
     """Add the 17 typed columns and each line's ``outcome``; no row is dropped.
 
-    The outcome is ``skipped`` for headers and blank lines, ``valid`` for an order that can be booked,
-    and otherwise the first fault found: ``wrong_width`` or ``bad_<column>``.
+    The outcome is ``skipped`` for the headers and blank lines of files, ``valid`` for an order with all
+    ``required`` columns, and otherwise the first fault found: ``wrong_width`` or ``bad_<column>``.
     """
-    outcome = F.when(_is_skipped(), SKIPPED).when(_has_wrong_width(), "wrong_width")
-    for name in REQUIRED_COLUMNS:
+    outcome = F.when(_is_skipped() & from_files, SKIPPED).when(_has_wrong_width(), "wrong_width")
+    for name in required:
         outcome = outcome.when(F.col(name).isNull(), f"bad_{name}")
     return _with_values(_with_fields(lines), ORDER_TYPES).select(
         *lines.columns, *ORDER_COLUMNS, outcome.otherwise(VALID).alias("outcome")
@@ -53,8 +55,12 @@ def validate_records(lines: DataFrame) -> DataFrame:
 
 def column_types(lines: DataFrame) -> DataFrame:
     """For each of the 17 columns, the narrowest type that fits all its non-empty fields in all lines."""
-    values = _data_lines(lines).select(F.posexplode(F.slice("fields", 1, len(ORDER_COLUMNS))).alias("index", "text"))
-    every_column = lines.sparkSession.range(len(ORDER_COLUMNS), numPartitions=1).select(
+    return _field_types(_data_lines(lines))
+
+
+def _field_types(split: DataFrame) -> DataFrame:
+    values = split.select(F.posexplode(F.slice("fields", 1, len(ORDER_COLUMNS))).alias("index", "text"))
+    every_column = split.sparkSession.range(len(ORDER_COLUMNS), numPartitions=1).select(
         F.col("id").cast("int").alias("index"), F.lit("").alias("text")
     )
     text, as_date, as_text = F.col("text"), _WIDENING.index(DateType()), _WIDENING.index(StringType())
@@ -82,8 +88,13 @@ def column_types(lines: DataFrame) -> DataFrame:
 
 def infer_types(lines: DataFrame) -> dict[str, DataType]:
     """The result of :func:`column_types` in the form that :func:`parse_records` takes."""
+    return infer_field_types(_data_lines(lines))
+
+
+def infer_field_types(split: DataFrame) -> dict[str, DataType]:
+    """Like :func:`infer_types`, for records that are already cut into the array ``fields``."""
     by_name = {data_type.simpleString(): data_type for data_type in _WIDENING}
-    return {row.column_name: by_name[row.inferred_type] for row in sorted(column_types(lines).collect())}
+    return {row.column_name: by_name[row.inferred_type] for row in sorted(_field_types(split).collect())}
 
 
 def _with_fields(lines: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.jobs.file_totals import total_files
-from tillroll.jobs.order_load import load_orders, loaded_orders
+from tillroll.jobs.order_load import trial_load
 from tillroll.operators import lines, records
 from tillroll.operators.summaries import trend_report
 from tillroll.operators.totals import best_sellers
@@ -88,15 +88,15 @@ QUALIFY section = 'category_revenue' OR position <= if(section = 'top_products',
 """
 
 
-def typed_csv_read(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every record of the sales files in the 17 typed columns, with damaged ones marked and kept."""
+def typed_export_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every record of the archived lines in the 17 typed columns, with damaged ones marked and kept."""
     return records.parse_records(files.spread_over_cores(export_lines(spark, sf_dir).select("line_id", "line")))
 
 
 _LOST_FIELDS = " OR ".join(
     f"(fields[{number}] <> '' AND {name} IS NULL)" for number, name in enumerate(ORDER_COLUMNS, start=1)
 )
-TYPED_CSV_READ_SQL = f"""
+TYPED_EXPORT_LINES_SQL = f"""
 SELECT line_id, {", ".join(ORDER_COLUMNS)}, len(fields) <> 17 OR {_LOST_FIELDS} AS damaged
 FROM ({CSV_RECORDS})
 """
@@ -135,18 +135,12 @@ SELECT job, reason, count(line) AS row_count FROM judged GROUP BY job, reason
 """
 
 
-def validated_orders_load(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The order table that loading the sales files gives: one row per order, bad lines quarantined."""
-    folder = scratch_path(spark, "order-load")
-    load_orders(files.spread_over_cores(export_lines(spark, sf_dir)), folder)
-    return (
-        loaded_orders(spark, folder)
-        .read()
-        .select("order_id", "line_id", "month", "order_date", "product_id", "category", "quantity", "total_amount")
-    )
+def loaded_export_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The order table that loading the archived lines gives: one row per order, bad lines quarantined."""
+    return trial_load(files.spread_over_cores(export_lines(spark, sf_dir)))
 
 
-VALIDATED_ORDERS_LOAD_SQL = f"""
+LOADED_EXPORT_LINES_SQL = f"""
 SELECT order_id, line_id, strftime(order_date, '%Y-%m') AS month, order_date, product_id, category, quantity,
     total_amount
 FROM ({CSV_RECORDS})

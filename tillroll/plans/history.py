@@ -1,13 +1,19 @@
 """Queries that store tables: the published views, the cube and the revised order history."""
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.jobs import publishing
+from tillroll.jobs.handover import Layers
 from tillroll.jobs.history import OrderHistory
-from tillroll.sources.tables import order_revisions, shop_orders
+from tillroll.plans.line_sql import QUOTED_FIELDS, typed
+from tillroll.sources.tables import feed_lines, order_revisions, shop_orders
 from tillroll.workspace import scratch_path
 
+CLOSING_TIME = datetime(2026, 1, 2, tzinfo=UTC)
+
 
 def batch_views_publish(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The product, category, month and overall views, as published together."""
@@ -87,3 +93,25 @@ SELECT strftime(order_date, '%Y-%m') AS month,
     coalesce(sum(total_amount) FILTER (NOT is_old), 0)::DECIMAL(28,2) AS revenue_after
 FROM states GROUP BY month HAVING bool_or(order_id IN (SELECT order_id FROM order_revisions))
 """
+
+
+def live_feed_handover(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Both stored layers after the close of the day has moved the feed's new orders into the history."""
+    layers = Layers(spark, scratch_path(spark, "layers"))
+    layers.create(shop_orders(spark, sf_dir))
+    layers.receive(feed_lines(spark, sf_dir))
+    layers.close(CLOSING_TIME)
+    return layers.read().select("order_id", "status", "product_id", "quantity", "message_id")
+
+
+LIVE_FEED_HANDOVER_SQL = f"""
+WITH fed AS (
+    SELECT *, fields[1] AS order_id, fields[3] AS product_id, {typed("fields[7]", "int")} AS quantity
+    FROM (SELECT *, {QUOTED_FIELDS} AS fields FROM feed_lines) WHERE len(fields) = 17)
+SELECT DISTINCT order_id, 'history' AS status, product_id, quantity, NULL::BIGINT AS message_id FROM shop_orders
+UNION ALL
+SELECT order_id, if(epoch_us(received_at) < {CLOSING_TIME.timestamp():.0f}000000, 'absorbed', 'live'), product_id,
+    quantity, message_id
+FROM fed ANTI JOIN shop_orders USING (order_id) WHERE order_id <> '' AND product_id <> '' AND quantity IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY received_at, message_id) = 1
+"""

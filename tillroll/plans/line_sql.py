@@ -75,12 +75,13 @@ def utc(instant: str) -> str:
 _UNQUOTED = r"""CASE WHEN starts_with(token, '"')
     THEN replace(regexp_replace(token, '^"((?:[^"]|"")*)"?', '\1'), '""', '"') ELSE token END"""
 
-# The lines of export_lines that are records, with their RFC 4180 fields.
+# The RFC 4180 fields of a line.
+QUOTED_FIELDS = f"""[{trimmed(_UNQUOTED)}
+    FOR token IN regexp_extract_all(',' || line, ',("(?:[^"]|"")*[^,]*|[^,]*)', 1)]"""
+
+# The lines of export_lines that are records, with those fields.
 CSV_FIELDS = f"""
-    SELECT * FROM (
-        SELECT *, [{trimmed(_UNQUOTED)}
-            FOR token IN regexp_extract_all(',' || line, ',("(?:[^"]|"")*[^,]*|[^,]*)', 1)] AS fields
-        FROM export_lines WHERE {trimmed("line")} <> '')
+    SELECT * FROM (SELECT *, {QUOTED_FIELDS} AS fields FROM export_lines WHERE {trimmed("line")} <> '')
     WHERE fields[1] <> 'order_id'"""
 
 _TYPED_COLUMNS = ", ".join(

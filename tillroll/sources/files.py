@@ -1,9 +1,13 @@
 """Sales files: comma-separated text with the 17 order columns. Writers never replace an existing path."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
-from tillroll.operators.records import infer_types, parse_records
+from tillroll.functions.parsing import parse
+from tillroll.operators.records import infer_field_types, infer_types, parse_records
 from tillroll.schema import ORDER_COLUMNS, ORDER_TYPES, ORDERS
 from tillroll.workspace import stored
 
@@ -28,9 +32,18 @@ def spread_over_cores(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores) if scan.rdd.getNumPartitions() * 2 < cores else scan
 
 
-def read_sales_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Every line of a file, a folder or a glob, in the column ``line``."""
-    return spark.read.text(path).withColumnRenamed("value", "line")
+def read_sales_lines(spark: SparkSession, path: str, key: str | None = None) -> DataFrame:
+    """Every line of a file, a folder or a glob, in the column ``line``.
+
+    Dumps of archives and queues lead each line with a key and a tab. ``key`` declares its columns, as in
+    ``"line_id bigint"``; several are divided by tabs.
+    """
+    lines = spark.read.text(path).withColumnRenamed("value", "line")
+    if key is None:
+        return lines
+    columns = StructType.fromDDL(key).add("line", "string")
+    parts = F.split("line", "\t", len(columns))
+    return lines.select(*(parts[at].cast(column.dataType).alias(column.name) for at, column in enumerate(columns)))
 
 
 def write_sales_lines(lines: DataFrame, path: str) -> None:
@@ -39,48 +52,77 @@ def write_sales_lines(lines: DataFrame, path: str) -> None:
 
 
 def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Every line with a unique line_id, its file_name and its line_no, counted from 1.
+    """Every line with a unique line_id, its file_name and file_path, and its line_no, counted from 1.
 
     A large file is read in many blocks at once. Each task numbers the lines of its own block, and
     the sizes of the earlier blocks, one row per block, place them in the file.
     """
     lines = spark.read.text(path).select(
         F.monotonically_increasing_id().alias("line_id"),
-        F.col("_metadata.file_path").alias("file_name"),
+        F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))).alias("file_name"),
+        F.col("_metadata.file_path").alias("file_path"),
         F.col("_metadata.file_block_start").alias("block"),
         F.col("value").alias("line"),
     )
     lines = stored(lines, "lines")
-    through_block = Window.partitionBy("file_name").orderBy("block")
+    through_block = Window.partitionBy("file_path").orderBy("block")
     blocks = (
-        lines.groupBy("file_name", "block")
+        lines.groupBy("file_path", "block")
         .agg(F.count("*").alias("size"), F.max("line_id").alias("last_id"))
         .withColumn("shift", F.sum("size").over(through_block) - F.col("last_id"))
     )
-    return lines.join(blocks, ["file_name", "block"]).select(
-        "line_id", "file_name", (F.col("line_id") + F.col("shift")).alias("line_no"), "line"
+    return lines.join(blocks, ["file_path", "block"]).select(
+        "line_id", "file_name", "file_path", (F.col("line_id") + F.col("shift")).alias("line_no"), "line"
     )
 
 
-def read_sales_csv(spark: SparkSession, path: str, infer: bool = False) -> DataFrame:
-    """Delivered sales files as the 17 typed columns and the flag ``damaged``.
+def read_sales_csv(spark: SparkSession, path: str, infer: bool = False, key: str | None = None) -> DataFrame:
+    """Delivered sales files as the 17 typed columns, taken by position, and the flag ``damaged``.
 
     One line is one record, so a stray quote can't swallow its neighbours and large files are read in
     parallel. With ``infer``, a first pass over all values picks the types in place of the schema.
     """
-    lines = spread_over_cores(read_sales_lines(spark, path))
+    lines = spread_over_cores(read_sales_lines(spark, path, key))
     return parse_records(lines, infer_types(lines) if infer else ORDER_TYPES)
 
 
+def read_sales_by_header(spark: SparkSession, path: str, infer: bool = False) -> DataFrame:
+    """Well-formed RFC 4180 files as the 17 typed columns, each file read by the names in its own header.
+
+    The order of the columns may differ from file to file; a header that lacks one is an error. Text is not
+    trimmed. With ``infer``, all values decide the types of the columns that aren't declared as text.
+    """
+    places = [f"field_{number}" for number in range(len(ORDER_COLUMNS))]
+    texts = spark.read.schema(", ".join(f"{place} string" for place in places))
+    records = texts.options(**_RFC_4180 | {"header": False}, multiLine=True, recursiveFileLookup=True).csv(path).select(
+        F.col("_metadata.file_path").alias("file"),
+        F.monotonically_increasing_id().alias("number"),
+        F.array(*places).alias("fields"),
+    )
+    records = stored(records, "records")
+    headers = records.groupBy("file").agg(F.min("number").alias("first"), F.min_by("fields", "number").alias("names"))
+    names = F.transform("names", lambda name: F.btrim(name, F.lit("\ufeff\r ")))
+    indexes = F.transform(F.lit(list(ORDER_COLUMNS)), lambda name: F.array_position(names, name) - 1)
+    headers = stored(headers.select("file", "first", indexes.alias("indexes")), "headers")
+    if faulty := headers.where(F.array_contains("indexes", -1)).first():
+        raise ValueError(f"the header of {faulty.file} lacks {ORDER_COLUMNS[faulty.indexes.index(-1)]}")
+
+    in_order = F.transform("indexes", lambda index: F.coalesce(F.col("fields")[index], F.lit("")))
+    split = records.join(headers, "file").where(F.col("number") > F.col("first")).select(in_order.alias("fields"))
+    types = infer_field_types(split) if infer else ORDER_TYPES
+    kinds = [declared if declared == StringType() else types[name] for name, declared in ORDER_TYPES.items()]
+    return split.select(*(parse(F.col("fields")[index], kind) for index, kind in enumerate(kinds))).toDF(*ORDER_COLUMNS)
+
+
 def register_sales(sales: DataFrame, name: str = SALES_VIEW) -> DataFrame:
     """Make the table available to ``spark.sql`` under ``name`` and return that view."""
     sales.createOrReplaceTempView(name)
     return sales.sparkSession.table(name)
 
 
-def write_sales_csv(orders: DataFrame, path: str) -> None:
+def write_sales_csv(orders: DataFrame, path: str, columns: Sequence[str] = ORDER_COLUMNS) -> None:
     """Export orders as RFC 4180 files, each with a header. Nulls and empty text become empty fields."""
-    writer = orders.select(*ORDER_COLUMNS).write.options(**_RFC_4180, emptyValue="")
+    writer = orders.select(*columns).write.options(**_RFC_4180, emptyValue="")
     writer.option("maxRecordsPerFile", _RECORDS_PER_FILE).csv(path)
 
 
