@@ -13,6 +13,7 @@ from tillroll.llm.html_text import main_text, with_main_text
 
 PARAGRAPHS = [prose(1, 70), "Yes.", prose(2, 90), prose(3, 40)]
 ARTICLE = "\n".join(["Title", *PARAGRAPHS])
+FRAGMENTS = [*"<>/=\"'&#; \nx.", *"<!-- <p </p> <a href <td> <li> <h1> </div> <div> <script".split()]
 PARTS = {
     "body": "".join(f"<p>{paragraph}</p>" for paragraph in PARAGRAPHS),
     "broken": "<br><br>".join(PARAGRAPHS),
@@ -45,8 +46,9 @@ def test_the_article_is_found_in_any_layout(layout):
 
 def test_headings_lists_tables_and_boxes_inside_the_article_stay():
     first, last = prose(1, 80), prose(2, 80)
-    page = f"""<article><p>{first}</p><p>Run:</p><div class="code"><pre>x = 1</pre></div><h2>Part</h2><ul><li>one<li>two</ul>
-        <table><tr><td>3<td>4</table><section><p><a href="/">See this</a> too, if you like</p></section><p>{last}</article>"""
+    page = f"""<article><p>{first}</p><p>Run:</p><div class="code"><pre>x = 1</pre></div><h2>Part</h2>
+        <ul><li>one<li>two</ul><table><tr><td>3<td>4</table>
+        <section><p><a href="/">See this</a> too, if you like</p></section><p>{last}</article>"""
     expected = [first, "Run:", "x = 1", "Part", "one", "two", "3", "4", "See this too, if you like", last]
     assert main_text(page).split("\n") == expected
 
@@ -60,18 +62,19 @@ def test_headings_lists_tables_and_boxes_inside_the_article_stay():
         ("<p><b>unclosed<br><p>cut here</", "unclosed\ncut here"),
         ('<p>cut here<a href="/x', "cut here"),
         ("plain text", "plain text"),
+        ("<main><div class='post-header'><h1>A title.</h1></div><div><p>Yes.</div></main>", "A title.\nYes."),
         ("<nav>Menu</nav><article></article><footer>All rights reserved.</footer>", ""),
         (f"<p>&#{'9' * 5000};", "�"),
         ("<div>" * 50_000 + "deep" + "</p>" * 50_000, "deep"),
     ],
-    ids=range(9),
+    ids=range(10),
 )
 def test_markup(page, text):
     assert main_text(page) == text
 
 
 @settings(max_examples=500, deadline=None)
-@given(st.lists(st.sampled_from([*"<>/=\"'&#; \nx.", *"<!-- <p </p> <a href <td> <li> <h1> </div> <div> <script".split()])))
+@given(st.lists(st.sampled_from(FRAGMENTS)))
 def test_any_input_gives_trimmed_blocks(pieces):
     text = main_text("".join(pieces))
     assert not text or all(line and line == " ".join(line.split()) for line in text.split("\n"))
@@ -79,7 +82,8 @@ def test_any_input_gives_trimmed_blocks(pieces):
 
 def test_odd_rows(spark):
     long = [prose(n, 50) for n in range(4000)]
-    rows = [(1, None, None), (2, "u", ""), (None, "u", "<p>é😀"), (3, "u", "x"), (3, "u", "x"), (4, "u", "<p>".join(long))]
+    rows = [(1, None, None), (2, "u", ""), (None, "u", "<p>é😀"), (3, "u", "x"), (3, "u", "x")]
+    rows += [(4, "u", "<p>".join(long))]
     pages = with_clashing_columns(frame(spark, rows, PAGES), "text", "n_chars")
     result = with_main_text(pages).collect()
     assert [row.text for row in result] == ["", "", "é😀", "x", "x", "\n".join(long)]

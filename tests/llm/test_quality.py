@@ -93,8 +93,8 @@ def test_known_distances(spark):
 
 def test_sample_documents_are_measured_right_and_judged_as_labelled(spark, samples):
     directory = str(samples / "sf0.01")
-    judged = queries.document_quality(spark, directory).join(queries.read_table(spark, directory, "documents"), "doc_id")
-    rows = judged.join(queries.read_table(spark, directory, "labels"), "doc_id", "left").collect()
+    docs, labels = (queries.read_table(spark, directory, name) for name in ("documents", "labels"))
+    rows = queries.document_quality(spark, directory).join(docs, "doc_id").join(labels, "doc_id", "left").collect()
     assert all(measures_of(row) == plain_measures(row.text) for row in rows)
     verdicts = Counter((row.quality, row.kept) for row in rows if not row.base_failed)
     assert verdicts[1, False] <= 0.005 * verdicts[1, True] and verdicts[0, True] <= 0.05 * verdicts[0, False]

@@ -87,7 +87,8 @@ def test_sample_documents_fill_eight_equal_shards_and_copies_stay_together(spark
     directory = str(samples / "sf0.01")
     texts = dict(queries.read_table(spark, directory, "documents").select("doc_id", "text").collect())
     rows = queries.resharded_documents(spark, directory).collect()
-    assert sorted(row[:3] for row in rows) == [(n, size_of(texts[n]), zlib.crc32(texts[n].encode())) for n in sorted(texts)]
+    facts = [(doc_id, size_of(text), zlib.crc32(text.encode())) for doc_id, text in texts.items()]
+    assert sorted(row[:3] for row in rows) == sorted(facts)
     even = sum(map(size_of, texts.values())) / 8
     assert shard_sizes(rows, lambda row: row.size) == pytest.approx(dict.fromkeys(range(8), even), rel=0.01)
     assert len({(texts[row.doc_id], row.shard) for row in rows}) == len(set(texts.values()))

@@ -24,7 +24,8 @@ def ranks():
 
 @pytest.fixture(scope="module")
 def whole(ranks):
-    return tiktoken.Encoding("whole", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+    encoding = tiktoken.Encoding("whole", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return encoding.encode_ordinary
 
 
 @pytest.fixture(scope="module")
@@ -64,7 +65,8 @@ def test_sample_documents_are_encoded_once_and_right(spark, samples, whole):
         return hashlib.sha256(text.encode()).hexdigest()
 
     directory = str(samples / "sf0.01")
-    docs = [(row.doc_id, row.text, whole(row.text)) for row in queries.read_table(spark, directory, "documents").collect()]
+    rows = queries.read_table(spark, directory, "documents").collect()
+    docs = [(row.doc_id, row.text, whole(row.text)) for row in rows]
     result = queries.token_round_trip(spark, directory)
     expected = [(doc_id, len(ids), digest(" ".join(map(str, ids))), digest(text)) for doc_id, text, ids in docs]
     assert sorted(result.collect()) == sorted(expected)
@@ -98,9 +100,9 @@ def test_suffix_sums_answer_totals_quantiles_and_limits_per_group(spread_out, ra
         for percent in percents
     }
     assert set(token_counts.truncation_losses(profile, limits, ["source"]).collect()) == {
-        (source, limit, sum(n > limit for n in own), sum(max(0, n - limit) for n in own), sum(min(n, limit) for n in own))
+        (source, limit, sum(n > limit for n in own), sum(own) - kept, kept)
         for source, own in lengths.items()
-        for limit in limits
+        for limit, kept in ((limit, sum(min(n, limit) for n in own)) for limit in limits)
     }
 
 

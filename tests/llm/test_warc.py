@@ -68,7 +68,8 @@ def test_files_are_sorted_rolled_and_as_the_manifest_says(archive):
     assert ids == sorted(ids)
     by_id = {fields["warc-record-id"]: fields for fields in records}
     assert len(by_id) == len(ROWS)
-    assert {by_id[fields["warc-refers-to"]]["warc-type"] for fields in records if "warc-refers-to" in fields} == {"response"}
+    revisited = [by_id[fields["warc-refers-to"]] for fields in records if fields["warc-type"] == "revisit"]
+    assert {fields["warc-type"] for fields in revisited} == {"response"}
 
 
 def test_a_write_over_the_remains_of_a_failed_one_gives_the_same_bytes(spread_out, archive, tmp_path):

@@ -122,7 +122,7 @@ def _tag_paths(elements: list[Element]) -> dict[Element, _Path]:
         if (parent := paths.get(element.parent)) is None:
             continue
         wraps_article = element.has_headline and 2 * element.chars > elements[0].chars
-        is_title_box = element.tag == "header" and parent.is_declared
+        is_title_box = parent.is_declared and (element.tag == "header" or element.has_headline)
         if _is_furniture(element) and not (is_title_box or (wraps_article and element.tag not in FURNITURE_TAGS)):
             continue
         classes = element.attributes.get("class")
@@ -156,7 +156,7 @@ def _fused_scores(sequence: list[_Path]) -> dict[_Path, float]:
     of_area: dict[_Path, tuple[float, ...]] = {}
     for path in dict.fromkeys(sequence):
         of_area[path.area] = tuple(map(max, of_area.get(path.area, (0, 0)), path.ratios()))
-    headed = {path.area for path in sequence if path.is_headline}
+    headed = _areas_under_headlines(sequence)
 
     def boosted(area: _Path) -> list[float]:
         prior = (_DECLARED_PRIOR if area.is_declared else 1) * (_HEADLINE_PRIOR if area in headed else 1)
@@ -174,3 +174,15 @@ def _fused_scores(sequence: list[_Path]) -> dict[_Path, float]:
             ratios = [max(own, (own + pull * around) / (1 + pull)) for own, around in zip(ratios, boosted(outer))]
         scores[path] += math.sqrt(math.prod(ratios)) / path.blocks
     return scores
+
+
+def _areas_under_headlines(sequence: list[_Path]) -> set[_Path]:
+    """The areas of running text that hold a headline, or that come next after one in a box of its own."""
+    running = {path.area for path in sequence if path.tag not in HEADING_TAGS}
+    headed, is_waiting = set(), False
+    for path in sequence:
+        is_waiting |= path.is_headline
+        if is_waiting and path.area in running:
+            headed.add(path.area)
+            is_waiting = False
+    return headed

@@ -129,9 +129,8 @@ class _TileSearch:
 
     def run(self, queries: DataFrame, blocks: DataFrame, groups: int) -> DataFrame:
         """The best hits of every query in every ``block`` that it is sent to."""
-        asking = queries.select(
-            F.pmod(F.xxhash64("vec_id"), F.lit(groups)).cast("int").alias("group"), "block", "vec_id", "embedding", "bar"
-        )
+        own_group = F.pmod(F.xxhash64("vec_id"), F.lit(groups)).cast("int")
+        asking = queries.select(own_group.alias("group"), "block", "vec_id", "embedding", "bar")
         offered = blocks.select(
             F.explode(F.sequence(F.lit(0), F.lit(groups - 1))).alias("group"), "block", "vec_id", "embedding"
         )
