@@ -100,7 +100,7 @@ def _linked_components(sketches: DataFrame, texts: DataFrame, likeness: Likeness
             links = step.store(_confirmed(edges, texts, likeness), "links")
             if not links.isEmpty():
                 components = connected_components(components.union(links))
-            if edges.where(F.col("position") > breadth).isEmpty():
+            if _all_merged(edges.where("more_wait"), components):
                 crowd = crowd.where(F.col("strays") > breadth)
             members = scratch.replace(members, crowd.select("bucket", "doc_id"), "members")
         breadth *= _BREADTH
@@ -112,6 +112,12 @@ def _with_groups(rows: DataFrame, components: DataFrame) -> DataFrame:
     return joined.withColumn("group", F.coalesce("root", "doc_id")).drop("node", "root")
 
 
+def _all_merged(edges: DataFrame, components: DataFrame) -> bool:
+    """Whether the two ``groups`` of every edge have become one."""
+    ends = _with_groups(edges.select("groups", F.explode("groups").alias("doc_id")), components)
+    return ends.groupBy("groups").agg((F.min("group") < F.max("group")).alias("apart")).where("apart").isEmpty()
+
+
 def _unsettled(members: DataFrame, components: DataFrame, scratch: Scratch) -> DataFrame:
     """The members of buckets with several groups, with the bucket's ``size``, ``main`` group and ``strays``."""
     grouped = scratch.store(_with_groups(members.select("bucket", "doc_id"), components), "grouped")
@@ -132,7 +138,8 @@ def _stray_edges(crowd: DataFrame, breadth: int, likeness: Likeness) -> DataFram
     """The edges of stars around some ``breadth`` strays of each bucket, or around all if there are no more.
 
     Edges that sizes or parity bits rule out never leave the join. One link is enough to merge two groups, so
-    only the likeliest edges between them are returned; a ``position`` over ``breadth`` shows that more wait.
+    their edges are dealt into lanes, which spreads them over tasks, and only the likeliest of each lane are
+    returned. ``more_wait`` marks the last edge of a lane that may hold others.
     """
     draw = F.xxhash64("doc_id")
     is_centre = (F.col("group") != F.col("main")) & (F.pmod(draw, F.col("strays")) < breadth)
@@ -159,7 +166,10 @@ def _stray_edges(crowd: DataFrame, breadth: int, likeness: Likeness) -> DataFram
             (differing / (smaller + larger)).alias("distance"),
         )
     )
-    return top_n_per_group(edges.distinct(), ["groups"], breadth + 1, ["distance", "centre", "doc_id"])
+    dealt = edges.distinct().withColumn("lane", F.pmod(F.xxhash64("centre", "doc_id"), F.lit(_BREADTH)))
+    depth = breadth // _BREADTH + 1
+    likeliest = top_n_per_group(dealt, ["groups", "lane"], depth, ["distance", "centre", "doc_id"])
+    return likeliest.withColumn("more_wait", F.col("position") == depth)
 
 
 def _differing_bits(first: Column, second: Column, likeness: Likeness) -> Column:
