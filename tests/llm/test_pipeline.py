@@ -6,13 +6,21 @@ import pytest
 
 import corpus_pipeline
 from tests.llm.building import documents, has_clashing_columns, prose, with_clashing_columns, words_of
+from tests.test_recovery import lose_executor_data
+from tillroll import workspace
 from tillroll.llm import bpe
 
 FOOTER = "Subscribe to our letter and never miss a story."
 OUTPUT_NAMES = ("kept", "n_lines", "size", "copies", "decoded")
 
 
-def test_every_stage_takes_effect(spark, tmp_path):
+def test_every_stage_takes_effect_although_executors_lose_their_data_after_every_step(spark, tmp_path, monkeypatch):
+    def write_and_lose(rows, path, write=workspace._written):
+        table = write(rows, path)
+        lose_executor_data(spark)
+        return table
+
+    monkeypatch.setattr(workspace, "_written", write_and_lose)
     clean = {n: prose(n, 200) for n in range(60)}
     rows = [(n, f"{text}\n{FOOTER}", "en", "abc"[n % 3]) for n, text in clean.items()]
     # Junk, an exact copy and a near copy, made up for the test.

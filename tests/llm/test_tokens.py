@@ -53,7 +53,8 @@ def test_odd_rows_come_back_from_their_ids(spark, ranks, whole):
     result = bpe.with_decoded(bpe.with_token_ids(docs, ranks), ranks).collect()
     assert len(result) == len(rows) and all(map(has_clashing_columns, result))
     assert all(row.token_ids == whole(row.text or "") and row.decoded.decode() == (row.text or "") for row in result)
-    assert bpe.with_round_trip(docs, ranks).collect() == result
+    both = bpe.with_round_trip(docs, ranks)
+    assert both.collect() == result and "Exchange" not in physical_plan(both)
     assert bpe.with_round_trip(docs.limit(0), ranks).collect() == []
 
     lists = frame(spark, [(None,), ([None, ranks[b"a"], ranks[b"\xff"]],)], "token_ids array<int>")
@@ -70,7 +71,7 @@ def test_sample_documents_are_encoded_once_and_right(spark, samples, whole):
     result = queries.token_round_trip(spark, directory)
     expected = [(doc_id, len(ids), digest(" ".join(map(str, ids))), digest(text)) for doc_id, text, ids in docs]
     assert sorted(result.collect()) == sorted(expected)
-    assert physical_plan(result).count("encode(") == 1 and "Exchange" not in physical_plan(result)
+    assert physical_plan(result).partition("Initial Plan")[0].count("encode(") == 1
 
     profile = queries.token_length_profile(spark, directory).collect()
     assert {row.n_tokens: row.n_documents for row in profile} == Counter(len(ids) for *_, ids in docs)

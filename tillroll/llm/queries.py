@@ -16,11 +16,14 @@ from tillroll.workspace import scratch_path
 
 # The weights that the sources get in turn, in the order of their names.
 SOURCE_WEIGHTS = (1, 2, 3)
+_ROW_GROUP_BYTES = 128 << 20
 
 
 def read_table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
-    """One of the corpus tables."""
-    return spark.read.parquet(f"{sf_dir}/{name}.parquet")
+    """One of the corpus tables. A lone small file, which a single task would have to work through, is dealt out."""
+    table = spark.read.parquet(f"{sf_dir}/{name}.parquet")
+    first = table.select(table.metadataColumn("_metadata").file_size).first() if len(table.inputFiles()) == 1 else None
+    return table.repartition(spark.sparkContext.defaultParallelism) if first and first[0] <= _ROW_GROUP_BYTES else table
 
 
 def shared_line_removal(spark: SparkSession, sf_dir: str) -> DataFrame:
