@@ -114,7 +114,7 @@ def test_generated_sales_follow_the_documented_distributions(spark):
 def test_columns_are_found_by_header_name_in_any_order(spark, tmp_path):
     texts = [HEADER, line(product_id="007", quantity=2), line(product_id="7", quantity=3)]
     (tmp_path / "plain.csv").write_text("\n".join(texts))
-    (tmp_path / "reversed.csv").write_text("\n".join(",".join(text.split(",")[::-1]) for text in texts))
+    (tmp_path / "reversed.csv").write_text("\r\n".join(",".join(text.split(",")[::-1]) for text in texts))
     by_position = files.read_sales_csv(spark, f"{tmp_path}/plain.csv").drop("damaged")
     assert rows_of(files.read_sales_by_header(spark, str(tmp_path))) == rows_of(by_position.union(by_position))
     inferred = files.read_sales_by_header(spark, str(tmp_path), infer=True).select("product_id", "price", "quantity")

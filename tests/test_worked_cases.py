@@ -87,7 +87,8 @@ def test_trailing_totals_span_calendar_days(shop):
 def test_exactly_five_times_the_baseline_is_no_spike(shop):
     sales = [("P1", 0, 56), ("P1", 28, 10), ("P2", 0, 56), ("P2", 28, 11), ("P3", 0, 9)]
     ask = shop(*({"product_id": name, "order_date": DAY + timedelta(day), "quantity": n} for name, day, n in sales))
-    assert ask("daily_product_spikes", "product_id", "units", "baseline") == [("P1", 56, 0), ("P2", 11, 2), ("P2", 56, 0)]
+    found = ask("daily_product_spikes", "product_id", "units", "baseline")
+    assert found == [("P1", 56, 0), ("P2", 11, 2), ("P2", 56, 0)]
 
 
 def test_case_and_padding_make_no_conflict_but_accents_do(shop):

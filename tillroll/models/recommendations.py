@@ -56,11 +56,12 @@ def _pulls(purchases: DataFrame, catalogue: DataFrame) -> DataFrame:
     """Each product's ``pull`` towards every ``neighbour``: the share of its buyers who took both, beyond luck."""
     baskets = find_baskets(purchases)
     by_chance = F.col("a_baskets").cast("double") * F.col("b_baskets") / baskets.count
+    both_ways = F.stack(F.lit(2), "a", "a_baskets", "b", "b", "b_baskets", "a")
     return (
         shared_baskets(baskets, min_shared=2)
         .withColumn("excess", F.col("shared") - by_chance - F.sqrt(by_chance) - 1)
         .where(F.col("excess") > 0)
-        .select("excess", F.stack(F.lit(2), "a", "a_baskets", "b", "b", "b_baskets", "a").alias("own", "votes", "other"))
+        .select("excess", both_ways.alias("own", "votes", "other"))
         .join(catalogue, F.col("other") == F.col("product_id"))
         .select(
             F.col("own").alias("product_id"),

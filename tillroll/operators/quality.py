@@ -34,7 +34,9 @@ def amount_audit(orders: DataFrame) -> DataFrame:
 
 def column_profile(orders: DataFrame) -> DataFrame:
     """Per order column: its nulls, its exact distinct values and the values outside its domain, from one scan."""
-    cells = [F.struct(F.col(name).cast("string").alias("value"), _in_domain(name).alias("ok")) for name in ORDER_COLUMNS]
+    cells = [
+        F.struct(F.col(name).cast("string").alias("value"), _in_domain(name).alias("ok")) for name in ORDER_COLUMNS
+    ]
     values = orders.select(F.posexplode(F.array(*cells)).alias("index", "cell")).select("index", "cell.*")
     every_column = orders.sparkSession.range(len(ORDER_COLUMNS), numPartitions=1).toDF("index")
     return (

@@ -14,6 +14,8 @@ STARTUP_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Micro-batches and iterations repeat their plans, and shouldn't have to compile them again.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Every stream runs in a session of its own, and isolating sessions would keep them from sharing that code.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every column expression slows down the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -93,15 +93,16 @@ def read_sales_by_header(spark: SparkSession, path: str, infer: bool = False) ->
     trimmed. With ``infer``, all values decide the types of the columns that aren't declared as text.
     """
     places = [f"field_{number}" for number in range(len(ORDER_COLUMNS))]
-    texts = spark.read.schema(", ".join(f"{place} string" for place in places))
-    records = texts.options(**_RFC_4180 | {"header": False}, multiLine=True, recursiveFileLookup=True).csv(path).select(
+    texts = spark.read.schema(", ".join(f"{place} string" for place in places)).options(**_RFC_4180)
+    records = texts.csv(path, header=False, multiLine=True, recursiveFileLookup=True).select(
         F.col("_metadata.file_path").alias("file"),
         F.monotonically_increasing_id().alias("number"),
-        F.array(*places).alias("fields"),
+        # A record that ends in CR LF leaves the CR on its last field.
+        F.array(*places[:-1], F.regexp_replace(places[-1], r"\r\z", "")).alias("fields"),
     )
     records = stored(records, "records")
     headers = records.groupBy("file").agg(F.min("number").alias("first"), F.min_by("fields", "number").alias("names"))
-    names = F.transform("names", lambda name: F.btrim(name, F.lit("\ufeff\r ")))
+    names = F.transform("names", lambda name: F.btrim(name, F.lit("\ufeff ")))
     indexes = F.transform(F.lit(list(ORDER_COLUMNS)), lambda name: F.array_position(names, name) - 1)
     headers = stored(headers.select("file", "first", indexes.alias("indexes")), "headers")
     if faulty := headers.where(F.array_contains("indexes", -1)).first():
