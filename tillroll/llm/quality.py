@@ -221,7 +221,7 @@ def _common_words(texts: DataFrame, how_many: int) -> DataFrame:
         .select("lang", "weight", F.explode_outer("words").alias("word"))
         .where(F.length("word") <= _LONGEST_COMMON_WORD)
         .groupBy("lang", "word")
-        .agg((F.sum(F.col("weight").cast("double")) / 1e9).alias("weight"))
+        .agg((F.sum("weight") / 1e9).alias("weight"))
     )
     best = top_n_per_group(weights, ["lang"], how_many, largest_first("weight", "word"))
     ranked = F.sort_array(F.collect_list(F.struct("position", "word", "weight")))
