@@ -21,6 +21,10 @@ PARTS = {
     "links": "<ul>" + "".join(f'<li><a href="/{n}">{prose(n, 6)}</a>' for n in range(30)) + "</ul>",
     "note": prose(4, 25),
     "replies": "".join(f"<div><b>Reader {n}</b><p>{prose(n, 45)}</p></div>" for n in range(10, 22)),
+    "talk": "".join(f"<p>{prose(n, 80)}</p>" for n in range(30, 60)),
+    "teasers": "".join(f'<article><h2><a href="/{n}">More</a></h2><p>{prose(n, 45)}</article>' for n in range(6)),
+    "opening": "".join(f"<p>{paragraph}</p>" for paragraph in PARAGRAPHS[:2]),
+    "rest": "".join(f"<p>{paragraph}</p>" for paragraph in PARAGRAPHS[2:]),
 }
 LAYOUTS = {
     "semantic": """<header><h1>Site</h1></header><nav>{links}</nav><main><article><header><h1>Title</h1></header>{body}
@@ -36,6 +40,17 @@ LAYOUTS = {
     "table": """<table><tr><td>{links}<p>{note}<td><h1>Title</h1>{broken}<tr><td colspan=2>{note}</table>""",
     "one form": """<form><div>{links}</div><div><h1>Title</h1>{body}</div><button>Send</button></form>""",
     "flat": """{links}<div>{note}</div><h1>Title</h1>{body}<div>{note}</div>""",
+    "teasers": """<main><article><h1>Title</h1>{body}</article>{teasers}<div class="c1">{talk}</div></main>""",
+    "comments under a heading": """<div><h2>Title</h2>{body}</div><div><h3>30 Comments</h3>{talk}</div>""",
+    "comments in the article": """<article><h1>Title</h1>{body}<section><h3>Your say</h3>{replies}</section>""",
+    "classes of state": """<div class="page with-sidebar"><div class="post category-social has-comments">
+        <h2>Title</h2>{body}</div><div class="sidebar">{talk}</div></div>""",
+    "split by an advert": """<div><h1>Title</h1><div class="c1">{opening}</div><div class="ad">{note}</div>
+        <div class="c2">{rest}</div></div>""",
+    "coded advert": """<article><h1>Title</h1>{opening}<div class="c1">Buy now.</div>{rest}</article>""",
+    "boxed rest": """<article><h1>Title</h1>{opening}<div><div class="c1">{rest}</div></div></article>""",
+    "title in a header": """<div><header><h1>Title</h1></header>{body}<h3>Read next</h3>{links}</div>""",
+    "fallbacks": """<article><h1>Title</h1>{body}<p aria-hidden="true">{note}</p><video>No video.</video></article>""",
 }
 
 
@@ -53,6 +68,21 @@ def test_headings_lists_tables_and_boxes_inside_the_article_stay():
     assert main_text(page).split("\n") == expected
 
 
+def test_chapters_stay_whatever_their_headings_say():
+    page = f"""<article><h1>Title</h1><p>{prose(1, 400)}<h2 id="related-work">Related work</h2><p>Little.
+        <section id="social-impact" class="part"><h2>Social impact</h2><p>None.</section>
+        <pre><code>x = 1 <span class="comment"># one</span></code><button>Copy</button></pre>
+        <section id="newsletter"><h2>Newsletter</h2><p>Sign up.</section></article>"""
+    expected = ["Title", prose(1, 400), "Related work", "Little.", "Social impact", "None.", "x = 1 # one"]
+    assert main_text(page).split("\n") == expected
+
+
+@pytest.mark.parametrize("lead", ["<p>In short.</p>", '<div class="c1"><p>In short.</p></div>'])
+def test_a_short_lead_stays_above_a_long_text(lead):
+    text = main_text(f'<article><h1>Title</h1>{lead}<div class="c2">{PARTS["talk"]}</div></article>')
+    assert text.split("\n") == ["Title", "In short.", *(prose(n, 80) for n in range(30, 60))]
+
+
 @pytest.mark.parametrize(
     ("page", "text"),
     [

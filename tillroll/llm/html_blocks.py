@@ -39,20 +39,33 @@ _ENDLESS_NUMBER = re.compile(r"&#\d{100,}")
 
 @dataclass(eq=False)
 class Element:
-    """An element, with the ``blocks`` and the ``chars`` of text in it and whether it holds the page's headline."""
+    """An element, with what it holds: how many ``blocks`` and ``chars``, the ``first`` block, and any headline."""
 
     tag: str
     attributes: dict[str, str]
     parent: "Element | None"
+    in_code: bool = False
+    first: "Block | None" = None
     blocks: int = 0
     chars: int = 0
     has_headline: bool = False
 
+    @property
+    def landmark(self) -> str | None:
+        """``article`` or ``main``, if the element declares itself so by its tag or role."""
+        return next((name for name in ("article", "main") if name in (self.tag, self.attributes.get("role"))), None)
+
+    @property
+    def heading(self) -> str:
+        """The heading that the element opens with; empty if it opens with anything else."""
+        return self.first.text if self.first and self.first.element.tag in HEADING_TAGS else ""
+
 
 @dataclass
 class Block:
-    """Text that stands on its own line, and how many of its characters are inside links."""
+    """Text that stands on its own line, its ``number`` in the page, and how many of its characters are in links."""
 
+    number: int
     element: Element
     text: str
     link_chars: int
@@ -105,7 +118,8 @@ class BlockParser:
             self._end(inner)
 
         _, block, in_link, skipped = self._stack[-1]
-        element = Element(tag, {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(source)}, block)
+        attributes = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(source)}
+        element = Element(tag, attributes, block, in_code=self._open["pre"] + self._open["code"] > 0)
         if tag in BLOCK_TAGS:
             self.elements.append(element)
             self._stack.append((tag, element, in_link, skipped))
@@ -132,5 +146,8 @@ class BlockParser:
             element = self._stack[-1][1]
             element.blocks += 1
             element.chars += len(text)
-            self.blocks.append(Block(element, text, min(self._link_chars, len(text))))
+            self.blocks.append(Block(len(self.blocks), element, text, min(self._link_chars, len(text))))
+            while element and not element.first:
+                element.first = self.blocks[-1]
+                element = element.parent
         self._pieces, self._link_chars = [], 0

@@ -9,6 +9,7 @@ A page needs nothing but itself, so nothing is shuffled.
 
 import math
 import re
+from collections import Counter
 from dataclasses import dataclass, field
 
 import pyarrow as pa
@@ -18,26 +19,20 @@ from pyspark.sql import functions as F
 from tillroll.llm.batches import limit_batch_bytes
 from tillroll.llm.columns import or_empty
 from tillroll.llm.html_blocks import HEADING_TAGS, Block, BlockParser, Element
+from tillroll.llm.html_furniture import is_furniture, outside_furniture
 
-# The tags, roles and parts of class names or ids by which a page itself says that something isn't its article.
-FURNITURE_TAGS = frozenset("aside button dialog footer header label menu nav select svg template".split())
-FURNITURE_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog menu navigation search".split())
-FURNITURE_NAMES = frozenset(
-    """ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie cookies
-    copyright footer header masthead menu modal nav navbar navigation newsletter notice pagination popup promo
-    related replies reply share sidebar social sponsor sponsored subscribe widget""".split()
-)
 # The elements that divide a page into areas. Paragraphs, lists and quotations only shape the text within one.
 LAYOUT_TAGS = frozenset("article aside body center div footer form main nav section td".split())
 
 _PUNCTUATION = re.compile(r"[.,;:!?。，、；：！？]")
-_NAME_PART = re.compile(r"[A-Z]?[a-z]+")
-_HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # A Gaussian kernel over the blocks that are one and two places away.
 _NEIGHBOUR_WEIGHTS = {offset: math.exp(-(offset**2) / 2) for offset in (-2, -1, 1, 2)}
 _NESTED_KINSHIP = 0.5
 _DECLARED_PRIOR = 8
 _HEADLINE_PRIOR = 4
+_UNDECLARED_STORY_PRIOR = 2
+# So many boxes of one kind side by side are a list, as of comments or teasers.
+_LIST_LENGTH = 3
 
 
 def with_main_text(pages: DataFrame, threshold: float = 0.4) -> DataFrame:
@@ -59,8 +54,8 @@ def with_main_text(pages: DataFrame, threshold: float = 0.4) -> DataFrame:
 
 def main_text(page: str, threshold: float = 0.4) -> str:
     """The article of one page."""
-    parsed = BlockParser(_is_furniture).parse(page)
-    paths = _tag_paths(parsed.elements)
+    parsed = BlockParser(is_furniture).parse(page)
+    paths = _tag_paths(outside_furniture(parsed.elements))
     nodes = [(block, paths[block.element]) for block in parsed.blocks if block.element in paths]
     for block, path in nodes:
         path.add(block)
@@ -73,16 +68,29 @@ def main_text(page: str, threshold: float = 0.4) -> str:
     above = [index for index in range(content[0] if content else 0) if nodes[index][1].is_headline]
     if not any(nodes[index][1].tag == "h1" for index in content):
         content = above[-1:] + content
-    return "\n".join(nodes[index][0].text for index in content)
+    blocks = [nodes[index][0] for index in content]
+    while len(blocks) > 1 and _heads_more(blocks[-1]):
+        blocks.pop()
+    return "\n".join(block.text for block in blocks)
+
+
+def _heads_more(block: Block) -> bool:
+    """Whether a block is a heading with more after it in its box. At the end of the text, it heads what was cut."""
+    box = block.element.parent
+    return block.element.tag in HEADING_TAGS and block.number < box.first.number + box.blocks - 1
 
 
 @dataclass(eq=False)
 class _Path:
-    """A path from the root with the totals of the blocks at its end. ``area`` is its last layout step."""
+    """A path from the root with the totals of the blocks at its end. ``area`` is its last layout step.
+
+    ``story_prior`` is above 1 for a path that runs through the box of the headline, and through no list in it.
+    """
 
     tag: str
     parent: "_Path | None"
-    is_declared: bool
+    is_declared: bool = False
+    story_prior: int = 1
     area: "_Path | None" = None
     blocks: int = 0
     chars: int = 0
@@ -111,61 +119,74 @@ class _Path:
 
 
 def _tag_paths(elements: list[Element]) -> dict[Element, _Path]:
-    """The path of every element outside the page's furniture.
+    """The path of every element.
 
-    A step is a tag with its classes. Boxes of several blocks that have no class are told apart by position.
+    A step is a tag with its classes. The story, and boxes of several blocks that have no class, are told apart
+    by position. If the story is an ``article`` element, no other part of the page counts as declared.
     """
-    root = _Path("body", None, False)
+    page, *inner = elements
+    story = _story(elements)
+    is_article = story is not None and story.landmark == "article"
+    alike = Counter((element.parent, element.tag, element.attributes.get("class")) for element in inner)
+    root = _Path("body", None)
     root.area = root
-    paths, known = {elements[0]: root}, {}
-    for element in elements[1:]:
-        if (parent := paths.get(element.parent)) is None:
-            continue
-        wraps_article = element.has_headline and 2 * element.chars > elements[0].chars
-        is_title_box = parent.is_declared and (element.tag == "header" or element.has_headline)
-        if _is_furniture(element) and not (is_title_box or (wraps_article and element.tag not in FURNITURE_TAGS)):
-            continue
-        classes = element.attributes.get("class")
-        is_chapter = element.tag == "section" and parent.is_declared and not classes
-        is_data_cell = element.tag == "td" and element.blocks == 1 and parent.area is not root
-        is_area = element.tag in LAYOUT_TAGS and not (is_chapter or is_data_cell)
-        step = (parent, element.tag, element if is_area and not classes and element.blocks > 1 else classes)
+    paths, known = {page: root}, {}
+    for element in inner:
+        parent, classes = paths[element.parent], element.attributes.get("class")
+        is_area = _is_area(element, parent)
+        by_position = element is story or (is_area and not classes and element.blocks > 1)
+        step = (parent, element.tag, element if by_position else classes)
         if step not in known:
-            declared = element.tag in ("article", "main") or element.attributes.get("role") in ("article", "main")
-            known[step] = _Path(element.tag, parent, parent.is_declared or declared)
-            known[step].area = known[step] if is_area else parent.area
+            declares = element is story if is_article else element.landmark is not None
+            path = known[step] = _Path(element.tag, parent, parent.is_declared or declares)
+            path.area = path if is_area else parent.area
+            if element is story:
+                path.story_prior = _HEADLINE_PRIOR if is_article else _UNDECLARED_STORY_PRIOR
+            elif not is_area or alike[element.parent, element.tag, classes] < _LIST_LENGTH:
+                path.story_prior = parent.story_prior
         paths[element] = known[step]
     return paths
 
 
-def _is_furniture(element: Element) -> bool:
-    attribute = element.attributes.get
-    if "hidden" in element.attributes or _HIDDEN_STYLE.search(attribute("style", "")):
-        return True
-    names = map(str.lower, _NAME_PART.findall(f"{attribute('class', '')} {attribute('id', '')}"))
-    by_tag = element.tag in FURNITURE_TAGS or element.tag == "form"
-    return by_tag or attribute("role") in FURNITURE_ROLES or not FURNITURE_NAMES.isdisjoint(names)
+def _story(elements: list[Element]) -> Element | None:
+    """The ``article`` element that holds a headline, or else the smallest box with the last headline and more."""
+    headed = [element for element in elements[1:] if element.has_headline and element.blocks > 1]
+    articles = [element for element in headed if element.landmark == "article"]
+    boxes = [element for element in headed if element.tag in LAYOUT_TAGS]
+    return max(articles or boxes[-1:], key=lambda element: element.chars, default=None)
+
+
+def _is_area(element: Element, parent: _Path) -> bool:
+    """Layout elements open an area, but for the chapters of a declared article and the cells of a table of data."""
+    is_titled = parent.story_prior == _HEADLINE_PRIOR and element.heading and not element.first.link_chars
+    is_chapter = element.tag == "section" and parent.is_declared and (is_titled or "class" not in element.attributes)
+    is_data_cell = element.tag == "td" and element.blocks == 1 and parent.area.parent is not None
+    return element.tag in LAYOUT_TAGS and not (is_chapter or is_data_cell)
 
 
 def _fused_scores(sequence: list[_Path]) -> dict[_Path, float]:
     """The score of every path, given the paths of the blocks in page order.
 
-    A path first takes on the best ratios of its area, which lifts an article's headings and lists. A box nested
-    in an area then gains from that area's blocks around it. The two ratios are fused by their geometric mean.
+    A path first takes on the best ratios of its area, which lifts an article's headings and lists, and the lead
+    of an ``article`` element takes on the best of that element. Code, a quotation or the like in a box of its own
+    then gains from the blocks around the box. The two ratios are fused by their geometric mean.
     """
     of_area: dict[_Path, tuple[float, ...]] = {}
     for path in dict.fromkeys(sequence):
         of_area[path.area] = tuple(map(max, of_area.get(path.area, (0, 0)), path.ratios()))
     headed = _areas_under_headlines(sequence)
+    of_article = [ratios for area, ratios in of_area.items() if area.story_prior == _HEADLINE_PRIOR]
+    for lead in headed & {path.area for path in sequence if path.tag == "p" and path.story_prior == _HEADLINE_PRIOR}:
+        of_area[lead] = tuple(map(max, zip(of_area[lead], *of_article)))
 
     def boosted(area: _Path) -> list[float]:
-        prior = (_DECLARED_PRIOR if area.is_declared else 1) * (_HEADLINE_PRIOR if area in headed else 1)
+        prior = (_DECLARED_PRIOR if area.is_declared else 1) * (_HEADLINE_PRIOR if area in headed else area.story_prior)
         return [prior * ratio for ratio in of_area[area]]
 
     scores = dict.fromkeys(sequence, 0.0)
     for index, path in enumerate(sequence):
         ratios = boosted(path.area)
-        if (outer := path.area.parent and path.area.parent.area) in of_area:
+        if path is not path.area and (outer := path.area.parent and path.area.parent.area) in of_area:
             pull = _NESTED_KINSHIP * sum(
                 weight
                 for offset, weight in _NEIGHBOUR_WEIGHTS.items()
