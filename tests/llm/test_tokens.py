@@ -2,6 +2,7 @@
 
 import hashlib
 import math
+import random
 from collections import Counter
 
 import pytest
@@ -47,6 +48,27 @@ def test_runs_without_a_firm_cut(ranks, whole, unit):
     assert bpe.TreeCodec(ranks).encode(text).ids == whole(text)
 
 
+@pytest.mark.parametrize("leaf_size", [7, 150, 1024])
+def test_seams_inside_and_between_long_matches(ranks, whole, leaf_size):
+    draw, codec = random.Random(leaf_size), bpe.TreeCodec(ranks, leaf_size)
+    alphabets = ["ACGT", "a", "lrves", "0123456789", " ", " \n\t", "-=*'.", "'", "漢字かな", "é😀", "\x1c\x85 "]
+
+    def run():
+        letters = draw.choices(draw.choice(alphabets), k=draw.choice([1, 2, 130, 140, 300, 1500]))
+        return draw.choice(["", " ", "'", "'l"]) + "".join(letters)
+
+    for _ in range(200):
+        text = run() + run() + run()
+        assert codec.encode(text).ids == whole(text)
+
+
+def test_a_long_match_is_merged_again_only_near_its_seams(ranks, whole, monkeypatch):
+    text, codec, windows = "".join(random.Random(0).choices("ACGT", k=30_000)), bpe.TreeCodec(ranks), []
+    monkeypatch.setattr(codec, "_merge", lambda piece, merge=codec._merge: windows.append(piece) or merge(piece))
+    assert codec.encode(text).ids == whole(text)
+    assert 0 < sum(map(len, windows)) < len(text) / 10
+
+
 def test_odd_rows_come_back_from_their_ids(spark, ranks, whole):
     rows = [(1, None), (2, ""), (None, "no id"), (3, "twice\x00😀"), (3, "twice\x00😀"), (4, prose(1, 200_000))]
     docs = with_clashing_columns(documents(spark, rows), "token_ids", "decoded")

@@ -8,6 +8,11 @@ A join has to encode only a window around the seam again. No match of the split
 white space, a letter before a non-letter or a digit before a non-digit. The pattern never looks behind, and
 looks ahead only after white space. At such a *firm cut* the text therefore splits the same way whatever stands
 further left or right, and since merges stay inside a match, the tokens beyond the cut can't change.
+
+Inside one long match, such as a gene sequence or a script without spaces, there is no such cut. But a row of
+tokens is the encoding of its bytes exactly if every two neighbours encode to themselves: the first merge across
+two of them would also happen with those two alone. So ever more tokens around the seam are merged again, and
+once the outermost two come out unchanged, all neighbours are proven and the tokens outside stand.
 """
 
 import base64
@@ -36,6 +41,10 @@ DEFAULT_VOCABULARY = "byte_bpe_50k.tiktoken"
 LEAF_SIZE = 1024
 # tiktoken's time can grow with the square of a match's length, and its stack with the length.
 _LONGEST_PLAIN_WINDOW = 8192
+_ONE_KIND = regex.compile(r"\p{L}++|\p{N}++|\s++|[^\s\p{L}\p{N}]++")
+# At most so many characters at an end of a run of one kind belong to another match, as the letters of 'll do.
+_RUN_FRINGE = 2
+_WINDOW_GROWTH = 4
 
 
 def load_ranks(path: str | None = None) -> dict[bytes, int]:
@@ -89,10 +98,10 @@ def with_round_trip(docs: DataFrame, ranks: Ranks, leaf_size: int = LEAF_SIZE) -
     @F.arrow_udf("token_ids array<int>, decoded binary")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         codec = TreeCodec(vocabulary.value, leaf_size)
-        tokens = {rank: token for token, rank in vocabulary.value.items()}
         for texts in batches:
             ids = _encode_batch(texts, codec)
-            yield pa.StructArray.from_arrays([ids, _decode_batch(ids, tokens, leaf_size)], ["token_ids", "decoded"])
+            decoded = _decode_batch(ids, codec.tokens, leaf_size)
+            yield pa.StructArray.from_arrays([ids, decoded], ["token_ids", "decoded"])
 
     both = docs.withColumn("token_ids", encode(or_empty("text")))
     return both.withColumns({name: F.col("token_ids")[name] for name in ("token_ids", "decoded")})
@@ -119,7 +128,9 @@ class TreeCodec:
     def __init__(self, ranks: Ranks, leaf_size: int = LEAF_SIZE):
         self._ranks = ranks
         self._leaf_size = leaf_size
-        self._token_bytes = {rank: len(token) for token, rank in ranks.items()}
+        self.tokens = {rank: token for token, rank in ranks.items()}
+        # A match that is itself a token is taken whole and not merged, so it must be longer than any.
+        self._margin = max(map(len, ranks)) + _RUN_FRINGE
         self._plain = tiktoken.Encoding("leaves", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
     def encode(self, text: str) -> Encoded:
@@ -130,18 +141,38 @@ class TreeCodec:
         return self.join(self.encode(text[:middle]), self.encode(text[middle:]))
 
     def join(self, left: Encoded, right: Encoded) -> Encoded:
+        """The encoding of both texts in a row."""
+        return Encoded(left.text + right.text, self._join_in_match(left, right) or self._join_at_cuts(left, right))
+
+    def _join_in_match(self, left: Encoded, right: Encoded) -> list[int] | None:
+        """Grow each side of a window until its outer token stands; None if that comes near an end of the match."""
+        back = ahead = 1
+        while True:
+            tail, head = decode_ids(left.ids[-back:], self.tokens), decode_ids(right.ids[:ahead], self.tokens)
+            before, after = len(tail) + self._margin, len(head) + self._margin
+            around = left.text[-before:] + right.text[:after]
+            if len(around) < before + after or not _ONE_KIND.fullmatch(around):
+                return None
+            merged = self._merge(tail + head)
+            left_stands, right_stands = merged[0] == left.ids[-back], merged[-1] == right.ids[ahead - 1]
+            if left_stands and right_stands:
+                return left.ids[:-back] + merged + right.ids[ahead:]
+            back *= 1 if left_stands else _WINDOW_GROWTH
+            ahead *= 1 if right_stands else _WINDOW_GROWTH
+
+    def _join_at_cuts(self, left: Encoded, right: Encoded) -> list[int]:
         """Grow a window from the seam until each side meets a firm cut or the text's end, and encode it again."""
         start = next((at for at in range(len(left.text) - 1, 0, -1) if _is_firm_cut(left.text, at)), 0)
         end = next((at for at in range(1, len(right.text)) if _is_firm_cut(right.text, at)), len(right.text))
         tail, head = left.text[start:], right.text[:end]
         before = left.ids[: len(left.ids) - self._tokens_covering(tail, reversed(left.ids))]
         after = right.ids[self._tokens_covering(head, right.ids) :]
-        return Encoded(left.text + right.text, before + self._encode_window(tail + head) + after)
+        return before + self._encode_window(tail + head) + after
 
     def _tokens_covering(self, text: str, ids: Iterable[int]) -> int:
         ids, missing, count = iter(ids), len(text.encode()), 0
         while missing > 0:
-            missing -= self._token_bytes[next(ids)]
+            missing -= len(self.tokens[next(ids)])
             count += 1
         return count
 
