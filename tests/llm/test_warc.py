@@ -100,3 +100,13 @@ def test_no_pages(spark, tmp_path):
 def test_sample_pages_match_sql(spark, samples):
     expected = run_sql(queries.PAGE_ARCHIVE_ROUND_TRIP_SQL, samples / "sf0.01", "pages")
     assert_same_table(queries.page_archive_round_trip(spark, str(samples / "sf0.01")).toArrow(), expected)
+
+
+@pytest.mark.parametrize("count", [0, 7])
+def test_restored_pages_have_the_payloads_that_revisits_stand_for(spread_out, tmp_path, count):
+    shared = "<p>é😀" * 30
+    rows = [(None, "t", shared), (1, "u", shared), (1, "u", shared), (2, None, shared), (3, "v", "x"), (4, "w", "x")]
+    rows = [*rows, (5, "y", None)][:count]
+    warc.write_archive(frame(spread_out, rows, PAGES), str(tmp_path))
+    restored = [tuple(row) for row in warc.restore_pages(spread_out, str(tmp_path)).collect()]
+    assert sorted(restored, key=str) == sorted([(page_id, url, html or "") for page_id, url, html in rows], key=str)

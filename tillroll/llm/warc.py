@@ -27,7 +27,7 @@ from tillroll.filesystem import Folder
 from tillroll.llm import warc_records
 from tillroll.llm.batches import BATCH_BYTES, limit_batch_bytes
 from tillroll.llm.columns import or_empty, range_number
-from tillroll.workspace import Scratch
+from tillroll.workspace import Scratch, stored
 
 MANIFEST_COLUMNS = "file string, shard int, records long, bytes long, sha256 string, first_id long, last_id long"
 _SAMPLES_PER_SHARD = 32
@@ -108,6 +108,18 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
     return one_file_each.mapInArrow(read, warc_records.RECORD_COLUMNS)
 
 
+def restore_pages(spark: SparkSession, path: str) -> DataFrame:
+    """``page_id``, ``url`` and ``html`` of every record, with each revisit given the payload that it stands for.
+
+    Null ``html`` comes back empty. The files are read once, into a table, so that Spark can split a hot payload.
+    """
+    records = stored(read_archive(spark, path), "records")
+    responses = records.where(F.col("record_type") == "response")
+    revisits = records.where(F.col("record_type") == "revisit").drop("payload")
+    pages = responses.unionByName(revisits.join(responses.select("payload_digest", "payload"), "payload_digest"))
+    return pages.select("page_id", "url", F.col("payload").cast("string").alias("html"))
+
+
 def _sorted_records(pages: DataFrame, layout: ArchiveLayout, scratch: Scratch) -> DataFrame:
     """The pages in the order of writing, each with its ``shard`` and, if it is a revisit, its ``original``.
 
