@@ -1,17 +1,10 @@
 """Batch and streaming sales analytics. Exits with 0 on success, 1 on failure and 2 on wrong arguments."""
 
 import argparse
-import logging
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
-
 from tillroll.cli import batch, live
-from tillroll.session import build_session
-
-log = logging.getLogger("tillroll")
-
-_INTERRUPTED = 130
+from tillroll.cli.common import run_command
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -25,16 +18,4 @@ def build_parser() -> argparse.ArgumentParser:
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return its exit status."""
-    arguments = build_parser().parse_args(argv)
-    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
-    try:
-        arguments.run(build_session(f"tillroll {arguments.command}"), arguments)
-    except KeyboardInterrupt:
-        return _INTERRUPTED
-    except (OSError, AnalysisException) as error:
-        log.error("%s failed: %s", arguments.command, error)
-        return 1
-    except Exception:
-        log.exception("%s failed", arguments.command)
-        return 1
-    return 0
+    return run_command(build_parser().parse_args(argv))

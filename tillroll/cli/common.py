@@ -1,11 +1,18 @@
-"""Declaring a command, and showing its result."""
+"""Declaring a command, running it, and showing its result."""
 
+import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Mapping
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from tillroll.session import build_session
+
+log = logging.getLogger("tillroll")
+
 SHOWN_ROWS = 100
+_INTERRUPTED = 130
 
 
 def add_command(commands, name: str, run: Callable[[SparkSession, Namespace], None], **paths: str) -> ArgumentParser:
@@ -17,6 +24,22 @@ def add_command(commands, name: str, run: Callable[[SparkSession, Namespace], No
     return parser
 
 
+def run_command(arguments: Namespace) -> int:
+    """Run the command that the parsed arguments name, log any failure, and return the exit status."""
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    try:
+        arguments.run(build_session(f"tillroll {arguments.command}"), arguments)
+    except KeyboardInterrupt:
+        return _INTERRUPTED
+    except (OSError, AnalysisException) as error:
+        log.error("%s failed: %s", arguments.command, error)
+        return 1
+    except Exception:
+        log.exception("%s failed", arguments.command)
+        return 1
+    return 0
+
+
 def show(title: str, rows: DataFrame) -> None:
     """Print a table for a person to read. Spark says so if there are more rows than it shows."""
     print(title)
