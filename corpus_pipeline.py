@@ -4,16 +4,27 @@ Each stage takes a session, the documents that the stage before it kept, and the
 result is written as Parquet and read again, so a lost executor never costs more than part of one stage.
 
 An empty table passes through all stages. Columns besides those of the documents are carried along unchanged.
+
+As a program, ``corpus_pipeline.py TABLES OUTPUT`` keeps every stage's table and goes on where it was stopped.
 """
 
+import sys
+from argparse import ArgumentParser, Namespace
+from collections.abc import Sequence
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.cli.common import run_command
+from tillroll.filesystem import Folder
 from tillroll.llm import bpe, line_dedup, mixing, near_dedup, quality
 from tillroll.llm.columns import or_empty
 from tillroll.llm.queries import SOURCE_WEIGHTS, read_table
 from tillroll.workspace import Scratch
 
+_ORIGIN_FILE = "_origin.txt"
+
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that are too short, too repetitive or too unlike their language; null texts among them."""
@@ -77,3 +88,42 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for name, stage in others:
             docs = scratch.replace(docs, stage(spark, docs, sf_dir), name)
         return scratch.keep(docs)
+
+
+def build(spark: SparkSession, sf_dir: str, output: str) -> dict[str, DataFrame]:
+    """Like ``run``, but every stage's table stays in ``output`` under the stage's name. Returns them all.
+
+    A table gets its name only once it is whole, and a stage whose table stands is not run again. So a build that
+    was stopped goes on with its open stage. A folder that was begun from another directory of tables is refused.
+    """
+    folder, origin = Folder(spark, output), Folder(spark, sf_dir).address()
+    docs, tables = read_table(spark, sf_dir, "documents"), {}
+    if not folder.exists(_ORIGIN_FILE):
+        folder.publish_text(_ORIGIN_FILE, origin)
+    if (begun_from := folder.read_text(_ORIGIN_FILE)) != origin:
+        raise FileExistsError(f"{output} holds a build from {begun_from}")
+    for name, stage in STAGES:
+        if not folder.exists(name):
+            draft = f"_draft-{uuid4().hex}"
+            stage(spark, docs, sf_dir).write.parquet(f"{output}/{draft}")
+            folder.move(draft, name)
+        docs = tables[name] = spark.read.parquet(f"{output}/{name}")
+    return tables
+
+
+def main(argv: Sequence[str] | None = None) -> int:
+    """Build a training mix, print the rows that each stage left, and return the exit status."""
+
+    def build_and_report(spark: SparkSession, arguments: Namespace) -> None:
+        for name, table in build(spark, arguments.tables, arguments.output).items():
+            print(f"{name}: {table.count()} rows")
+
+    parser = ArgumentParser(description="Turn raw documents into the tokens of a training mix.")
+    parser.add_argument("tables", help="the directory that holds documents.parquet")
+    parser.add_argument("output", help="the folder for the stages' tables; name it again to resume")
+    parser.set_defaults(command="corpus pipeline", run=build_and_report)
+    return run_command(parser.parse_args(argv))
+
+
+if __name__ == "__main__":
+    sys.exit(main())
