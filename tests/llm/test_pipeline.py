@@ -39,6 +39,23 @@ def test_every_stage_takes_effect_although_executors_lose_their_data_after_every
     assert {2, 5, 59} <= {row.doc_id for row in result}
 
 
+def test_a_stopped_build_goes_on_with_its_open_stage(spark, tmp_path, monkeypatch, capsys):
+    def stage(condition):
+        return lambda spark, docs, sf_dir: docs.where(condition)
+
+    for name in ("tables", "others"):
+        documents(spark, [(n, "text") for n in range(5)]).write.parquet(f"{tmp_path}/{name}/documents.parquet")
+    arguments, failing = [f"{tmp_path}/tables", f"{tmp_path}/mix"], stage("doc_id / (doc_id - doc_id) > 0")
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", stage("doc_id > 0")), ("second", failing)])
+    assert corpus_pipeline.main(arguments) == 1
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", failing), ("second", stage("doc_id < 3"))])
+    assert corpus_pipeline.main(arguments) == 0
+    assert capsys.readouterr().out.splitlines() == ["first: 4 rows", "second: 2 rows"]
+    with pytest.raises(FileExistsError):
+        corpus_pipeline.build(spark, f"{tmp_path}/others", f"{tmp_path}/mix")
+
+
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
 def test_stages_take_odd_rows_and_no_rows(spark, name, stage):
     twice = (3, prose(1, 80))
