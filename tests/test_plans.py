@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparing import physical_plan
+from tillroll.jobs.history import distinct_by_date
 from tillroll.models.returns import fit_return_model
 from tillroll.operators.products import monthly_best_sellers
 from tillroll.plans.catalogue import QUERIES
@@ -72,3 +73,10 @@ def test_a_hot_product_is_split_when_orders_meet_their_products(lopsided_sales):
 
 def test_a_hot_month_is_split_when_totals_meet_its_leaders(lopsided_sales):
     assert "skew=true" in plan_that_ran(monthly_best_sellers(lopsided_sales))
+
+
+def test_one_shuffle_drops_copies_and_spreads_a_hot_day(lopsided_sales):
+    arranged = distinct_by_date(lopsided_sales.union(lopsided_sales))
+    sizes = [row["count"] for row in arranged.groupBy(F.spark_partition_id()).count().collect()]
+    assert physical_plan(arranged).count("Exchange") == 1
+    assert sum(sizes) == lopsided_sales.count() and max(sizes) < sum(sizes) / 10

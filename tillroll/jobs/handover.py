@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
 from tillroll.functions.dates import month_label
+from tillroll.jobs.history import distinct_by_date
 from tillroll.operators.ordering import first_per_group
 from tillroll.operators.records import VALID, validate_records
 from tillroll.schema import FEED_LINES, ORDER_TYPES, schema_of
@@ -31,7 +32,8 @@ class Layers:
         """Store the distinct orders as the history, by month."""
         if self.history.version().number:
             raise FileExistsError(f"{self.history.path} already holds an order history")
-        self.history.replace(orders.distinct().to(_STORED), F.coalesce(month_label(), F.lit("undated")))
+        month = F.coalesce(month_label(), F.lit("undated"))
+        self.history.replace(distinct_by_date(orders).to(_STORED), month, arranged=True)
 
     def receive(self, feed: DataFrame) -> None:
         """Take messages into the live table, where each order keeps its earliest valid line. Repeats change nothing."""

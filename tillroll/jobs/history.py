@@ -31,7 +31,7 @@ class OrderHistory:
         """Store the distinct orders. An existing history is refused, since it may hold revisions."""
         if self.table.version().number:
             raise FileExistsError(f"{self.table.path} already holds an order history")
-        self.table.replace(as_unrevised(orders.distinct()), _part())
+        self.table.replace(as_unrevised(distinct_by_date(orders)), _part(), arranged=True)
 
     def read(self, months: Collection[str] | None = None) -> DataFrame:
         """The standing orders with their revision_id, of all months or of those named as yyyy-MM."""
@@ -73,5 +73,10 @@ class OrderHistory:
         )
 
 
+def distinct_by_date(orders: DataFrame) -> DataFrame:
+    """The distinct orders in even ranges of their dates. One shuffle does both, and the id splits a busy day."""
+    return orders.repartitionByRange("order_date", "order_id").distinct()
+
+
 def _part() -> Column:
     return F.when(F.col("cancelled"), _CANCELLED).otherwise(F.coalesce(month_label(), F.lit(_UNDATED)))

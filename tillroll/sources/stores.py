@@ -103,19 +103,22 @@ class PartitionedTable(VersionedTable):
         only: Collection[str] | None = None,
         check: Callable[[DataFrame], None] | None = None,
         base: Version | None = None,
+        arranged: bool = False,
     ) -> None:
         """Make ``rows`` the content of the table, or of the parts in ``only``; the rest keep their files.
 
         ``part`` names each row's part and is never null. A replaced part that gets no rows disappears.
         ``check`` sees the rows as written and can raise to keep them from being published. ``base`` is
-        the version that the rows were derived from.
+        the version that the rows were derived from. ``arranged`` spares a shuffle for rows that already lie in
+        even partitions of few parts each.
         """
         base = base or self.version()
         folder = _new_data_folder()
-        # Rebalancing gives a small part one file and spreads a large one over many tasks.
-        rows.select(*self.schema.names, part.alias("part")).hint("rebalance", "part").write.parquet(
-            f"{self.path}/{folder}", partitionBy="part"
-        )
+        rows = rows.select(*self.schema.names, part.alias("part"))
+        if not arranged:
+            # Rebalancing gives a small part one file and spreads a large one over many tasks.
+            rows = rows.hint("rebalance", "part")
+        rows.write.parquet(f"{self.path}/{folder}", partitionBy="part")
         written = {
             unquote(name.removeprefix("part=")): f"{folder}/{name}"
             for name in self._folder.names(folder)
