@@ -69,6 +69,14 @@ def test_a_long_match_is_merged_again_only_near_its_seams(ranks, whole, monkeypa
     assert 0 < sum(map(len, windows)) < len(text) / 10
 
 
+@pytest.mark.parametrize("unit", ["=", "a", "\n", "-="])
+def test_a_run_that_repeats_itself_merges_each_of_its_windows_once(ranks, whole, monkeypatch, unit):
+    text, windows, merge = f"x {unit * (40_003 // len(unit))}", [], bpe.TreeCodec._merge_by_heap
+    monkeypatch.setattr(bpe.TreeCodec, "_merge_by_heap", lambda own, piece: windows.append(piece) or merge(own, piece))
+    assert bpe.TreeCodec(ranks).encode(text).ids == whole(text)
+    assert len(windows) == len(set(windows)) and 0 < sum(map(len, windows)) < len(text)
+
+
 def test_odd_rows_come_back_from_their_ids(spark, ranks, whole):
     rows = [(1, None), (2, ""), (None, "no id"), (3, "twice\x00😀"), (3, "twice\x00😀"), (4, prose(1, 200_000))]
     docs = with_clashing_columns(documents(spark, rows), "token_ids", "decoded")

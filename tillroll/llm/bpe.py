@@ -20,6 +20,7 @@ import heapq
 import os
 import unicodedata
 from collections.abc import Iterable, Iterator, Mapping, Sequence
+from functools import lru_cache
 from pathlib import Path
 from typing import NamedTuple
 
@@ -42,9 +43,11 @@ LEAF_SIZE = 1024
 # tiktoken's time can grow with the square of a match's length, and its stack with the length.
 _LONGEST_PLAIN_WINDOW = 8192
 _ONE_KIND = regex.compile(r"\p{L}++|\p{N}++|\s++|[^\s\p{L}\p{N}]++")
+_ONE_KIND_BACKWARDS = regex.compile(_ONE_KIND.pattern, regex.REVERSE)
 # At most so many characters at an end of a run of one kind belong to another match, as the letters of 'll do.
 _RUN_FRINGE = 2
 _WINDOW_GROWTH = 4
+_REMEMBERED_WINDOWS = 1024
 
 
 def load_ranks(path: str | None = None) -> dict[bytes, int]:
@@ -132,6 +135,7 @@ class TreeCodec:
         # A match that is itself a token is taken whole and not merged, so it must be longer than any.
         self._margin = max(map(len, ranks)) + _RUN_FRINGE
         self._plain = tiktoken.Encoding("leaves", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self._merge_window = lru_cache(_REMEMBERED_WINDOWS)(self._merge_by_heap)
 
     def encode(self, text: str) -> Encoded:
         """Encode both halves and join them."""
@@ -142,6 +146,8 @@ class TreeCodec:
 
     def join(self, left: Encoded, right: Encoded) -> Encoded:
         """The encoding of both texts in a row."""
+        if not left.text or not right.text:
+            return left if left.text else right
         return Encoded(left.text + right.text, self._join_in_match(left, right) or self._join_at_cuts(left, right))
 
     def _join_in_match(self, left: Encoded, right: Encoded) -> list[int] | None:
@@ -162,8 +168,9 @@ class TreeCodec:
 
     def _join_at_cuts(self, left: Encoded, right: Encoded) -> list[int]:
         """Grow a window from the seam until each side meets a firm cut or the text's end, and encode it again."""
-        start = next((at for at in range(len(left.text) - 1, 0, -1) if _is_firm_cut(left.text, at)), 0)
-        end = next((at for at in range(1, len(right.text)) if _is_firm_cut(right.text, at)), len(right.text))
+        run_start, run_end = _ONE_KIND_BACKWARDS.match(left.text).start(), _ONE_KIND.match(right.text).end()
+        start = next((at for at in range(run_start, 0, -1) if _is_firm_cut(left.text, at)), 0)
+        end = next((at for at in range(run_end, len(right.text)) if _is_firm_cut(right.text, at)), len(right.text))
         tail, head = left.text[start:], right.text[:end]
         before = left.ids[: len(left.ids) - self._tokens_covering(tail, reversed(left.ids))]
         after = right.ids[self._tokens_covering(head, right.ids) :]
@@ -182,6 +189,23 @@ class TreeCodec:
         return [rank for match in regex.findall(SPLIT_PATTERN, text) for rank in self._merge(match.encode())]
 
     def _merge(self, piece: bytes) -> list[int]:
+        """The ids of one match, taken in short steps that each reach back until a token stands.
+
+        In a run that repeats itself, such as a rule of dashes, a seam can shift every later token. But the
+        windows of such a run repeat too, and each is merged only once.
+        """
+        ids = list(self._merge_window(piece[: self._margin]))
+        for start in range(self._margin, len(piece), self._margin):
+            more, back = piece[start : start + self._margin], 1
+            while True:
+                merged = self._merge_window(decode_ids(ids[-back:], self.tokens) + more)
+                if back >= len(ids) or merged[0] == ids[-back]:
+                    break
+                back *= _WINDOW_GROWTH
+            ids[-back:] = merged
+        return ids
+
+    def _merge_by_heap(self, piece: bytes) -> list[int]:
         """Merge neighbours, lowest rank and leftmost first, with a heap. ``ends`` links each part to the next."""
         if piece in self._ranks:
             return [self._ranks[piece]]
