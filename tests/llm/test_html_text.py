@@ -51,6 +51,19 @@ LAYOUTS = {
     "boxed rest": """<article><h1>Title</h1>{opening}<div><div class="c1">{rest}</div></div></article>""",
     "title in a header": """<div><header><h1>Title</h1></header>{body}<h3>Read next</h3>{links}</div>""",
     "fallbacks": """<article><h1>Title</h1>{body}<p aria-hidden="true">{note}</p><video>No video.</video></article>""",
+    "capitals": """<MAIN><DIV><H1>Title</H1>{body}</DIV><DIV ID="SIDEBAR">{talk}</DIV></MAIN>""",
+    "names run together": """<div><p class="topnav">{note}<h1>Title</h1>{opening}<p class="adbox">{note}</p>{rest}
+        <ol class="commentlist"><li>{talk}</ol><p class="sitefooter">{note}</div>""",
+    "names that only look so": """<div class="headline"><h1>Title</h1></div>
+        <div class="commentary shadow address">{body}</div>""",
+    "properties and labels": """<main><h1>Title</h1>{body}<div itemprop="comment">{talk}</div>
+        <section aria-label="Comments">{talk}</section></main>""",
+    "labelled advert": """<article><h1>Title</h1>{opening}<div><i>Advertisement</i><p>{note}</div>{rest}</article>""",
+    "comments without a box": """<div><h1>Title</h1>{body}<h3>30 comments</h3>{talk}</div>""",
+    "comments as articles": """<article><h1>Title</h1>{body}<article><p>{note}</article><article>{talk}</article>""",
+    "long talk beside the story": """<div class="c1"><h1>Title</h1>{body}</div><div class="c2">{talk}</div>""",
+    "link rows": """<article><p><a href="/">Home</a> &gt; <a href="/n">News</a><h1>Title</h1>{body}
+        <p><a href="/1">Previous</a> | <a href="/3">Next</a></article>""",
 }
 
 
@@ -59,6 +72,29 @@ def test_the_article_is_found_in_any_layout(layout):
     assert main_text(f"<html><head><title>Site</title></head><body>{LAYOUTS[layout].format(**PARTS)}") == ARTICLE
 
 
+@pytest.mark.parametrize("title", ["Title - Site", "Site | Title"])
+@pytest.mark.parametrize(
+    "layout",
+    [
+        '<div id="logo"><h1>Site</h1></div><div class="post"><h2>Title</h2>{body}</div><div>{note}</div>',
+        "<div><h1>Site</h1><p>A motto.</div><article><h2>Title</h2>{body}</article>",
+        "<div><h1>Title</h1></div><div>{body}</div><div><h2>Site</h2><p>A motto.</div>",
+    ],
+)
+def test_the_name_of_the_site_is_no_headline(title, layout):
+    assert main_text(f"<title>{title}</title>{layout.format(**PARTS)}") == ARTICLE
+
+
+def test_a_story_goes_on_in_boxes_of_its_class():
+    page = '<div class="c1"><h1>Title</h1>{body}</div><div>{note}</div><div class="c1">{talk}</div>'
+    assert main_text(page.format(**PARTS)).split("\n") == ["Title", *PARAGRAPHS, *(prose(n, 80) for n in range(30, 60))]
+
+
+def test_a_chapter_about_comments_stays():
+    page = "<article><h1>Title</h1>{body}<h2>Comments</h2><p>They start with #.<h2>Loops</h2><p>They repeat."
+    assert main_text(page.format(**PARTS)) == f"{ARTICLE}\nComments\nThey start with #.\nLoops\nThey repeat."
+
+
 def test_headings_lists_tables_and_boxes_inside_the_article_stay():
     first, last = prose(1, 80), prose(2, 80)
     page = f"""<article><p>{first}</p><p>Run:</p><div class="code"><pre>x = 1</pre></div><h2>Part</h2>

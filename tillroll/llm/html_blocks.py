@@ -35,6 +35,8 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _ENDLESS_NUMBER = re.compile(r"&#\d{100,}")
+_TITLE_SEPARATOR = re.compile(r" (?:[-|–—·»]|::) ")
+_WORD_CHAR = re.compile(r"\w")
 
 
 @dataclass(eq=False)
@@ -63,12 +65,16 @@ class Element:
 
 @dataclass
 class Block:
-    """Text that stands on its own line, its ``number`` in the page, and how many of its characters are in links."""
+    """Text that stands on its own line, its ``number`` in the page, and how many of its characters are in links.
+
+    A link row, such as a trail of breadcrumbs, has several links and no word outside them.
+    """
 
     number: int
     element: Element
     text: str
     link_chars: int
+    is_link_row: bool
 
 
 class BlockParser:
@@ -82,7 +88,9 @@ class BlockParser:
         self._stack = [("body", self.elements[0], False, False)]
         self._open = Counter()
         self._pieces: list[str] = []
-        self._link_chars = 0
+        self._link_chars = self._links = 0
+        self._has_own_word = False
+        self._title = ""
 
     def parse(self, page: str) -> "BlockParser":
         """Fill ``blocks``, and ``elements`` with the block elements; both in page order."""
@@ -97,16 +105,30 @@ class BlockParser:
             elif tag in RAW_TAGS and not markup["attributes"].endswith("/"):
                 closing = re.compile(f"</{tag}", re.IGNORECASE).search(page, at)
                 at = closing.start() if closing else len(page)
+                if tag == "title" and not self._title:
+                    self._title = " ".join(_decoded(page[markup.end() : at]).split())
             else:
                 self._start(tag, markup["attributes"])
         self._text(page[at:])
         self._finish_block()
+        self._demote_site_name()
         for element in reversed(self.elements[1:]):
             element.parent.blocks += element.blocks
             element.parent.chars += element.chars
             element.parent.has_headline |= element.has_headline or element.tag in ("h1", "main")
         return self
 
+    def _demote_site_name(self) -> None:
+        """If a lower heading is the longest part of a title like "Story - Site", no other part is a headline."""
+        *others, story = sorted(_TITLE_SEPARATOR.split(self._title), key=len)
+        site_names = set(others) - {story}
+        if site_names and any(block.text == story and block.element.tag in ("h2", "h3") for block in self.blocks):
+            for block in self.blocks:
+                if block.text == story:
+                    break
+                if block.element.tag == "h1" and block.text in site_names:
+                    block.element.tag = "div"
+
     def _start(self, tag: str, source: str) -> None:
         if tag in BLOCK_TAGS:
             self._finish_block()
@@ -125,6 +147,7 @@ class BlockParser:
             self._stack.append((tag, element, in_link, skipped))
         else:
             is_link = tag == "a" and "href" in element.attributes
+            self._links += is_link and not skipped
             self._stack.append((tag, block, in_link or is_link, skipped or self._is_skipped(element)))
         self._open[tag] += 1
 
@@ -138,16 +161,22 @@ class BlockParser:
     def _text(self, source: str) -> None:
         _, _, in_link, skipped = self._stack[-1]
         if source and not skipped:
-            self._pieces.append(html.unescape(_ENDLESS_NUMBER.sub("&#0", source)) if "&" in source else source)
+            self._pieces.append(_decoded(source))
             self._link_chars += len(self._pieces[-1].strip()) if in_link else 0
+            self._has_own_word |= not in_link and _WORD_CHAR.search(self._pieces[-1]) is not None
 
     def _finish_block(self) -> None:
         if text := " ".join("".join(self._pieces).split()):
             element = self._stack[-1][1]
             element.blocks += 1
             element.chars += len(text)
-            self.blocks.append(Block(len(self.blocks), element, text, min(self._link_chars, len(text))))
+            is_link_row = self._links > 1 and not self._has_own_word and element.tag not in HEADING_TAGS
+            self.blocks.append(Block(len(self.blocks), element, text, min(self._link_chars, len(text)), is_link_row))
             while element and not element.first:
                 element.first = self.blocks[-1]
                 element = element.parent
-        self._pieces, self._link_chars = [], 0
+        self._pieces, self._link_chars, self._links, self._has_own_word = [], 0, 0, False
+
+
+def _decoded(source: str) -> str:
+    return html.unescape(_ENDLESS_NUMBER.sub("&#0", source)) if "&" in source else source

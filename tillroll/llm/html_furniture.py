@@ -1,8 +1,9 @@
 """The furniture of a page: what its own markup sets apart from the article, such as menus, adverts and comments."""
 
 import re
+from collections import defaultdict
 
-from tillroll.llm.html_blocks import Element
+from tillroll.llm.html_blocks import HEADING_TAGS, Element
 
 # The tags, roles and parts of class names or ids by which a page itself says that something isn't its article.
 FURNITURE_TAGS = frozenset(
@@ -10,16 +11,23 @@ FURNITURE_TAGS = frozenset(
 )
 FURNITURE_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog menu navigation search".split())
 FURNITURE_NAMES = frozenset(
-    """ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie cookies
-    copyright footer header masthead menu modal nav navbar navigation newsletter notice pagination popup promo
-    related replies reply share sidebar social sponsor sponsored subscribe widget""".split()
+    """ad ads adsbygoogle advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie
+    cookies copyright footer gdpr header masthead menu modal nav navigation newsletter notice pagination popup promo
+    related replies reply respond share sidebar social sponsor sponsored subscribe widget""".split()
 )
+# What is run together with such a name, before it as in "topnav" or after it as in "commentlist".
+PLACES = frozenset("bottom left main page right side site sub top user".split())
+SHAPES = frozenset("area bar block box container form links list section slot unit wrap wrapper".split())
 # First words of the class names that tell a box's state or topic, as "has-sidebar" does, and not what it is.
 QUALIFIERS = frozenset("category has no tag topic with without".split())
 
-_NAME_PART = re.compile(r"[A-Z]?[a-z]+")
+_NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+_FURNITURE_PART = re.compile("(?:{})?(?:{})(?:{})?".format(*map("|".join, (PLACES, FURNITURE_NAMES, SHAPES))))
+_ADVERT_LABEL = re.compile(r"(advertisement|sponsored( content)?|anzeige|publicidad|publicité):?", re.IGNORECASE)
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _COMMENTS_HEADING = re.compile(r"(\d+ |readers?'? )?(comments?|replies)( \(\d+\))?:?|\d+ responses?", re.IGNORECASE)
+# A label with a line or two, or a headline with its lead and byline: too little to be an article.
+_FEW_BLOCKS = 3
 
 
 def outside_furniture(elements: list[Element]) -> list[Element]:
@@ -30,9 +38,9 @@ def outside_furniture(elements: list[Element]) -> list[Element]:
     """
     page, *inner = elements
     with_paragraphs = {element.parent for element in inner if element.tag == "p"} - {page}
-    in_landmark = {page: False}
+    in_landmark, comments = {page: False}, _trailing_comments(inner) | _nested_articles(elements)
     for element in inner:
-        if element.parent not in in_landmark:
+        if element.parent not in in_landmark or element in comments:
             continue
         if in_landmark[element.parent]:
             is_title_box = element.has_headline or element.tag == "header"
@@ -45,7 +53,7 @@ def outside_furniture(elements: list[Element]) -> list[Element]:
 
 
 def is_furniture(element: Element) -> bool:
-    """Whether an element is hidden, or is furniture by its tag, role, names or heading."""
+    """Whether an element is hidden, or is furniture by its tag, role, names, heading or label."""
     attribute = element.attributes.get
     return (
         "hidden" in element.attributes
@@ -56,18 +64,22 @@ def is_furniture(element: Element) -> bool:
         or attribute("role") in FURNITURE_ROLES
         or _is_named_so(element)
         or _opens_comments(element)
+        or _is_labelled_advert(element)
     )
 
 
 def _is_named_so(element: Element) -> bool:
     """Names inside code only colour it, and an id like "related-work" may just spell out a chapter's heading."""
-    if element.in_code:
+    if element.in_code or not element.attributes:
         return False
-    names = [_parts(name) for name in element.attributes.get("class", "").split()]
-    anchor = _parts(element.attributes.get("id", ""))
+    attribute = element.attributes.get
+    names = [_parts(name) for name in f"{attribute('class', '')} {attribute('itemprop', '')}".split()]
+    anchor, label = _parts(attribute("id", "")), _parts(attribute("aria-label", ""))
     if FURNITURE_NAMES.issuperset(anchor) or anchor != _parts(element.heading):
         names.append(anchor)
-    return any(not FURNITURE_NAMES.isdisjoint(parts) and parts[0] not in QUALIFIERS for parts in names)
+    if FURNITURE_NAMES.issuperset(label):
+        names.append(label)
+    return any(any(map(_FURNITURE_PART.fullmatch, parts)) and parts[0] not in QUALIFIERS for parts in names)
 
 
 def _opens_comments(element: Element) -> bool:
@@ -76,5 +88,44 @@ def _opens_comments(element: Element) -> bool:
     return element.first.element.parent is element
 
 
+def _is_labelled_advert(element: Element) -> bool:
+    if not 0 < element.blocks <= _FEW_BLOCKS or element.has_headline or not _ADVERT_LABEL.fullmatch(element.first.text):
+        return False
+    return element is element.first.element or (element.heading != "" and element is element.first.element.parent)
+
+
+def _trailing_comments(elements: list[Element]) -> set[Element]:
+    """A heading like "3 comments" and all after it in its box, unless a heading of its rank or higher follows."""
+    tails: dict[Element, list[Element]] = {}
+    for element in elements:
+        tail = tails.get(element.parent)
+        if tail and (element.has_headline or (element.tag in HEADING_TAGS and element.tag <= tail[0].tag)):
+            del tails[element.parent]
+        if element.parent in tails:
+            tail.append(element)
+        elif element.tag in HEADING_TAGS and _COMMENTS_HEADING.fullmatch(element.heading):
+            # Near the top of its box, such a heading only counts the comments on the text that follows.
+            if not element.has_headline and element.first.number - element.parent.first.number > _FEW_BLOCKS:
+                tails[element.parent] = [element]
+    return {element for tail in tails.values() for element in tail}
+
+
+def _nested_articles(elements: list[Element]) -> set[Element]:
+    """The articles inside one that has a headline and a text of its own. That is how HTML marks comments."""
+    page, *inner = elements
+    around, nested = {page: None}, defaultdict(list)
+    for element in inner:
+        outer = around[element.parent]
+        around[element] = element if element.tag == "article" else outer
+        if outer and outer.has_headline and element.tag == "article" and not element.has_headline:
+            nested[outer].append(element)
+    return {
+        article
+        for outer, articles in nested.items()
+        if (first := articles[0].first) and first.number - outer.first.number > _FEW_BLOCKS
+        for article in articles
+    }
+
+
 def _parts(name: str) -> list[str]:
     return [part.lower() for part in _NAME_PART.findall(name)]

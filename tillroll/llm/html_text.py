@@ -33,6 +33,9 @@ _HEADLINE_PRIOR = 4
 _UNDECLARED_STORY_PRIOR = 2
 # So many boxes of one kind side by side are a list, as of comments or teasers.
 _LIST_LENGTH = 3
+# A headline's box with so many paragraphs of this length holds the story itself, and not just its lead.
+_STORY_PARAGRAPHS = 3
+_PARAGRAPH_CHARS = 150
 
 
 def with_main_text(pages: DataFrame, threshold: float = 0.4) -> DataFrame:
@@ -56,7 +59,8 @@ def main_text(page: str, threshold: float = 0.4) -> str:
     """The article of one page."""
     parsed = BlockParser(is_furniture).parse(page)
     paths = _tag_paths(outside_furniture(parsed.elements))
-    nodes = [(block, paths[block.element]) for block in parsed.blocks if block.element in paths]
+    running = (block for block in parsed.blocks if not block.is_link_row)
+    nodes = [(block, paths[block.element]) for block in running if block.element in paths]
     for block, path in nodes:
         path.add(block)
     nodes = [(block, path) for block, path in nodes if path.chars > path.link_chars or path.tag in HEADING_TAGS]
@@ -122,11 +126,12 @@ def _tag_paths(elements: list[Element]) -> dict[Element, _Path]:
     """The path of every element.
 
     A step is a tag with its classes. The story, and boxes of several blocks that have no class, are told apart
-    by position. If the story is an ``article`` element, no other part of the page counts as declared.
+    by position.
     """
     page, *inner = elements
     story = _story(elements)
     is_article = story is not None and story.landmark == "article"
+    declared = _declared(inner, story)
     alike = Counter((element.parent, element.tag, element.attributes.get("class")) for element in inner)
     root = _Path("body", None)
     root.area = root
@@ -137,8 +142,7 @@ def _tag_paths(elements: list[Element]) -> dict[Element, _Path]:
         by_position = element is story or (is_area and not classes and element.blocks > 1)
         step = (parent, element.tag, element if by_position else classes)
         if step not in known:
-            declares = element is story if is_article else element.landmark is not None
-            path = known[step] = _Path(element.tag, parent, parent.is_declared or declares)
+            path = known[step] = _Path(element.tag, parent, parent.is_declared or element in declared)
             path.area = path if is_area else parent.area
             if element is story:
                 path.story_prior = _HEADLINE_PRIOR if is_article else _UNDECLARED_STORY_PRIOR
@@ -156,6 +160,25 @@ def _story(elements: list[Element]) -> Element | None:
     return max(articles or boxes[-1:], key=lambda element: element.chars, default=None)
 
 
+def _declared(elements: list[Element], story: Element | None) -> set[Element]:
+    """The boxes that are known to hold the article: the story if it is an ``article`` element, or else all landmarks.
+
+    On a page without any, a story of several full paragraphs counts, and so do the boxes of its class beside it.
+    """
+    if story is not None and story.landmark == "article":
+        return {story}
+    landmarks = {element for element in elements if element.landmark}
+    if landmarks or story is None:
+        return landmarks
+    inside = range(story.first.number, story.first.number + story.blocks)
+    full = (element for element in elements if element.tag == "p" and element.chars >= _PARAGRAPH_CHARS)
+    if sum(paragraph.first.number in inside for paragraph in full) < _STORY_PARAGRAPHS:
+        return set()
+    classes = story.attributes.get("class")
+    beside = (element for element in elements if element.parent is story.parent)
+    return {story, *(element for element in beside if classes and element.attributes.get("class") == classes)}
+
+
 def _is_area(element: Element, parent: _Path) -> bool:
     """Layout elements open an area, but for the chapters of a declared article and the cells of a table of data."""
     is_titled = parent.story_prior == _HEADLINE_PRIOR and element.heading and not element.first.link_chars
