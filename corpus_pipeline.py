@@ -33,7 +33,9 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def cut_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut long lines that five or more documents share from all but the last. No row goes; ``n_chars`` follows."""
-    cut = line_dedup.drop_shared_lines(docs.select("doc_id", "text", F.struct("*").alias("document")))
+    # The text is blanked among the carried columns, or it would be shuffled twice.
+    carried = F.struct("*").withField("text", F.lit(""))
+    cut = line_dedup.drop_shared_lines(docs.select("doc_id", "text", carried.alias("document")))
     document = F.col("document")
     shortened = document.withField("text", F.col("text")).withField("n_chars", F.length("text").cast("long"))
     return cut.select(shortened.alias("document")).select("document.*")
