@@ -6,7 +6,9 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from tests.comparing import physical_plan
 from tests.llm.building import documents, has_clashing_columns, prose, with_clashing_columns, words_of
 from tillroll.llm import near_dedup, queries
 from tillroll.llm.minhash import Likeness, Sketcher
@@ -71,6 +73,15 @@ def test_one_row_of_each_group_stays(spark):
     assert Counter(row.doc_id for row in rows) == Counter([2, None, 4, 5, 6])
 
 
+def test_texts_of_distinct_ids_are_neither_sorted_nor_shuffled_twice(spread_out):
+    rows = [(1, prose(1, 60)), (2, prose(1, 60)), (3, prose(2, 60)), (None, prose(1, 60))]
+    docs = documents(spread_out, rows).select("text", "doc_id", F.lit(7).alias("losing_id"))
+    kept = near_dedup.drop_near_duplicates(docs)
+    plan = physical_plan(kept)
+    assert "Sort" not in plan and plan.count("Exchange hashpartitioning(doc_id") == 1
+    assert Counter(map(tuple, kept.collect())) == Counter((text, doc_id, 7) for doc_id, text in rows if doc_id != 2)
+
+
 def test_no_documents(spark):
     assert groups_of(spark, [], PAIRS) == Counter()
 

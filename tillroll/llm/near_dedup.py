@@ -20,7 +20,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 from tillroll.llm.batches import limit_batch_bytes
-from tillroll.llm.columns import or_empty, total
+from tillroll.llm.columns import or_empty, spare_name, total
 from tillroll.llm.minhash import SKETCH_TYPE, Likeness, Sketcher
 from tillroll.operators.graph import connected_components
 from tillroll.operators.ordering import first_per_group, top_n_per_group
@@ -59,12 +59,25 @@ def near_duplicate_groups(docs: DataFrame, likeness: Likeness = Likeness()) -> D
 def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
     """The documents that ``near_duplicate_groups`` keeps, unchanged.
 
-    Of the rows that repeat an id only the first by text stays. All rows without an id stay.
+    Of the rows that repeat an id only the first by text stays. All rows without an id stay. The texts stream
+    past a hash table of the ids that lose a row, and only those of a repeated id are ever sorted.
     """
-    kept = near_duplicate_groups(docs, likeness).where("kept").select("doc_id")
-    survivors = docs.join(kept, "doc_id", "left_semi").select("doc_id", F.struct("*").alias("document"))
-    once = first_per_group(survivors, ["doc_id"], ["document.text"]).select("document.*")
-    return docs.where(F.col("doc_id").isNull()).unionByName(once)
+    name = spare_name(docs, "losing_id")
+    verdicts = (
+        near_duplicate_groups(docs, likeness)
+        .where(F.col("doc_id").isNotNull())
+        .groupBy(F.col("doc_id").alias(name))
+        .agg(F.bool_or("kept").alias("kept"), F.count("*").alias("rows"))
+    )
+    losing = stored(verdicts.where(~F.col("kept") | (F.col("rows") > 1)), "losing_ids")
+    same_id = F.col("doc_id") == F.col(name)
+    untouched = docs.join(losing.select(name).hint("shuffle_hash"), same_id, "left_anti")
+
+    repeated = losing.where("kept").select(name)
+    if repeated.isEmpty():
+        return untouched
+    copies = docs.join(repeated, same_id, "left_semi").select("doc_id", F.struct("*").alias("document"))
+    return untouched.union(first_per_group(copies, ["doc_id"], ["document.text"]).select("document.*"))
 
 
 def _sketches(texts: DataFrame, likeness: Likeness) -> DataFrame:
