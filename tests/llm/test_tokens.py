@@ -139,3 +139,11 @@ def test_suffix_sums_answer_totals_quantiles_and_limits_per_group(spread_out, ra
 
 def test_no_documents_have_no_lengths(spark, ranks):
     assert token_counts.length_profile(token_counts.length_histogram(documents(spark, []), ranks)).collect() == []
+
+
+def test_copies_in_one_batch_each_get_their_ids_and_bytes(spark, ranks, whole):
+    texts = [prose(1, 400), None, prose(2, 9), prose(1, 400), "", prose(1, 400), prose(2, 9)]
+    docs = documents(spark, list(enumerate(texts))).coalesce(1)
+    expected = [(n, whole(text or ""), (text or "").encode()) for n, text in enumerate(texts)]
+    for result in (bpe.with_round_trip(docs, ranks), bpe.with_decoded(bpe.with_token_ids(docs, ranks), ranks)):
+        assert sorted(map(tuple, result.select("doc_id", "token_ids", "decoded").collect())) == expected

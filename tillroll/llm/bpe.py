@@ -63,8 +63,8 @@ def load_ranks(path: str | None = None) -> dict[bytes, int]:
 def with_token_ids(docs: DataFrame, ranks: Ranks, leaf_size: int = LEAF_SIZE) -> DataFrame:
     """Add ``token_ids``, the encoding of ``text`` without special tokens. Nothing is shuffled.
 
-    A null or empty text has no ids. Every row is encoded by itself, so repeated rows and null ids are nothing
-    special.
+    A null or empty text has no ids. Every row gets its ids, also a repeated one or one with a null id. Equal
+    texts in one batch, such as the copies that a mix takes, are encoded once.
     """
     limit_batch_bytes(docs.sparkSession)
     vocabulary = docs.sparkSession.sparkContext.broadcast(ranks)
@@ -73,7 +73,8 @@ def with_token_ids(docs: DataFrame, ranks: Ranks, leaf_size: int = LEAF_SIZE) ->
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         codec = TreeCodec(vocabulary.value, leaf_size)
         for texts in batches:
-            yield _encode_batch(texts, codec)
+            distinct = texts.dictionary_encode()
+            yield _encode_batch(distinct.dictionary, codec).take(distinct.indices)
 
     return docs.withColumn("token_ids", encode(or_empty("text")))
 
@@ -102,9 +103,10 @@ def with_round_trip(docs: DataFrame, ranks: Ranks, leaf_size: int = LEAF_SIZE) -
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         codec = TreeCodec(vocabulary.value, leaf_size)
         for texts in batches:
-            ids = _encode_batch(texts, codec)
+            distinct = texts.dictionary_encode()
+            ids = _encode_batch(distinct.dictionary, codec)
             decoded = _decode_batch(ids, codec.tokens, leaf_size)
-            yield pa.StructArray.from_arrays([ids, decoded], ["token_ids", "decoded"])
+            yield pa.StructArray.from_arrays([ids, decoded], ["token_ids", "decoded"]).take(distinct.indices)
 
     both = docs.withColumn("token_ids", encode(or_empty("text")))
     return both.withColumns({name: F.col("token_ids")[name] for name in ("token_ids", "decoded")})
