@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tests.building import orders, rows_of
 from tillroll.models import anomalies, discounts, forecasts, recommendations, returns, segments
+from tillroll.operators.ordering import top_n_per_group
 from tillroll.plans import models as plans
 from tillroll.sources.tables import checkout_events, shop_orders
 
@@ -222,6 +223,42 @@ def test_all_products_of_a_bundle_pull_each_other(spark):
     assert sorted(row.product_id for row in offers.collect()) == bundle[1:]
 
 
+def test_a_best_seller_does_not_give_all_its_neighbours_to_all_its_buyers(spark, monkeypatch):
+    baskets = [["best", f"extra{number // 3}"] for number in range(3000)]
+    baskets += [[f"popular{number}"] for number in range(12) for _ in range(2000 - 150 * number)]
+    sales = [{"customer_id": f"C{n}", "product_id": product} for n, basket in enumerate(baskets) for product in basket]
+    scored = []
+
+    def counting(rows, *ranking):
+        scored.append(rows.count())
+        return top_n_per_group(rows, *ranking)
+
+    monkeypatch.setattr(recommendations, "top_n_per_group", counting)
+    assert recommendations.recommend(orders(spark, sales)).count() == 5 * len(baskets)
+    assert 0 < sum(scored) < 25 * len(sales)
+
+
+def test_offers_are_those_of_scoring_every_product_for_every_customer(spread_out):
+    draw = np.random.default_rng(7)
+    # Staples that each go with most of an even catalogue, so that weak pulls decide between close scores.
+    owns = np.zeros((6000, 70), bool)
+    owns[np.arange(6000), draw.integers(4, 70, 6000)] = True
+    owns[:1500] |= draw.random((1500, 70)) < [0.5] * 4 + [0.04] * 66
+    owns[:3] |= draw.random((3, 70)) < 0.8
+    sales = [{"customer_id": f"C{customer:04}", "product_id": f"P{item:02}"} for customer, item in np.argwhere(owns)]
+
+    buyers = owns.sum(axis=0)
+    by_chance = np.outer(buyers, buyers) / len(owns)
+    pulls = (owns.T.astype(int) @ owns - by_chance - np.sqrt(by_chance) - 1).clip(0) / (buyers[:, None] + 5)
+    scores = (buyers / buyers.sum() + 0.75 * (owns @ pulls) / (owns.sum(axis=1)[:, None] + 1)).astype("float32")
+    expected = [
+        (f"C{customer:04}", position, f"P{item:02}")
+        for customer in range(len(owns))
+        for position, item in enumerate(np.lexsort((-buyers, -scores[customer], owns[customer]))[:5], start=1)
+    ]
+    assert rows_of(recommendations.recommend(orders(spread_out, sales))) == expected
+
+
 def test_repeat_chances_beat_the_date_of_the_last_order(spark, directory, truth):
     dated = truth.dropna(subset=["customer_id", "order_date"])
     past = dated[dated["order_date"] < OCTOBER].groupby("customer_id")["order_date"].agg(["size", "max"])

@@ -2,12 +2,20 @@
 
 This is an item-to-item model (Deshpande and Karypis, 2004). Two products go together if customers first
 buy them on the same day. Every customer thus has one vote on a pair, so a reseller doesn't shape the model.
+
+A best seller's buyers and its neighbours both grow with the shop, so they are never paired in full. As in the
+threshold algorithm (Fagin, Lotem and Naor, 2003), the strongest pulls are read first, and only as deep as it
+takes to prove that a customer's best products are among a few contenders. These are then scored with every pull.
 """
 
-from pyspark.sql import Column, DataFrame
+import math
+from collections.abc import Iterator
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.operators.keys import complete_rows
+from tillroll.operators.keys import broadcast_if_small, complete_rows
 from tillroll.operators.ordering import largest_first, top_n_per_group, with_running_totals
 from tillroll.operators.pairs import find_baskets, shared_baskets
 from tillroll.workspace import stored
@@ -16,29 +24,27 @@ from tillroll.workspace import stored
 _PRIOR_BUYERS = 5
 # The weight of a customer's own taste against what everybody buys.
 _TASTE = 0.75
+# The first pass looks so many places beyond those asked for, and each further one so many times as deep.
+_SPARE_PLACES = 5
+_DEEPENING = 16
+# Lifts a bound on a score above anything that rounding to single precision can add.
+_ROUNDING_MARGIN = 1 + 1e-6
+_CANDIDATES_PER_TASK = 500_000
 
 
 def recommend(orders: DataFrame, n: int = 5) -> DataFrame:
     """For every customer, the ``n`` best products that they haven't bought, or all if there are fewer.
 
-    A product's score is its share of all purchases plus its mean pull from the customer's products. Only
-    neighbours of those products and the ``n`` most popular unbought ones can win, so nothing else is
-    scored.
+    A product's score is its share of all purchases plus its mean pull from the customer's products. The result
+    is the same as if every product were scored for every customer.
     """
     purchases = complete_rows(orders, "customer_id", "product_id", "order_date").groupBy("customer_id", "product_id")
     purchases = stored(purchases.agg(F.min("order_date").alias("order_date")), "purchases")
     catalogue = stored(_by_popularity(purchases), "catalogue")
-    scored = (
-        _candidates(purchases, catalogue, n)
-        .groupBy("customer_id", "rank")
-        .agg(F.sum("pull").alias("pull"), F.bool_or("bought").alias("bought"))
-        .where(~F.col("bought"))
-        .join(catalogue, "rank")
-        # Single precision hides the order of summation, which would otherwise decide between equal scores.
-        .withColumn("score", (F.col("share") + F.col("pull") * _TASTE).cast("float"))
-    )
-    best = top_n_per_group(scored, ["customer_id"], n, largest_first("score", "rank"))
-    return best.select("customer_id", "position", "product_id")
+    pulls = stored(_pulls(purchases, catalogue), "pulls")
+    offers = reduce(DataFrame.unionByName, _offers_by_pass(purchases, catalogue, pulls, n))
+    # Most rows belong to a few best sellers. A hash join lets them stream past without being sorted.
+    return offers.join(catalogue.hint("shuffle_hash"), "rank").select("customer_id", "position", "product_id")
 
 
 def _by_popularity(purchases: DataFrame) -> DataFrame:
@@ -53,10 +59,14 @@ def _by_popularity(purchases: DataFrame) -> DataFrame:
 
 
 def _pulls(purchases: DataFrame, catalogue: DataFrame) -> DataFrame:
-    """Each product's ``pull`` towards every ``neighbour``: the share of its buyers who took both, beyond luck."""
+    """Each product's ``pull`` towards every neighbour: the share of its buyers who took both, beyond luck.
+
+    ``rank`` and ``share`` are the neighbour's, and ``place`` counts a product's pulls from 1, strongest first.
+    """
     baskets = find_baskets(purchases)
     by_chance = F.col("a_baskets").cast("double") * F.col("b_baskets") / baskets.count
     both_ways = F.stack(F.lit(2), "a", "a_baskets", "b", "b", "b_baskets", "a")
+    strongest_first = Window.partitionBy("product_id").orderBy(*largest_first("pull", "rank"))
     return (
         shared_baskets(baskets, min_shared=2)
         .withColumn("excess", F.col("shared") - by_chance - F.sqrt(by_chance) - 1)
@@ -65,32 +75,121 @@ def _pulls(purchases: DataFrame, catalogue: DataFrame) -> DataFrame:
         .join(catalogue, F.col("other") == F.col("product_id"))
         .select(
             F.col("own").alias("product_id"),
-            F.col("rank").alias("neighbour"),
+            "rank",
+            "share",
             (F.col("excess") / (F.col("votes") + _PRIOR_BUYERS)).alias("pull"),
         )
+        .withColumn("place", F.row_number().over(strongest_first))
     )
 
 
-def _candidates(purchases: DataFrame, catalogue: DataFrame, n: int) -> DataFrame:
-    """Rows of customer_id, a product's ``rank``, a ``pull`` towards it and whether it was ``bought``."""
+def _offers_by_pass(purchases: DataFrame, catalogue: DataFrame, pulls: DataFrame, n: int) -> Iterator[DataFrame]:
+    """The offers of the customers that each pass settles. One as deep as the longest list of pulls settles all."""
+    depth = n + _SPARE_PLACES
+    while True:
+        contenders = stored(_contenders(_candidates(purchases, catalogue, pulls, depth), n, depth), "contenders")
+        # If even the last product on a customer's list can win, so may one that isn't on it.
+        unsettled = stored(contenders.where(F.col("position") == depth).select("customer_id"), "unsettled")
+        settled = contenders.join(unsettled, "customer_id", "left_anti")
+        completed = _with_remaining_pulls(settled, purchases, pulls, depth)
+        yield _best(completed, n).select("customer_id", "position", "rank")
+        if unsettled.isEmpty():
+            return
+        purchases = stored(purchases.join(unsettled, "customer_id", "left_semi"), "unsettled-purchases")
+        depth *= _DEEPENING
 
-    def candidate(rank: Column, pull: Column | float = 0.0, bought: bool = False) -> Column:
-        return F.struct(rank.alias("rank"), F.lit(pull).alias("pull"), F.lit(bought).alias("bought"))
 
-    def next_most_popular(rank: Column) -> Column:
-        return F.transform(F.sequence(rank + 1, rank + n), lambda following: candidate(following))
+def _candidates(purchases: DataFrame, catalogue: DataFrame, pulls: DataFrame, depth: int) -> DataFrame:
+    """The ``depth`` or more most popular unbought products, and those among each purchase's first ``depth`` pulls.
 
-    pulls = stored(_pulls(purchases, catalogue), "pulls")
-    customers = stored(purchases.groupBy("customer_id").agg(F.count("*").alias("owns")), "customers")
-    rank, owns = F.col("rank"), F.col("owns")
-    kinds = F.array(
+    ``pull`` holds just these pulls. ``slack`` is the most that the others add to any one product for the customer.
+    """
+
+    def candidate(rank: Column, share: Column | None = None, pull: Column | float = 0, bought: bool = False) -> Column:
+        fields = F.struct(rank, F.lit(share), F.lit(pull), F.lit(bought))
+        return fields.cast("struct<rank: bigint, share: double, pull: double, bought: boolean>")
+
+    rank, pull, place, number = F.col("rank"), F.col("pull"), F.col("place"), F.col("number")
+    sizes = purchases.groupBy("customer_id").count().agg(F.count("*"), F.sum("count"), F.max("count")).first()
+    customers, all_owned, most_owned = (size or 0 for size in sizes)
+    strongest = (
+        pulls.where(place <= depth + 1)
+        .groupBy("product_id")
+        .agg(
+            F.collect_list(F.when(place <= depth, candidate(rank, F.col("share"), pull))).alias("neighbours"),
+            F.max(F.when(place > depth, pull)).alias("next_pull"),
+        )
+    )
+    products = stored(catalogue.select("product_id", "rank").join(strongest, "product_id", "left"), "strongest-pulls")
+    owned = purchases.join(products.hint("shuffle_hash"), "product_id")
+    best_sellers = catalogue.where(rank <= most_owned + depth).select("rank", F.col("share").alias("own_share"))
+
+    in_turn = Window.partitionBy("customer_id").orderBy("rank")
+    customer = in_turn.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    # Every purchase may take one of the most popular products away, so each brings one more of them.
+    popular = F.sequence(F.when(number == 1, number).otherwise(number + depth), number + depth)
+    listed = F.concat(
         F.array(candidate(rank, bought=True)),
-        # Each of the n most popular unbought products is at most n places below a bought one, or the top.
-        F.when(rank < owns + n, next_most_popular(rank)),
+        F.transform(popular, lambda popular_rank: candidate(popular_rank)),
+        F.coalesce("neighbours", F.array()),
+    )
+    return (
+        _spread(owned, min(all_owned * depth, customers * _CANDIDATES_PER_TASK))
+        .withColumns(
+            {
+                "number": F.row_number().over(in_turn).cast("bigint"),
+                "owns": F.count("*").over(customer),
+                "unread": F.sum(F.coalesce("next_pull", F.lit(0.0))).over(customer),
+            }
+        )
+        .select("customer_id", "owns", "unread", F.inline(listed))
+        .groupBy("customer_id", "rank")
+        .agg(
+            F.max("share").alias("share"),
+            F.sum(pull / (F.col("owns") + 1)).alias("pull"),
+            F.max(F.col("unread") / (F.col("owns") + 1)).alias("slack"),
+            F.bool_or("bought").alias("bought"),
+        )
+        .where(~F.col("bought"))
+        .join(broadcast_if_small(best_sellers), "rank", "left")
+        .select("customer_id", "rank", F.coalesce("share", "own_share").alias("share"), "pull", "slack")
+        .where(F.col("share").isNotNull())
+    )
+
+
+def _contenders(candidates: DataFrame, n: int, depth: int) -> DataFrame:
+    """Of each customer's ``depth`` best candidates, the first ``n`` and those that the slack could lift among them."""
+    is_leading = F.col("position") <= n
+    to_beat = F.min(F.when(is_leading, F.col("score"))).over(Window.partitionBy("customer_id"))
+    at_most = (F.col("score") + F.col("slack") * _TASTE) * _ROUNDING_MARGIN
+    return (
+        _best(candidates, depth)
+        .withColumn("to_beat", to_beat)
+        .where(is_leading | ((F.col("slack") > 0) & (at_most >= F.col("to_beat"))))
+        .select("customer_id", "position", "rank", "share", "pull")
     )
-    owned = purchases.join(customers, "customer_id")
-    from_purchases = owned.join(catalogue, "product_id").select("customer_id", F.explode(kinds).alias("candidates"))
-    pulled = F.array(candidate(F.col("neighbour"), F.col("pull") / (owns + 1)))
-    from_neighbours = owned.join(pulls, "product_id").select("customer_id", pulled)
-    from_the_top = customers.select("customer_id", next_most_popular(F.lit(0).cast("bigint")))
-    return from_purchases.union(from_neighbours).union(from_the_top).select("customer_id", F.inline("candidates"))
+
+
+def _with_remaining_pulls(contenders: DataFrame, purchases: DataFrame, pulls: DataFrame, depth: int) -> DataFrame:
+    """Complete each contender's ``pull`` by looking up the pulls beyond ``depth`` that lead to it."""
+    with_more = stored(pulls.where(F.col("place") == depth + 1).select("product_id"), "with-more-pulls")
+    remaining = (
+        purchases.join(with_more, "product_id", "left_semi")
+        .join(contenders.select("customer_id", "rank"), "customer_id")
+        .join(pulls.where(F.col("place") > depth), ["product_id", "rank"])
+    )
+    contender = ["customer_id", "rank", "share"]
+    both = contenders.select(*contender, "pull").union(remaining.select(*contender, "pull"))
+    return _spread(both, contenders.count()).groupBy(*contender).agg(F.sum("pull").alias("pull"))
+
+
+def _best(candidates: DataFrame, n: int) -> DataFrame:
+    # Single precision hides the order of summation, which would otherwise decide between equal scores.
+    score = (F.col("share") + F.col("pull") * _TASTE).cast("float")
+    return top_n_per_group(candidates.withColumn("score", score), ["customer_id"], n, largest_first("score", "rank"))
+
+
+def _spread(rows: DataFrame, candidates: int) -> DataFrame:
+    """Deal out the customers by the number of candidates, of which the size of the shuffle tells little."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(max(cores, math.ceil(candidates / _CANDIDATES_PER_TASK)), "customer_id")
