@@ -7,14 +7,18 @@ from itertools import islice
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tests.building import orders, rows_of
+from tests.comparing import physical_plan
 from tillroll.models import anomalies, discounts, forecasts, recommendations, returns, segments
+from tillroll.models.shortlists import BOUGHT, Shortlist
 from tillroll.operators.ordering import top_n_per_group
 from tillroll.plans import models as plans
 from tillroll.sources.tables import checkout_events, shop_orders
+from tillroll.workspace import stored
 
 OCTOBER = date(2025, 10, 1)
 
@@ -259,6 +263,42 @@ def test_offers_are_those_of_scoring_every_product_for_every_customer(spread_out
     assert rows_of(recommendations.recommend(orders(spread_out, sales))) == expected
 
 
+def test_candidates_do_not_become_rows_and_offers_do_not_depend_on_what_is_broadcast(spark, samples, monkeypatch):
+    sales, plans_by_label = shop_orders(spark, str(samples / "sf0.01")), {}
+
+    def recording(rows, label):
+        plans_by_label[label] = physical_plan(rows)
+        return stored(rows, label)
+
+    monkeypatch.setattr(recommendations, "stored", recording)
+    offers = rows_of(recommendations.recommend(sales))
+    assert "Generate" not in plans_by_label["contenders"] and "Window" not in plans_by_label["contenders"]
+    monkeypatch.setattr(recommendations, "_BROADCAST_PULLS", 30)
+    assert rows_of(recommendations.recommend(sales)) == offers
+
+
+@pytest.mark.parametrize("batch_size", [1, 2, 4])
+def test_a_shortlist_spans_batches_and_marks_only_close_calls(batch_size):
+    purchases = pa.table(
+        {
+            "customer_id": ["A", "A", "A", "B"],
+            "owns": [1, 1, 1, 1],
+            "ranks": [[1, 5], [2, 5], [6, 1], [3]],
+            "pulls": [[BOUGHT, 1.0], [BOUGHT, 1.0], [BOUGHT, 1.0], [BOUGHT]],
+            "unread": [0.01, 0.0, 0.0, 0.0],
+        }
+    )
+    shortlist = Shortlist(2, 4, 1.0, last_ranks=np.array([1, 4, 6]), shares=np.array([0.3, 0.2, 0.05]))
+    found = pa.Table.from_batches(shortlist.contenders(iter(purchases.to_batches(batch_size))))
+    assert [tuple(row.values()) for row in found.to_pylist()] == [
+        ("A", 3, 1, 5, 0.05, 0.5, False),
+        ("A", 3, 2, 3, 0.2, 0, True),
+        ("A", 3, 3, 4, 0.2, 0, True),
+        ("B", 1, 1, 1, 0.3, 0, False),
+        ("B", 1, 2, 2, 0.2, 0, False),
+    ]
+
+
 def test_repeat_chances_beat_the_date_of_the_last_order(spark, directory, truth):
     dated = truth.dropna(subset=["customer_id", "order_date"])
     past = dated[dated["order_date"] < OCTOBER].groupby("customer_id")["order_date"].agg(["size", "max"])

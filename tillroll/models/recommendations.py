@@ -5,17 +5,20 @@ buy them on the same day. Every customer thus has one vote on a pair, so a resel
 
 A best seller's buyers and its neighbours both grow with the shop, so they are never paired in full. As in the
 threshold algorithm (Fagin, Lotem and Naor, 2003), the strongest pulls are read first, and only as deep as it
-takes to prove that a customer's best products are among a few contenders. These are then scored with every pull.
+takes to prove that a customer's best products are among a few contenders. The remaining pulls are then looked up
+for the contenders whose order they could change.
 """
 
 import math
 from collections.abc import Iterator
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.operators.keys import broadcast_if_small, complete_rows
+from tillroll.models.shortlists import BOUGHT, CONTENDERS, Shortlist
+from tillroll.operators.keys import complete_rows
 from tillroll.operators.ordering import largest_first, top_n_per_group, with_running_totals
 from tillroll.operators.pairs import find_baskets, shared_baskets
 from tillroll.workspace import stored
@@ -27,9 +30,9 @@ _TASTE = 0.75
 # The first pass looks so many places beyond those asked for, and each further one so many times as deep.
 _SPARE_PLACES = 5
 _DEEPENING = 16
-# Lifts a bound on a score above anything that rounding to single precision can add.
-_ROUNDING_MARGIN = 1 + 1e-6
 _CANDIDATES_PER_TASK = 500_000
+# So many pulls of the most popular products go to every executor, rather than with each purchase through a shuffle.
+_BROADCAST_PULLS = 200_000
 
 
 def recommend(orders: DataFrame, n: int = 5) -> DataFrame:
@@ -85,13 +88,17 @@ def _pulls(purchases: DataFrame, catalogue: DataFrame) -> DataFrame:
 
 def _offers_by_pass(purchases: DataFrame, catalogue: DataFrame, pulls: DataFrame, n: int) -> Iterator[DataFrame]:
     """The offers of the customers that each pass settles. One as deep as the longest list of pulls settles all."""
-    depth = n + _SPARE_PLACES
+    depth, shares = n + _SPARE_PLACES, _shares_by_rank(catalogue)
     while True:
-        contenders = stored(_contenders(_candidates(purchases, catalogue, pulls, depth), n, depth), "contenders")
+        shortlist = Shortlist(n, depth, _TASTE, *shares)
+        owned = _with_strongest_pulls(purchases, catalogue, pulls, depth)
+        contenders = stored(owned.mapInArrow(shortlist.contenders, CONTENDERS), "contenders")
         # If even the last product on a customer's list can win, so may one that isn't on it.
         unsettled = stored(contenders.where(F.col("position") == depth).select("customer_id"), "unsettled")
         settled = contenders.join(unsettled, "customer_id", "left_anti")
-        completed = _with_remaining_pulls(settled, purchases, pulls, depth)
+        remaining = _remaining_pulls(settled.where("close"), purchases, pulls, depth)
+        both = _spread(remaining.union(settled.select(*remaining.columns)), contenders.count())
+        completed = both.groupBy("customer_id", "rank", "share").agg(F.sum("pull").alias("pull"))
         yield _best(completed, n).select("customer_id", "position", "rank")
         if unsettled.isEmpty():
             return
@@ -99,88 +106,55 @@ def _offers_by_pass(purchases: DataFrame, catalogue: DataFrame, pulls: DataFrame
         depth *= _DEEPENING
 
 
-def _candidates(purchases: DataFrame, catalogue: DataFrame, pulls: DataFrame, depth: int) -> DataFrame:
-    """The ``depth`` or more most popular unbought products, and those among each purchase's first ``depth`` pulls.
+def _shares_by_rank(catalogue: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The last rank with each number of buyers, and its share. It takes k * k / 2 purchases to have k of them."""
+    steps = sorted(catalogue.groupBy("share").agg(F.max("rank").alias("rank")).select("rank", "share").collect())
+    return np.array([step.rank for step in steps], np.int64), np.array([step.share for step in steps], np.float64)
 
-    ``pull`` holds just these pulls. ``slack`` is the most that the others add to any one product for the customer.
-    """
-
-    def candidate(rank: Column, share: Column | None = None, pull: Column | float = 0, bought: bool = False) -> Column:
-        fields = F.struct(rank, F.lit(share), F.lit(pull), F.lit(bought))
-        return fields.cast("struct<rank: bigint, share: double, pull: double, bought: boolean>")
 
-    rank, pull, place, number = F.col("rank"), F.col("pull"), F.col("place"), F.col("number")
-    sizes = purchases.groupBy("customer_id").count().agg(F.count("*"), F.sum("count"), F.max("count")).first()
-    customers, all_owned, most_owned = (size or 0 for size in sizes)
+def _with_strongest_pulls(purchases: DataFrame, catalogue: DataFrame, pulls: DataFrame, depth: int) -> DataFrame:
+    """Every purchase with its product's first ``depth`` pulls, in the form that a :class:`Shortlist` takes."""
+    place = F.col("place")
     strongest = (
         pulls.where(place <= depth + 1)
         .groupBy("product_id")
         .agg(
-            F.collect_list(F.when(place <= depth, candidate(rank, F.col("share"), pull))).alias("neighbours"),
-            F.max(F.when(place > depth, pull)).alias("next_pull"),
+            F.collect_list(F.when(place <= depth, F.struct("rank", "pull"))).alias("neighbours"),
+            F.max(F.when(place > depth, F.col("pull"))).alias("next_pull"),
         )
     )
-    products = stored(catalogue.select("product_id", "rank").join(strongest, "product_id", "left"), "strongest-pulls")
-    owned = purchases.join(products.hint("shuffle_hash"), "product_id")
-    best_sellers = catalogue.where(rank <= most_owned + depth).select("rank", F.col("share").alias("own_share"))
-
-    in_turn = Window.partitionBy("customer_id").orderBy("rank")
-    customer = in_turn.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    # Every purchase may take one of the most popular products away, so each brings one more of them.
-    popular = F.sequence(F.when(number == 1, number).otherwise(number + depth), number + depth)
-    listed = F.concat(
-        F.array(candidate(rank, bought=True)),
-        F.transform(popular, lambda popular_rank: candidate(popular_rank)),
-        F.coalesce("neighbours", F.array()),
+    listed = F.struct(
+        F.array_prepend(F.coalesce("neighbours.rank", F.array()), F.col("rank")).alias("ranks"),
+        F.array_prepend(F.coalesce("neighbours.pull", F.array()), BOUGHT).alias("pulls"),
+        F.coalesce("next_pull", F.lit(0.0)).alias("unread"),
     )
+    products = catalogue.join(strongest, "product_id", "left").select("product_id", "rank", listed.alias("listed"))
+    products = stored(products, "strongest-pulls")
+    best_sellers = products.where(F.col("rank") <= _BROADCAST_PULLS // depth)
+    best_sellers = F.broadcast(best_sellers.select("product_id", F.col("listed").alias("known")))
+
+    rare = purchases.join(best_sellers, "product_id", "left_anti").join(products.hint("shuffle_hash"), "product_id")
+    owned = rare.unionByName(purchases.join(best_sellers, "product_id", "left_semi"), allowMissingColumns=True)
+    all_owned, customers = purchases.agg(F.count("*"), F.approx_count_distinct("customer_id")).first()
     return (
         _spread(owned, min(all_owned * depth, customers * _CANDIDATES_PER_TASK))
-        .withColumns(
-            {
-                "number": F.row_number().over(in_turn).cast("bigint"),
-                "owns": F.count("*").over(customer),
-                "unread": F.sum(F.coalesce("next_pull", F.lit(0.0))).over(customer),
-            }
-        )
-        .select("customer_id", "owns", "unread", F.inline(listed))
-        .groupBy("customer_id", "rank")
-        .agg(
-            F.max("share").alias("share"),
-            F.sum(pull / (F.col("owns") + 1)).alias("pull"),
-            F.max(F.col("unread") / (F.col("owns") + 1)).alias("slack"),
-            F.bool_or("bought").alias("bought"),
-        )
-        .where(~F.col("bought"))
-        .join(broadcast_if_small(best_sellers), "rank", "left")
-        .select("customer_id", "rank", F.coalesce("share", "own_share").alias("share"), "pull", "slack")
-        .where(F.col("share").isNotNull())
+        .join(best_sellers, "product_id", "left")
+        .withColumn("listed", F.coalesce("listed", "known"))
+        .select("customer_id", F.lit(1).cast("bigint").alias("owns"), "listed.*")
+        .sortWithinPartitions("customer_id")
     )
 
 
-def _contenders(candidates: DataFrame, n: int, depth: int) -> DataFrame:
-    """Of each customer's ``depth`` best candidates, the first ``n`` and those that the slack could lift among them."""
-    is_leading = F.col("position") <= n
-    to_beat = F.min(F.when(is_leading, F.col("score"))).over(Window.partitionBy("customer_id"))
-    at_most = (F.col("score") + F.col("slack") * _TASTE) * _ROUNDING_MARGIN
-    return (
-        _best(candidates, depth)
-        .withColumn("to_beat", to_beat)
-        .where(is_leading | ((F.col("slack") > 0) & (at_most >= F.col("to_beat"))))
-        .select("customer_id", "position", "rank", "share", "pull")
-    )
-
-
-def _with_remaining_pulls(contenders: DataFrame, purchases: DataFrame, pulls: DataFrame, depth: int) -> DataFrame:
-    """Complete each contender's ``pull`` by looking up the pulls beyond ``depth`` that lead to it."""
+def _remaining_pulls(contenders: DataFrame, purchases: DataFrame, pulls: DataFrame, depth: int) -> DataFrame:
+    """What each pull beyond ``depth`` from a customer's purchases adds to the mean pull of a contender."""
     with_more = stored(pulls.where(F.col("place") == depth + 1).select("product_id"), "with-more-pulls")
-    remaining = (
+    # Most lookups are between a few best sellers. A hash join lets them stream past without being sorted.
+    return (
         purchases.join(with_more, "product_id", "left_semi")
-        .join(contenders.select("customer_id", "rank"), "customer_id")
-        .join(pulls.where(F.col("place") > depth), ["product_id", "rank"])
+        .join(contenders.select("customer_id", "owns", "rank"), "customer_id")
+        .join(pulls.where(F.col("place") > depth).hint("shuffle_hash"), ["product_id", "rank"])
+        .select("customer_id", "rank", "share", (F.col("pull") / (F.col("owns") + 1)).alias("pull"))
     )
-    contender = ["customer_id", "rank", "share"]
-    both = contenders.select(*contender, "pull").union(remaining.select(*contender, "pull"))
-    return _spread(both, contenders.count()).groupBy(*contender).agg(F.sum("pull").alias("pull"))
 
 
 def _best(candidates: DataFrame, n: int) -> DataFrame:
