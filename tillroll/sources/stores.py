@@ -33,12 +33,12 @@ def batch_folder(batch_id: int) -> str:
     return f"batch_id={batch_id}"
 
 
-def append_batch(rows: DataFrame, path: str, batch_id: int) -> str:
+def append_batch(rows: DataFrame, path: str, batch_id: int, **write_options: str | int) -> str:
     """Add a stream's batch to an append-only table, unless it is there already. Returns its folder."""
     table, name = Folder(rows.sparkSession, path), batch_folder(batch_id)
     if not table.exists(name):
         draft = f"_draft-{uuid4().hex}"
-        rows.write.parquet(f"{path}/{draft}")
+        rows.write.options(**write_options).parquet(f"{path}/{draft}")
         table.move(draft, name)
     return f"{path}/{name}"
 

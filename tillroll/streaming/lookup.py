@@ -1,5 +1,6 @@
 """Matching a stream against a large fixed table without reading the table in every batch."""
 
+import math
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -9,17 +10,25 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tillroll.filesystem import Folder
+from tillroll.session import Settings, left_open
 from tillroll.sources.stores import BEFORE_STREAM, append_batch, batch_folder
 from tillroll.sources.streams import read_table_stream
 from tillroll.streaming.run import Output, StreamRun
 
+# The first batch sorts the table on its way into the state, so a task is given only so many of its rows.
+_ROWS_PER_PARTITION = 500_000
+# A large table has many partitions, and each keeps a write buffer outside the heap.
+_STATE_SETTINGS = {"spark.sql.streaming.stateStore.rocksdb.writeBufferSizeMB": 8}
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 @dataclass(frozen=True)
 class Lookup:
     """A table with one row per ``key`` that a job fixes at its first start.
 
     The table flows once into the stream's state, beside the first batch. From then on a batch touches only
-    the entries of its own keys, so it costs the same however large the table is.
+    the entries of its own keys, so it costs the same however large the table is. The state gets more
+    partitions than the run asks for if the table needs them.
     """
 
     name: str
@@ -29,7 +38,8 @@ class Lookup:
     def fix(self, spark: SparkSession, run: StreamRun, rows: Callable[[], DataFrame]) -> DataFrame:
         """Store ``rows()`` unless an earlier start did, and return what is stored."""
         if not Folder(spark, self._files(run)).exists():
-            append_batch(rows().to(StructType.fromDDL(self.columns)), f"{run.folder}/{self.name}", BEFORE_STREAM)
+            table = rows().to(StructType.fromDDL(self.columns))
+            append_batch(table, f"{run.folder}/{self.name}", BEFORE_STREAM, maxRecordsPerFile=_ROWS_PER_PARTITION)
         return spark.read.schema(self.columns).parquet(self._files(run))
 
     def for_each_batch(
@@ -51,7 +61,19 @@ class Lookup:
             rows, matches = (batch.where(F.col(side).isNotNull()).select(f"{side}.*") for side in ("row", "entry"))
             handle(rows, matches, batch_id)
 
+        run = run.with_settings(self._settings(stream.sparkSession, run, output))
         return run.for_each_batch(both, output, handle_apart, mode="update")
 
+    def _settings(self, spark: SparkSession, run: StreamRun, output: Output) -> Settings:
+        """Size the state and the scan by the table. Once that is loaded, the checkpoint fixes the partitions."""
+        settings = {**left_open(spark, _STATE_SETTINGS), **run.settings}
+        if run.has_committed(spark, output):
+            return settings
+        needed = math.ceil(spark.read.schema(self.columns).parquet(self._files(run)).count() / _ROWS_PER_PARTITION)
+        return settings | {
+            _PARTITIONS: max(needed, int(settings.get(_PARTITIONS, spark.conf.get(_PARTITIONS)))),
+            "spark.sql.files.minPartitionNum": max(needed, spark.sparkContext.defaultParallelism),
+        }
+
     def _files(self, run: StreamRun) -> str:
         return f"{run.folder}/{self.name}/{batch_folder(BEFORE_STREAM)}"

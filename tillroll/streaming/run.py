@@ -99,6 +99,10 @@ class StreamRun:
         if not marker.exists("ended"):
             marker.publish_text("ended", "ended\n")
 
+    def has_committed(self, spark: SparkSession, output: Output) -> bool:
+        """Whether the query that writes ``output`` has completed a batch."""
+        return any(name.isdigit() for name in Folder(spark, self.folder).names(f"checkpoints/{output.name}/commits"))
+
     def append(self, stream: DataFrame, output: Output, partition_by: Sequence[str] = ()) -> StreamingQuery:
         """Append each row to the output exactly once, through Spark's file sink."""
         writer = stream.writeStream.format("parquet").option("path", output.path(self.folder))
