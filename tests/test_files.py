@@ -8,10 +8,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.building import HEADER, line, orders, rows_of, table
+from tests.comparing import physical_plan
 from tillroll.operators.quality import amount_audit, column_profile
 from tillroll.schema import CHOICES, PRICE_RANGE_BY_CATEGORY
 from tillroll.sources import files
 from tillroll.sources.synthetic import generate_sales
+from tillroll.workspace import stored
 
 # Made up for the tests: what CSV writers and readers tend to mangle.
 AWKWARD_TEXTS = [
@@ -111,6 +113,21 @@ def test_generated_sales_follow_the_documented_distributions(spark):
         assert abs(draws.corr(others)) < 5 / math.sqrt(size)
 
 
+def test_headers_are_found_without_sorting_the_records(spread_out, tmp_path, monkeypatch):
+    plans = []
+
+    def recording(rows, label):
+        plans.append(physical_plan(rows))
+        return stored(rows, label)
+
+    monkeypatch.setattr(files, "stored", recording)
+    (tmp_path / "plain.csv").write_text("\n".join([HEADER, line(quantity=2), line(quantity=3)]))
+    (tmp_path / "reversed.csv").write_text("\n".join(",".join(text.split(",")[::-1]) for text in (HEADER, line())))
+    (tmp_path / "bare.csv").write_text(HEADER)
+    assert rows_of(files.read_sales_by_header(spread_out, str(tmp_path)).select("quantity")) == [(1,), (2,), (3,)]
+    assert plans and not any("Sort" in plan for plan in plans)
+
+
 def test_columns_are_found_by_header_name_in_any_order(spark, tmp_path):
     texts = [HEADER, line(product_id="007", quantity=2), line(product_id="7", quantity=3)]
     (tmp_path / "plain.csv").write_text("\n".join(texts))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from tillroll.functions.parsing import parse
+from tillroll.operators.keys import broadcast_if_small
 from tillroll.operators.records import infer_field_types, infer_types, parse_records
 from tillroll.schema import ORDER_COLUMNS, ORDER_TYPES, ORDERS
 from tillroll.workspace import stored
@@ -101,8 +102,10 @@ def read_sales_by_header(spark: SparkSession, path: str, infer: bool = False) ->
         F.array(*places[:-1], F.regexp_replace(places[-1], r"\r\z", "")).alias("fields"),
     )
     records = stored(records, "records")
-    headers = records.groupBy("file").agg(F.min("number").alias("first"), F.min_by("fields", "number").alias("names"))
-    names = F.transform("names", lambda name: F.btrim(name, F.lit("\ufeff ")))
+    # Only numbers are aggregated: to pick an array per file, Spark would sort all the records.
+    firsts = stored(records.groupBy("file").agg(F.min("number").alias("first")).select("first"), "first-records")
+    headers = records.join(broadcast_if_small(firsts), F.col("number") == F.col("first"))
+    names = F.transform("fields", lambda name: F.btrim(name, F.lit("\ufeff ")))
     indexes = F.transform(F.lit(list(ORDER_COLUMNS)), lambda name: F.array_position(names, name) - 1)
     headers = stored(headers.select("file", "first", indexes.alias("indexes")), "headers")
     if faulty := headers.where(F.array_contains("indexes", -1)).first():
