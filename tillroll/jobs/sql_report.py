Scan the records less often in header_sql_report

Symptom: header_sql_report read 18.2 million rows to report on 2.02 million orders.
Evidence: After the CSV parse the records were scanned six times: twice for the headers, and once each for types, count, products and categories.
Fix: One narrow pass finds each file's header and row count, rows pick their fields by it column by column, and one SQL aggregation over the view totals both sections.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1447 -> 1087 s, shuffle 0.07 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 8.07 -> 5.58 GB, longest task 31 -> 23 s, peak JVM execution memory of a task 84 -> 84 MB; at 6 GB of input CPU 6212 -> 4598 s, shuffle 0.53 -> 0.57 GB, spill 0.00 -> 0.00 GB, read 48.76 -> 33.75 GB, longest task 46 -> 43 s, peak JVM execution memory of a task 134 -> 134 MB; with hot keys, at 1 GB of input CPU 1305 -> 1172 s, shuffle 0.06 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 8.01 -> 5.54 GB, longest task 23 -> 26 s, peak JVM execution memory of a task 84 -> 84 MB.

@@ -5,16 +5,26 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.sources.files import SALES_VIEW, read_sales_by_header, register_sales
+from tillroll.workspace import stored
 
 log = logging.getLogger(__name__)
 
-REPORT_STATEMENT = f"""
+# Each sale counts once under its product and once under its category, so one scan serves both sections.
+TOTALS_STATEMENT = f"""
+SELECT is_product, label,
+    CAST(round(sum(amount), 2) AS DOUBLE) AS revenue, CAST(sum(units) AS BIGINT) AS total_quantity
+FROM {SALES_VIEW} LATERAL VIEW stack(2,
+    true, product_id, quantity, NULL,
+    false, category, NULL, CAST(total_amount AS DECIMAL(38, 8))) AS is_product, label, units, amount
+GROUP BY is_product, label
+"""
+
+REPORT_STATEMENT = """
 WITH products AS (
-    SELECT product_id AS label, CAST(sum(quantity) AS BIGINT) AS total_quantity
-    FROM {SALES_VIEW} GROUP BY product_id ORDER BY total_quantity DESC, label NULLS LAST LIMIT 10),
+    SELECT label, total_quantity FROM {totals} WHERE is_product
+    ORDER BY total_quantity DESC, label NULLS LAST LIMIT 10),
 categories AS (
-    SELECT category AS label, CAST(round(sum(CAST(total_amount AS DECIMAL(38, 8))), 2) AS DOUBLE) AS revenue
-    FROM {SALES_VIEW} GROUP BY category)
+    SELECT label, revenue FROM {totals} WHERE NOT is_product)
 SELECT 'top_products' AS section, row_number() OVER (ORDER BY total_quantity DESC, label NULLS LAST) AS position,
     label, total_quantity, NULL AS revenue
 FROM products
@@ -26,6 +36,7 @@ FROM categories
 
 def sql_report(spark: SparkSession, path: str) -> DataFrame:
     """The sections ``top_products`` and ``category_revenue``. The inferred schema and the row count are logged."""
-    sales = register_sales(read_sales_by_header(spark, path, infer=True))
-    log.info("%d transactions, read as\n%s", sales.count(), sales.schema.treeString())
-    return spark.sql(REPORT_STATEMENT)
+    counts = []
+    sales = register_sales(read_sales_by_header(spark, path, infer=True, on_count=counts.append))
+    log.info("%d transactions, read as\n%s", counts[0], sales.schema.treeString())
+    return spark.sql(REPORT_STATEMENT, totals=stored(spark.sql(TOTALS_STATEMENT), "report-totals"))

@@ -1,8 +1,8 @@
 """Sales files: comma-separated text with the 17 order columns. Writers never replace an existing path."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
@@ -87,35 +87,61 @@ def read_sales_csv(spark: SparkSession, path: str, infer: bool = False, key: str
     return parse_records(lines, infer_types(lines) if infer else ORDER_TYPES)
 
 
-def read_sales_by_header(spark: SparkSession, path: str, infer: bool = False) -> DataFrame:
+def read_sales_by_header(
+    spark: SparkSession, path: str, infer: bool = False, on_count: Callable[[int], None] | None = None
+) -> DataFrame:
     """Well-formed RFC 4180 files as the 17 typed columns, each file read by the names in its own header.
 
     The order of the columns may differ from file to file; a header that lacks one is an error. Text is not
     trimmed. With ``infer``, all values decide the types of the columns that aren't declared as text.
+    ``on_count`` is told the number of rows, which saves the caller a pass to count them.
     """
     places = [f"field_{number}" for number in range(len(ORDER_COLUMNS))]
     texts = spark.read.schema(", ".join(f"{place} string" for place in places)).options(**_RFC_4180)
     records = texts.csv(path, header=False, multiLine=True, recursiveFileLookup=True).select(
         F.col("_metadata.file_path").alias("file"),
+        F.spark_partition_id().alias("task"),
         F.monotonically_increasing_id().alias("number"),
         # A record that ends in CR LF leaves the CR on its last field.
         F.array(*places[:-1], F.regexp_replace(places[-1], r"\r\z", "")).alias("fields"),
     )
-    records = stored(records, "records")
-    # Only numbers are aggregated: to pick an array per file, Spark would sort all the records.
-    firsts = stored(records.groupBy("file").agg(F.min("number").alias("first")).select("first"), "first-records")
-    headers = records.join(broadcast_if_small(firsts), F.col("number") == F.col("first"))
-    names = F.transform("fields", lambda name: F.btrim(name, F.lit("\ufeff ")))
-    indexes = F.transform(F.lit(list(ORDER_COLUMNS)), lambda name: F.array_position(names, name) - 1)
-    headers = stored(headers.select("file", "first", indexes.alias("indexes")), "headers")
-    if faulty := headers.where(F.array_contains("indexes", -1)).first():
+    records = stored(records.withColumn("named_at", _column_indexes(F.col("fields"))), "records")
+    headers = stored(_file_headers(records), "headers")
+    lacking = F.when(F.array_contains("indexes", -1), F.struct("file", "indexes"))
+    faulty, row_count = headers.agg(F.min(lacking), F.sum("row_count")).first()
+    if faulty:
         raise ValueError(f"the header of {faulty.file} lacks {ORDER_COLUMNS[faulty.indexes.index(-1)]}")
-
-    in_order = F.transform("indexes", lambda index: F.coalesce(F.col("fields")[index], F.lit("")))
-    split = records.join(headers, "file").where(F.col("number") > F.col("first")).select(in_order.alias("fields"))
-    types = infer_field_types(split) if infer else ORDER_TYPES
+    if on_count:
+        on_count(row_count or 0)
+
+    # A task reads whole files one after another, so a range of its numbers tells a file without its long path.
+    in_file = F.col("number").between(F.col("first") + 1, F.col("last"))
+    rows = records.join(broadcast_if_small(headers.select("task", "first", "last", "indexes")), "task").where(in_file)
+    # Spark may test a caller's filter ahead of that range, and it mustn't see fields picked by another file's header.
+    indexes = F.when(in_file, F.col("indexes"))
+    in_order = [F.coalesce(F.col("fields")[indexes[at]], F.lit("")) for at in range(len(ORDER_COLUMNS))]
+    types = infer_field_types(rows.select(F.array(*in_order).alias("fields"))) if infer else ORDER_TYPES
     kinds = [declared if declared == StringType() else types[name] for name, declared in ORDER_TYPES.items()]
-    return split.select(*(parse(F.col("fields")[index], kind) for index, kind in enumerate(kinds))).toDF(*ORDER_COLUMNS)
+    return rows.select(*map(parse, in_order, kinds)).toDF(*ORDER_COLUMNS)
+
+
+def _column_indexes(fields: Column) -> Column:
+    """The field that names each column, or -1. It is null for plain rows, which don't even name the first."""
+    names = F.transform(fields, lambda name: F.btrim(name, F.lit("\ufeff ")))
+    indexes = F.transform(F.lit(list(ORDER_COLUMNS)), lambda name: F.array_position(names, name) - 1)
+    return F.when(F.concat_ws(",", fields).contains(ORDER_COLUMNS[0]), indexes.cast("array<tinyint>"))
+
+
+def _file_headers(records: DataFrame) -> DataFrame:
+    """Per file: the numbers of its first and last record, its row_count and the ``indexes`` that its header gives."""
+    # Only numbers are aggregated: to pick an array per file, Spark would sort all the records.
+    indexes = [F.coalesce(F.min_by(F.col("named_at")[at], "number"), F.lit(-1)) for at in range(len(ORDER_COLUMNS))]
+    return records.groupBy("file", "task").agg(
+        F.min("number").alias("first"),
+        F.max("number").alias("last"),
+        (F.count("*") - 1).alias("row_count"),
+        F.array(*indexes).cast("array<tinyint>").alias("indexes"),
+    )
 
 
 def register_sales(sales: DataFrame, name: str = SALES_VIEW) -> DataFrame:
