Find daily prices in one shuffle in product_price_history

Symptom: product_price_history shuffled 102 MB for a 36 MB order table.
Evidence: Dropping copies, counting prices, picking the day's price and building periods each had a shuffle (35, 26, 24 and 17 MB), and the rows hardly shrank between them.
Fix: One shuffle by product and date and one sort serve the first three steps. A narrow counting pass finds days that would overload a task, and those are spread by order.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 419 -> 374 s, shuffle 1.13 -> 0.55 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.24 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 369 -> 201 MB; at 6 GB of input CPU 1371 -> 1008 s, shuffle 7.00 -> 3.51 GB, spill 0.00 -> 0.00 GB, read 0.81 -> 1.44 GB, longest task 18 -> 19 s, peak JVM execution memory of a task 671 -> 403 MB; with hot keys, at 1 GB of input CPU 404 -> 330 s, shuffle 1.05 -> 0.51 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.23 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 369 -> 201 MB.

@@ -4,11 +4,15 @@ from collections.abc import Callable, Sequence
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.session import shuffle_partitions
+
 # Rows of a few fixed-width columns: some tens of megabytes as a hash table.
 MAX_BROADCAST_ROWS = 1_000_000
+# A partition is crowded beyond this multiple of an even share of the rows.
+_CROWDED_FACTOR = 1.5
 
 Narrowing = Callable[[DataFrame], DataFrame]
 
@@ -26,6 +30,19 @@ def distinct_orders(orders: DataFrame, *columns: str) -> DataFrame:
     return orders.select("order_id", *columns).distinct()
 
 
+def in_crowded_partition(rows: DataFrame, *keys: str) -> Column:
+    """Whether a shuffle by the keys would put a row in a partition with far more than its share of the rows.
+
+    This costs a pass that counts per partition, not per key, so only a number for each is shuffled and collected.
+    If none is crowded, the condition is constant and Spark drops what it guards from the plan.
+    """
+    partitions = shuffle_partitions(rows.sparkSession)
+    partition = F.pmod(F.hash(*keys), F.lit(partitions))
+    sizes = dict(rows.groupBy(partition).count().collect())
+    limit = _CROWDED_FACTOR * sum(sizes.values()) / partitions
+    return partition.isin([number for number, size in sizes.items() if size > limit])
+
+
 def join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner, left, semi or anti join in which a null key matches a null key."""
     other = {name: f"_other_{name}" for name in on}

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.dates import month_label, month_start
 from tillroll.functions.measures import is_returned, ratio, sum_money
-from tillroll.operators.keys import complete_rows, distinct_orders
+from tillroll.operators.keys import complete_rows, distinct_orders, in_crowded_partition
 from tillroll.operators.ordering import largest_first, top_n, top_n_per_group, with_running_totals
+from tillroll.session import shuffle_partitions
 from tillroll.workspace import stored
 
 # The normal quantile of a 95% confidence interval.
@@ -123,16 +124,19 @@ def discount_profitability(orders: DataFrame) -> DataFrame:
 def price_history(orders: DataFrame) -> DataFrame:
     """Each product's periods of one price, from ``valid_from`` until before ``valid_to``, which the last lacks.
 
-    A day's price is the commonest of its orders, the lowest on ties. Windows run over a product's days, not
-    its orders, so a best seller is no heavier than the calendar.
+    A day's price is the commonest of its orders, the lowest on ties. Only a product's days meet in one task,
+    not all its orders, so a best seller is no heavier than the calendar.
     """
     priced = complete_rows(orders, "product_id", "order_date").where(F.col("price") > 0)
-    days = (
-        priced.groupBy("product_id", "order_date", "price")
-        .agg(F.count_distinct("order_id").alias("orders"))
-        .groupBy("product_id", F.col("order_date").alias("valid_from"))
-        .agg(F.min(F.struct(-F.col("orders"), "price")).price.alias("price"), F.sum("orders").alias("orders"))
-    )
+    day = ["product_id", "order_date"]
+    crowded = in_crowded_partition(priced, *day)
+    # One shuffle by product and date serves to skip the copies, count the prices and pick the commonest.
+    whole_days = _orders_per_price(priced.where(~crowded).repartition(*day))
+    # Where that would overload a task, as a flash sale does, the days are spread by order and added up instead.
+    # Such rows compress so well that Spark would merge too many into one task if it chose the partitions.
+    spread = priced.where(crowded).repartition(shuffle_partitions(orders.sparkSession), *day, "order_id")
+    spread_days = _orders_per_price(spread, "order_id").groupBy(*day, "price").agg(F.sum("orders").alias("orders"))
+    days = _daily_prices(whole_days).unionByName(_daily_prices(spread_days))
     by_date = Window.partitionBy("product_id").orderBy(F.desc("valid_from"))
     changes = days.withColumns(
         {"is_change": ~F.lead("price").over(by_date).eqNullSafe(F.col("price")), "since": F.sum("orders").over(by_date)}
@@ -144,3 +148,24 @@ def price_history(orders: DataFrame) -> DataFrame:
         "price",
         (F.col("since") - F.lag("since", default=0).over(by_date)).alias("order_count"),
     )
+
+
+def _orders_per_price(priced: DataFrame, *more_keys: str) -> DataFrame:
+    """The number of distinct order ids per product, date, price and any further keys.
+
+    It is the last id's dense rank, less one if a null ranks first. That takes one sort, which ``_daily_prices``
+    can reuse; ``count_distinct`` on rows that are already shuffled would fill four hash tables in one task.
+    """
+    by_id = Window.partitionBy("product_id", "order_date", "price", *more_keys).orderBy("order_id")
+    ids_so_far = F.dense_rank().over(by_id) - F.first(F.isnull("order_id").cast("int")).over(by_id)
+    return (
+        priced.withColumns({"orders": ids_so_far, "is_last": F.lead("price").over(by_id).isNull()})
+        .where("is_last")
+        .select("product_id", "order_date", "price", "orders")
+    )
+
+
+def _daily_prices(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("product_id", F.col("order_date").alias("valid_from")).agg(
+        F.min(F.struct(-F.col("orders"), "price")).price.alias("price"), F.sum("orders").alias("orders")
+    )

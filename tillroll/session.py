@@ -64,6 +64,11 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that a shuffle writes, before Spark merges the small ones."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 @contextmanager
 def changed_settings(spark: SparkSession, values: Settings) -> Iterator[None]:
     """Change SQL settings inside a block. A stream started there keeps them for as long as it runs."""
