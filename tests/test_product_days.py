@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from tests.building import orders, rows_of
 from tests.comparing import physical_plan
+from tillroll.operators.keys import split_by_load
 from tillroll.operators.products import price_history
+from tillroll.operators.trends import daily_demand, daily_spikes
 
 DAY = date(2024, 1, 31)
 
@@ -29,6 +31,15 @@ def steady_sales(count: int = 4000) -> list[dict]:
     return [{"product_id": f"P{n}" if n % 5 else "best", "order_date": day(n // 5)} for n in range(count)]
 
 
+@pytest.mark.parametrize(("hot", "order_count"), [({}, 6000), ({"order_id": "again"}, 4001)])
+def test_neither_a_busy_day_nor_the_copies_of_one_order_crowd_a_task(spread_out, hot, order_count):
+    sales = orders(spread_out, steady_sales() + [hot] * 2000)
+    whole, spread = split_by_load(sales, "product_id", "order_date")
+    for part in (whole, spread):
+        assert part.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 750
+    assert whole.union(spread).distinct().count() == order_count
+
+
 def test_prices_shuffle_once_as_orders_and_once_as_days(spread_out):
     history = price_history(orders(spread_out, steady_sales()))
     assert shuffle_keys(history) == [["product_id"], ["product_id", "order_date"]]

Keep one order's copies from filling a task in product_price_history

Symptom: An order that was loaded over and over sent all its copies to one task of product_price_history.
Evidence: Crowded days were spread by order id, which cannot separate copies, and nothing dropped the copies before that shuffle.
Fix: The routing moves into split_by_load, which also counts a crowded day's rows by order id and drops piled-up copies first.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 419 -> 374 s, shuffle 1.13 -> 0.55 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.24 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 369 -> 201 MB; at 6 GB of input CPU 1371 -> 1008 s, shuffle 7.00 -> 3.51 GB, spill 0.00 -> 0.00 GB, read 0.81 -> 1.44 GB, longest task 18 -> 19 s, peak JVM execution memory of a task 671 -> 403 MB; with hot keys, at 1 GB of input CPU 404 -> 330 s, shuffle 1.05 -> 0.51 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.23 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 369 -> 201 MB.

@@ -30,6 +30,22 @@ def distinct_orders(orders: DataFrame, *columns: str) -> DataFrame:
     return orders.select("order_id", *columns).distinct()
 
 
+def split_by_load(orders: DataFrame, *keys: str) -> tuple[DataFrame, DataFrame]:
+    """Shuffle orders whose copies are about to be dropped, without overloading a task.
+
+    The first table is partitioned by the keys. The second holds the keys that would crowd a partition, such as
+    a flash sale's, and is partitioned by order_id as well.
+    """
+    crowded = in_crowded_partition(orders, *keys)
+    busy = orders.where(crowded)
+    # No key spreads an order that was loaded over and over, so its copies are dropped first.
+    repeated = in_crowded_partition(busy, *keys, "order_id")
+    busy = busy.where(~repeated).unionByName(busy.where(repeated).distinct())
+    # Rows of one key compress so well that Spark would merge too many into a task if it chose the partitions.
+    spread = busy.repartition(shuffle_partitions(orders.sparkSession), *keys, "order_id")
+    return orders.where(~crowded).repartition(*keys), spread
+
+
 def in_crowded_partition(rows: DataFrame, *keys: str) -> Column:
     """Whether a shuffle by the keys would put a row in a partition with far more than its share of the rows.
 

@@ -5,9 +5,8 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.dates import month_label, month_start
 from tillroll.functions.measures import is_returned, ratio, sum_money
-from tillroll.operators.keys import complete_rows, distinct_orders, in_crowded_partition
+from tillroll.operators.keys import complete_rows, distinct_orders, split_by_load
 from tillroll.operators.ordering import largest_first, top_n, top_n_per_group, with_running_totals
-from tillroll.session import shuffle_partitions
 from tillroll.workspace import stored
 
 # The normal quantile of a 95% confidence interval.
@@ -129,12 +128,9 @@ def price_history(orders: DataFrame) -> DataFrame:
     """
     priced = complete_rows(orders, "product_id", "order_date").where(F.col("price") > 0)
     day = ["product_id", "order_date"]
-    crowded = in_crowded_partition(priced, *day)
+    whole, spread = split_by_load(priced.select("order_id", "product_id", "price", "order_date"), *day)
     # One shuffle by product and date serves to skip the copies, count the prices and pick the commonest.
-    whole_days = _orders_per_price(priced.where(~crowded).repartition(*day))
-    # Where that would overload a task, as a flash sale does, the days are spread by order and added up instead.
-    # Such rows compress so well that Spark would merge too many into one task if it chose the partitions.
-    spread = priced.where(crowded).repartition(shuffle_partitions(orders.sparkSession), *day, "order_id")
+    whole_days = _orders_per_price(whole)
     spread_days = _orders_per_price(spread, "order_id").groupBy(*day, "price").agg(F.sum("orders").alias("orders"))
     days = _daily_prices(whole_days).unionByName(_daily_prices(spread_days))
     by_date = Window.partitionBy("product_id").orderBy(F.desc("valid_from"))
