@@ -87,3 +87,47 @@ def test_prices_skip_copies_and_incomplete_rows(spread_out, partitions):
         ("P1", day(2), None, 6, 2),
     ]
     assert rows_of(price_history(orders(spread_out, []))) == []
+
+
+def test_spikes_take_two_shuffles_with_one_sort_each(spread_out):
+    spikes = daily_spikes(orders(spread_out, steady_sales()))
+    assert shuffle_keys(spikes) == [["product_id"], ["product_id", "order_date"]]
+    plan = physical_plan(spikes)
+    assert plan.count("Sort [") == 2 and "HashAggregate" not in plan
+
+
+def test_a_flash_sale_is_spread_by_order_and_stays_whole_in_the_baseline(spread_out):
+    flash = [{"order_id": f"flash-{n}", "order_date": day(0), "quantity": 1 + n % 2} for n in range(1400)]
+    later = [{"order_date": day(28), "quantity": 376}, {"order_date": day(29), "quantity": 67}]
+    sales = [sale | {"product_id": "new"} for sale in flash + later + flash]
+    spikes = daily_spikes(orders(spread_out, steady_sales() + sales))
+    assert ["product_id", "order_date", "order_id"] in shuffle_keys(spikes)
+    assert rows_of(spikes) == [("new", day(0), 2100, 1400, 0), ("new", day(28), 376, 1, 75)]
+
+
+@pytest.mark.parametrize(("shuffle_once", "partitions"), [(False, 8), (True, 1), (True, 64)])
+def test_demand_skips_copies_and_incomplete_rows(spread_out, shuffle_once, partitions):
+    spread_out.conf.set("spark.sql.shuffle.partitions", partitions)
+    most = 2**31 - 1
+    sales = [
+        *[("O1", "P1", day(0), 9)] * 3,
+        *[(None, "P1", day(0), 9)] * 2,
+        ("O1", "P1", day(1), 9),
+        ("O1", "P1", day(1), 6),
+        ("O2", "", date.min, most),
+        ("O3", "", date.min, most),
+        ("O4", "", date.max, 1),
+        ("O5", None, day(0), 1),
+        ("O6", "P1", None, 1),
+        ("O7", "P1", day(0), None),
+        ("O8", "P1", day(0), 0),
+        ("O9", "P1", day(0), -1),
+    ]
+    changes = [dict(zip(("order_id", "product_id", "order_date", "quantity"), sale)) for sale in sales]
+    assert rows_of(daily_demand(orders(spread_out, changes), shuffle_once)) == [
+        ("", date.min, 2 * most, 2),
+        ("", date.max, 1, 1),
+        ("P1", day(0), 18, 2),
+        ("P1", day(1), 15, 2),
+    ]
+    assert rows_of(daily_spikes(orders(spread_out, []))) == []

Drop copies and sum the days in one shuffle in daily_product_spikes

Symptom: daily_product_spikes shuffled 77 MB for a 36 MB order table.
Evidence: Dropping copies, summing the days and the 28-day window each had a shuffle (28, 22 and 26 MB). The rows hardly shrank between them, and the last carried each date twice.
Fix: One shuffle by product and date and one sort serve the first two steps, and the day number is derived after the last shuffle. A narrow counting pass finds days that would overload a task, and those are spread by order.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 341 -> 291 s, shuffle 0.89 -> 0.51 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.17 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 369 -> 201 MB; at 6 GB of input CPU 1139 -> 916 s, shuffle 5.42 -> 3.18 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 1.04 GB, longest task 16 -> 19 s, peak JVM execution memory of a task 671 -> 403 MB; with hot keys, at 1 GB of input CPU 309 -> 292 s, shuffle 0.79 -> 0.46 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.17 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 336 -> 201 MB.

@@ -4,7 +4,7 @@ from collections.abc import Callable, Sequence
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.session import shuffle_partitions
@@ -22,14 +22,29 @@ def complete_rows(rows: DataFrame, *columns: str) -> DataFrame:
     return rows.where(reduce(and_, (F.col(name).isNotNull() for name in columns)))
 
 
-def distinct_orders(orders: DataFrame, *columns: str) -> DataFrame:
+def distinct_orders(orders: DataFrame, *columns: str, by_sorting: bool = False) -> DataFrame:
     """order_id and the given columns, once per order.
 
-    Double loads leave exact copies, so only the columns that are needed have to shuffle.
+    Double loads leave exact copies, so only the columns that are needed have to shuffle. ``by_sorting`` takes
+    less memory where the orders are already partitioned by some of the columns.
     """
+    if by_sorting:
+        return group_by_sorting(orders, *columns, "order_id").select("order_id", *columns)
     return orders.select("order_id", *columns).distinct()
 
 
+def group_by_sorting(rows: DataFrame, *keys: str, **totals: Column) -> DataFrame:
+    """The keys and named aggregates of each group, for small groups that are already partitioned together.
+
+    On such rows every ``groupBy`` fills two hash tables in the same task. This takes one sort instead, which
+    later steps on the leading keys share.
+    """
+    group = Window.partitionBy(*keys)
+    number = F.count("*").over(group.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    values = [total.over(group).alias(name) for name, total in totals.items()]
+    return rows.select(*keys, *values, number.alias("_number")).where("_number = 1").drop("_number")
+
+
 def split_by_load(orders: DataFrame, *keys: str) -> tuple[DataFrame, DataFrame]:
     """Shuffle orders whose copies are about to be dropped, without overloading a task.
 

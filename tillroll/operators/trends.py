@@ -1,6 +1,6 @@
 """Sales over the calendar: growth, trailing totals, busy periods and spikes.
 
-Orders are summed per day or month before any window runs, so a window's partition holds at most one
+Orders are summed per day or month before a window runs over the calendar, so its partition holds at most one
 row per calendar day, however many orders its product or category has.
 """
 
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.dates import month_label, month_number, month_start
 from tillroll.functions.measures import ratio, sum_money, sum_units
-from tillroll.operators.keys import complete_rows, distinct_orders
+from tillroll.operators.keys import complete_rows, distinct_orders, group_by_sorting, split_by_load
 from tillroll.schema import MONEY
 
 
@@ -82,14 +82,21 @@ def peak_periods(orders: DataFrame, factor: float = 1.5) -> DataFrame:
     )
 
 
-def daily_demand(orders: DataFrame) -> DataFrame:
-    """``units`` and order_count per product and date, without double loads and undone sales."""
+def daily_demand(orders: DataFrame, shuffle_once: bool = False) -> DataFrame:
+    """``units`` and order_count per product and date, without double loads and undone sales.
+
+    Dropping copies and summing take a shuffle each. With ``shuffle_once`` they share one by product and date,
+    at the price of a narrow pass that finds the days too large for a task; only those still take both.
+    """
     sold = complete_rows(orders, "product_id", "order_date").where(F.col("quantity") > 0)
-    return (
-        distinct_orders(sold, "product_id", "order_date", "quantity")
-        .groupBy("product_id", "order_date")
-        .agg(F.sum("quantity").alias("units"), F.count("*").alias("order_count"))
-    )
+    day = ["product_id", "order_date"]
+    totals = {"units": F.sum("quantity"), "order_count": F.count("*")}
+    named_totals = [total.alias(name) for name, total in totals.items()]
+    if not shuffle_once:
+        return distinct_orders(sold, *day, "quantity").groupBy(*day).agg(*named_totals)
+    parts = split_by_load(sold.select("order_id", *day, "quantity"), *day)
+    whole, spread = (distinct_orders(part, *day, "quantity", by_sorting=True) for part in parts)
+    return group_by_sorting(whole, *day, **totals).unionByName(spread.groupBy(*day).agg(*named_totals))
 
 
 def daily_spikes(
@@ -97,8 +104,10 @@ def daily_spikes(
 ) -> DataFrame:
     """Days on which a product sold over ``factor`` times its daily mean of the ``baseline_days`` before."""
     units, before = F.col("units"), F.col("before")
+    # Left to the window, this shuffle would carry the day number as well as the date.
+    days = daily_demand(orders, shuffle_once=True).repartition("product_id")
     return (
-        _with_day_number(daily_demand(orders))
+        _with_day_number(days)
         .withColumn("before", F.coalesce(F.sum(units).over(_product_days(-baseline_days, -1)), F.lit(0)))
         .where((units >= min_units) & (units * baseline_days > before * factor))
         .select("product_id", "order_date", units, "order_count", (before / baseline_days).alias("baseline"))
